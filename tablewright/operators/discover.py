@@ -1,0 +1,102 @@
+"""Finding the keys and foreign keys that undeclared tables have."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import Names, as_names, rows_of
+from tablewright.operators.bags import key_census, literal_rows, resolve_column
+
+
+def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -> DataFrame:
+    """Test every combination of up to ``max_width`` of ``columns`` as a primary key.
+
+    Returns ``column_set`` (sorted and comma-separated), ``n_null_rows``, ``n_repeated`` (values
+    that several of the other rows hold), ``is_key`` and ``is_minimal`` (a key of which no part is
+    one).
+    """
+    columns = sorted(as_names(columns))
+    positions = range(len(columns))
+    subsets = {
+        sum(1 << i for i in subset): ",".join(columns[i] for i in subset)
+        for width in range(1, (max_width or len(columns)) + 1)
+        for subset in itertools.combinations(positions, width)
+    }
+    values = [f"value_{i}" for i in positions]
+    rows = df.select(*columns).toDF(*values).groupBy(*values).agg(F.count("*").alias("n"))
+    nulls = " + ".join(f"if(value_{i} IS NULL, {1 << i}L, 0)" for i in positions)
+    projected = rows.selectExpr(
+        "*", f"{nulls} AS nulls", f"explode(array({', '.join(f'{mask}L' for mask in subsets)})) AS mask"
+    ).selectExpr(
+        "mask",
+        "mask & nulls = 0 AS complete",
+        *(f"if(mask & nulls = 0 AND mask & {1 << i}L > 0, value_{i}, NULL) AS value_{i}" for i in positions),
+        "n",
+    )
+    counted = (
+        projected.groupBy("mask", "complete", *values)
+        .agg(F.sum("n").alias("n"))
+        .groupBy("mask")
+        .agg(
+            F.expr("sum(if(complete, 0, n)) AS n_null_rows"),
+            F.expr("count_if(complete AND n > 1) AS n_repeated"),
+        )
+    )
+    named = literal_rows(
+        df.sparkSession, ({"mask": mask, "column_set": names} for mask, names in subsets.items())
+    )
+    verdicts = named.join(counted, "mask", "left").fillna(0)
+    verdicts = verdicts.withColumn("is_key", F.expr("n_null_rows = 0 AND n_repeated = 0"))
+    keys = "collect_list(if(is_key, mask, NULL)) OVER ()"
+    return verdicts.withColumn("keys", F.expr(keys)).selectExpr(
+        "column_set",
+        "n_null_rows",
+        "n_repeated",
+        "is_key",
+        "is_key AND NOT exists(keys, part -> part <> mask AND part & mask = part) AS is_minimal",
+    )
+
+
+def discover_foreign_keys(
+    tables: Mapping[str, DataFrame], columns: Sequence[str], min_percent: int = 95
+) -> DataFrame:
+    """Measure how far the values of each of ``columns``, named ``table.column``, lie in each other.
+
+    Returns, per ordered pair, ``child_column``, ``parent_column``, ``n_values`` (the child's
+    distinct values), ``n_contained``, ``parent_unique`` and ``is_candidate`` (at least
+    ``min_percent`` are contained).
+
+    All pairs come from one shuffle of the values: each value is reduced to the set of columns that
+    hold it, and only the number of values per such set is kept.
+    """
+    positions = range(len(columns))
+    census = key_census([resolve_column(tables, name) for name in columns]).where("complete")
+    holdings = census.groupBy(
+        F.expr(f"array({', '.join(f'least(n_{i}, 2)' for i in positions)}) AS held")
+    ).agg(F.count("*").alias("n"))
+    nothing = literal_rows(census.sparkSession, [{"held": [0] * len(columns), "n": 0}])
+    pairs = ", ".join(f"({child}, {parent})" for child, parent in itertools.permutations(positions, 2))
+    measured = (
+        holdings.unionByName(nothing)
+        .selectExpr("*", f"inline(array({pairs})) AS (child, parent)")
+        .groupBy("child", "parent")
+        .agg(
+            F.expr("sum(if(held[child] > 0, n, 0)) AS n_values"),
+            F.expr("sum(if(held[child] > 0 AND held[parent] > 0, n, 0)) AS n_contained"),
+            F.expr("every(held[parent] < 2) AS parent_unique"),
+        )
+    )
+    names = F.lit(list(columns))
+    n_values, n_contained = F.col("n_values"), F.col("n_contained")
+    return measured.select(
+        F.get(names, "child").alias("child_column"),
+        F.get(names, "parent").alias("parent_column"),
+        n_values,
+        n_contained,
+        "parent_unique",
+        ((n_values > 0) & (100 * n_contained >= min_percent * n_values)).alias("is_candidate"),
+    )

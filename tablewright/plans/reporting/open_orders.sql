@@ -1,0 +1 @@
+SELECT * FROM orders WHERE o_orderstatus = 'O'
