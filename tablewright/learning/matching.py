@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
+from tablewright.sources.scratch import materialize
 
 MAX_PATTERNS = 1_000_000
 
@@ -71,7 +72,7 @@ def compare_pairs(
     """``pairs`` with the array ``levels``, one per comparison.
 
     The two columns ``sides`` refer to the unique ``key`` of ``records``. Pairs with an unknown
-    side are left out.
+    side are left out. The comparisons are computed once, for both fitting and scoring.
     """
     values = F.struct(*(each.value.alias(name) for name, each in comparisons.items()))
     for side, alias in zip(sides, ["_left", "_right"]):
@@ -81,7 +82,8 @@ def compare_pairs(
         left, right = F.col("_left")[name], F.col("_right")[name]
         return F.when(left.isNull() | right.isNull(), 0).otherwise(comparisons[name].level(left, right))
 
-    return pairs.withColumn("levels", F.array(*map(level, comparisons))).drop("_left", "_right")
+    compared = pairs.withColumn("levels", F.array(*map(level, comparisons)))
+    return materialize(compared.drop("_left", "_right"))
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ or a sequence of names will do, and a name may reach into a struct, as in ``addr
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
@@ -37,7 +38,7 @@ def _require_distinct(names: Sequence[str], what: str) -> None:
 
 
 @dataclass(frozen=True)
-class Constraint:
+class Constraint(ABC):
     """A named condition on a table. Name and kind together identify it within that table."""
 
     name: str
@@ -54,6 +55,11 @@ class Constraint:
         if 0 in widths or len(widths) > 1:
             raise ModelError(f"{self.name}: column lists must be non-empty and equally long")
 
+    @property
+    @abstractmethod
+    def definition(self) -> str:
+        """The condition in the style of SQL, for people to read."""
+
 
 @dataclass(frozen=True)
 class NotNull(Constraint):
@@ -62,6 +68,10 @@ class NotNull(Constraint):
     columns: Names
     kind: ClassVar[str] = "not_null"
 
+    @property
+    def definition(self) -> str:
+        return f"NOT NULL ({', '.join(self.columns)})"
+
 
 @dataclass(frozen=True)
 class Unique(Constraint):
@@ -70,6 +80,10 @@ class Unique(Constraint):
     columns: Names
     kind: ClassVar[str] = "unique"
 
+    @property
+    def definition(self) -> str:
+        return f"UNIQUE ({', '.join(self.columns)})"
+
 
 @dataclass(frozen=True)
 class Rule(Constraint):
@@ -78,6 +92,10 @@ class Rule(Constraint):
     predicate: str
     kind: ClassVar[str] = "rule"
 
+    @property
+    def definition(self) -> str:
+        return f"CHECK ({self.predicate})"
+
 
 @dataclass(frozen=True)
 class ForeignKey(Constraint):
@@ -103,6 +121,11 @@ class ForeignKey(Constraint):
         """Each child column with the parent column that it must equal."""
         return dict(zip(self.columns, self.parent_columns))
 
+    @property
+    def definition(self) -> str:
+        target = f"{self.parent} ({', '.join(self.parent_columns)})"
+        return f"FOREIGN KEY ({', '.join(self.columns)}) REFERENCES {target}"
+
 
 @dataclass(frozen=True)
 class Cardinality(Constraint):
@@ -125,6 +148,12 @@ class Cardinality(Constraint):
         """Each child column with the parent column that it must equal."""
         return dict(zip(self.child_columns, self.columns))
 
+    @property
+    def definition(self) -> str:
+        limits = f"{self.min_children}..{'*' if self.max_children is None else self.max_children}"
+        children = f"{self.child} ({', '.join(self.child_columns)})"
+        return f"({', '.join(self.columns)}) HAS {limits} {children}"
+
 
 def primary_key(name: str, columns: Names) -> tuple[NotNull, Unique]:
     """The two constraints that make a primary key: ``<name>_filled`` and ``<name>_unique``."""
@@ -211,20 +240,25 @@ class Model:
         return [(table.name, constraint) for table in self for constraint in table.constraints]
 
     def parents_first(self, actions: Sequence[str] = DELETE_ACTIONS) -> list[Table]:
-        """The tables, each after those it refers to by a foreign key with one of ``actions``.
+        """The tables, each after those it refers to by a foreign key with one of ``actions``."""
+        return [table for generation in self.generations(actions) for table in generation]
+
+    def generations(self, actions: Sequence[str] = DELETE_ACTIONS) -> list[list[Table]]:
+        """The order of ``parents_first``, in groups of tables that do not depend on each other.
 
         A table may refer to itself. A cycle through several tables has no such order and raises
         ``ModelError``.
         """
-        parents = {
-            table.name: [
-                key.parent
-                for key in table.foreign_keys
-                if key.on_delete in actions and key.parent != table.name
-            ]
-            for table in self
-        }
+        order = TopologicalSorter()
+        for table in self:
+            parents = [key.parent for key in table.foreign_keys if key.on_delete in actions]
+            order.add(table.name, *(parent for parent in parents if parent != table.name))
         try:
-            return [self[name] for name in TopologicalSorter(parents).static_order()]
+            order.prepare()
         except CycleError as error:
             raise ModelError(f"foreign keys form a cycle: {' -> '.join(error.args[1])}") from None
+        generations = []
+        while names := order.get_ready():
+            generations.append([self[name] for name in names])
+            order.done(*names)
+        return generations

@@ -88,7 +88,11 @@ def save_audit(model: Model, tables: Tables, folder: str) -> DataFrame:
 
     names = ["table_name", "constraint_name", "kind"]
     counts = union_all(in_parallel(spark, run, saves)).toDF(*names).groupBy(*names).count()
-    declared = literal_rows(spark, (_describe(*entry) for entry in model.constraints()))
+    declared = literal_rows(
+        spark,
+        "table_name string, constraint_name string, kind string",
+        [(name, each.name, each.kind) for name, each in model.constraints()],
+    )
     report = declared.join(counts, names, "left").select(
         *names, F.coalesce("count", F.lit(0)).alias("violations")
     )
@@ -132,16 +136,17 @@ def _require_constraints(model: Model) -> None:
         raise ModelError("the model declares no constraint to audit")
 
 
-def _describe(table_name: str, constraint: Constraint) -> dict[str, object]:
-    return {"table_name": table_name, "constraint_name": constraint.name, "kind": constraint.kind}
-
-
 def _report(df: DataFrame, counts: Sequence[tuple[str, Constraint, Column]]) -> DataFrame:
     """Take all counts in one aggregation of ``df`` and turn its single row into report rows."""
     totals = df.agg(*(count.alias(f"count_{i}") for i, (_, _, count) in enumerate(counts)))
     return totals.select(
         rows_of(
-            {**_describe(name, constraint), "violations": F.coalesce(f"count_{i}", F.lit(0))}
+            {
+                "table_name": name,
+                "constraint_name": constraint.name,
+                "kind": constraint.kind,
+                "violations": F.zeroifnull(f"count_{i}"),
+            }
             for i, (name, constraint, _) in enumerate(counts)
         )
     )

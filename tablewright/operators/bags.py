@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from tablewright.functions.columns import Names, as_names, quoted, rows_of
+from tablewright.functions.columns import Names, as_names, quoted
 
 # The most rows that one input row is expanded to within a task.
 EXPANSION_CHUNK = 1024
@@ -19,9 +21,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
+def literal_rows(spark: SparkSession, ddl: str, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A frame of metadata, such as constraint or column names, that needs no Python worker."""
-    return spark.range(1, numPartitions=1).select(rows_of(records))
+    schema = StructType.fromDDL(ddl)
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def resolve_column(tables: Mapping[str, DataFrame], qualified: str) -> tuple[DataFrame, str]:

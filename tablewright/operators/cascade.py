@@ -154,8 +154,7 @@ class _Cascade:
             F.col(_CAUSE).isNotNull().alias("marked"),
             F.col(_CAUSE).alias("_parent_cause"),
         ).where("node IS NOT NULL")
-        causes = links.where("marked").select("node", "_parent_cause")
-        below = lookup(find_descendants(links), causes, {"ancestor": "node"})
+        below = find_descendants(links)
         lost = materialize(below.selectExpr("node", "_parent_cause", "depth + 1 AS _steps"))
         linked = lookup(rows.withColumn("_node", key_value(key.columns)), lost, {"_node": "node"})
         self._inherit(name, linked, F.col("_steps"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Expression, Names, as_column, as_names, filled
 from tablewright.operators.joins import On, key_pairs, lookup, unmatched, with_child_totals
+from tablewright.operators.ordering import OrderedGroups
 
 
 def check_not_null(df: DataFrame, cols: Names) -> DataFrame:
@@ -101,3 +102,21 @@ def check_functional_dependency(df: DataFrame, determinant: Names, dependent: st
         )
         .where("n_values > 1")
     )
+
+
+def check_sequence(df: DataFrame, series: Names, number: str) -> DataFrame:
+    """Each run of integers that ``number`` skips between its lowest and highest in a ``series``.
+
+    Returns the series, ``first_missing``, ``last_missing`` and ``n_missing``. Repeated numbers are
+    left to ``check_unique``, and rows with a null are skipped.
+    """
+    columns = [*as_names(series), number]
+    used = df.where(filled(columns)).select(*columns).distinct()
+    steps = OrderedGroups.of(used, series, [number]).annotate(following={"_next": F.col(number)})
+    this, following = F.col(number), F.col("_next")
+    return steps.where(following - 1 > this).rows().select(
+        *as_names(series),
+        (this + 1).alias("first_missing"),
+        (following - 1).alias("last_missing"),
+        (following - 1 - this).alias("n_missing"),
+    )

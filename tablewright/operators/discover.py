@@ -1,15 +1,22 @@
-"""Finding the keys and foreign keys that undeclared tables have."""
+"""Finding the keys, foreign keys and dependencies that undeclared tables have."""
 
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_names, rows_of
-from tablewright.operators.bags import key_census, literal_rows, resolve_column
+from tablewright.functions.columns import Names, as_names
+from tablewright.operators.bags import key_census, literal_rows, resolve_column, union_all
+from tablewright.operators.checks import check_unique
+from tablewright.operators.joins import lookup
+from tablewright.session import in_parallel
+from tablewright.sources.scratch import materialize_measured
+
+Subset = tuple[str, ...]
 
 
 def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -> DataFrame:
@@ -18,47 +25,40 @@ def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -
     Returns ``column_set`` (sorted and comma-separated), ``n_null_rows``, ``n_repeated`` (values
     that several of the other rows hold), ``is_key`` and ``is_minimal`` (a key of which no part is
     one).
+
+    Only single columns and pairs are counted over the whole table. A row can repeat in a wider
+    combination only if it repeats in each pair of it, so the wider ones are counted over the few
+    rows that their most selective pair leaves.
     """
-    columns = sorted(as_names(columns))
-    positions = range(len(columns))
-    subsets = {
-        sum(1 << i for i in subset): ",".join(columns[i] for i in subset)
-        for width in range(1, (max_width or len(columns)) + 1)
-        for subset in itertools.combinations(positions, width)
-    }
-    values = [f"value_{i}" for i in positions]
-    rows = df.select(*columns).toDF(*values).groupBy(*values).agg(F.count("*").alias("n"))
-    nulls = " + ".join(f"if(value_{i} IS NULL, {1 << i}L, 0)" for i in positions)
-    projected = rows.selectExpr(
-        "*", f"{nulls} AS nulls", f"explode(array({', '.join(f'{mask}L' for mask in subsets)})) AS mask"
-    ).selectExpr(
-        "mask",
-        "mask & nulls = 0 AS complete",
-        *(f"if(mask & nulls = 0 AND mask & {1 << i}L > 0, value_{i}, NULL) AS value_{i}" for i in positions),
-        "n",
+    names = {f"value_{i}": name for i, name in enumerate(sorted(as_names(columns)))}
+    rows = df.select(*names.values()).toDF(*names)
+    subsets = [
+        subset
+        for width in range(1, (max_width or len(names)) + 1)
+        for subset in itertools.combinations(names, width)
+    ]
+    # Each subset travels as a bit mask over the columns.
+    masks = {subset: sum(1 << rows.columns.index(name) for name in subset) for subset in subsets}
+    described = literal_rows(
+        df.sparkSession,
+        "mask bigint, column_set string",
+        [(mask, ",".join(map(names.get, subset))) for subset, mask in masks.items()],
     )
-    counted = (
-        projected.groupBy("mask", "complete", *values)
-        .agg(F.sum("n").alias("n"))
+    verdicts = (
+        described.unionByName(_null_rows(rows, masks), allowMissingColumns=True)
+        .unionByName(_repeated_values(rows, masks), allowMissingColumns=True)
         .groupBy("mask")
         .agg(
-            F.expr("sum(if(complete, 0, n)) AS n_null_rows"),
-            F.expr("count_if(complete AND n > 1) AS n_repeated"),
+            F.max("column_set").alias("column_set"),
+            F.expr("zeroifnull(sum(n_null_rows)) AS n_null_rows"),
+            F.expr("zeroifnull(sum(n_repeated)) AS n_repeated"),
         )
+        .withColumn("is_key", F.expr("n_null_rows = 0 AND n_repeated = 0"))
+        # This window sees one row per subset.
+        .withColumn("keys", F.expr("collect_list(if(is_key, mask, NULL)) OVER ()"))
     )
-    named = literal_rows(
-        df.sparkSession, ({"mask": mask, "column_set": names} for mask, names in subsets.items())
-    )
-    verdicts = named.join(counted, "mask", "left").fillna(0)
-    verdicts = verdicts.withColumn("is_key", F.expr("n_null_rows = 0 AND n_repeated = 0"))
-    keys = "collect_list(if(is_key, mask, NULL)) OVER ()"
-    return verdicts.withColumn("keys", F.expr(keys)).selectExpr(
-        "column_set",
-        "n_null_rows",
-        "n_repeated",
-        "is_key",
-        "is_key AND NOT exists(keys, part -> part <> mask AND part & mask = part) AS is_minimal",
-    )
+    is_minimal = "is_key AND NOT exists(keys, part -> part <> mask AND part & mask = part)"
+    return verdicts.withColumn("is_minimal", F.expr(is_minimal)).drop("mask", "keys")
 
 
 def discover_foreign_keys(
@@ -78,7 +78,7 @@ def discover_foreign_keys(
     holdings = census.groupBy(
         F.expr(f"array({', '.join(f'least(n_{i}, 2)' for i in positions)}) AS held")
     ).agg(F.count("*").alias("n"))
-    nothing = literal_rows(census.sparkSession, [{"held": [0] * len(columns), "n": 0}])
+    nothing = literal_rows(census.sparkSession, "held array<int>, n int", [([0] * len(columns), 0)])
     pairs = ", ".join(f"({child}, {parent})" for child, parent in itertools.permutations(positions, 2))
     measured = (
         holdings.unionByName(nothing)
@@ -100,3 +100,97 @@ def discover_foreign_keys(
         "parent_unique",
         ((n_values > 0) & (100 * n_contained >= min_percent * n_values)).alias("is_candidate"),
     )
+
+
+def discover_dependencies(df: DataFrame, columns: Names) -> DataFrame:
+    """Measure how nearly each of ``columns`` determines each other one.
+
+    Returns, per ordered pair, ``determinant``, ``dependent``, ``n_rows`` (those with both values),
+    ``n_values`` (of the determinant), ``n_ambiguous`` (its values that occur with several others)
+    and ``n_deviating``: the fewest rows that must change for the dependency to hold. A dependency
+    with few values and few deviating rows marks columns that belong in a table of their own.
+    """
+    columns = as_names(columns)
+    values = [f"value_{i}" for i in range(len(columns))]
+    pairs = list(itertools.permutations(range(len(columns)), 2))
+
+    def only(*positions: str) -> list[str]:
+        """The value columns, blanked except at the positions that the named columns give."""
+        kept = ", ".join(positions)
+        return [f"if({i} IN ({kept}), {value}, NULL) AS {value}" for i, value in enumerate(values)]
+
+    # Both directions of a pair share the count of its value combinations.
+    unordered = ", ".join(str(pair) for pair in pairs if pair[0] < pair[1])
+    combinations = (
+        df.select(*columns)
+        .toDF(*values)
+        .selectExpr("*", f"inline(array({unordered})) AS (a, b)")
+        .selectExpr("a", "b", *only("a", "b"))
+        .dropna(thresh=2, subset=values)
+        .groupBy("a", "b", *values)
+        .agg(F.count("*").alias("n"))
+    )
+    measured = (
+        combinations.selectExpr("*", "stack(2, a, b, b, a) AS (left, right)")
+        .selectExpr("left", "right", *only("left"), "n")
+        .groupBy("left", "right", *values)
+        .agg(F.sum("n").alias("n_rows"), F.max("n").alias("n_usual"))
+        .groupBy("left", "right")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("count(*) AS n_values"),
+            F.expr("count_if(n_usual < n_rows) AS n_ambiguous"),
+            F.expr("sum(n_rows - n_usual) AS n_deviating"),
+        )
+    )
+    names = literal_rows(
+        df.sparkSession,
+        "left int, right int, determinant string, dependent string",
+        [(left, right, columns[left], columns[right]) for left, right in pairs],
+    )
+    return names.join(measured, ["left", "right"], "left").drop("left", "right").fillna(0)
+
+
+def _null_mask(rows: DataFrame) -> str:
+    return " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(rows.columns))
+
+
+def _each_mask(masks: Sequence[int]) -> str:
+    return f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask"
+
+
+def _null_rows(rows: DataFrame, masks: Mapping[Subset, int]) -> DataFrame:
+    """Parts of each subset's ``n_null_rows``, from the counts of each pattern of nulls."""
+    patterns = rows.groupBy(F.expr(_null_mask(rows)).alias("nulls")).count()
+    spread = patterns.selectExpr("nulls", "count AS n_null_rows", _each_mask(masks.values()))
+    return spread.where("mask & nulls <> 0").drop("nulls")
+
+
+def _repeated_values(rows: DataFrame, masks: Mapping[Subset, int]) -> DataFrame:
+    """A row with ``n_repeated`` 1 for each repeated value of each subset."""
+    pairs = [subset for subset in masks if len(subset) == 2]
+    repeats, n_rows = {}, {}
+
+    def count_pair(pair: Subset) -> None:
+        repeats[pair], measured = materialize_measured(check_unique(rows, pair), n=F.sum("n_rows"))
+        n_rows[pair] = measured["n"] or 0
+
+    in_parallel(rows.sparkSession, count_pair, pairs)
+    found, wider = [], defaultdict(list)
+    for subset, mask in masks.items():
+        if len(subset) > 2:
+            wider[min(itertools.combinations(subset, 2), key=n_rows.get)].append(mask)
+        else:
+            repeated = repeats[subset] if subset in repeats else check_unique(rows, subset)
+            found.append(repeated.select(F.lit(mask).alias("mask")))
+
+    suspects = [
+        lookup(rows, repeats[pair], pair, "semi").selectExpr("*", _each_mask(wider[pair]))
+        for pair in wider
+        if n_rows[pair]
+    ]
+    if suspects:
+        values = (F.expr(f"if(mask & {1 << i}L = 0, NULL, {name})") for i, name in enumerate(rows.columns))
+        complete = union_all(suspects).where(f"mask & ({_null_mask(rows)}) = 0")
+        found.append(complete.groupBy("mask", *values).count().where("count > 1").select("mask"))
+    return union_all(found).withColumn("n_repeated", F.lit(1))

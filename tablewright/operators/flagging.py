@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import filled, labels_where, quoted
 from tablewright.model import Constraint, ForeignKey, NotNull, Rule, Unique, labelled
-from tablewright.operators.checks import check_unique
 from tablewright.operators.joins import lookup, mark_matched, matched
 
 BROKEN = "broken"
@@ -43,7 +42,7 @@ def flag_rows(
             case Unique(columns=columns):
                 aliases = {column: f"_part_{i}" for i, column in enumerate(columns)}
                 shared = _shared_keys(rows, stored, aliases).withColumnRenamed("n_rows", mark)
-                marked = lookup(marked, shared, aliases)
+                marked = lookup(marked, shared, aliases, null_safe=True)
                 breaks[label] = F.col(mark).isNotNull()
     return marked.select(*map(quoted, rows.columns), labels_where(breaks).alias(BROKEN))
 
@@ -55,4 +54,7 @@ def _shared_keys(rows: DataFrame, stored: DataFrame | None, aliases: dict[str, s
     if stored is not None:
         # With a small batch this semi join filters the stored keys without shuffling them.
         keys = keys.unionByName(matched(stored.select(*aliases).toDF(*key), keys, key))
-    return check_unique(keys, key)
+    # Keys with a null are counted as 0, and joined null-safely, rather than filtered out. Without
+    # a filter of its own, this branch shares any shuffle that produces ``rows`` with the other.
+    counted = keys.groupBy(*key).agg(F.count_if(filled(key)).alias("n_rows"))
+    return counted.where("n_rows > 1")

@@ -1,8 +1,9 @@
 """Following a self-referencing key to any depth.
 
-Every function takes ``links``: one row per ``node`` with its ``parent``, which may be null or
-name no node. Each pass lets a row skip ahead to where its current ancestor has already got, so a
-chain of depth *d* takes about log2(*d*) passes, and no row ever lists its ancestors.
+Every function takes ``links``: one row per ``node`` with its ``parent``, which may be null or name
+no node. In each pass a walk up the hierarchy skips ahead along what its ancestors have already
+walked, which makes it four times as long. A chain of a million nodes thus takes ten passes, and no
+row ever lists its ancestors.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.bags import union_all
-from tablewright.operators.joins import lookup, mark_matched, matched
-from tablewright.sources.scratch import materialize_measured
+from tablewright.operators.joins import lookup, mark_matched
+from tablewright.sources.scratch import materialize, materialize_measured
+
+# Skips per pass. They all look into one shuffle of the known walks, the main cost of a pass.
+HOPS_PER_PASS = 3
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -22,31 +26,30 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     A root is a node whose parent is null or unknown; its depth is 0.
     """
-    return _finished(_climb(links)).selectExpr("node", "reached AS root", "steps AS depth")
+    return _ended(_climb(links)).selectExpr("node", "reached AS root", "steps AS depth")
 
 
 def find_descendants(links: DataFrame) -> DataFrame:
-    """The nodes at or below those whose boolean column ``marked`` is true.
+    """The nodes at or below those whose boolean column ``marked`` is true. Cycles are allowed.
 
-    Returns ``node``, the nearest marked ``ancestor`` and the ``depth`` below it, which is 0 for a
-    marked node itself. Cycles are allowed.
+    Returns ``node``, the nearest marked ``ancestor``, the ``depth`` below it (0 for a marked node
+    itself) and the ancestor's values in any further columns of ``links``.
     """
-    cut = links.withColumn("parent", F.when(~F.col("marked"), F.col("parent")))
-    below_marked = matched(find_roots(cut), links.where("marked"), {"root": "node"})
-    return below_marked.withColumnRenamed("root", "ancestor")
+    cut = links.selectExpr("node", "if(marked, NULL, parent) AS parent")
+    marked = links.where("marked").drop("parent", "marked")
+    below = lookup(find_roots(cut), marked, {"root": "node"}, "inner")
+    return below.withColumnRenamed("root", "ancestor")
 
 
 def roll_up(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Like ``find_roots``, with each column in ``measures`` summed over the node's subtree."""
-    passes = _climb(links, measures)
-    parts = [
-        _finished(passes).select("node", "reached", "steps"),
-        passes[0].select("node", *measures),
-        *(_unfinished(walks).selectExpr("ahead AS node", *measures) for walks in passes[:-1]),
-    ]
-    together = parts[0].unionByName(union_all(parts[1:]), allowMissingColumns=True)
+    passes = _climb(materialize(links), measures)
+    amounts = union_all(
+        [passes[0].select("node", *measures), *(_handed_up(walks, measures) for walks in passes)]
+    )
     return (
-        together.groupBy("node")
+        amounts.unionByName(_ended(passes).select("node", "reached", "steps"), True)
+        .groupBy("node")
         .agg(
             F.max("reached").alias("root"),
             F.max("steps").alias("depth"),
@@ -62,74 +65,85 @@ def find_cycles(links: DataFrame) -> DataFrame:
     Returns ``node``, ``cycle_id`` (the lowest node on the cycle that it reaches),
     ``cycle_length`` and ``steps_to_cycle``, which is 0 for the members of the cycle.
     """
-    endless = _unfinished(_climb(links)[-1])
+    endless = _under_way(_climb(links)[-1])
     members = _cycle_members(endless)
     lengths = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_length"))
-
-    affected = mark_matched(matched(links, endless, "node"), members, "node", "on_cycle")
-    entries = find_roots(affected.withColumn("parent", F.when(~F.col("on_cycle"), F.col("parent"))))
-    located = lookup(entries, lookup(members, lengths, "cycle_id"), {"root": "node"})
-    return located.selectExpr("node", "cycle_id", "cycle_length", "depth AS steps_to_cycle")
+    affected = lookup(lookup(links, endless, "node", "semi"), members, "node")
+    located = find_descendants(affected.withColumn("marked", F.col("cycle_id").isNotNull()))
+    return lookup(located, lengths, "cycle_id").selectExpr(
+        "node", "cycle_id", "cycle_length", "depth AS steps_to_cycle"
+    )
 
 
 def _climb(links: DataFrame, measures: Sequence[str] = ()) -> list[DataFrame]:
-    """The walks from all nodes at the start, then those still under way as each pass left them.
+    """The walks that each pass moved, as it left them. The first pass has the walks of all nodes.
 
-    A walk has ``reached`` a node after ``steps`` steps, has met no node below ``lowest``, and
-    goes on to ``ahead``, which is null once it has ended. Passes stop when one ends no walk: any
-    longer finite chain would have had a node whose walk ends in that pass.
+    A walk has ``reached`` a node after ``steps`` steps, has met no node below ``lowest``, and goes
+    on to ``ahead``, which is null once it has ended. Passes stop when one ends no walk: any longer
+    finite chain would have had a node whose walk ends in that pass.
     """
-    start = links.selectExpr(
+    walks = known = links.selectExpr(
         "node", "node AS reached", "0L AS steps", "node AS lowest", "parent AS ahead", *measures
     )
-    walks, counts = materialize_measured(start, under_way=F.count("ahead"))
-    passes = [walks]
-    while counts["under_way"]:
-        before = counts["under_way"]
-        under_way = _unfinished(passes[-1])
-        advanced = _advance(under_way, _finished(passes).unionByName(under_way), measures)
-        if measures:
-            advanced = _add_handed_up(advanced, under_way, measures)
-        walks, counts = materialize_measured(
-            advanced, walks=F.count("*"), under_way=F.count("ahead")
+    passes, n_under_way = [], links.count()
+    while True:
+        moved, counts = materialize_measured(
+            _advance(walks, known, measures), walks=F.count("*"), under_way=F.count("ahead")
         )
-        if counts["walks"] != before:
+        if counts["walks"] != n_under_way:
             raise ValueError("a hierarchy needs a unique key, but a parent occurs in several rows")
-        passes.append(walks)
-        if counts["under_way"] == before:
-            break
-    return passes
+        passes.append(moved)
+        if counts["under_way"] in (0, counts["walks"]):
+            return passes
+        walks, n_under_way = _under_way(moved), counts["under_way"]
+        known = _ended(passes).unionByName(walks)
+        if measures:
+            walks = _add_received(walks, _handed_up(moved, measures), measures)
 
 
-def _finished(passes: Sequence[DataFrame]) -> DataFrame:
+def _ended(passes: Sequence[DataFrame]) -> DataFrame:
     return union_all(passes).where("ahead IS NULL")
 
 
-def _unfinished(walks: DataFrame) -> DataFrame:
+def _under_way(walks: DataFrame) -> DataFrame:
     return walks.where("ahead IS NOT NULL")
 
 
 def _advance(walks: DataFrame, known: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Extend each walk by the walk of the node ahead of it, or end it if there is no such node."""
+    """Extend each walk, hop by hop, by the known walk of the node ahead of it.
+
+    A walk ends where there is no such node. ``stop_<i>`` records where hop *i* set out.
+    """
     onward = known.selectExpr("node", "struct(reached, steps, lowest, ahead) AS onward")
-    return lookup(walks, onward, {"ahead": "node"}).selectExpr(
-        "node",
-        "coalesce(onward.reached, reached) AS reached",
-        "steps + coalesce(onward.steps + 1, 0) AS steps",
-        "least(lowest, onward.lowest) AS lowest",
-        "onward.ahead AS ahead",
-        *keep,
-    )
+    for hop in range(HOPS_PER_PASS):
+        walks = lookup(walks, onward, {"ahead": "node"}).selectExpr(
+            "node",
+            "coalesce(onward.reached, reached) AS reached",
+            "steps + coalesce(onward.steps + 1, 0) AS steps",
+            "least(lowest, onward.lowest) AS lowest",
+            "onward.ahead AS ahead",
+            *keep,
+            *(f"stop_{earlier}" for earlier in range(hop)),
+            f"ahead AS stop_{hop}",
+        )
+    return walks
+
 
+def _handed_up(moved: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each walk's sums, once for each of its stops.
 
-def _add_handed_up(advanced: DataFrame, walks: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add each walk's sums to the node ahead of it, which doubles the levels that sums cover."""
+    A walk's sums cover as many levels below its node as one hop is long, so the stops receive the
+    levels that they do not cover yet, and each level exactly once.
+    """
+    stops = F.array(*(f"stop_{hop}" for hop in range(HOPS_PER_PASS)))
+    return moved.select(F.explode(stops).alias("node"), *measures).where("node IS NOT NULL")
+
+
+def _add_received(walks: DataFrame, handed_up: DataFrame, measures: Sequence[str]) -> DataFrame:
     sums = F.struct(*(F.sum(name).alias(name) for name in measures))
-    handed_up = walks.groupBy(F.col("ahead").alias("node")).agg(sums.alias("handed_up"))
-    added = {
-        name: F.zeroifnull(name) + F.zeroifnull(F.col("handed_up")[name]) for name in measures
-    }
-    return advanced.join(handed_up, "node", "left").withColumns(added).drop("handed_up")
+    received = handed_up.groupBy("node").agg(sums.alias("received"))
+    added = {name: F.zeroifnull(name) + F.zeroifnull(F.col("received")[name]) for name in measures}
+    return walks.join(received, "node", "left").withColumns(added)
 
 
 def _cycle_members(endless: DataFrame) -> DataFrame:
@@ -140,13 +154,11 @@ def _cycle_members(endless: DataFrame) -> DataFrame:
     """
     walks = endless
     while True:
-        targeted = mark_matched(walks, walks, {"node": "ahead"}, "targeted")
-        advanced = _advance(
-            targeted.withColumn("was_lowest", F.col("lowest")), walks, ["targeted", "was_lowest"]
-        )
-        walks, counts = materialize_measured(
-            advanced, changed=F.expr("count_if(NOT targeted OR lowest <> was_lowest)")
+        marked = mark_matched(walks, walks, {"node": "ahead"}, "targeted")
+        moved, counts = materialize_measured(
+            _advance(marked.selectExpr("*", "lowest AS was"), walks, ["targeted", "was"]),
+            changed=F.expr("count_if(NOT targeted OR lowest <> was)"),
         )
-        walks = walks.where("targeted").drop("targeted", "was_lowest")
+        walks = moved.where("targeted").drop("targeted", "was")
         if not counts["changed"]:
             return walks.selectExpr("node", "lowest AS cycle_id")

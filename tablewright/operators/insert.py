@@ -19,9 +19,11 @@ from tablewright.model import (
     Unique,
     labelled,
 )
+from tablewright.operators.bags import union_all
 from tablewright.operators.flagging import BROKEN, flag_rows
 from tablewright.operators.hierarchy import find_descendants
 from tablewright.operators.joins import mark_matched, unmatched
+from tablewright.session import in_parallel
 from tablewright.sources.parquet import save_split, table_path
 from tablewright.sources.schema import conform
 from tablewright.sources.scratch import materialize
@@ -64,7 +66,8 @@ def populate(model: Model, exports: Mapping[str, DataFrame], folder: str) -> dic
     that applies. Returns each table's rows as saved.
     """
     results: dict[str, Insertion] = {}
-    for table in model.parents_first():
+
+    def load(table: Table) -> tuple[str, Insertion]:
         parents = {name: result.table for name, result in results.items()}
         judged = _judge(conform(exports[table.name], table).distinct(), table, parents)
         loaded, rejected = save_split(
@@ -73,10 +76,23 @@ def populate(model: Model, exports: Mapping[str, DataFrame], folder: str) -> dic
             table_path(folder, table.name),
             table_path(f"{folder}/quarantine", table.name),
         )
-        results[table.name] = Insertion(loaded, loaded, rejected)
+        return table.name, Insertion(loaded, loaded, rejected)
+
+    for generation in model.generations():
+        results.update(in_parallel(exports[generation[0].name].sparkSession, load, generation))
     return results
 
 
+def count_outcomes(results: Mapping[str, Insertion]) -> DataFrame:
+    """``table_name``, ``outcome`` and ``n_rows`` of what ``populate`` loaded and rejected."""
+    outcomes = union_all(
+        rows.select(F.lit(name).alias("table_name"), "outcome")
+        for name, result in results.items()
+        for rows in [result.accepted.withColumn("outcome", F.lit("loaded")), result.rejected]
+    )
+    return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
+
+
 def _judge(
     batch: DataFrame, table: Table, tables: Mapping[str, DataFrame], stored: DataFrame | None = None
 ) -> DataFrame:

@@ -9,6 +9,8 @@ therefore safe to broadcast.
 
 from __future__ import annotations
 
+import itertools
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,7 +29,8 @@ _POSITION = "_position"
 
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """``df`` with the column ``name`` running from 1 without gaps in the total order ``order``."""
-    return _numbered(_sliced(df, order), name).drop(_SLICE, _POSITION, "_n_rows")
+    sliced = _sliced(df, order)
+    return sliced.withColumn(name, _row_number(sliced)[0]).drop(_SLICE, _POSITION)
 
 
 def rank_rows(df: DataFrame, by: str, tie_break: Names, descending: bool = False) -> DataFrame:
@@ -37,29 +40,31 @@ def rank_rows(df: DataFrame, by: str, tie_break: Names, descending: bool = False
     rows with the same value) and ``n_ranked`` (N).
     """
     sliced = _sliced(df, [F.desc(by) if descending else F.asc(by), *as_names(tie_break)])
-    ties = OrderedGroups(sliced, (by,), _edge_groups(sliced, (by,)))
-    placed = _numbered(ties.annotate(running_sum={"_tie_no": F.lit(1)}).sliced, "place")
-    return (
-        placed.withColumn("rank", F.col("place") - F.col("_tie_no") + 1)
-        .withColumnRenamed("_n_rows", "n_ranked")
-        .drop(_SLICE, _POSITION, "_tie_no")
-    )
+    place, n_rows = _row_number(sliced)
+    ties = OrderedGroups(sliced.withColumn("place", place), (by,), _openers(sliced))
+    ranked = ties.annotate(running_sum={"_tie_no": F.lit(1)}).rows()
+    return ranked.withColumns(
+        {"rank": F.expr("place - _tie_no + 1"), "n_ranked": F.lit(n_rows).cast("long")}
+    ).drop("_tie_no")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """The rows of a table in groups of any size, each in order."""
+    """The rows of a table in groups of any size, each in order.
+
+    ``openers`` holds the first row of each slice. Only their groups can span several slices.
+    """
 
     sliced: DataFrame
     key: tuple[str, ...]
-    edge_groups: DataFrame
+    openers: DataFrame
 
     @classmethod
     def of(cls, df: DataFrame, key: Names, order: Order) -> OrderedGroups:
         """Group ``df`` by ``key``. ``order`` must be total within a group."""
         key = as_names(key)
         sliced = _sliced(df, [*key, *order])
-        return cls(sliced, key, _edge_groups(sliced, key))
+        return cls(sliced, key, _openers(sliced))
 
     def where(self, condition: Expression) -> OrderedGroups:
         """Only the rows that meet ``condition``, in the same order."""
@@ -101,7 +106,7 @@ class OrderedGroups:
 
         piece = [_SLICE, *self.key]
         carry = (
-            lookup(self.sliced, F.broadcast(self.edge_groups), piece, "semi", null_safe=True)
+            lookup(self.sliced, F.broadcast(self.openers), self.key, "semi", null_safe=True)
             .groupBy(*piece)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .withColumns(carries)
@@ -112,34 +117,24 @@ class OrderedGroups:
 
 
 def _sliced(df: DataFrame, order: Order) -> DataFrame:
-    """``df`` with its slice and a position that rises by one from row to row within the slice.
+    """``df`` with each row's slice and its position within the slice, counted from 0.
 
     The range bounds come from a sample, so the result is written out to fix them for good.
     """
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        in_order.withColumns(
-            {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        )
-    )
-
-
-def _edge_groups(sliced: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first and the last group of each slice: the only ones that can go on in another."""
-    group = F.struct(*key)
-    edges = F.array(F.min_by(group, _POSITION), F.max_by(group, _POSITION))
-    return sliced.groupBy(_SLICE).agg(edges.alias("_edges")).select(_SLICE, F.inline("_edges"))
-
-
-def _numbered(sliced: DataFrame, name: str) -> DataFrame:
-    """Adds the row number ``name`` and the number of all rows as ``_n_rows``."""
-    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_POSITION).alias("start"))
-    # These windows see one row per slice.
-    earlier_rows = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")
-    shifts = slices.select(
-        _SLICE,
-        (earlier_rows - F.col("start") + 1).alias("_shift"),
-        F.sum("size").over(Window.partitionBy()).alias("_n_rows"),
-    )
-    shifted = lookup(sliced, F.broadcast(shifts), _SLICE)
-    return shifted.withColumn(name, F.col(_POSITION) + F.col("_shift")).drop("_shift")
+    # The lower 33 bits of this id count the rows of a partition.
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
+
+
+def _openers(sliced: DataFrame) -> DataFrame:
+    return sliced.where(F.col(_POSITION) == 0)
+
+
+def _row_number(sliced: DataFrame) -> tuple[Column, int]:
+    """The expression for a row's number among all rows, and how many rows there are."""
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    slices = range(max(sizes, default=0) + 1)
+    *starts, end = itertools.accumulate((sizes.get(each, 0) for each in slices), initial=1)
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), _SLICE)
+    return start + F.col(_POSITION), end - 1

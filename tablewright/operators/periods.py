@@ -1,13 +1,17 @@
-"""Validity periods: finding overlaps, and looking up the period in force on a day."""
+"""Validity periods: overlaps, gaps, and the period in force on a day.
+
+Periods run from date to date. Wherever the rows of one key meet in a window or a list here, they
+have first been reduced to one per day, so the calendar bounds them and the data volume does not.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_names, filled
+from tablewright.functions.columns import Names, as_names, filled, is_true, quoted
 from tablewright.operators.bags import explode_range
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import number_rows
@@ -73,6 +77,56 @@ def find_overlaps(df: DataFrame, periods: Periods) -> DataFrame:
     )
 
 
+def find_gaps(df: DataFrame, periods: Periods) -> DataFrame:
+    """Each stretch between two periods of a key that no period covers.
+
+    Returns the key, ``gap_from`` and the exclusive ``gap_to``.
+    """
+    bounds = f"stack(2, {quoted(periods.start)}, 1, {quoted(periods.end)}, -1) AS (day, opened)"
+    per_day = (
+        periods.covering(df)
+        .selectExpr(quoted(periods.key), bounds)
+        .where("day IS NOT NULL")
+        .groupBy(periods.key, "day")
+        .agg(F.sum("opened").alias("opened"))
+    )
+    in_time = Window.partitionBy(periods.key).orderBy("day")
+    stretches = per_day.select(
+        periods.key,
+        F.col("day").alias("gap_from"),
+        F.lead("day").over(in_time).alias("gap_to"),
+        F.sum("opened").over(in_time).alias("n_open"),
+    )
+    return stretches.where("n_open = 0 AND gap_to IS NOT NULL").drop("n_open")
+
+
+def resolve_overlaps(df: DataFrame, periods: Periods, values: Names = ()) -> DataFrame:
+    """Cut each period down to the days on which it wins, so that none overlap any more.
+
+    The winner is chosen as in ``lookup_in_force``. Returns the id, key, start, end and ``values``
+    of each unbroken stretch; a period that is interrupted by a newer one appears several times.
+    """
+    spans = _spans(df, periods, as_names(values))
+    in_time = Window.partitionBy("_key").orderBy("_from")
+    continues = (F.lag("_to").over(in_time) == F.col("_from")) & (
+        F.lag("_winner").over(in_time) == F.col("_winner")
+    )
+    return (
+        _segments(spans, _cuts_of_crowded_keys(spans))
+        .withColumn("_begins", ~is_true(continues))
+        .withColumn("_stretch", F.count_if("_begins").over(in_time))
+        .groupBy("_key", "_stretch", "_winner")
+        .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+        .select(
+            f"_winner.{periods.id}",
+            F.col("_key").alias(periods.key),
+            F.date_from_unix_date("_from").alias(periods.start),
+            F.date_from_unix_date(F.nullif("_to", F.lit(_NEVER))).alias(periods.end),
+            "_winner.values.*",
+        )
+    )
+
+
 def lookup_in_force(
     rows: DataFrame, day: str, df: DataFrame, periods: Periods, values: Names = ()
 ) -> DataFrame:

@@ -92,8 +92,6 @@ def _profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.expr("max(length(slot_0)) AS max_length"),
         )
     )
-    names = literal_rows(
-        df.sparkSession, ({"position": i, "column_name": name} for i, name in enumerate(columns))
-    )
+    names = literal_rows(df.sparkSession, "position int, column_name string", enumerate(columns))
     counts = ["n_rows", "n_null", "n_distinct", "max_repeat"]
     return names.join(measured, "position", "left").drop("position").fillna(0, counts)

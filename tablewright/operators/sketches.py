@@ -29,15 +29,16 @@ BLOOM_KEYS_PER_BLOCK = 24
 MAX_BLOOM_BLOCKS = 2_000_000
 
 
-def estimate_distinct(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """``column_name``, the exact ``n_filled`` and ``est_distinct`` for each column."""
+def distinct_estimate(value: Column) -> Column:
+    """An aggregate that estimates the number of distinct non-null values."""
+    # Hashing admits any type, and keeps the sketch from ignoring empty text.
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
 
-    def distinct(value: Column) -> Column:
-        # Hashing admits any type, and keeps the sketch from ignoring empty text.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
 
-    return _sketch(tables, columns, distinct).selectExpr(
+def estimate_distinct(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """``column_name``, the exact ``n_filled`` and ``est_distinct`` for each column."""
+    return _sketch(tables, columns, distinct_estimate).selectExpr(
         "column_name", "n_filled", "least(sketch, n_filled) AS est_distinct"
     )
 

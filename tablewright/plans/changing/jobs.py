@@ -22,10 +22,13 @@ from tablewright.plans.wholesale_tables import (
     INVOICE_LINES,
     INVOICES,
     PAYMENTS,
+    PRICE_PERIODS,
+    PRODUCTS,
     buyer_key,
     invoice_key,
     owner_key,
     payments_once,
+    product_key,
 )
 from tablewright.session import in_parallel
 from tablewright.sources.parquet import load_tables, save_tables
@@ -56,6 +59,12 @@ INVOICES_WITH_CHILDREN = Model(
     PAYMENTS.constrained(invoice_key("cascade")),
 )
 
+KEYS_TO_PRODUCTS = Model(
+    PRODUCTS,
+    PRICE_PERIODS.constrained(product_key("cascade")),
+    INVOICE_LINES.constrained(product_key("set_null")),
+)
+
 SCRIPT_MODEL = Model(
     INVOICES.constrained(*primary_key("id", "invoice_id")),
     INVOICE_LINES.constrained(invoice_key("cascade")),
@@ -106,13 +115,7 @@ def delete_overdrawn_customers(
     deletion = delete_rows(ORDER_CASCADES, tables, "customer", "c_acctbal < 0")
     remaining = save_tables(deletion.tables, output_folder(spark, out_dir))
     keys = {"customer": "c_custkey", "orders": "o_orderkey", "lineitem": "l_orderkey"}
-    return union_all(
-        remaining[name]
-        .groupBy(F.col(key).alias("row_key"))
-        .agg(F.count("*").alias("n_rows"))
-        .select(F.lit(name).alias("table_name"), "*")
-        for name, key in keys.items()
-    )
+    return _rows_per_key(remaining, keys, "row_key")
 
 
 def try_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +156,20 @@ def delete_overdrawn_groups(
     return buyers.selectExpr("buyer_id", "int(cascade_depth) AS depth", "n_invoices", "n_lines")
 
 
+def delete_mispriced_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Delete catalogue rows with a negative price, and count the remaining rows by product.
+
+    If a product's last row goes, its price periods go too, while its invoice lines stay and lose
+    their product id.
+    """
+    tables = load_tables(spark, data_dir, KEYS_TO_PRODUCTS)
+    deletion = delete_rows(KEYS_TO_PRODUCTS, tables, "products", "list_price < 0")
+    remaining = save_tables(deletion.tables, output_folder(spark, out_dir))
+    return _rows_per_key(remaining, dict.fromkeys(remaining, "product_id"), "product_id")
+
+
 def archive_settled_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, before: str = "2024-01-01"
 ) -> DataFrame:
@@ -198,3 +215,11 @@ def close_quarter(
     invoices = published.read("invoices").select("invoice_id", "status", "due_on")
     lines = published.read("invoice_lines")
     return with_child_totals(invoices, lines, "invoice_id", n_lines=F.count("*"))
+
+
+def _rows_per_key(tables: dict[str, DataFrame], keys: dict[str, str], alias: str) -> DataFrame:
+    rows = union_all(
+        tables[name].select(F.lit(name).alias("table_name"), F.col(key).alias(alias))
+        for name, key in keys.items()
+    )
+    return rows.groupBy("table_name", alias).agg(F.count("*").alias("n_rows"))

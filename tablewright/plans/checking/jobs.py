@@ -11,7 +11,7 @@ from tablewright.model import Cardinality, ForeignKey, Model, NotNull, Rule, Uni
 from tablewright.operators import checks
 from tablewright.operators.audit import audit, save_audit
 from tablewright.operators.hierarchy import find_cycles
-from tablewright.operators.periods import find_overlaps
+from tablewright.operators.periods import find_gaps, find_overlaps
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.order_tables import CUSTOMER, LINEITEM, ORDERS
 from tablewright.plans.wholesale_tables import (
@@ -179,6 +179,25 @@ def overlapping_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_overlaps(read(spark, data_dir, PRICE_PERIODS), PRICE_VALIDITY)
 
 
+def days_without_a_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches between two price periods in which a product had no price."""
+    return find_gaps(read(spark, data_dir, PRICE_PERIODS), PRICE_VALIDITY)
+
+
+def skipped_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of numbers missing from each series of printed invoice numbers.
+
+    A printed number is its series, a hyphen and up to 18 digits; others are passed over.
+    """
+    printed, pattern = F.col("invoice_no"), r"(?s)\A(.*)-([0-9]{1,18})\z"
+    numbered = read(spark, data_dir, INVOICES).where(printed.rlike(pattern))
+    parts = numbered.select(
+        F.regexp_extract(printed, pattern, 1).alias("series"),
+        F.regexp_extract(printed, pattern, 2).try_cast("bigint").alias("number"),
+    )
+    return checks.check_sequence(parts, "series", "number")
+
+
 def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the buyers that own themselves through any chain of owners, and those below them."""
     links = read(spark, data_dir, BUYERS).selectExpr("buyer_id AS node", "parent_id AS parent")

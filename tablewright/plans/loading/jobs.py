@@ -9,7 +9,7 @@ from tablewright.model import ForeignKey, Model, NotNull, Rule, Table, primary_k
 from tablewright.operators.bags import union_all
 from tablewright.operators.dedupe import latest_rows
 from tablewright.operators.documents import DocumentFeed, split_documents
-from tablewright.operators.insert import insert_rows, populate
+from tablewright.operators.insert import count_outcomes, insert_rows, populate
 from tablewright.operators.joins import lookup, mark_matched, with_child_totals
 from tablewright.operators.subset import draw_subset
 from tablewright.operators.update import upsert_rows
@@ -112,13 +112,7 @@ def save_orders_by_status(
 def populate_wholesale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill a clean database from the raw exports, and count what was loaded and quarantined."""
     exports = load_tables(spark, data_dir, FIRST_LOAD_MODEL)
-    results = populate(FIRST_LOAD_MODEL, exports, output_folder(spark, out_dir))
-    outcomes = union_all(
-        rows.select(F.lit(name).alias("table_name"), "outcome")
-        for name, result in results.items()
-        for rows in [result.table.withColumn("outcome", F.lit("loaded")), result.rejected]
-    )
-    return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
+    return count_outcomes(populate(FIRST_LOAD_MODEL, exports, output_folder(spark, out_dir)))
 
 
 def insert_invoice_batch(

@@ -7,11 +7,33 @@ from pyspark.sql import functions as F
 
 from tablewright.model import ForeignKey, Model
 from tablewright.operators import sketches
-from tablewright.operators.discover import discover_foreign_keys, discover_keys
+from tablewright.operators.discover import (
+    discover_dependencies,
+    discover_foreign_keys,
+    discover_keys,
+)
 from tablewright.operators.profile import profile_columns, profile_relationships
-from tablewright.plans.common import read
-from tablewright.plans.order_tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART, REGION, SUPPLIER
-from tablewright.plans.wholesale_tables import BUYERS, INVOICE_LINES, INVOICES, PAYMENTS, PRODUCTS
+from tablewright.operators.suggest import suggest_model
+from tablewright.plans.common import output_folder, read
+from tablewright.plans.order_tables import (
+    CUSTOMER,
+    LINEITEM,
+    NATION,
+    ORDERS,
+    PART,
+    REGION,
+    SUPPLIER,
+)
+from tablewright.plans.wholesale_tables import (
+    BUYERS,
+    DEPOTS,
+    INVOICE_LINES,
+    INVOICES,
+    PAYMENTS,
+    PRODUCTS,
+)
+from tablewright.sources.files import write_text
+from tablewright.sources.model_file import model_to_json
 from tablewright.sources.parquet import load_tables
 
 STAR_SCHEMA = Model(
@@ -58,6 +80,23 @@ def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_foreign_keys(tables, columns)
 
 
+def buyer_dependency_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure which columns of the buyers determine others and could move to a table of their own."""
+    columns = ["tax_no", "segment", "country", "address.postcode", "address.city"]
+    return discover_dependencies(read(spark, data_dir, BUYERS), columns)
+
+
+def suggest_wholesale_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Propose constraints that nearly all rows keep, with evidence, and save them as a model file."""
+    undeclared = [BUYERS, PRODUCTS, DEPOTS, INVOICES, INVOICE_LINES, PAYMENTS]
+    suggestion = suggest_model(load_tables(spark, data_dir, undeclared))
+    path = f"{output_folder(spark, out_dir)}/model.json"
+    write_text(spark, path, model_to_json(suggestion.model))
+    return suggestion.evidence
+
+
 def estimate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of key columns, to see which exact unique checks will pay."""
     tables = load_tables(spark, data_dir, [BUYERS, INVOICES, INVOICE_LINES, PAYMENTS])

@@ -19,11 +19,14 @@ from tablewright.operators.dedupe import repair_repeated_keys
 from tablewright.operators.duplicates import merge_duplicates
 from tablewright.operators.joins import lookup, with_child_totals
 from tablewright.operators.normalize import extract_lookup
+from tablewright.operators.periods import resolve_overlaps
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.wholesale_tables import (
     BUYER_PAIRS,
     BUYERS,
     INVOICES,
+    PRICE_PERIODS,
+    PRICE_VALIDITY,
     PRODUCTS,
     buyer_key,
     owner_key,
@@ -62,6 +65,14 @@ def merge_duplicate_buyers(
     return with_child_totals(buyers, saved["invoices"], "buyer_id", n_invoices=F.count("*"))
 
 
+def untangle_price_periods(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Cut overlapping price periods down so that a product has at most one price on any day."""
+    periods = resolve_overlaps(read(spark, data_dir, PRICE_PERIODS), PRICE_VALIDITY, "price")
+    return save_tables({"price_timeline": periods}, output_folder(spark, out_dir))["price_timeline"]
+
+
 def extract_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move the buyers' country, postcode and city into a table of places, and join them back."""
     place = {"country": "country", "address.postcode": "postcode", "address.city": "city"}

@@ -48,6 +48,16 @@ def load_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> di
     return dict(in_parallel(spark, load, tables))
 
 
+def load_undeclared(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All tables of a database folder, with whatever columns and types their files have."""
+    entries = files.list_names(spark, folder)
+    names = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+    if not names:
+        raise FileNotFoundError(f"{folder} holds no <table>.parquet")
+    paths = [table_path(folder, name) for name in names]
+    return dict(zip(names, in_parallel(spark, lambda path: spark.read.parquet(path), paths)))
+
+
 def save_table(df: DataFrame, path: str, partition_by: Names = ()) -> DataFrame:
     """Write ``df`` as a new Parquet snapshot and return the rows as read from it.
 
