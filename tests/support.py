@@ -11,9 +11,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -35,7 +40,7 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     return Counter(map(_hashable, rows))
 
 
-def assert_rows(df: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(df: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Assert that ``df`` holds exactly the expected rows, in any order."""
     actual, expected = bag(df), bag(expected)
     unexpected, missing = list(actual - expected), list(expected - actual)
@@ -51,11 +56,12 @@ def query_duckdb(data_dir: str | Path, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str | Path, query: str) -> None:
-    """Assert that ``df`` has the columns, types and rows of a DuckDB query."""
+def assert_matches_sql(result: pa.Table, data_dir: str | Path, query: str) -> None:
+    """Assert that ``result`` has the columns, types and rows of a DuckDB query."""
     expected = query_duckdb(data_dir, query)
-    assert df.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
-    assert_rows(df, expected)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    assert_rows(result, expected)
 
 
 @contextmanager
