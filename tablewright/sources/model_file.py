@@ -33,16 +33,19 @@ def model_to_json(model: Model) -> str:
 
 
 def model_from_json(text: str) -> Model:
-    """Read what ``model_to_json`` wrote."""
+    """Read what ``model_to_json`` wrote, or the same form written by hand."""
     return Model(
         *(
-            Table(name, table["columns"], [_constraint(**each) for each in table.get("constraints", [])])
+            Table(name, table["columns"], list(map(_constraint, table.get("constraints", []))))
             for name, table in json.loads(text).items()
         )
     )
 
 
-def _constraint(kind: str, **settings: object) -> Constraint:
-    if kind not in _KINDS:
-        raise ModelError(f"unknown kind of constraint {kind!r}; known are {', '.join(_KINDS)}")
-    return _KINDS[kind](**settings)
+def _constraint(entry: dict) -> Constraint:
+    if entry.get("kind") not in _KINDS:
+        raise ModelError(f"{entry} needs a kind out of {', '.join(_KINDS)}")
+    try:
+        return _KINDS[entry["kind"]](**{key: entry[key] for key in entry if key != "kind"})
+    except TypeError as error:
+        raise ModelError(f"{entry}: {error}") from None

@@ -68,6 +68,7 @@ def save_table(df: DataFrame, path: str, partition_by: Names = ()) -> DataFrame:
     files.require_absent(spark, path)
     escaped = _rewrite_text(df, partition_by, rf"{_RESERVED_VALUE}\z", "$1~")
     escaped.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    _record_schema_if_empty(df, path, len(partition_by))
     return read_snapshot(spark, path, df.schema, partition_by)
 
 
@@ -115,9 +116,23 @@ def save_split(
         files.move(spark, unlabelled, main_path)
     else:
         main.limit(0).write.parquet(main_path, mode="errorifexists")
+    _record_schema_if_empty(df, aside_path, len(labels))
     return read_snapshot(spark, main_path, main.schema), read_snapshot(spark, aside_path, df.schema)
 
 
+def _record_schema_if_empty(df: DataFrame, path: str, levels: int) -> None:
+    """A partitioned write of no rows leaves no file, and so nothing that a reader could load."""
+
+    def has_partition(folder: str, levels: int) -> bool:
+        if levels == 0:
+            return True
+        names = files.list_names(df.sparkSession, folder)
+        return any(has_partition(f"{folder}/{name}", levels - 1) for name in names if "=" in name)
+
+    if not has_partition(path, levels):
+        df.limit(0).write.parquet(path, mode="append")
+
+
 def _rewrite_text(df: DataFrame, columns: Names, pattern: str, replacement: str) -> DataFrame:
     for name in columns:
         if isinstance(df.schema[name].dataType, StringType):
