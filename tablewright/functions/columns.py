@@ -28,6 +28,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted_path(path: str) -> str:
+    """A column or struct field such as ``address.city``, with each part quoted."""
+    return ".".join(map(quoted, path.split(".")))
+
+
 def sql_text(text: str) -> str:
     """``text`` as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -37,14 +37,13 @@ class LabelPredictor:
         so a rare word says little, and one never seen with a label needs no row for it.
         """
         columns = as_names(columns)
-        examples = df.select(F.col(label).alias("label"), _words(columns).alias("words"))
-        examples = examples.where("label IS NOT NULL")
-        labels = examples.groupBy("label").agg(F.count("*").alias("n_label"))
+        examples, target = df.where(F.col(label).isNotNull()), F.col(label).alias("label")
+        labels = examples.groupBy(target).agg(F.count("*").alias("n_label"))
         n_examples, fallback = labels.selectExpr(
             "sum(n_label)", "min_by(label, struct(-n_label, label))"
         ).first()
 
-        together = examples.select("label", F.explode("words").alias("word"))
+        together = examples.select(target, F.explode(_words(columns)).alias("word"))
         together = together.groupBy("word", "label").agg(F.count("*").alias("n"))
         share = F.col("n_label") / (n_examples or 1)
         weights = lookup(together, labels, "label").select(
@@ -57,13 +56,10 @@ class LabelPredictor:
 
     def predict(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         """``df`` with the likeliest label as the column ``name``. Equal texts are scored once."""
+        # A digest stands in for the text, which would otherwise travel with each of its words.
         digest = F.unhex(F.md5(F.to_json(F.struct(*self.columns))))
-        df = df.withColumn("_text", digest)
-        words = (
-            df.select("_text", *self.columns)
-            .distinct()
-            .select("_text", F.explode(_words(self.columns)).alias("word"))
-        )
+        texts = df.select(*self.columns).distinct().withColumn("_text", digest)
+        words = texts.select("_text", F.explode(_words(self.columns)).alias("word"))
         best = (
             lookup(words, self.weights, "word", "inner")
             .groupBy("_text", "label")
@@ -71,7 +67,8 @@ class LabelPredictor:
             .groupBy("_text")
             .agg(F.expr("min_by(label, struct(-score, label))").alias(name))
         )
-        predicted = lookup(df, best, "_text").drop("_text")
+        scored = materialize(texts.join(best, "_text").drop("_text"))
+        predicted = lookup(df, scored, self.columns, null_safe=True)
         return predicted.withColumn(name, F.coalesce(name, F.lit(self.fallback)))
 
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup, matched
 from tablewright.sources.scratch import materialize
 
 MAX_PATTERNS = 1_000_000
@@ -57,7 +57,8 @@ def shared_items(items: Column) -> Comparison:
     def level(left: Column, right: Column) -> Column:
         shared = F.array_size(F.array_intersect(left, right))
         smaller = F.least(F.array_size(left), F.array_size(right))
-        return F.when(shared == smaller, 1).when(2 * shared > smaller, 2).when(shared > 0, 3).otherwise(4)
+        mostly = F.when(shared == smaller, 1).when(2 * shared > smaller, 2)
+        return mostly.when(shared > 0, 3).otherwise(4)
 
     return Comparison(F.when(F.array_size(items) > 0, F.array_distinct(items)), level, 4)
 
@@ -72,15 +73,19 @@ def compare_pairs(
     """``pairs`` with the array ``levels``, one per comparison.
 
     The two columns ``sides`` refer to the unique ``key`` of ``records``. Pairs with an unknown
-    side are left out. The comparisons are computed once, for both fitting and scoring.
+    side are left out. Each record is prepared once, and each pair compared once for both fitting
+    and scoring.
     """
+    sides_only = pairs.select(F.explode(F.array(*sides)).alias(key))
     values = F.struct(*(each.value.alias(name) for name, each in comparisons.items()))
+    prepared = materialize(matched(records, sides_only, key).select(key, values.alias("values")))
     for side, alias in zip(sides, ["_left", "_right"]):
-        pairs = lookup(pairs, records.select(key, values.alias(alias)), {side: key}, "inner")
+        pairs = lookup(pairs, prepared.withColumnRenamed("values", alias), {side: key}, "inner")
 
     def level(name: str) -> Column:
         left, right = F.col("_left")[name], F.col("_right")[name]
-        return F.when(left.isNull() | right.isNull(), 0).otherwise(comparisons[name].level(left, right))
+        graded = comparisons[name].level(left, right)
+        return F.when(left.isNull() | right.isNull(), 0).otherwise(graded)
 
     compared = pairs.withColumn("levels", F.array(*map(level, comparisons)))
     return materialize(compared.drop("_left", "_right"))
@@ -122,10 +127,9 @@ class PairMatcher:
 
     def score(self) -> Column:
         """The probability of a match, for the rows of ``compare_pairs``."""
-        log_odds = sum(
-            (F.get(F.lit(list(w)), F.get("levels", i)) for i, w in enumerate(self.weights.values())),
-            F.lit(self.intercept),
-        )
+        log_odds = F.lit(self.intercept)
+        for position, weights in enumerate(self.weights.values()):
+            log_odds += F.get(F.lit(list(weights)), F.get("levels", position))
         return 1 / (1 + F.exp(-log_odds))
 
 

@@ -61,7 +61,7 @@ def run_script(
     statements: Sequence[Insert | Update | Delete],
     store: VersionStore,
     script_id: str,
-    on_saved: Callable[[str], None] = lambda name: None,
+    on_saved: Callable[[str], None] | None = None,
 ) -> Version:
     """Apply ``statements`` in order and publish the tables they change as one version of ``store``.
 
@@ -79,5 +79,6 @@ def run_script(
     for name, df in after.items():
         if df is not before.get(name):
             draft.replace(name, df)
-            on_saved(name)
+            if on_saved:
+                on_saved(name)
     return draft.publish()

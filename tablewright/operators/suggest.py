@@ -1,40 +1,49 @@
 """Proposing a model for tables that have none and whose data is dirty.
 
-Sketches and counts from a scan or two of each table nominate constraints. An exact audit then
-measures every nominee, and those that nearly all rows keep make up the proposal. Only summaries,
-whose size depends on the number of columns, ever leave the cluster.
+Cheap summaries of each table nominate constraints. An exact audit then measures every nominee, and
+those that nearly all rows keep make up the proposal.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import filled, key_value, quoted, sql_text
-from tablewright.model import Cardinality, Constraint, ForeignKey, Model, NotNull, Rule, Table, Unique
+from tablewright.functions.columns import quoted_path, sql_text
+from tablewright.model import (
+    Cardinality,
+    Constraint,
+    ForeignKey,
+    Model,
+    NotNull,
+    Rule,
+    Table,
+    Unique,
+)
 from tablewright.operators.audit import audit
 from tablewright.operators.bags import key_census, literal_rows
-from tablewright.operators.sketches import distinct_estimate
+from tablewright.operators.facts import TableFacts, gather_facts, summarize_keys
 from tablewright.session import in_parallel
 
 Tables = Mapping[str, DataFrame]
 
-# A text column with at most this many values is taken for a list of codes, and a value with less
-# than this share of its rows for a misspelling.
-MAX_CODES = 25
+# In a list of codes, a value with less than this share of the rows is taken for a misspelling.
 MIN_CODE_SHARE = 0.01
 
 # A rule needs this many values behind it to be more than a coincidence.
 MIN_RULE_SUPPORT = 20
 
-# The upper bound of a cardinality is the number of children that this share of parents stays within.
-CARDINALITY_COVERAGE = 0.99
+# A cardinality allows as many children as all but this share of the parents have.
+OUTSIZED_PARENT_SHARE = 0.01
+
+# Pairs of columns are tried as a key this many per scan, until one fits.
+PAIRS_PER_SCAN = 3
 
 _EVIDENCE = (
     "table_name string, constraint_name string, kind string, definition string, "
@@ -61,66 +70,55 @@ class _Nominee:
     n_checked: int
     violations: int = 0
 
+    @property
+    def identity(self) -> tuple[str, str, str]:
+        return self.table, self.constraint.name, self.constraint.kind
 
-@dataclass(frozen=True)
-class _Facts:
-    """A table's summaries: per column, per ordered pair of time columns, and its lists of codes."""
+    @property
+    def evidence(self) -> tuple:
+        counts = self.n_checked, self.violations, 1 - self.violations / self.n_checked
+        return *self.identity, self.constraint.definition, *counts
 
-    table: str
-    n_rows: int
-    types: dict[str, T.DataType]
-    columns: dict[str, Row]
-    orders: dict[tuple[str, str], Row]
-    codes: dict[str, list[str]] = field(default_factory=dict)
 
-
-def suggest_model(tables: Tables, tolerance: float = 0.05, key_tolerance: float = 0.1) -> Suggestion:
+def suggest_model(
+    tables: Tables, tolerance: float = 0.05, key_tolerance: float = 0.1
+) -> Suggestion:
     """Propose not-null constraints, keys, foreign keys, cardinalities and rules for ``tables``.
 
     A constraint is proposed if at most ``tolerance`` of the rows it applies to break it. Keys get
     ``key_tolerance``, since overlapping exports repeat rows more often than they spoil values.
-    Columns whose names are not plain identifiers are passed over.
     """
     spark = next(iter(tables.values())).sparkSession
-    facts = in_parallel(spark, lambda name: _gather_facts(name, tables[name]), tables)
-    keys = in_parallel(spark, lambda each: _keys(tables[each.table], each, key_tolerance), facts)
-    keys = list(itertools.chain(*keys))
-    nominees = list(keys)
-    for child in facts:
-        nominees += _row_constraints(child, tolerance)
-        for parent in facts:
-            nominees += _foreign_keys(child, parent, keys)
+
+    def examine(name: str) -> tuple[TableFacts, list[_Nominee]]:
+        facts = gather_facts(name, tables[name])
+        return facts, list(_keys(tables[name], facts, key_tolerance))
 
     def holds(nominee: _Nominee) -> bool:
         allowed = key_tolerance if isinstance(nominee.constraint, Unique) else tolerance
         return nominee.violations <= allowed * nominee.n_checked
 
-    accepted = _best_parents([each for each in _measure(tables, nominees) if holds(each)])
-    links = [each for each in accepted if isinstance(each.constraint, ForeignKey)]
-    bounds = in_parallel(spark, lambda link: _cardinality(tables, link, tolerance), links)
-    accepted += _measure(tables, bounds)
-    evidence = [
-        (
-            each.table,
-            each.constraint.name,
-            each.constraint.kind,
-            each.constraint.definition,
-            each.n_checked,
-            each.violations,
-            1 - each.violations / each.n_checked,
-        )
-        for each in accepted
+    examined = in_parallel(spark, examine, tables)
+    targets = [(facts, key.constraint.columns) for facts, keys in examined for key in keys]
+    nominees = [
+        nominee
+        for facts, keys in examined
+        for nominee in (*keys, *_row_constraints(facts, tolerance), *_foreign_keys(facts, targets))
     ]
-    return Suggestion(_model(tables, accepted), literal_rows(spark, _EVIDENCE, sorted(evidence)))
+    accepted = [each for each in _measure(tables, nominees) if holds(each)]
+    links = _best_links([each for each in accepted if isinstance(each.constraint, ForeignKey)])
+    accepted = [each for each in accepted if not isinstance(each.constraint, ForeignKey)] + links
+    accepted += in_parallel(spark, lambda link: _cardinality(tables, link, tolerance), links)
+    evidence = literal_rows(spark, _EVIDENCE, sorted(each.evidence for each in accepted))
+    return Suggestion(_model(tables, accepted), evidence)
 
 
 def _model(tables: Tables, nominees: Sequence[_Nominee]) -> Model:
-    return Model(
-        *(
-            Table(name, dict(df.dtypes), [each.constraint for each in nominees if each.table == name])
-            for name, df in tables.items()
-        )
-    )
+    def table(name: str) -> Table:
+        constraints = [each.constraint for each in nominees if each.table == name]
+        return Table(name, dict(tables[name].dtypes), constraints)
+
+    return Model(*map(table, tables))
 
 
 def _measure(tables: Tables, nominees: Sequence[_Nominee]) -> list[_Nominee]:
@@ -128,208 +126,157 @@ def _measure(tables: Tables, nominees: Sequence[_Nominee]) -> list[_Nominee]:
     if not nominees:
         return []
     counts = {row[:3]: row.violations for row in audit(_model(tables, nominees), tables).collect()}
-    return [
-        replace(each, violations=counts[each.table, each.constraint.name, each.constraint.kind])
-        for each in nominees
-    ]
+    return [replace(each, violations=counts[each.identity]) for each in nominees]
 
 
 def _name(*parts: str) -> str:
     return "_".join(parts).replace(".", "__")
 
 
-def _leaves(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
-    """The scalar columns and struct fields with their types."""
-    for column in schema:
-        if re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", column.name):
-            if isinstance(column.dataType, T.StructType):
-                yield from _leaves(column.dataType, f"{prefix}{column.name}.")
-            elif isinstance(column.dataType, T.AtomicType):
-                yield prefix + column.name, column.dataType
-
-
-def _sql_name(path: str) -> str:
-    return ".".join(map(quoted, path.split(".")))
-
-
-def _gather_facts(name: str, df: DataFrame) -> _Facts:
-    types = dict(_leaves(df.schema))
-    summaries = []
-    for path, data_type in types.items():
-        value = F.col(path)
-        measures = {"filled": F.count(value), "distinct": distinct_estimate(value)}
-        if isinstance(data_type, T.NumericType):
-            measures["negative"] = F.count_if(value < 0)
-            measures["zero"] = F.count_if(value == 0)
-            measures["above_one"] = F.count_if(value > 1)
-        elif isinstance(data_type, T.StringType):
-            measures["blank"] = F.count_if(F.trim(value) == "")
-            measures["wordy"] = F.count_if(F.trim(value).contains(" "))
-        summaries.append(F.struct(*(measure.alias(key) for key, measure in measures.items())))
-
-    times = [path for path in types if isinstance(types[path], T.DatetimeType)]
-    pairs = [(a, b) for a, b in itertools.permutations(times, 2) if types[a] == types[b]]
-    for pair in pairs:
-        before = F.count_if(F.col(pair[0]) < F.col(pair[1]))
-        summaries.append(F.struct(F.count_if(filled(pair)).alias("filled"), before.alias("before")))
-
-    n_rows, *results = df.agg(F.count("*"), *summaries).first()
-    columns = dict(zip(types, results))
-    facts = _Facts(name, n_rows, types, columns, dict(zip(pairs, results[len(types) :])))
-    return replace(facts, codes=_codes(df, facts))
-
-
-def _codes(df: DataFrame, facts: _Facts) -> dict[str, list[str]]:
-    """The usual values of each text column that repeats a few values many times."""
-    paths = [
-        path
-        for path, column in facts.columns.items()
-        if isinstance(facts.types[path], T.StringType)
-        and 1 < column.distinct <= min(MAX_CODES, column.filled / 10)
-        and column.filled >= facts.n_rows / 2
-    ]
-    if not paths:
-        return {}
-    # With more counters than values, the sketch counts exactly.
-    tops = df.selectExpr(
-        *(f"approx_top_k({_sql_name(path)}, {2 * MAX_CODES}, {4 * MAX_CODES})" for path in paths)
-    ).first()
-    return {
-        path: sorted(
-            value for value, n in top if value and n >= MIN_CODE_SHARE * facts.columns[path].filled
-        )
-        for path, top in zip(paths, tops)
-    }
+def _last_word(path: str) -> str:
+    return re.split(r"[._]", path)[-1].lower()
 
 
-def _row_constraints(facts: _Facts, tolerance: float) -> Iterator[_Nominee]:
+def _row_constraints(facts: TableFacts, tolerance: float) -> Iterator[_Nominee]:
     for path, column in facts.columns.items():
         if column.filled and column.filled >= (1 - tolerance) * facts.n_rows:
-            yield _Nominee(facts.table, NotNull(_name(path, "filled"), path), facts.n_rows)
+            yield _Nominee(facts.name, NotNull(_name(path, "filled"), path), facts.n_rows)
         if column.filled >= MIN_RULE_SUPPORT and (rule := _value_rule(facts, path, tolerance)):
-            yield _Nominee(facts.table, rule, column.filled)
+            yield _Nominee(facts.name, rule, column.filled)
     for (first, second), order in facts.orders.items():
         if order.filled >= MIN_RULE_SUPPORT and order.before > order.filled / 2:
-            predicate = f"{_sql_name(first)} <= {_sql_name(second)}"
-            yield _Nominee(facts.table, Rule(_name(first, "before", second), predicate), order.filled)
+            predicate = f"{quoted_path(first)} <= {quoted_path(second)}"
+            rule = Rule(_name(first, "before", second), predicate)
+            yield _Nominee(facts.name, rule, order.filled)
 
 
-def _value_rule(facts: _Facts, path: str, tolerance: float) -> Rule | None:
+def _value_rule(facts: TableFacts, path: str, tolerance: float) -> Rule | None:
     """The strictest rule on a single column that the counts support."""
-    column, name = facts.columns[path], _sql_name(path)
+    column, value = facts.columns[path], quoted_path(path)
     allowed = tolerance * column.filled
-    if codes := facts.codes.get(path):
-        return Rule(_name(path, "listed"), f"{name} IN ({', '.join(map(sql_text, codes))})")
+    codes = facts.codes.get(path, {})
+    if usual := [code for code in codes if code and codes[code] >= MIN_CODE_SHARE * column.filled]:
+        listed = ", ".join(map(sql_text, sorted(usual)))
+        return Rule(_name(path, "listed"), f"{value} IN ({listed})")
     if isinstance(facts.types[path], T.StringType) and column.blank <= allowed:
-        return Rule(_name(path, "not_blank"), f"trim({name}) <> ''")
+        return Rule(_name(path, "not_blank"), f"trim({value}) <> ''")
     if not isinstance(facts.types[path], T.NumericType) or _last_word(path) == "id":
         return None
     if column.negative + column.above_one <= allowed:
-        return Rule(_name(path, "fraction"), f"{name} BETWEEN 0 AND 1")
+        return Rule(_name(path, "fraction"), f"{value} BETWEEN 0 AND 1")
     # Zero is forbidden only where it is no more common than the plainly wrong negative values.
     if column.zero <= column.negative and column.negative + column.zero <= allowed:
-        return Rule(_name(path, "positive"), f"{name} > 0")
-    return Rule(_name(path, "not_negative"), f"{name} >= 0")
+        return Rule(_name(path, "positive"), f"{value} > 0")
+    return Rule(_name(path, "not_negative"), f"{value} >= 0")
 
 
-def _keys(df: DataFrame, facts: _Facts, tolerance: float) -> list[_Nominee]:
-    """The nearly unique columns, and the first nearly unique pair of the other columns.
+def _keys(df: DataFrame, facts: TableFacts, tolerance: float) -> Iterator[_Nominee]:
+    """The nearly unique columns, and the first nearly unique pair of other columns.
 
     In a large table many pairs are unique by chance. Keys are usually declared first, so pairs are
     sought only among the columns that come before any nearly unique one.
     """
 
-    def could_identify(path: str) -> bool:
-        column, data_type = facts.columns[path], facts.types[path]
-        if column.filled < max(2, facts.n_rows / 2):
-            return False
-        if isinstance(data_type, T.StringType):
-            # Text of several words is a name or prose, however unique.
-            return column.wordy < column.filled / 2
-        return isinstance(data_type, T.IntegralType | T.DateType)
-
     def nearly_unique(summary: Row) -> bool:
         return summary.filled > 0 and summary.distinct >= (1 - tolerance) * summary.filled
 
     def nominee(columns: Sequence[str], summary: Row) -> _Nominee:
-        return _Nominee(facts.table, Unique(_name(*columns, "unique"), columns), summary.filled)
+        return _Nominee(facts.name, Unique(_name(*columns, "unique"), columns), summary.filled)
 
-    eligible = list(filter(could_identify, facts.columns))
+    eligible = {path: each for path, each in facts.columns.items() if _could_identify(facts, path)}
     singles = [
         path
-        for path in eligible
-        if nearly_unique(facts.columns[path]) and facts.types[path] != T.DateType()
+        for path, summary in eligible.items()
+        if nearly_unique(summary) and facts.types[path] != T.DateType()
     ]
-    nominees = [nominee([path], facts.columns[path]) for path in singles]
-    leading = itertools.takewhile(lambda path: path not in singles, eligible)
-    if pairs := list(itertools.combinations(leading, 2)):
-        summaries = df.agg(
-            *(
-                F.struct(F.count(key).alias("filled"), distinct_estimate(key).alias("distinct"))
-                for key in map(key_value, pairs)
-            )
-        ).first()
-        unique = (nominee(*entry) for entry in zip(pairs, summaries) if nearly_unique(entry[1]))
-        nominees += itertools.islice(unique, 1)
-    return nominees
-
-
-def _last_word(path: str) -> str:
-    return re.split(r"[._]", path)[-1].lower()
-
+    yield from (nominee([path], eligible[path]) for path in singles)
 
-def _foreign_keys(child: _Facts, parent: _Facts, keys: Sequence[_Nominee]) -> Iterator[_Nominee]:
-    """The columns of ``child`` whose types and names suggest that they refer to ``parent``.
-
-    Small integers lie in almost any range of ids, so values alone prove little. A column must be
-    named like the key or at least end in the same word, and must not be a key of its own table.
+    leading = itertools.takewhile(lambda path: path not in singles, eligible)
+    pairs = [
+        pair
+        for pair in itertools.combinations(leading, 2)
+        if math.prod(eligible[path].distinct for path in pair) >= facts.n_rows / 2
+    ]
+    for start in range(0, len(pairs), PAIRS_PER_SCAN):
+        tried = pairs[start : start + PAIRS_PER_SCAN]
+        for pair, summary in zip(tried, summarize_keys(df, tried)):
+            if nearly_unique(summary):
+                yield nominee(pair, summary)
+                return
+
+
+def _could_identify(facts: TableFacts, path: str) -> bool:
+    column, data_type = facts.columns[path], facts.types[path]
+    if column.filled < max(2, facts.n_rows / 2):
+        return False
+    if isinstance(data_type, T.StringType):
+        # Text of several words is a name or prose, however unique.
+        return column.wordy < column.filled / 2
+    return isinstance(data_type, T.IntegralType | T.DateType)
+
+
+def _foreign_keys(
+    child: TableFacts, targets: Sequence[tuple[TableFacts, tuple[str, ...]]]
+) -> Iterator[_Nominee]:
+    """The columns of ``child`` whose types and names suggest one of the keys in ``targets``.
+
+    Small integers lie in almost any range of ids, so values alone prove little. A column is tried
+    against the keys of its own name or, if there are none, against those that end in the same
+    word. It must not be a key of its own table.
     """
-    own_keys = [each.constraint.columns for each in keys if each.table == child.table]
-    for key in (each.constraint.columns for each in keys if each.table == parent.table):
-        alike = [
-            [
-                path
-                for path, data_type in child.types.items()
-                if (data_type, _last_word(path)) == (parent.types[part], _last_word(part))
-            ]
-            for part in key
-        ]
+    all_keys = {key for _, key in targets}
+    own_keys = {key for facts, key in targets if facts is child}
+    sorts = {path: (data_type, _last_word(path)) for path, data_type in child.types.items()}
+    for parent, key in targets:
+        wanted = [(parent.types[part], _last_word(part)) for part in key]
+        alike = [[path for path in sorts if sorts[path] == sort] for sort in wanted]
         for columns in itertools.product(*alike):
             n_filled = min(child.columns[path].filled for path in columns)
-            if n_filled and columns not in own_keys and len(set(columns)) == len(columns):
-                name = _name(*columns, "to", parent.table, *(key if key != columns else ()))
-                yield _Nominee(child.table, ForeignKey(name, columns, parent.table, key), n_filled)
+            plausible = columns not in own_keys and (columns == key or columns not in all_keys)
+            if plausible and n_filled and len(set(columns)) == len(columns):
+                name = _name(*columns, "to", parent.name, *(() if key == columns else key))
+                yield _Nominee(child.name, ForeignKey(name, columns, parent.name, key), n_filled)
 
 
-def _best_parents(nominees: Sequence[_Nominee]) -> list[_Nominee]:
-    """Leave each column one foreign key: to its namesake, else the one with the fewest orphans."""
+def _best_links(links: Sequence[_Nominee]) -> list[_Nominee]:
+    """For each column the foreign key with the fewest orphans; in a tie, one to its own table."""
 
-    def preference(link: _Nominee) -> tuple:
-        key = link.constraint
-        return key.columns != key.parent_columns, link.violations, key.parent != link.table
+    def preference(link: _Nominee) -> tuple[int, bool]:
+        return link.violations, link.constraint.parent != link.table
 
-    links = [each for each in nominees if isinstance(each.constraint, ForeignKey)]
     best = {}
     for link in sorted(links, key=preference):
         best.setdefault((link.table, link.constraint.columns), link)
-    return [each for each in nominees if each not in links] + list(best.values())
+    return list(best.values())
 
 
 def _cardinality(tables: Tables, link: _Nominee, tolerance: float) -> _Nominee:
+    """Bounds on the children per parent, read off their histogram with the exact violations."""
     key = link.constraint
     sides = [(tables[key.parent], key.parent_columns), (tables[link.table], key.columns)]
-    n_parents, n_childless, most = (
+    outsized = min(tolerance, OUTSIZED_PARENT_SHARE)
+    n_parents, n_childless, most, n_above = (
         key_census(sides)
         .where("n_0 > 0")
-        .selectExpr("n_0 AS parents", "if(complete, n_1, 0) AS children")
+        .selectExpr("if(complete, n_1, 0) AS children", "n_0")
+        .groupBy("children")
+        .sum("n_0")
+        .toDF("children", "parents")
+        # These windows see one row per number of children; n children make under sqrt(2n) + 1.
+        .selectExpr(
+            "*",
+            "sum(parents) OVER () AS total",
+            "sum(parents) OVER (ORDER BY children DESC) - parents AS above",
+        )
         .selectExpr(
-            "sum(parents)",
+            "max(total)",
             "sum(if(children = 0, parents, 0))",
-            f"percentile_approx(nullif(children, 0), {CARDINALITY_COVERAGE})",
+            f"min(children) FILTER (WHERE children > 0 AND above <= {outsized} * total)",
+            f"max(above) FILTER (WHERE children > 0 AND above <= {outsized} * total)",
         )
         .first()
     )
-    least = int(n_childless / n_parents + 1 - CARDINALITY_COVERAGE <= tolerance)
+    least = int(n_childless + n_above <= tolerance * n_parents)
     name = _name(link.table, "per", *key.columns)
     bounds = Cardinality(name, key.parent_columns, link.table, key.columns, least, most)
-    return _Nominee(key.parent, bounds, n_parents)
+    return _Nominee(key.parent, bounds, n_parents, least * n_childless + n_above)

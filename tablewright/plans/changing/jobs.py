@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,12 +191,14 @@ def archive_settled_invoices(
 
 
 def close_quarter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rehearse_stop: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    on_saved: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Insert the waiting invoices, extend open ones by 14 days and delete drafts, as one change.
 
     Run again with the same ``out_dir``, it finishes a stopped run and never moves a date twice.
-    With ``rehearse_stop`` it proves that by stopping after the first saved table and restarting.
     """
     tables = load_tables(spark, data_dir, [*SCRIPT_MODEL, INVOICE_BATCH])
     script = [
@@ -204,17 +207,24 @@ def close_quarter(
         Delete("invoices", "status = 'draft'"),
     ]
     store = VersionStore(spark, output_folder(spark, out_dir))
+    published = run_script(SCRIPT_MODEL, tables, script, store, "close-quarter", on_saved)
+    invoices = published.read("invoices").select("invoice_id", "status", "due_on")
+    lines = published.read("invoice_lines")
+    return with_child_totals(invoices, lines, "invoice_id", n_lines=F.count("*"))
+
+
+def close_quarter_drill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rehearse recovery: stop ``close_quarter`` after its first saved table, then restart it."""
 
     def stop(table_name: str) -> None:
         raise InterruptedError(f"stopped after saving {table_name}")
 
-    if rehearse_stop:
-        with suppress(InterruptedError):
-            run_script(SCRIPT_MODEL, tables, script, store, "close-quarter", on_saved=stop)
-    published = run_script(SCRIPT_MODEL, tables, script, store, "close-quarter")
-    invoices = published.read("invoices").select("invoice_id", "status", "due_on")
-    lines = published.read("invoice_lines")
-    return with_child_totals(invoices, lines, "invoice_id", n_lines=F.count("*"))
+    folder = output_folder(spark, out_dir)
+    with suppress(InterruptedError):
+        close_quarter(spark, data_dir, folder, on_saved=stop)
+    return close_quarter(spark, data_dir, folder)
 
 
 def _rows_per_key(tables: dict[str, DataFrame], keys: dict[str, str], alias: str) -> DataFrame:

@@ -271,7 +271,7 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_widely_bought_products(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Rank the twenty products that the most different buyers bought."""
     query = """
-        WITH leading AS (
+        WITH leaders AS (
             SELECT product_id, count(DISTINCT buyer_id) AS n_buyers, count(*) AS n_lines
             FROM invoice_lines JOIN invoices USING (invoice_id)
             WHERE product_id IS NOT NULL AND buyer_id IS NOT NULL
@@ -279,7 +279,7 @@ def most_widely_bought_products(spark: SparkSession, data_dir: str, top: int = 2
             ORDER BY n_buyers DESC, product_id
             LIMIT :top
         )
-        SELECT row_number() OVER (ORDER BY n_buyers DESC, product_id) AS place, * FROM leading
+        SELECT row_number() OVER (ORDER BY n_buyers DESC, product_id) AS place, * FROM leaders
     """
     return sql(spark, load_tables(spark, data_dir, [INVOICE_LINES, INVOICES]), query, {"top": top})
 

@@ -11,6 +11,8 @@ from tablewright.plans.common import expected_sql
 from tests.support import CLUSTER_LIKE, assert_matches_sql
 
 JOBS = all_jobs()
+QUERIES = {name: expected_sql(job) for name, job in JOBS.items()}
+QUERIES["close_quarter_drill"] = QUERIES["close_quarter"]
 
 SETTINGS = {
     "sf0.001": {},
@@ -44,12 +46,12 @@ def runs(request, spark, databases, tmp_path_factory):
 @pytest.mark.parametrize("database", SETTINGS)
 def test_job_returns_what_its_sql_states(runs, databases, name, database):
     result = runs[name, database].result()
-    if query := expected_sql(JOBS[name]):
-        assert_matches_sql(result, databases[database], query)
+    if QUERIES[name]:
+        assert_matches_sql(result, databases[database], QUERIES[name])
 
 
 def test_only_estimating_and_learning_jobs_lack_sql():
-    assert {name for name, job in JOBS.items() if expected_sql(job) is None} == {
+    assert {name for name, query in QUERIES.items() if query is None} == {
         "draw_test_database",
         "estimate_hot_parents",
         "estimate_key_counts",
