@@ -30,8 +30,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "jobs":
         _list_jobs()
         return 0
-    if args.command == "run" and args.out and not catalog.writes_tables(catalog.all_jobs()[args.job]):
-        parser.error(f"{args.job} writes no tables; use --save to keep its result")
+    if args.command == "run" and args.out:
+        if not catalog.writes_tables(catalog.all_jobs()[args.job]):
+            parser.error(f"{args.job} writes no tables; use --save to keep its result")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)

@@ -39,13 +39,13 @@ def sql_text(text: str) -> str:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
+    """The conjunction of the conditions, which is true if there are none."""
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(operator.or_, conditions)
+    """The disjunction of the conditions, which is false if there are none."""
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def filled(columns: Names) -> Column:

@@ -175,8 +175,8 @@ class _Cascade:
         for name, key in self._affected_keys("restrict"):
             rows = self._tables[name]
             staying = rows.where(F.col(_CAUSE).isNull()) if name in self._reached else rows
-            n_rows = self._with_parent_cause(staying, key).where("_parent_cause IS NOT NULL").count()
-            if n_rows:
+            orphaned = self._with_parent_cause(staying, key).where("_parent_cause IS NOT NULL")
+            if n_rows := orphaned.count():
                 blocking[f"{name}.{key.name}"] = n_rows
         if blocking:
             raise RestrictedDelete(blocking)

@@ -79,7 +79,7 @@ def discover_foreign_keys(
         F.expr(f"array({', '.join(f'least(n_{i}, 2)' for i in positions)}) AS held")
     ).agg(F.count("*").alias("n"))
     nothing = literal_rows(census.sparkSession, "held array<int>, n int", [([0] * len(columns), 0)])
-    pairs = ", ".join(f"({child}, {parent})" for child, parent in itertools.permutations(positions, 2))
+    pairs = ", ".join(map(str, itertools.permutations(positions, 2)))
     measured = (
         holdings.unionByName(nothing)
         .selectExpr("*", f"inline(array({pairs})) AS (child, parent)")
@@ -190,7 +190,9 @@ def _repeated_values(rows: DataFrame, masks: Mapping[Subset, int]) -> DataFrame:
         if n_rows[pair]
     ]
     if suspects:
-        values = (F.expr(f"if(mask & {1 << i}L = 0, NULL, {name})") for i, name in enumerate(rows.columns))
+        values = [
+            F.expr(f"if(mask & {1 << i}L = 0, NULL, {name})") for i, name in enumerate(rows.columns)
+        ]
         complete = union_all(suspects).where(f"mask & ({_null_mask(rows)}) = 0")
         found.append(complete.groupBy("mask", *values).count().where("count > 1").select("mask"))
     return union_all(found).withColumn("n_repeated", F.lit(1))

@@ -52,9 +52,8 @@ def split_documents(messages: DataFrame, feed: DocumentFeed, catalogue: DataFram
     The outcome is the first that applies: ``malformed``, ``repeated`` (a well-formed message with
     the same key was received earlier), ``unknown_<item_key>`` and otherwise ``accepted``.
     """
-    parsed = materialize(
-        parse_documents(messages, feed.body, feed.shape).select(feed.id, feed.received_at, "document")
-    )
+    parsed = parse_documents(messages, feed.body, feed.shape)
+    parsed = materialize(parsed.select(feed.id, feed.received_at, "document"))
     refusals = materialize(_refusals(parsed, feed, catalogue))
     accepted = lookup(parsed, refusals, feed.id, "anti")
     headers = accepted.select(feed.id, feed.received_at, "document.*")
@@ -71,7 +70,9 @@ def _refusals(parsed: DataFrame, feed: DocumentFeed, catalogue: DataFrame) -> Da
     """The id and outcome of each message that is not accepted. No document is shuffled whole."""
     document = F.col("document")
     arrivals = parsed.where(document.isNotNull()).select(
-        feed.id, document[feed.key].alias("key"), F.struct(feed.received_at, feed.id).alias("arrival")
+        feed.id,
+        document[feed.key].alias("key"),
+        F.struct(feed.received_at, feed.id).alias("arrival"),
     )
     resent = check_unique(arrivals, "key", earliest=F.min("arrival"))
     item_keys = F.explode(F.array_distinct(document[feed.items][feed.item_key]))

@@ -96,7 +96,8 @@ class OrderedGroups:
             so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0))
             columns[name] = so_far + F.zeroifnull(carried)
 
-        for requests, shift, nearest in [(previous, F.lag, F.max_by), (following, F.lead, F.min_by)]:
+        directions = [(previous, F.lag, F.max_by), (following, F.lead, F.min_by)]
+        for requests, shift, nearest in directions:
             for name, expression in (requests or {}).items():
                 value, carried = as_column(expression), F.col("_carry")[name]
                 summaries[name] = nearest(value, _POSITION)

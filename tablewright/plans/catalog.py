@@ -14,6 +14,7 @@ GROUPS = (
     "history",
     "repairing",
     "profiling",
+    "querying",
     "reporting",
     "streams",
 )

@@ -1,4 +1,4 @@
-"""Updates, deletes, archiving and scripts. No job alters its input; changes become new snapshots."""
+"""Updates, deletes, archiving and scripts. Inputs stay as they are; changes become snapshots."""
 
 from __future__ import annotations
 

@@ -91,7 +91,8 @@ def audit_wholesale(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def incomplete_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the buyers that lack a name, a segment or a city."""
     required = ["buyer_name", "segment", "address.city"]
-    return checks.check_not_null(read(spark, data_dir, BUYERS), required).select("buyer_id", *required)
+    incomplete = checks.check_not_null(read(spark, data_dir, BUYERS), required)
+    return incomplete.select("buyer_id", *required)
 
 
 def repeated_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

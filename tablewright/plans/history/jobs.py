@@ -32,7 +32,7 @@ def merge_buyer_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def violations_before_and_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which violations the change log would introduce, resolve or leave, without applying it."""
+    """Show which violations the pending change log would introduce, resolve or leave."""
     before = load_tables(spark, data_dir, [*BUYER_MODEL, BUYER_EDITS])
     merged = merge_edits(before["buyers"], before["buyer_edits"], BUYER_LOG)
     after = before | {"buyers": materialize(merged.select("buyer_id", *BUYER_LOG.values))}

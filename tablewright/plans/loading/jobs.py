@@ -38,7 +38,11 @@ EXACT_ORDERS = Table(
 FIRST_LOAD_MODEL = Model(
     BUYERS.constrained(*primary_key("id", "buyer_id"), NotNull("name_filled", "buyer_name")),
     PRODUCTS.constrained(*primary_key("id", "product_id"), Rule("price", "list_price >= 0")),
-    INVOICES.constrained(*primary_key("id", "invoice_id"), Rule("total", "total >= 0"), buyer_key()),
+    INVOICES.constrained(
+        *primary_key("id", "invoice_id"),
+        Rule("total", "total >= 0"),
+        buyer_key(),
+    ),
     INVOICE_LINES.constrained(
         *primary_key("position", ["invoice_id", "line_no"]),
         Rule("quantity", "quantity >= 1"),

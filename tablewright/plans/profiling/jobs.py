@@ -81,7 +81,7 @@ def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buyer_dependency_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure which columns of the buyers determine others and could move to a table of their own."""
+    """Measure which columns of the buyers determine others, as candidates for normalising."""
     columns = ["tax_no", "segment", "country", "address.postcode", "address.city"]
     return discover_dependencies(read(spark, data_dir, BUYERS), columns)
 
@@ -89,7 +89,7 @@ def buyer_dependency_candidates(spark: SparkSession, data_dir: str) -> DataFrame
 def suggest_wholesale_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Propose constraints that nearly all rows keep, with evidence, and save them as a model file."""
+    """Propose constraints that nearly all rows keep, with evidence, and save the model file."""
     undeclared = [BUYERS, PRODUCTS, DEPOTS, INVOICES, INVOICE_LINES, PAYMENTS]
     suggestion = suggest_model(load_tables(spark, data_dir, undeclared))
     path = f"{output_folder(spark, out_dir)}/model.json"

@@ -40,8 +40,9 @@ def keep_newest_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Make the product id a primary key: keep each product's newest row, quarantine the others."""
-    newest_first = ["updated_at", "list_price", "sku", "product_name", "category"]
-    kept, dropped = repair_repeated_keys(read(spark, data_dir, PRODUCTS), "product_id", newest_first)
+    products = read(spark, data_dir, PRODUCTS)
+    precedence = ["updated_at", "list_price", "sku", "product_name", "category"]
+    kept, dropped = repair_repeated_keys(products, "product_id", precedence)
     kept, dropped = save_tables(
         {"products": kept, "quarantine/products": dropped}, output_folder(spark, out_dir)
     ).values()
@@ -55,7 +56,9 @@ def merge_duplicate_buyers(
     """Merge buyers chained by a tax number or an email into the oldest, and repoint keys to it."""
     tables = load_tables(spark, data_dir, KEYS_TO_BUYERS)
     identifiers = [null_if_empty(F.col("tax_no")), folded(F.col("email"))]
-    merger = merge_duplicates(KEYS_TO_BUYERS, tables, "buyers", "buyer_id", identifiers, "created_at")
+    merger = merge_duplicates(
+        KEYS_TO_BUYERS, tables, "buyers", "buyer_id", identifiers, prefer="created_at"
+    )
     saved = save_tables(merger.tables, output_folder(spark, out_dir))
     buyers = lookup(tables["buyers"], merger.groups, "buyer_id").selectExpr(
         "buyer_id",

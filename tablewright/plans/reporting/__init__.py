@@ -1 +1 @@
-"""Queries, views and reports."""
+"""Reports on the wholesale database."""

@@ -1,4 +1,4 @@
-"""Reports on both databases.
+"""Reports on sales, accounts and buyers.
 
 They are plain Spark SQL wherever that holds up under a hot key. Where it would put a whole group
 or table into one task, as windows, outer joins and recursion do, they use the operators instead.
@@ -22,7 +22,6 @@ from tablewright.operators.periods import lookup_in_force
 from tablewright.operators.sql import create_view, register_tables, sql
 from tablewright.operators.stored_view import StoredView
 from tablewright.plans.common import output_folder, read
-from tablewright.plans.order_tables import CUSTOMER, LINEITEM, NATION, ORDERS
 from tablewright.plans.wholesale_tables import (
     BUYERS,
     DEPOTS,
@@ -42,122 +41,6 @@ from tablewright.sources.versions import VersionStore
 BILLED = "status IN ('open', 'paid')"
 
 
-def find_orders(
-    spark: SparkSession,
-    data_dir: str,
-    statuses: Sequence[str] = ("O", "P"),
-    low: float = 100_000,
-    high: float = 200_000,
-    priority: str = "1-",
-) -> DataFrame:
-    """Find orders by status, price range and the start of their priority, passed as parameters."""
-    query = """
-        SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderpriority
-        FROM orders
-        WHERE array_contains(:statuses, o_orderstatus)
-          AND o_totalprice BETWEEN :low AND :high
-          AND startswith(o_orderpriority, :priority)
-    """
-    args = {"statuses": list(statuses), "low": low, "high": high, "priority": priority}
-    return sql(spark, load_tables(spark, data_dir, [ORDERS]), query, args)
-
-
-def open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the view ``open_orders`` and read the open orders through it."""
-    register_tables(load_tables(spark, data_dir, [ORDERS]))
-    create_view(spark, "open_orders", "SELECT * FROM orders WHERE o_orderstatus = 'O'")
-    return spark.sql("SELECT * FROM open_orders")
-
-
-def orders_with_nations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each order with its customer and that customer's nation."""
-    query = """
-        SELECT o_orderkey, o_totalprice, c_custkey, c_name, n_name
-        FROM customer
-        JOIN nation ON c_nationkey = n_nationkey
-        JOIN orders ON o_custkey = c_custkey
-    """
-    return sql(spark, load_tables(spark, data_dir, [ORDERS, CUSTOMER, NATION]), query)
-
-
-def orders_with_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every order with its line items, keeping the orders that have none."""
-    orders, lineitem = load_tables(spark, data_dir, [ORDERS, LINEITEM]).values()
-    return outer_join_children(orders, lineitem, {"l_orderkey": "o_orderkey"}).selectExpr(
-        "o_orderkey",
-        "o_orderstatus",
-        "has_child AS has_line",
-        "l_linenumber",
-        "l_partkey",
-        "l_quantity",
-    )
-
-
-def urgent_but_never_low_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers with an urgent order and no low-priority one."""
-    query = """
-        SELECT c_custkey, c_name
-        FROM customer
-        WHERE c_custkey IN (
-            SELECT o_custkey
-            FROM orders
-            WHERE o_orderpriority IN ('1-URGENT', '5-LOW')
-            GROUP BY o_custkey
-            HAVING every(o_orderpriority = '1-URGENT')
-        )
-    """
-    return sql(spark, load_tables(spark, data_dir, [CUSTOMER, ORDERS]), query)
-
-
-def urgent_and_low_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customer keys that occur among both the urgent and the low-priority orders."""
-    query = """
-        SELECT o_custkey
-        FROM orders
-        WHERE o_orderpriority IN ('1-URGENT', '5-LOW')
-        GROUP BY o_custkey
-        HAVING any(o_orderpriority = '1-URGENT') AND any(o_orderpriority = '5-LOW')
-    """
-    return sql(spark, load_tables(spark, data_dir, [ORDERS]), query)
-
-
-def frequent_customers(spark: SparkSession, data_dir: str, min_orders: int = 15) -> DataFrame:
-    """List the customers with many orders, and what they spent to the cent."""
-    query = """
-        SELECT o_custkey,
-               count(*) AS n_orders,
-               coalesce(sum(price), 0) AS spent,
-               max(o_orderdate) AS last_order
-        FROM (
-            SELECT *, CAST(if(abs(o_totalprice) < 1e16, o_totalprice, NULL) AS DECIMAL(28, 2)) AS price
-            FROM orders
-        )
-        WHERE o_custkey IS NOT NULL
-        GROUP BY o_custkey
-        HAVING n_orders >= :min_orders
-    """
-    return sql(spark, load_tables(spark, data_dir, [ORDERS]), query, {"min_orders": min_orders})
-
-
-def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every customer's latest three orders."""
-    # Spark applies a limit on a row number in each task before the shuffle, so the window sees at
-    # most three rows per task of even the busiest customer.
-    query = """
-        SELECT o_custkey, recency, o_orderkey, o_orderdate
-        FROM (
-            SELECT *, row_number() OVER latest_first AS recency
-            FROM orders
-            WHERE o_custkey IS NOT NULL
-            WINDOW latest_first AS (
-                PARTITION BY o_custkey ORDER BY o_orderdate DESC NULLS LAST, o_orderkey
-            )
-        )
-        WHERE recency <= 3
-    """
-    return sql(spark, load_tables(spark, data_dir, [ORDERS]), query)
-
-
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match invoices with payments, keeping the unmatched rows of both sides."""
     invoices, payments = load_tables(spark, data_dir, [INVOICES, PAYMENTS]).values()
@@ -257,15 +140,18 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices = invoices.where(f"buyer_id IS NOT NULL AND {BILLED}")
     payments = payments_once(payments, "invoice_id", "paid_at", "amount")
     payments = lookup(payments, invoices.select("invoice_id", "buyer_id"), "invoice_id", "inner")
-    entries = (
-        invoices.selectExpr("buyer_id", "'invoice'", "invoice_id", "recorded_at", "zeroifnull(total)")
-        .union(payments.selectExpr("buyer_id", "'payment'", "payment_id", "paid_at", "-zeroifnull(amount)"))
-        .toDF("buyer_id", "kind", "entry_id", "entry_at", "delta")
+    debits = invoices.selectExpr(
+        "buyer_id", "'invoice'", "invoice_id", "recorded_at", "zeroifnull(total)"
+    )
+    credits = payments.selectExpr(
+        "buyer_id", "'payment'", "payment_id", "paid_at", "-zeroifnull(amount)"
     )
+    entries = debits.union(credits).toDF("buyer_id", "kind", "entry_id", "entry_at", "delta")
     statements = OrderedGroups.of(entries, "buyer_id", ["entry_at", "kind", "entry_id"]).annotate(
         running_sum={"running_balance": "delta"}, previous={"previous_at": "entry_at"}
     )
-    return statements.rows().withColumn("running_balance", F.col("running_balance").cast(MONEY_TOTAL))
+    balance = F.col("running_balance").cast(MONEY_TOTAL)
+    return statements.rows().withColumn("running_balance", balance)
 
 
 def most_widely_bought_products(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
@@ -389,7 +275,8 @@ def refreshed_monthly_sales(
     """Keep a stored summary by month and country current, one load of invoices after another.
 
     Load 0 holds the invoices recorded before the first of ``load_starts``, and so on. Late invoices
-    correct earlier months; months without new invoices are not rewritten.
+    correct earlier months; months without new invoices are not rewritten. Each load is taken in
+    once: a later run with the same ``out_dir`` adds only the loads that further starts define.
     """
 
     def condense(load: DataFrame) -> DataFrame:
@@ -411,6 +298,7 @@ def refreshed_monthly_sales(
     invoices = read(spark, data_dir, INVOICES)
     started = [F.col("recorded_at") >= F.lit(start).cast("timestamp_ntz") for start in load_starts]
     for load_no in range(len(load_starts) + 1):
-        in_load = all_of([F.lit(True), *started[:load_no], *(~later for later in started[load_no:])])
-        view.refresh(f"load-{load_no}", invoices.where(in_load).withColumn("load_no", F.lit(load_no)))
+        bounds = [*started[:load_no], *(~later for later in started[load_no:])]
+        load = invoices.where(all_of(bounds)).withColumn("load_no", F.lit(load_no))
+        view.refresh(f"load-{load_no}", load)
     return view.read()

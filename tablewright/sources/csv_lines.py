@@ -1,7 +1,7 @@
 """Strict parsing of raw CSV lines against a declared table.
 
-Spark's ``from_csv`` repairs stray quotes, rounds decimals and accepts sloppy dates. A load that
-must quarantine such lines cannot use it, so the format is stated here as patterns.
+Spark's ``from_csv`` tolerates stray quotes, excess decimals and sloppy dates. A load that must
+quarantine such lines cannot use it, so the format is stated here as patterns.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def parse_csv_lines(
     parsed = (
         lines.where(~line.eqNullSafe(",".join(names)))
         .withColumn("_fields", F.when(shaped, split))
-        .withColumns({text: _unquoted(F.get("_fields", i)) for i, text in enumerate(texts.values())})
+        .withColumns({texts[name]: _unquoted(F.get("_fields", i)) for i, name in enumerate(names)})
         .withColumns(
             {
                 field.name: parse_strictly(F.col(texts[field.name]), field.dataType)

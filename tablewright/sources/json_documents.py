@@ -115,7 +115,8 @@ def parse_documents(df: DataFrame, column: str, shape: Object, name: str = "docu
     """
     sealed = Object({**shape.fields, _SEAL: Optional("boolean")})
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), column, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    parsed = F.from_json(envelope, f"{_SEAL} array<{sealed.read_as}>, unparsed string", _STANDARD_JSON)
+    schema = f"{_SEAL} array<{sealed.read_as}>, unparsed string"
+    parsed = F.from_json(envelope, schema, _STANDARD_JSON)
 
     items = F.col("_envelope")[_SEAL]
     intact = (

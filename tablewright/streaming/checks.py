@@ -94,15 +94,10 @@ def watch_foreign_key(
     pairs, ids = key_pairs(on), as_names(findings.key)
     key = list(pairs)
     child_columns = [*ids, *key, "child_at"]
-    arrivals = (
-        children.select(*ids, *key, child_at, F.lit(False))
-        .toDF(*child_columns, "is_parent")
-        .unionByName(
-            parents.select(*pairs.values(), parent_at, F.lit(True)).toDF(*key, "parent_at", "is_parent"),
-            allowMissingColumns=True,
-        )
-        .where(filled(key))
-    )
+    children = children.select(*ids, *key, child_at, F.lit(False)).toDF(*child_columns, "is_parent")
+    parents = parents.select(*pairs.values(), parent_at, F.lit(True))
+    parents = parents.toDF(*key, "parent_at", "is_parent")
+    arrivals = children.unionByName(parents, allowMissingColumns=True).where(filled(key))
     outcome = first_label_where(
         {
             "missing": F.col("parent_at").isNull(),

@@ -42,7 +42,9 @@ class KeyedTable:
     def read(self, version: Version) -> DataFrame:
         """The table's rows in ``version``."""
         rows = version.read(self.name)
-        return self._applied(rows, version.read(self._pending)) if self._pending in version else rows
+        if self._pending in version:
+            return self._applied(rows, version.read(self._pending))
+        return rows
 
     @property
     def _pending(self) -> str:
@@ -50,4 +52,5 @@ class KeyedTable:
 
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         upserted = latest_rows(changes, self.key, "changed_in").where("NOT deleted")
-        return unmatched(rows, changes, self.key).unionByName(upserted.drop("deleted", "changed_in"))
+        untouched = unmatched(rows, changes, self.key)
+        return untouched.unionByName(upserted.drop("deleted", "changed_in"))

@@ -33,7 +33,7 @@ STATUSES = [None, "", "open", "open", "open", "paid", "paid", "paid", "PAID", "d
 COUNTRIES = [None, "", "QM", "QM", "QM", "QN", "qm"]
 DATES = [
     None,
-    *map(date.fromisoformat, ["1970-01-01", "2023-03-05", "2023-12-31", "2024-01-01", "2099-12-31"]),
+    *map(date.fromisoformat, "1970-01-01 2023-03-05 2023-12-31 2024-01-01 2099-12-31".split()),
     *(date(2025, 1, 1) - timedelta(age) for age in [-1, 0, 1, 30, 31, 90, 91]),
 ]
 # The times lie on and just beside each cutoff, a week apart, and in a daylight saving gap.
@@ -49,7 +49,7 @@ TIMES = [
     ]
     for offset in [-1, 0, 1]
 ]
-MONEY = [None, *map(Decimal, ["0", "0.01", "0.05", "-0.05", "10", "10", "20", "350.5", "99999999.99"])]
+MONEY = [None, *map(Decimal, "0 0.01 0.05 -0.05 10 10 20 350.5 99999999.99".split())]
 DISCOUNTS = [None, *map(Decimal, ["0", "0.5", "0.1", "1", "1.01", "-9.99"])]
 BUYER_IDS = [-(2**63), -1, 0, *range(1, 60), 2**63 - 1]
 INVOICE_IDS = [-5, 0, *range(100, 300), 2**63 - 1]
@@ -80,7 +80,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         return {"street": rng.choice(TEXTS), "city": rng.choice(TEXTS), "postcode": postcode}
 
     def invoices(ids: Iterable) -> list[tuple]:
-        number = mostly(lambda: f"{rng.choice('FG')}-{rng.randrange(150):04}", [None, "", "F-", "-7"])
+        odd_numbers = [None, "", "F-", "-7"]
+        number = mostly(lambda: f"{rng.choice('FG')}-{rng.randrange(150):04}", odd_numbers)
         depots = [None, "", "D1", "D1", "D2", "D2", "d1"]
         pools = [number, keys_to(BUYER_IDS), COUNTRIES, depots, STATUSES, DATES, DATES, MONEY]
         return table(ids, *pools, TEXTS, TIMES)
@@ -90,7 +91,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             rng.choice(["K1", "K2", '"K3"', '"K,4"', "N1", "N2", "N3", "", '""', " "]),
             mostly(lambda: rng.choice(["a", '"3/4"" nut, long"', "", "a\\"]), ['a"b', '"a"b'])(),
             rng.choice(["tools", "", '""']),
-            mostly(lambda: rng.choice(["10", "-0.05", '"1.5"']), ["", "1.234", "+1", "123456789"])(),
+            mostly(lambda: rng.choice(["10", "-0.05", '"1.5"']), ["", "1.234", "+1", "1" * 9])(),
             mostly(lambda: f"2025-01-0{rng.randint(1, 3)}", ["", "2025-02-29", "2025-1-1"])(),
         ]
         return ",".join(fields)
@@ -149,7 +150,9 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         ),
         "price_periods": table(range(220), [*PRODUCT_IDS, *[3] * 14], DATES[1:], DATES, MONEY),
         "product_feed": table(
-            range(200), ["a.csv", "b.csv"], mostly(csv_line, [header, "", ",,,", ",,,,", '"a,b,c,d'])
+            range(200),
+            ["a.csv", "b.csv"],
+            mostly(csv_line, [header, "", ",,,", ",,,,", '"a,b,c,d']),
         ),
         "invoices": stored,
         "invoice_batch": with_copies(

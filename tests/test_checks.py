@@ -34,7 +34,11 @@ MODEL = Model(
             Cardinality("children", KEY, "child", KEY, 1, 2),
         ],
     ),
-    Table("child", {"id": "int", "a": "bigint", "b": "int"}, [ForeignKey("parent", KEY, "parent", KEY)]),
+    Table(
+        "child",
+        {"id": "int", "a": "bigint", "b": "int"},
+        [ForeignKey("parent", KEY, "parent", KEY)],
+    ),
 )
 PARENTS = [(1, None, None), (1, None, None), (1, 1, Decimal(-1)), (2, 2, None), (2, 2, Decimal(0))]
 CHILDREN = [(1, 9, None), (2, 1, None), (3, 1, 2), (3, 1, 2), (4, 1, 1), *[(5, 2, 2)] * 3]

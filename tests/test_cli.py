@@ -8,7 +8,8 @@ from tests.support import assert_rows, frame
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
-    listed = dict(line.split(None, 1) for line in capsys.readouterr().out.splitlines() if line[0] == " ")
+    lines = capsys.readouterr().out.splitlines()
+    listed = dict(line.split(None, 1) for line in lines if line.startswith(" "))
     assert set(listed) == set(all_jobs())
 
 

@@ -55,8 +55,12 @@ def test_row_that_leaves_by_cascade_does_not_block(spark):
         ForeignKey("sender", "sender", "people", "id", "cascade"),
         ForeignKey("receiver", "receiver", "people", "id", "restrict"),
     ]
-    both = Model(Table("people", {"id": "bigint"}), Table("notes", {"sender": "int", "receiver": "int"}, keys))
-    tables = {"people": spark.range(3), "notes": frame(spark, "sender int, receiver int", [(1, 1), (2, 0)])}
+    notes = Table("notes", {"sender": "int", "receiver": "int"}, keys)
+    both = Model(Table("people", {"id": "bigint"}), notes)
+    tables = {
+        "people": spark.range(3),
+        "notes": frame(spark, "sender int, receiver int", [(1, 1), (2, 0)]),
+    }
     assert_rows(delete_rows(both, tables, "people", "id = 1").tables["notes"], [(2, 0)])
 
 
@@ -70,13 +74,15 @@ def test_cascade_enters_a_table_and_goes_on_through_its_composite_key_to_itself(
     gone = [("x", 1, 3, 0), ("x", 2, 1, 1), ("x", 3, 2, 1), ("x", None, 3, 1)]
     staying = [("y", 2, 1, 1), (None, 4, 1, 1), ("x", 5, 5, None)]
     staff = frame(spark, "firm string, id bigint, boss int, office int", gone + staying)
-    deletion = delete_rows(staff_model, {"offices": spark.range(2), "staff": staff}, "offices", "id = 0")
+    tables = {"offices": spark.range(2), "staff": staff}
+    deletion = delete_rows(staff_model, tables, "offices", "id = 0")
     assert_rows(deletion.tables["staff"], staying)
     assert_rows(deletion.removed["staff"], [(*row, depth) for depth, row in enumerate(gone, 1)])
 
 
 def test_archive_keeps_children_in_the_period_of_their_parent(tables, tmp_path):
-    saved = archive_rows(model("cascade"), tables, "parent", "if(a = b, 'p' || a, NULL)", str(tmp_path))
+    period = "if(a = b, 'p' || a, NULL)"
+    saved = archive_rows(model("cascade"), tables, "parent", period, str(tmp_path))
     live, archived = saved["child"]
     assert_rows(live, CHILDREN[3:])
     assert_rows(archived, [(*row, f"p{row[1]}") for row in CHILDREN[:3]])

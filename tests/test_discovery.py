@@ -40,7 +40,8 @@ def test_suggested_model_recovers_the_declared_one_with_exact_evidence(spark, da
     suggested = model_from_json((tmp_path / "model.json").read_text())
 
     def definitions(model, kind=object):
-        return {(name, each.definition) for name, each in model.constraints() if isinstance(each, kind)}
+        constraints = model.constraints()
+        return {(name, each.definition) for name, each in constraints if isinstance(each, kind)}
 
     assert definitions(suggested, ForeignKey) == definitions(WHOLESALE_MODEL, ForeignKey)
     assert definitions(suggested, Unique) >= definitions(WHOLESALE_MODEL, Unique)

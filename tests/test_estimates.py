@@ -40,7 +40,7 @@ def test_quantiles_are_values_within_a_thousandth_of_their_rank(spark, databases
     columns = {name: values_of(data_dir, name) for name in {row.column_name for row in rows}}
     for name, percent, n, estimate in rows:
         values, slack = columns[name], 0.001 * n + 1
-        first, last = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
+        first, last = bisect.bisect_left(values, estimate) + 1, bisect.bisect(values, estimate)
         assert n == len(values) and first <= last
         assert first - slack <= percent * n / 100 <= last + slack
 
@@ -81,12 +81,12 @@ def test_orphan_screen_with_and_beyond_its_filter(spark, max_blocks, most_missed
 def test_drawn_database_is_a_tenth_of_the_buyers_with_all_they_need(spark, data_dir, tmp_path):
     report = draw_test_database(spark, data_dir, str(tmp_path))
     drawn = f"""
-        WITH b AS (SELECT * FROM buyers SEMI JOIN '{tmp_path}/buyers.parquet/*.parquet' USING (buyer_id)),
+        WITH b AS (FROM buyers SEMI JOIN '{tmp_path}/buyers.parquet/*.parquet' USING (buyer_id)),
         i AS (SELECT * FROM invoices SEMI JOIN b USING (buyer_id)),
         l AS (SELECT * FROM invoice_lines SEMI JOIN i USING (invoice_id)),
         p AS (SELECT * FROM products SEMI JOIN l USING (product_id))
     """
-    for name, alias in {"buyers": "b", "invoices": "i", "invoice_lines": "l", "products": "p"}.items():
+    for name, alias in zip(["buyers", "invoices", "invoice_lines", "products"], "bilp"):
         saved = query_duckdb(tmp_path, f"FROM {name}")
         assert_rows(saved, query_duckdb(data_dir, f"{drawn} FROM {alias}"))
     counts = """
@@ -104,7 +104,8 @@ def test_drawn_database_is_a_tenth_of_the_buyers_with_all_they_need(spark, data_
 def test_draw_depends_on_the_seed_and_not_on_row_order(spark, tmp_path):
     def draw(rows, seed, folder):
         model = Model(Table("t", {"id": "bigint"}))
-        return bag(draw_subset(model, {"t": rows}, "t", "id", 0.1, f"{tmp_path}/{folder}", seed)["t"])
+        subset = draw_subset(model, {"t": rows}, "t", "id", 0.1, f"{tmp_path}/{folder}", seed)
+        return bag(subset["t"])
 
     rows = spark.range(1000)
     assert draw(rows.orderBy(-rows.id), 1, "a") == draw(rows, 1, "b") != draw(rows, 2, "c")

@@ -1,4 +1,4 @@
-"""Parsing raw feeds. All lines and bodies, the corrupted ones included, are made up for the tests."""
+"""Parsing raw feeds. All lines and bodies, corrupted or not, are made up for the tests."""
 
 import csv
 import io
@@ -38,7 +38,8 @@ def test_first_problem_of_a_line_is_named(spark):
         "shape": ["", "k,,,1", "k,,,1,2025-01-01,", 'k,a"b,,1,2025-01-01', 'k,"a" ,,1,2025-01-01'],
         "sku": [",,,x,x", '"",,,1,2025-01-01'],
         "list_price": [
-            f"k,,,{price},x" for price in [" 1", "1.", ".5", "+1", "1e2", "1.234", "١", "1\n", "123456789"]
+            f"k,,,{price},x"
+            for price in [" 1", "1.", ".5", "+1", "1e2", "1.234", "١", "1\n", "123456789"]
         ],
         "changed_on": [
             f"k,,,,{day}"
@@ -81,10 +82,13 @@ def test_only_one_valid_json_object_of_the_shape_is_a_document(spark):
     invalid = ["", "null", "timeout", f"[{body()}]", body()[:-1], body().replace('"', "'")]
     invalid += [body() + tail for tail in [" x", "]", "]}", ",", body(), f",{body()}"]]
     invalid += [body(no=no) for no in ["7", "null", '["A"]', '"\t"', '"\\q"']]
-    invalid += [body(items=items) for items in ["[]", "null", '""', '{"n": 1}', "[null]", "[1]", "[{}]"]]
-    invalid += [body(items=f'[{{"n": 1}}, {{"n": {n}}}]') for n in ["0", "11", "1.0", "1e0", '"1"', "01", "true", "9" * 30]]
+    bad_items = ["[]", "null", '""', '{"n": 1}', "[null]", "[1]", "[{}]"]
+    bad_numbers = ["0", "11", "1.0", "1e0", '"1"', "01", "true", "9" * 30]
+    invalid += [body(items=items) for items in bad_items]
+    invalid += [body(items=f'[{{"n": 1}}, {{"n": {n}}}]') for n in bad_numbers]
     invalid += [body(more=more) for more in [",", ', "x": NaN', ', "x": tru', " /* note */"]]
 
-    parsed = shapes.parse_documents(frame(spark, "body string", zip(valid + invalid)), "body", shape)
+    bodies = frame(spark, "body string", zip(valid + invalid))
+    parsed = shapes.parse_documents(bodies, "body", shape)
     expected = [(text, ("A", [(10,)], None)) for text in valid] + [(text, None) for text in invalid]
     assert_rows(parsed, expected)

@@ -58,7 +58,8 @@ def test_descendants_know_their_nearest_marked_ancestor(spark, parents):
     marked = {20, 200, 1100, -7, 4100, 5050}
     expected = []
     for node in parents:
-        above = [(each, depth) for depth, each in enumerate(walk(parents, node)[0]) if each in marked]
+        path, _ = walk(parents, node)
+        above = [(each, depth) for depth, each in enumerate(path) if each in marked]
         expected += [(node, *nearest) for nearest in above[:1]]
     rows = [(node, parent, node in marked) for node, parent in parents.items()]
     links = frame(spark, "node int, parent int, marked boolean", rows)

@@ -30,7 +30,10 @@ def test_insert_names_every_broken_constraint_and_multiplies_nothing(spark):
             ForeignKey("owner", "owner", "owners", "id"),
         ),
     )
-    tables = {"owners": frame(spark, "id int", [(1,), (1,)]), "items": frame(spark, ITEM, [(1, 9, -1)])}
+    tables = {
+        "owners": frame(spark, "id int", [(1,), (1,)]),
+        "items": frame(spark, ITEM, [(1, 9, -1)]),
+    }
     rejected = [
         (1, 1, 1, "id_unique"),
         (3, 1, 1, "id_unique"),
@@ -45,7 +48,8 @@ def test_insert_names_every_broken_constraint_and_multiplies_nothing(spark):
 
 
 def test_rejected_batch_row_takes_its_descendants_along(spark):
-    model = Model(ITEMS.constrained(Rule("positive", "n > 0"), ForeignKey("owner", "owner", "items", "id")))
+    own_key = ForeignKey("owner", "owner", "items", "id")
+    model = Model(ITEMS.constrained(Rule("positive", "n > 0"), own_key))
     accepted = [(2, 1, 1), (3, 2, 1), (4, 5, 1), (5, 4, 1)]
     rejected = [
         (1, None, 1, "id_unique"),

@@ -25,7 +25,8 @@ def test_held_out_duplicates_outscore_other_pairs(spark, databases, scale):
     scores = {row.pair_id: row for row in score_buyer_pairs(spark, databases[scale]).collect()}
     later = query_duckdb(databases[scale], f"FROM buyer_pairs WHERE reviewed_at >= '{CUTOFF}'")
     held_out = [scores[pair] for pair in later["pair_id"].to_pylist() if pair in scores]
-    same, other = ([row.score for row in held_out if row.same_buyer is label] for label in (True, False))
+    same = [row.score for row in held_out if row.same_buyer is True]
+    other = [row.score for row in held_out if row.same_buyer is False]
     assert (1 + np.sign(np.subtract.outer(same, other)).mean()) / 2 >= 0.9
 
 
@@ -64,7 +65,7 @@ def test_predictions_ignore_row_order_and_held_out_categories(spark, databases,
     """
     other_dir = derive(databases["awkward"], tmp_path, products=altered)
     original = fill_missing_categories(spark, databases["awkward"], f"{tmp_path}/a")
-    again = fill_missing_categories(spark, other_dir, f"{tmp_path}/b").where("predicted IS NOT NULL")
+    again = fill_missing_categories(spark, other_dir, f"{tmp_path}/b").dropna(subset="predicted")
     assert_rows(again.select("product_id", "predicted"), original.select("product_id", "predicted"))
 
 

@@ -43,7 +43,10 @@ def test_sums_and_neighbours_carry_across_slices_even_emptied_ones(rows, conditi
     groups = OrderedGroups.of(rows, "key", ["id"]).where(condition)
     annotated = groups.annotate({"sum": "value"}, {"before": "value"}, {"after": "value"})
     expected = rows.where(condition).selectExpr(
-        "*", f"sum(zeroifnull(value)) {IN_GROUP}", f"lag(value) {IN_GROUP}", f"lead(value) {IN_GROUP}"
+        "*",
+        f"sum(zeroifnull(value)) {IN_GROUP}",
+        f"lag(value) {IN_GROUP}",
+        f"lead(value) {IN_GROUP}",
     )
     assert_rows(annotated.rows(), expected)
 

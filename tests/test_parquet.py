@@ -51,7 +51,8 @@ def test_value_that_does_not_fit_fails_the_load(spark, ansi, stored, value, decl
 
 def test_struct_fields_are_matched_by_name_and_nulls_stay(spark):
     stored = frame(spark, "s struct<b: string, a: int>", [({"b": "2", "a": None},), (None,)])
-    assert_rows(conform(stored, Table("t", {"s": "struct<a: int, b: int>"})), [((None, 2),), (None,)])
+    loaded = conform(stored, Table("t", {"s": "struct<a: int, b: int>"}))
+    assert_rows(loaded, [((None, 2),), (None,)])
 
 
 def test_doubles_become_cents_by_their_shortest_spelling(spark):
@@ -59,7 +60,8 @@ def test_doubles_become_cents_by_their_shortest_spelling(spark):
     values = [1.005, -2.675, *(rng.randrange(10**rng.randint(1, 18)) / 1000 for _ in range(5000))]
     values += [2.0**power + fraction for power in range(53) for fraction in (0, 0.125, 0.375)]
     loaded = conform(frame(spark, "v double", zip(values)), Table("t", {"v": "decimal(18,2)"}))
-    assert_rows(loaded, [(Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP),) for v in values])
+    cents = [Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP) for value in values]
+    assert_rows(loaded, zip(cents))
 
 
 def test_partition_values_come_back_unchanged(spark, tmp_path):
@@ -95,9 +97,9 @@ def test_empty_partitioned_snapshot_can_be_loaded(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    scratch = materialize(spark.range(3))
-    assert all((shared or spark.sparkContext.getCheckpointDir().split(":")[-1]) in path for path in scratch.inputFiles())
+    paths = materialize(spark.range(3)).inputFiles()
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert all(urlparse(path).path.startswith(urlparse(shared).path) for path in paths)
 
 
 def test_held_table_is_gone_after_its_block(spark):

@@ -36,7 +36,8 @@ def table(spark, periods):
 
 
 def covering(periods, item, day):
-    return [p for p in periods if item and p[1] == item and p[2] <= day and (not p[3] or day < p[3])]
+    begun = [period for period in periods if item and period[1] == item and period[2] <= day]
+    return [period for period in begun if period[3] is None or day < period[3]]
 
 
 def winner(periods, item, day):
@@ -45,7 +46,8 @@ def winner(periods, item, day):
 
 def stretches(periods, item):
     """Each run of days with one winner, as the winner, its first day and the day after."""
-    starts = [(id, next(days)) for id, days in itertools.groupby(DAYS, lambda d: winner(periods, item, d))]
+    runs = itertools.groupby(DAYS, lambda day: winner(periods, item, day))
+    starts = [(id, next(days)) for id, days in runs]
     ends = [since for _, since in starts[1:]] + [None]
     return [(id, since, until) for (id, since), until in zip(starts, ends)]
 
@@ -59,14 +61,20 @@ def test_lookup_finds_the_winner_of_every_day(spark, periods, table):
 
 def test_resolved_periods_are_the_runs_of_one_winner(periods, table):
     expected = [
-        (id, item, *days) for item in "abc" for id, *days in stretches(periods, item) if id is not None
+        (id, item, *days)
+        for item in "abc"
+        for id, *days in stretches(periods, item)
+        if id is not None
     ]
     assert_rows(resolve_overlaps(table, SPEC), expected)
 
 
 def test_gaps_are_the_inner_runs_without_a_winner(periods, table):
     expected = [
-        (item, *days) for item in "abc" for id, *days in stretches(periods, item)[1:-1] if id is None
+        (item, *days)
+        for item in "abc"
+        for id, *days in stretches(periods, item)[1:-1]
+        if id is None
     ]
     assert_rows(find_gaps(table, SPEC), expected)
 

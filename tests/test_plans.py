@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,18 +39,26 @@ def final_plan(df, capsys):
 
 
 def largest_task_share(df):
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max(F.hash(*df.columns))).collect()]
-    return max(sizes) / sum(sizes)
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
+def per_key(df):
+    return df.groupBy("key").count()
+
+
+def flag_key_twice(df):
+    return flag_rows(df, [Unique("u", "key"), ForeignKey("f", "key", "t", "key")], {"t": df})
 
 
 @pytest.mark.parametrize(
     "operation, n_joins",
     [
-        (lambda df: lookup(df, df.groupBy("key").count(), "key"), 1),
-        (lambda df: lookup(df, df.groupBy("key").count(), "key", "inner").distinct(), 1),
+        (lambda df: lookup(df, per_key(df), "key"), 1),
+        (lambda df: lookup(df, per_key(df), "key", "inner").distinct(), 1),
         (lambda df: check_foreign_key(df, df.where("value > 0"), "key"), 1),
-        (lambda df: outer_join_children(df.groupBy("key").count(), df, "key", keep_orphans=True), 1),
-        (lambda df: flag_rows(df, [Unique("u", "key"), ForeignKey("f", "key", "t", "key")], {"t": df}), 2),
+        (lambda df: outer_join_children(per_key(df), df, "key", keep_orphans=True), 1),
+        (flag_key_twice, 2),
     ],
     ids=["aggregated side", "aggregation after", "foreign key", "full join", "same key twice"],
 )

@@ -29,14 +29,16 @@ LAWS = {
             "SELECT sku, product_name, list_price FROM report",
         ),
         (
-            "SELECT count(DISTINCT product_id) FROM @products ANTI JOIN products USING (product_id)",
+            "SELECT count(DISTINCT product_id) "
+            "FROM @products ANTI JOIN products USING (product_id)",
             "SELECT count(*) FROM report WHERE action = 'inserted'",
         ),
     ],
     "insert_electronic_invoices": [
         (
             "SELECT message_id, count(*), max(line_no), sum(quantity) "
-            "FROM @electronic_invoices JOIN @electronic_invoice_lines USING (invoice_no) GROUP BY 1",
+            "FROM @electronic_invoices JOIN @electronic_invoice_lines USING (invoice_no) "
+            "GROUP BY message_id",
             "SELECT message_id, n_lines, n_lines, units FROM report WHERE outcome = 'accepted'",
         ),
         (
@@ -48,7 +50,8 @@ LAWS = {
     "settle_paid_invoices": [
         (
             "FROM @invoices",
-            "SELECT i.* REPLACE (r.status AS status) FROM invoices i JOIN report r USING (invoice_id)",
+            "SELECT i.* REPLACE (r.status AS status) "
+            "FROM invoices AS i JOIN report AS r USING (invoice_id)",
         ),
     ],
     "delete_overdrawn_groups": [
@@ -69,10 +72,13 @@ LAWS = {
     "merge_buyer_edits": [
         (
             "SELECT buyer_id, email, address, created_at FROM @buyers",
-            "SELECT buyer_id, r.email, address, created_at FROM report r LEFT JOIN buyers USING (buyer_id)",
+            "SELECT buyer_id, r.email, address, created_at "
+            "FROM report AS r LEFT JOIN buyers USING (buyer_id)",
         ),
     ],
-    "keep_newest_products": [("FROM @products UNION ALL FROM @quarantine/products", "FROM products")],
+    "keep_newest_products": [
+        ("FROM @products UNION ALL FROM @quarantine/products", "FROM products"),
+    ],
     "merge_duplicate_buyers": [
         (
             "FROM @invoices",
@@ -90,7 +96,8 @@ LAWS = {
         (
             "SELECT buyer_id, email, address.street, country, postcode, city "
             "FROM @buyers LEFT JOIN @places USING (place_id)",
-            "SELECT buyer_id, email, address.street, country, address.postcode, address.city FROM buyers",
+            "SELECT buyer_id, email, address.street, country, address.postcode, address.city "
+            "FROM buyers",
         ),
     ],
 }

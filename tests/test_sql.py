@@ -11,7 +11,8 @@ HOSTILE = ["x' OR '1'='1", "\\'; --", "${spark.app.name}", "{name}", ":name"]
 @pytest.mark.parametrize("text", HOSTILE)
 def test_values_are_data(spark, text):
     people = frame(spark, "name string", zip(HOSTILE))
-    found = sql(spark, {"people": people}, "SELECT * FROM people WHERE name = :name", {"name": text})
+    query = "SELECT * FROM people WHERE name = :name"
+    found = sql(spark, {"people": people}, query, {"name": text})
     assert_rows(found, [(text,)])
     assert_rows(people.where(f"name = {sql_text(text)}"), [(text,)])
 
