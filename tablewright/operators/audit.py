@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,34 +66,31 @@ def save_audit(model: Model, tables: Tables, folder: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     identity = ["constraint_kind", "constraint_name"]
 
-    def save_rows(name: str, constraints: list[Constraint]) -> DataFrame:
-        offenders = _offending_rows(tables[name], constraints, tables)
-        return save_table(offenders, table_path(f"{folder}/rows", name), identity)
-
-    def save_keys(name: str, constraint: Constraint) -> DataFrame:
-        path = table_path(f"{folder}/keys/{name}/{constraint.kind}", constraint.name)
-        return save_table(_offending_keys(tables[name], constraint, tables), path)
-
-    def run(save: partial) -> DataFrame:
-        table_name = F.lit(save.args[0]).alias("table_name")
-        return save().select(table_name, "constraint_name", "constraint_kind")
+    def save(task: tuple[str, Sequence[Constraint]]) -> DataFrame:
+        name, constraints = task
+        if _is_about_keys(first := constraints[0]):
+            path = table_path(f"{folder}/keys/{name}/{first.kind}", first.name)
+            saved = save_table(_offending_keys(tables[name], first, tables), path)
+        else:
+            path = table_path(f"{folder}/rows", name)
+            saved = save_table(_offending_rows(tables[name], constraints, tables), path, identity)
+        return saved.select(F.lit(name).alias("table_name"), *identity, F.lit(1).alias("n"))
 
-    saves = []
+    tasks = []
     for table in model:
-        by_key = [each for each in table.constraints if isinstance(each, Unique | Cardinality)]
-        saves += [partial(save_keys, table.name, each) for each in by_key]
-        if by_row := [each for each in table.constraints if each not in by_key]:
-            saves.append(partial(save_rows, table.name, by_row))
-
-    names = ["table_name", "constraint_name", "kind"]
-    counts = union_all(in_parallel(spark, run, saves)).toDF(*names).groupBy(*names).count()
-    declared = literal_rows(
+        tasks += [(table.name, [each]) for each in table.constraints if _is_about_keys(each)]
+        if about_rows := [each for each in table.constraints if not _is_about_keys(each)]:
+            tasks.append((table.name, about_rows))
+
+    zeros = literal_rows(
         spark,
-        "table_name string, constraint_name string, kind string",
-        [(name, each.name, each.kind) for name, each in model.constraints()],
+        "table_name string, constraint_name string, constraint_kind string, n int",
+        [(name, each.name, each.kind, 0) for name, each in model.constraints()],
     )
-    report = declared.join(counts, names, "left").select(
-        *names, F.coalesce("count", F.lit(0)).alias("violations")
+    report = (
+        union_all([zeros, *in_parallel(spark, save, tasks)])
+        .groupBy("table_name", "constraint_name", F.col("constraint_kind").alias("kind"))
+        .agg(F.sum("n").alias("violations"))
     )
     return save_table(report, table_path(folder, "report"))
 
@@ -136,6 +132,10 @@ def _require_constraints(model: Model) -> None:
         raise ModelError("the model declares no constraint to audit")
 
 
+def _is_about_keys(constraint: Constraint) -> bool:
+    return isinstance(constraint, Unique | Cardinality)
+
+
 def _report(df: DataFrame, counts: Sequence[tuple[str, Constraint, Column]]) -> DataFrame:
     """Take all counts in one aggregation of ``df`` and turn its single row into report rows."""
     totals = df.agg(*(count.alias(f"count_{i}") for i, (_, _, count) in enumerate(counts)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +29,6 @@ def literal_rows(spark: SparkSession, ddl: str, rows: Iterable[Sequence[object]]
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def resolve_column(tables: Mapping[str, DataFrame], qualified: str) -> tuple[DataFrame, str]:
-    """The table and the column that a name such as ``invoices.total`` stands for."""
-    table, column = qualified.split(".", 1)
-    return tables[table], column
-
-
 def key_census(sides: Sequence[tuple[DataFrame, Names]]) -> DataFrame:
     """How many rows of each side hold each key value, from one shuffle and without a join.
 

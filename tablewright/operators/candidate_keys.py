@@ -1,4 +1,4 @@
-"""Finding the keys, foreign keys and dependencies that undeclared tables have."""
+"""Finding the column combinations that could be the key of a table."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_names
-from tablewright.operators.bags import key_census, literal_rows, resolve_column, union_all
+from tablewright.operators.bags import literal_rows, union_all
 from tablewright.operators.checks import check_unique
 from tablewright.operators.joins import lookup
 from tablewright.session import in_parallel
@@ -61,96 +61,6 @@ def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -
     return verdicts.withColumn("is_minimal", F.expr(is_minimal)).drop("mask", "keys")
 
 
-def discover_foreign_keys(
-    tables: Mapping[str, DataFrame], columns: Sequence[str], min_percent: int = 95
-) -> DataFrame:
-    """Measure how far the values of each of ``columns``, named ``table.column``, lie in each other.
-
-    Returns, per ordered pair, ``child_column``, ``parent_column``, ``n_values`` (the child's
-    distinct values), ``n_contained``, ``parent_unique`` and ``is_candidate`` (at least
-    ``min_percent`` are contained).
-
-    All pairs come from one shuffle of the values: each value is reduced to the set of columns that
-    hold it, and only the number of values per such set is kept.
-    """
-    positions = range(len(columns))
-    census = key_census([resolve_column(tables, name) for name in columns]).where("complete")
-    holdings = census.groupBy(
-        F.expr(f"array({', '.join(f'least(n_{i}, 2)' for i in positions)}) AS held")
-    ).agg(F.count("*").alias("n"))
-    nothing = literal_rows(census.sparkSession, "held array<int>, n int", [([0] * len(columns), 0)])
-    pairs = ", ".join(map(str, itertools.permutations(positions, 2)))
-    measured = (
-        holdings.unionByName(nothing)
-        .selectExpr("*", f"inline(array({pairs})) AS (child, parent)")
-        .groupBy("child", "parent")
-        .agg(
-            F.expr("sum(if(held[child] > 0, n, 0)) AS n_values"),
-            F.expr("sum(if(held[child] > 0 AND held[parent] > 0, n, 0)) AS n_contained"),
-            F.expr("every(held[parent] < 2) AS parent_unique"),
-        )
-    )
-    names = F.lit(list(columns))
-    n_values, n_contained = F.col("n_values"), F.col("n_contained")
-    return measured.select(
-        F.get(names, "child").alias("child_column"),
-        F.get(names, "parent").alias("parent_column"),
-        n_values,
-        n_contained,
-        "parent_unique",
-        ((n_values > 0) & (100 * n_contained >= min_percent * n_values)).alias("is_candidate"),
-    )
-
-
-def discover_dependencies(df: DataFrame, columns: Names) -> DataFrame:
-    """Measure how nearly each of ``columns`` determines each other one.
-
-    Returns, per ordered pair, ``determinant``, ``dependent``, ``n_rows`` (those with both values),
-    ``n_values`` (of the determinant), ``n_ambiguous`` (its values that occur with several others)
-    and ``n_deviating``: the fewest rows that must change for the dependency to hold. A dependency
-    with few values and few deviating rows marks columns that belong in a table of their own.
-    """
-    columns = as_names(columns)
-    values = [f"value_{i}" for i in range(len(columns))]
-    pairs = list(itertools.permutations(range(len(columns)), 2))
-
-    def only(*positions: str) -> list[str]:
-        """The value columns, blanked except at the positions that the named columns give."""
-        kept = ", ".join(positions)
-        return [f"if({i} IN ({kept}), {value}, NULL) AS {value}" for i, value in enumerate(values)]
-
-    # Both directions of a pair share the count of its value combinations.
-    unordered = ", ".join(str(pair) for pair in pairs if pair[0] < pair[1])
-    combinations = (
-        df.select(*columns)
-        .toDF(*values)
-        .selectExpr("*", f"inline(array({unordered})) AS (a, b)")
-        .selectExpr("a", "b", *only("a", "b"))
-        .dropna(thresh=2, subset=values)
-        .groupBy("a", "b", *values)
-        .agg(F.count("*").alias("n"))
-    )
-    measured = (
-        combinations.selectExpr("*", "stack(2, a, b, b, a) AS (left, right)")
-        .selectExpr("left", "right", *only("left"), "n")
-        .groupBy("left", "right", *values)
-        .agg(F.sum("n").alias("n_rows"), F.max("n").alias("n_usual"))
-        .groupBy("left", "right")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(*) AS n_values"),
-            F.expr("count_if(n_usual < n_rows) AS n_ambiguous"),
-            F.expr("sum(n_rows - n_usual) AS n_deviating"),
-        )
-    )
-    names = literal_rows(
-        df.sparkSession,
-        "left int, right int, determinant string, dependent string",
-        [(left, right, columns[left], columns[right]) for left, right in pairs],
-    )
-    return names.join(measured, ["left", "right"], "left").drop("left", "right").fillna(0)
-
-
 def _null_mask(rows: DataFrame) -> str:
     return " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(rows.columns))
 

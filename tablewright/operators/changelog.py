@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_names, first_label_where, is_true, labels_where
 from tablewright.operators.dedupe import latest_rows
-from tablewright.operators.joins import matched
 from tablewright.operators.ordering import OrderedGroups
 
 
@@ -63,11 +62,7 @@ def build_history(edits: DataFrame, log: ChangeLog) -> DataFrame:
     which is exclusive and null for the current version. Of simultaneous edits the last counts.
     """
     moments = latest_rows(_essentials(edits, log), [log.key, log.at], log.sequence)
-    states = moments.select(
-        log.key,
-        F.col(log.at).alias("valid_from"),
-        F.when(~F.col("deleted"), F.struct(*log.values)).alias("state"),
-    )
+    states = moments.select(log.key, F.col(log.at).alias("valid_from"), _state(log).alias("state"))
     return (
         OrderedGroups.of(states, log.key, ["valid_from"])
         .annotate(previous={"state_before": "state"})
@@ -89,34 +84,52 @@ def diff_tables(old: DataFrame, new: DataFrame, key: Names, columns: Names) -> D
     (sorted and comma-separated; only for ``changed``), and the structs ``old`` and ``new``.
     """
     key, columns = list(as_names(key)), as_names(columns)
-    before, after = F.col("old"), F.col("new")
     paired = old.select(*key, F.struct(*columns).alias("old")).join(
         new.select(*key, F.struct(*columns).alias("new")), key, "full"
     )
-    differing = labels_where({name: ~before[name].eqNullSafe(after[name]) for name in columns})
-    kind = first_label_where(
-        {"added": before.isNull(), "removed": after.isNull(), "changed": before != after}
-    )
-    return paired.where(~before.eqNullSafe(after)).select(
-        *key,
-        kind.alias("change_kind"),
-        F.when(before != after, differing).alias("changed_columns"),
-        "old",
-        "new",
-    )
+    return _differences(paired, key, columns)
 
 
 def diff_over_time(
     table: DataFrame, edits: DataFrame, log: ChangeLog, old_cutoff: Column, new_cutoff: Column
 ) -> DataFrame:
-    """``diff_tables`` of the table with the edits before each of two cutoffs applied.
+    """What ``diff_tables`` gives for ``table`` with the edits before each of two cutoffs applied.
 
-    Only keys with an edit between the cutoffs can differ, so only those rows are rebuilt.
+    Neither state is built. One aggregation finds each key's deciding edit at both cutoffs, and
+    only the keys where these differ are joined to the table.
     """
-    in_old, in_new = F.col(log.at) < old_cutoff, F.col(log.at) < new_cutoff
-    touched = matched(table.select(log.key, *log.values), edits.where(in_old != in_new), log.key)
-    old, new = (merge_edits(touched, edits.where(applied), log) for applied in (in_old, in_new))
-    return diff_tables(old, new, log.key, log.values)
+    edit = F.struct(log.at, log.sequence, _state(log).alias("state"))
+    cutoffs = {"old": old_cutoff, "new": new_cutoff}
+    touched = (
+        _essentials(edits, log)
+        .where(F.col(log.at) < F.greatest(old_cutoff, new_cutoff))
+        .groupBy(log.key)
+        .agg(*(F.max(F.when(F.col(log.at) < at, edit)).alias(name) for name, at in cutoffs.items()))
+        .where("NOT old <=> new")
+    )
+    stored = table.select(log.key, F.struct(*log.values).alias("stored"))
+    states = {name: F.expr(f"if({name} IS NULL, stored, {name}.state)") for name in cutoffs}
+    paired = touched.join(stored, log.key, "left").withColumns(states)
+    return _differences(paired, [log.key], log.values)
+
+
+def _differences(paired: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Classify the rows whose structs ``old`` and ``new``, null for an absent row, differ."""
+    old, new = F.col("old"), F.col("new")
+    differing = labels_where({name: ~old[name].eqNullSafe(new[name]) for name in columns})
+    kinds = {"added": old.isNull(), "removed": new.isNull(), "changed": old != new}
+    return paired.where(~old.eqNullSafe(new)).select(
+        *key,
+        first_label_where(kinds).alias("change_kind"),
+        F.when(kinds["changed"], differing).alias("changed_columns"),
+        old,
+        new,
+    )
+
+
+def _state(log: ChangeLog) -> Column:
+    """The values that a key holds after an edit; null after a delete."""
+    return F.when(~F.col("deleted"), F.struct(*log.values))
 
 
 def _essentials(edits: DataFrame, log: ChangeLog) -> DataFrame:

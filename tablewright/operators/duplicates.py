@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import Names, as_names
 from tablewright.model import Model
 from tablewright.operators.joins import lookup
+from tablewright.operators.rekey import repoint
 from tablewright.sources.scratch import materialize, materialize_measured
 
 
@@ -59,27 +60,6 @@ def merge_duplicates(
     return Merger(repoint(model, {**tables, name: survivors}, name, key, absorbed), groups)
 
 
-def repoint(
-    model: Model, tables: Mapping[str, DataFrame], name: str, key: str, moves: DataFrame
-) -> dict[str, DataFrame]:
-    """All tables, with every foreign key to ``key`` of table ``name`` following ``moves``.
-
-    ``moves`` has two columns: an old key, at most once, and the new key that replaces it.
-    """
-    tables, moves = dict(tables), moves.toDF("_old", "_new")
-    for table in model:
-        columns = {
-            column
-            for foreign_key in table.foreign_keys
-            for column, target in foreign_key.on.items()
-            if (foreign_key.parent, target) == (name, key)
-        }
-        for column in sorted(columns):
-            moved = lookup(tables[table.name], moves, {column: "_old"})
-            tables[table.name] = moved.withColumn(column, F.coalesce("_new", column)).drop("_new")
-    return tables
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``edges`` (columns ``a``, ``b``) with its ``component``.
 

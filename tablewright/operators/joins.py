@@ -104,7 +104,8 @@ def outer_join_children(
     parent = parent.withColumn("has_parent", F.lit(True))
     child = child.withColumnsRenamed(pairs).withColumn("has_child", F.lit(True))
     with_children = lookup(child, parent, key, "left" if keep_orphans else "inner")
-    joined = unmatched(parent, child, key).unionByName(with_children, allowMissingColumns=True)
+    childless = parent.join(child.select(*key).distinct(), key, "anti")
+    joined = childless.unionByName(with_children, allowMissingColumns=True)
     return joined.fillna(False, ["has_parent", "has_child"])
 
 

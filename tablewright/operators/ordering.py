@@ -133,7 +133,10 @@ def _openers(sliced: DataFrame) -> DataFrame:
 
 
 def _row_number(sliced: DataFrame) -> tuple[Column, int]:
-    """The expression for a row's number among all rows, and how many rows there are."""
+    """The expression for a row's number among all rows, and how many rows there are.
+
+    Only one count per slice is collected; the rows themselves are not shuffled again.
+    """
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     slices = range(max(sizes, default=0) + 1)
     *starts, end = itertools.accumulate((sizes.get(each, 0) for each in slices), initial=1)

@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.model import ForeignKey, Model
 from tablewright.operators import sketches
-from tablewright.operators.discover import (
-    discover_dependencies,
-    discover_foreign_keys,
-    discover_keys,
-)
+from tablewright.operators.candidate_keys import discover_keys
+from tablewright.operators.dependencies import discover_dependencies, discover_foreign_keys
 from tablewright.operators.profile import profile_columns, profile_relationships
 from tablewright.operators.suggest import suggest_model
 from tablewright.plans.common import output_folder, read

@@ -20,6 +20,7 @@ from tablewright.operators.duplicates import merge_duplicates
 from tablewright.operators.joins import lookup, with_child_totals
 from tablewright.operators.normalize import extract_lookup
 from tablewright.operators.periods import resolve_overlaps
+from tablewright.operators.rekey import renumber_keys
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.wholesale_tables import (
     BUYER_PAIRS,
@@ -68,6 +69,16 @@ def merge_duplicate_buyers(
     return with_child_totals(buyers, saved["invoices"], "buyer_id", n_invoices=F.count("*"))
 
 
+def renumber_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number the buyers from 1 in order of creation, and carry the new ids to all foreign keys."""
+    tables = load_tables(spark, data_dir, KEYS_TO_BUYERS)
+    tables, moves = renumber_keys(KEYS_TO_BUYERS, tables, "buyers", "buyer_id", "created_at")
+    saved = save_tables(tables | {"buyer_ids": moves}, output_folder(spark, out_dir))
+    buyers = saved["buyers"].select("buyer_id", "parent_id")
+    buyers = lookup(buyers, saved["buyer_ids"], {"buyer_id": "new_id"})
+    return with_child_totals(buyers, saved["invoices"], "buyer_id", n_invoices=F.count("*"))
+
+
 def untangle_price_periods(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

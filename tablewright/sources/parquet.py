@@ -103,7 +103,8 @@ def save_split(
 
     Rows whose ``labels`` columns are all null go to ``main_path`` without those columns. The
     others go to ``aside_path``, partitioned by the labels. Each row is computed and written once,
-    so it lands in exactly one of the two. Both paths must be on the same file system.
+    so it lands in exactly one of the two. ``main_path`` appears last, by a rename, so both paths
+    must be on one file system, and the split is complete once it exists.
     """
     spark, labels = df.sparkSession, as_names(labels)
     files.require_absent(spark, main_path)

@@ -3,7 +3,7 @@ import random
 from collections import Counter
 
 from tablewright import ForeignKey, Unique, audit, load_tables
-from tablewright.operators.discover import discover_keys
+from tablewright.operators.candidate_keys import discover_keys
 from tablewright.operators.profile import COLUMNS_PER_SCAN, profile_columns
 from tablewright.plans.checking.jobs import WHOLESALE_MODEL
 from tablewright.plans.profiling.jobs import suggest_wholesale_model
