@@ -65,30 +65,34 @@ def find_cycles(links: DataFrame) -> DataFrame:
     Returns ``node``, ``cycle_id`` (the lowest node on the cycle that it reaches),
     ``cycle_length`` and ``steps_to_cycle``, which is 0 for the members of the cycle.
     """
-    endless = _under_way(_climb(links)[-1])
+    endless = _under_way(_climb(links, keep=["parent"])[-1])
     members = _cycle_members(endless)
     lengths = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_length"))
-    affected = lookup(lookup(links, endless, "node", "semi"), members, "node")
+    affected = lookup(endless.select("node", "parent"), members, "node")
     located = find_descendants(affected.withColumn("marked", F.col("cycle_id").isNotNull()))
     return lookup(located, lengths, "cycle_id").selectExpr(
         "node", "cycle_id", "cycle_length", "depth AS steps_to_cycle"
     )
 
 
-def _climb(links: DataFrame, measures: Sequence[str] = ()) -> list[DataFrame]:
+def _climb(
+    links: DataFrame, measures: Sequence[str] = (), keep: Sequence[str] = ()
+) -> list[DataFrame]:
     """The walks that each pass moved, as it left them. The first pass has the walks of all nodes.
 
     A walk has ``reached`` a node after ``steps`` steps, has met no node below ``lowest``, and goes
     on to ``ahead``, which is null once it has ended. Passes stop when one ends no walk: any longer
-    finite chain would have had a node whose walk ends in that pass.
+    finite chain would have had a node whose walk ends in that pass. The columns ``keep`` are
+    carried along, and ``measures`` grow by what the nodes below hand up.
     """
+    keep = [*measures, *keep]
     walks = known = links.selectExpr(
-        "node", "node AS reached", "0L AS steps", "node AS lowest", "parent AS ahead", *measures
+        "node", "node AS reached", "0L AS steps", "node AS lowest", "parent AS ahead", *keep
     )
     passes, n_under_way = [], links.count()
     while True:
         moved, counts = materialize_measured(
-            _advance(walks, known, measures), walks=F.count("*"), under_way=F.count("ahead")
+            _advance(walks, known, keep), walks=F.count("*"), under_way=F.count("ahead")
         )
         if counts["walks"] != n_under_way:
             raise ValueError("a hierarchy needs a unique key, but a parent occurs in several rows")
