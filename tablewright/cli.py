@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.model import Model
+from tablewright.model import Model, ModelError
 from tablewright.operators.audit import audit, save_audit
 from tablewright.operators.insert import count_outcomes, populate
 from tablewright.operators.profile import profile_columns
@@ -20,11 +22,15 @@ from tablewright.session import build_session
 from tablewright.sources import files
 from tablewright.sources.model_file import model_from_json, model_to_json
 from tablewright.sources.parquet import load_tables, load_undeclared, save_table
+from tablewright.sources.schema import SchemaError
 from tablewright.sources.scratch import materialize
 
+# The exit status of an audit that ran and found violations. A failure is 1, wrong usage 2.
+VIOLATIONS_FOUND = 3
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if an audit finds violations."""
+    """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
@@ -36,11 +42,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    result = args.action(spark or build_session(args.master), args)
-    if args.save:
-        result = save_table(result, args.save)
+    try:
+        result = args.action(spark or build_session(args.master), args)
+        if args.save:
+            result = save_table(result, args.save)
+    except (ModelError, SchemaError, OSError, AnalysisException) as error:
+        print(f"tablewright: {error}", file=sys.stderr)
+        return 1
     result.show(args.show, truncate=100)
-    return int(args.command == "audit" and not result.where("violations > 0").isEmpty())
+    if args.command == "audit" and not result.where("violations > 0").isEmpty():
+        return VIOLATIONS_FOUND
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,7 +117,7 @@ def _suggest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Count the violations of each constraint of a model. Exits with 1 if there are any."""
+    """Count the violations of each constraint of a model. Exits with 3 if there are any."""
     model, tables = _database(spark, args)
     return save_audit(model, tables, args.out) if args.out else materialize(audit(model, tables))
 

@@ -25,6 +25,7 @@ MAX_CODES = 25
 class TableFacts:
     """What is known about the scalar columns and struct fields of a table.
 
+    ``distinct_rows`` is an estimate of the rows that are left once exact copies count as one.
     Each entry of ``columns`` has the count ``filled`` and the estimate ``distinct``. Numbers also
     have the counts ``negative``, ``zero`` and ``above_one``, and text has ``blank`` and ``wordy``.
     ``orders`` has, per ordered pair of time columns, how often both are ``filled`` and how often
@@ -33,6 +34,7 @@ class TableFacts:
 
     name: str
     n_rows: int
+    distinct_rows: int
     types: dict[str, T.DataType]
     columns: dict[str, Row]
     orders: dict[tuple[str, str], Row]
@@ -44,8 +46,9 @@ def gather_facts(name: str, df: DataFrame) -> TableFacts:
     types = dict(_scalars(df.schema))
     times = [path for path in types if isinstance(types[path], T.DatetimeType)]
     pairs = [(a, b) for a, b in itertools.permutations(times, 2) if types[a] == types[b]]
-    n_rows, *summaries = df.agg(
+    n_rows, distinct_rows, *summaries = df.agg(
         F.count("*"),
+        distinct_estimate(F.struct(*types)),
         *itertools.starmap(_column_summary, types.items()),
         *itertools.starmap(_order_summary, pairs),
     ).first()
@@ -57,7 +60,7 @@ def gather_facts(name: str, df: DataFrame) -> TableFacts:
         and column.filled >= n_rows / 2
         and 1 < column.distinct <= min(MAX_CODES, column.filled / 10)
     ]
-    return TableFacts(name, n_rows, types, columns, orders, _count_codes(df, coded))
+    return TableFacts(name, n_rows, distinct_rows, types, columns, orders, _count_codes(df, coded))
 
 
 def summarize_keys(df: DataFrame, keys: Sequence[Sequence[str]]) -> list[Row]:

@@ -100,11 +100,11 @@ def suggest_model(
 
     examined = in_parallel(spark, examine, tables)
     targets = [(facts, key.constraint.columns) for facts, keys in examined for key in keys]
-    nominees = [
-        nominee
-        for facts, keys in examined
-        for nominee in (*keys, *_row_constraints(facts, tolerance), *_foreign_keys(facts, targets))
-    ]
+    nominees = []
+    for facts, keys in examined:
+        nominees += keys
+        nominees += _row_constraints(facts, tolerance)
+        nominees += _foreign_keys(facts, targets, tables)
     accepted = [each for each in _measure(tables, nominees) if holds(each)]
     links = _best_links([each for each in accepted if isinstance(each.constraint, ForeignKey)])
     accepted = [each for each in accepted if not isinstance(each.constraint, ForeignKey)] + links
@@ -173,12 +173,14 @@ def _value_rule(facts: TableFacts, path: str, tolerance: float) -> Rule | None:
 def _keys(df: DataFrame, facts: TableFacts, tolerance: float) -> Iterator[_Nominee]:
     """The nearly unique columns, and the first nearly unique pair of other columns.
 
-    In a large table many pairs are unique by chance. Keys are usually declared first, so pairs are
-    sought only among the columns that come before any nearly unique one.
+    Exact copies of a row do not count against a key. In a large table many pairs are unique by
+    chance; as keys are usually declared first, pairs are sought only among the columns that come
+    before any nearly unique one.
     """
 
     def nearly_unique(summary: Row) -> bool:
-        return summary.filled > 0 and summary.distinct >= (1 - tolerance) * summary.filled
+        holders = min(summary.filled, facts.distinct_rows)
+        return holders > 0 and summary.distinct >= (1 - tolerance) * holders
 
     def nominee(columns: Sequence[str], summary: Row) -> _Nominee:
         return _Nominee(facts.name, Unique(_name(*columns, "unique"), columns), summary.filled)
@@ -195,7 +197,7 @@ def _keys(df: DataFrame, facts: TableFacts, tolerance: float) -> Iterator[_Nomin
     pairs = [
         pair
         for pair in itertools.combinations(leading, 2)
-        if math.prod(eligible[path].distinct for path in pair) >= facts.n_rows / 2
+        if math.prod(eligible[path].distinct for path in pair) >= facts.distinct_rows / 2
     ]
     for start in range(0, len(pairs), PAIRS_PER_SCAN):
         tried = pairs[start : start + PAIRS_PER_SCAN]
@@ -216,24 +218,34 @@ def _could_identify(facts: TableFacts, path: str) -> bool:
 
 
 def _foreign_keys(
-    child: TableFacts, targets: Sequence[tuple[TableFacts, tuple[str, ...]]]
+    child: TableFacts, targets: Sequence[tuple[TableFacts, tuple[str, ...]]], tables: Tables
 ) -> Iterator[_Nominee]:
     """The columns of ``child`` whose types and names suggest one of the keys in ``targets``.
 
-    Small integers lie in almost any range of ids, so values alone prove little. A column is tried
-    against the keys of its own name or, if there are none, against those that end in the same
-    word. It must not be a key of its own table.
+    Small integers lie in almost any range of ids, so values alone prove little. A column must end
+    in the same word as the key and not be its own table's first key. If it is named after a key or
+    a table, as ``buyer_id`` is and ``parent_id`` is not, it is tried against that one only.
     """
-    all_keys = {key for _, key in targets}
-    own_keys = {key for facts, key in targets if facts is child}
+    first_key = next((key for facts, key in targets if facts is child), None)
+    keys_elsewhere = {key for facts, key in targets if facts is not child}
     sorts = {path: (data_type, _last_word(path)) for path, data_type in child.types.items()}
+
+    def may_name(columns: tuple[str, ...], parent: str, key: tuple[str, ...]) -> bool:
+        if columns == first_key or (child.name, columns) == (parent, key):
+            return False
+        if columns in keys_elsewhere:
+            return columns == key
+        stem = columns[0].lower().rpartition("_")[0]
+        # One or two letters, as in ``o_custkey``, abbreviate the column's own table.
+        named = [name for name in tables if len(stem) > 2 and name.lower().startswith(stem)]
+        return parent in named or not named
+
     for parent, key in targets:
         wanted = [(parent.types[part], _last_word(part)) for part in key]
         alike = [[path for path in sorts if sorts[path] == sort] for sort in wanted]
         for columns in itertools.product(*alike):
             n_filled = min(child.columns[path].filled for path in columns)
-            plausible = columns not in own_keys and (columns == key or columns not in all_keys)
-            if plausible and n_filled and len(set(columns)) == len(columns):
+            if n_filled and len(set(columns)) == len(key) and may_name(columns, parent.name, key):
                 name = _name(*columns, "to", parent.name, *(() if key == columns else key))
                 yield _Nominee(child.name, ForeignKey(name, columns, parent.name, key), n_filled)
 

@@ -219,7 +219,7 @@ def draw_test_database(
 def _split_feed(
     spark: SparkSession, data_dir: str, table: Table, folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Save the feed's good lines as ``table`` and quarantine the others with their raw text."""
+    """Save the feed's good lines as ``table``. The others are quarantined and keep ``raw_line``."""
     problem_names = {"list_price": "price", "changed_on": "date"}
     parsed = parse_csv_lines(read(spark, data_dir, PRODUCT_FEED), "raw_line", table, problem_names)
     return save_split(

@@ -51,6 +51,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -62,6 +64,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
     unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
     file_system, location = locate(spark, unfinished)
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would add a checksum file, and refuse to read the text once somebody edits it.
+        file_system = file_system.getRawFileSystem()
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())

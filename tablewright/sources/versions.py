@@ -62,7 +62,8 @@ class Draft(Version):
     """The next version while it is being saved. It reads its own changes; nobody else does.
 
     A draft saves each table at most once. If an earlier attempt at the same change stopped after
-    saving a table, that table is taken over and not computed again.
+    saving a table, that table is taken over and not computed again. A change id must therefore
+    always stand for the same change to the same input.
     """
 
     def __init__(self, base: Version, change_id: str) -> None:

@@ -1,7 +1,7 @@
 import pytest
 
 from tablewright import save_tables
-from tablewright.cli import main
+from tablewright.cli import VIOLATIONS_FOUND, main
 from tablewright.plans.catalog import all_jobs
 from tests.support import assert_rows, frame
 
@@ -20,7 +20,9 @@ def test_from_undeclared_tables_to_a_clean_database(spark, tmp_path):
     save_tables({"books": books, "loans": frame(spark, "loan_no int, book_id bigint", loans)}, raw)
 
     assert main(["suggest", raw, "--model", model], spark) == 0
-    assert main(["audit", raw, "--model", model], spark) == 1
+    edited = (tmp_path / "model.json").read_text().replace("restrict", "cascade")
+    (tmp_path / "model.json").write_text(edited)
+    assert main(["audit", raw, "--model", model], spark) == VIOLATIONS_FOUND
     assert main(["populate", raw, "--model", model, "--out", clean], spark) == 0
     assert main(["audit", clean, "--model", model], spark) == 0
     query = ["SELECT count(*) AS n FROM loans WHERE loan_no >= :first", "--param", "first", "90"]
@@ -28,6 +30,11 @@ def test_from_undeclared_tables_to_a_clean_database(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [(9,)])
 
 
+def test_mistake_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["audit", str(tmp_path), "--model", f"{tmp_path}/absent.json"], spark) == 1
+    assert capsys.readouterr().err == f"tablewright: {tmp_path}/absent.json does not exist\n"
+
+
 def test_job_writes_where_it_is_told(spark, databases, tmp_path):
     main(["run", databases["awkward"], "save_orders_by_status", "--out", str(tmp_path)], spark)
     assert (tmp_path / "orders.parquet" / "o_orderstatus=O").is_dir()

@@ -2,11 +2,14 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
 from tablewright import ForeignKey, Unique, audit, load_tables
 from tablewright.operators.candidate_keys import discover_keys
 from tablewright.operators.profile import COLUMNS_PER_SCAN, profile_columns
+from tablewright.operators.suggest import suggest_model
 from tablewright.plans.checking.jobs import WHOLESALE_MODEL
-from tablewright.plans.profiling.jobs import suggest_wholesale_model
+from tablewright.plans.profiling.jobs import STAR_SCHEMA, suggest_wholesale_model
 from tablewright.sources.model_file import model_from_json
 from tests.support import assert_rows, frame
 
@@ -35,14 +38,20 @@ def test_wide_table_with_odd_column_names_is_profiled_whole(spark):
     assert_rows(profile_columns({"wide": wide}), expected)
 
 
+def definitions(model, kind=object):
+    return {(name, each.definition) for name, each in model.constraints() if isinstance(each, kind)}
+
+
+@pytest.mark.parametrize("model", [WHOLESALE_MODEL, STAR_SCHEMA], ids=["wholesale", "orders"])
+def test_relationships_are_found_although_every_row_comes_twice(spark, databases, model):
+    tables = load_tables(spark, databases["sf0.001"], model)
+    suggestion = suggest_model({name: df.union(df) for name, df in tables.items()})
+    assert definitions(suggestion.model, ForeignKey) == definitions(model, ForeignKey)
+
+
 def test_suggested_model_recovers_the_declared_one_with_exact_evidence(spark, databases, tmp_path):
     evidence = suggest_wholesale_model(spark, databases["sf0.01"], str(tmp_path))
     suggested = model_from_json((tmp_path / "model.json").read_text())
-
-    def definitions(model, kind=object):
-        constraints = model.constraints()
-        return {(name, each.definition) for name, each in constraints if isinstance(each, kind)}
-
     assert definitions(suggested, ForeignKey) == definitions(WHOLESALE_MODEL, ForeignKey)
     assert definitions(suggested, Unique) >= definitions(WHOLESALE_MODEL, Unique)
     assert definitions(suggested) >= {
