@@ -19,16 +19,17 @@ Tables = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Insert:
-    """Insert ``batch`` into ``table``. Rejected rows are kept as ``rejects_to``, if it is named."""
+    """Insert ``batch`` into ``table``. Rejected rows are added to ``<table>_rejected``."""
 
     table: str
     batch: DataFrame
-    rejects_to: str | None = None
 
     def apply(self, model: Model, tables: Tables) -> Tables:
         insertion = insert_rows(model, tables, self.table, self.batch)
-        rejects = {self.rejects_to: insertion.rejected} if self.rejects_to else {}
-        return tables | {self.table: insertion.table} | rejects
+        quarantine, rejected = f"{self.table}_rejected", insertion.rejected
+        if quarantine in tables:
+            rejected = tables[quarantine].unionByName(rejected)
+        return tables | {self.table: insertion.table, quarantine: rejected}
 
 
 @dataclass(frozen=True)

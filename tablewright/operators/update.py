@@ -22,19 +22,18 @@ def update_rows(
 ) -> DataFrame:
     """``df`` with ``assignments`` applied to the rows for which ``predicate`` is true.
 
-    The predicate and every assignment see the old values, and columns keep their types. ``flag``
-    names an extra boolean column that marks the selected rows. Constraints are left to the audit.
+    The predicate and every assignment see the old values, and columns keep their types. A struct
+    field such as ``address.city`` can be assigned wherever its struct is not null. ``flag`` names
+    an extra boolean column that marks the selected rows. Constraints are left to the audit.
     """
-    unknown = [name for name in assignments if name not in df.columns]
-    if unknown:
-        raise ValueError(f"cannot assign to unknown column(s) {', '.join(unknown)}")
-    selected = is_true(predicate)
-    columns = {
-        name: F.when(selected, as_column(value).cast(df.schema[name].dataType)).otherwise(
-            F.col(name)
-        )
-        for name, value in assignments.items()
-    }
+    selected, columns = is_true(predicate), {}
+    for path, value in assignments.items():
+        name, _, field = path.partition(".")
+        if name not in df.columns:
+            raise ValueError(f"cannot assign to the unknown column {name}")
+        typed = as_column(value).cast(df.select(path).schema[0].dataType)
+        new = F.when(selected, typed).otherwise(F.col(path))
+        columns[name] = columns.get(name, F.col(name)).withField(field, new) if field else new
     if flag:
         columns[flag] = selected
     return df.withColumns(columns)
@@ -84,8 +83,9 @@ def assign_ids(rows: DataFrame, order: Names, table: DataFrame, id_column: str)
     """
     numbered = number_rows(rows, as_names(order), "_number")
     highest, n_used = table.agg(F.zeroifnull(F.max(id_column)), F.count(id_column)).first()
-    if highest <= _MAX_ID // 2 or highest + numbered.count() <= _MAX_ID:
+    n_new = numbered.count()
+    if highest + n_new <= _MAX_ID:
         return numbered.withColumn(id_column, F.col("_number") + highest).drop("_number")
-    candidates = table.sparkSession.range(1, n_used + numbered.count() + 1).toDF(id_column)
+    candidates = table.sparkSession.range(1, n_used + n_new + 1).toDF(id_column)
     free = number_rows(unmatched(candidates, table, id_column), [id_column], "_number")
     return numbered.join(free, "_number").drop("_number")

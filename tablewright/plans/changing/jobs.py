@@ -202,7 +202,7 @@ def close_quarter(
     """
     tables = load_tables(spark, data_dir, [*SCRIPT_MODEL, INVOICE_BATCH])
     script = [
-        Insert("invoices", tables["invoice_batch"], rejects_to="invoices_rejected"),
+        Insert("invoices", tables["invoice_batch"]),
         Update("invoices", "status = 'open'", {"due_on": "date_add(due_on, 14)"}),
         Delete("invoices", "status = 'draft'"),
     ]

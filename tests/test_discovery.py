@@ -49,7 +49,7 @@ def test_relationships_are_found_although_every_row_comes_twice(spark, databases
     assert definitions(suggestion.model, ForeignKey) == definitions(model, ForeignKey)
 
 
-def test_suggested_model_recovers_the_declared_one_with_exact_evidence(spark, databases, tmp_path):
+def test_suggested_model_recovers_the_declared_one(spark, databases, tmp_path):
     evidence = suggest_wholesale_model(spark, databases["sf0.01"], str(tmp_path))
     suggested = model_from_json((tmp_path / "model.json").read_text())
     assert definitions(suggested, ForeignKey) == definitions(WHOLESALE_MODEL, ForeignKey)
@@ -61,5 +61,12 @@ def test_suggested_model_recovers_the_declared_one_with_exact_evidence(spark, da
         ("buyers", "NOT NULL (address.city)"),
     }
     assert ("invoices", "NOT NULL (note)") not in definitions(suggested)
-    report = audit(suggested, load_tables(spark, databases["sf0.01"], suggested))
-    assert_rows(evidence.where("share_kept >= 0.9").select(*report.columns), report)
+
+
+@pytest.mark.parametrize("database", ["sf0.001", "awkward"])
+def test_evidence_equals_an_audit_of_the_suggested_model(spark, databases, database):
+    tables = load_tables(spark, databases[database], WHOLESALE_MODEL)
+    suggestion = suggest_model(tables, tolerance=0.2, key_tolerance=0.2)
+    report = audit(suggestion.model, tables)
+    assert_rows(suggestion.evidence.where("share_kept >= 0.8").select(*report.columns), report)
+    assert len({each.kind for _, each in suggestion.model.constraints()}) == 5

@@ -82,6 +82,12 @@ def test_assignments_see_old_values_and_unknown_selects_nothing(spark):
     assert_rows(updated, [(1, 2, True), (1, 2, False), (None, 1, False)])
 
 
+def test_struct_fields_can_be_swapped(spark):
+    rows = frame(spark, "s struct<a: int, b: int, c: int>", [({"a": 1, "b": 2, "c": 3},), (None,)])
+    swapped = update_rows(rows, "true", {"s.a": "s.b", "s.b": "s.a"})
+    assert_rows(swapped, [((2, 1, 3),), (None,)])
+
+
 def test_assignment_to_an_unknown_column_is_refused(spark):
     with pytest.raises(ValueError, match="absent"):
         update_rows(spark.range(1), "true", {"absent": "1"})

@@ -1,12 +1,15 @@
 """The learned jobs: accuracy on held-out rows, and no leaks from them."""
 
+import random
 from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.learning.imputation import LabelPredictor
+from tablewright.learning.matching import PairMatcher, compare_pairs, same_value, similar_text
 from tablewright.plans.repairing.jobs import fill_missing_categories, score_buyer_pairs
 from tests.support import assert_rows, frame, query_duckdb
 
@@ -48,6 +51,25 @@ def test_scores_ignore_sides_row_order_and_held_out_labels(spark, databases, tmp
     assert_rows(in_range, query_duckdb(other_dir, known))
 
 
+def test_matcher_learns_which_comparison_counts_despite_wrong_labels(spark):
+    # Made-up firms: each odd id is the firm before it with a typing error; towns say nothing.
+    rng = random.Random(9)
+    names = ["".join(rng.choices("abcdé😀 ", k=rng.choice([12, 3000]))) for _ in range(60)]
+    firms = [(i, names[i // 2] + "x" * (i % 2), rng.choice(["a", "b", None])) for i in range(120)]
+    pairs = [(i, i + 1, (i % 2 == 0) != (i % 13 == 0) if i < 80 else None) for i in range(119)]
+    comparisons = {"name": similar_text(F.col("name")), "town": same_value(F.col("town"))}
+    compared = compare_pairs(
+        frame(spark, "a int, b int, same boolean", pairs),
+        ("a", "b"),
+        frame(spark, "id int, name string, town string", firms),
+        "id",
+        comparisons,
+    )
+    score = PairMatcher.fit(compared, "same", comparisons).score()
+    held_out = compared.where("same IS NULL").select("a", score > 0.5)
+    assert_rows(held_out, [(i, i % 2 == 0) for i in range(80, 119)])
+
+
 @pytest.mark.parametrize("scale, least", [("sf0.01", 0.6), ("sf0.1", 0.8)])
 def test_held_out_categories_are_predicted(spark, databases, tmp_path, scale, least):
     rows = fill_missing_categories(spark, databases[scale], str(tmp_path)).collect()

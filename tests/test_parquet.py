@@ -2,6 +2,7 @@ import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tablewright import SchemaError, Table, load_table, save_table
 from tablewright.sources.parquet import NULL_PARTITION, save_split
 from tablewright.sources.schema import conform
-from tablewright.sources.scratch import held, materialize
+from tablewright.sources.scratch import held, materialize, shared_folder
 from tests.support import assert_rows, frame, settings
 
 
@@ -102,6 +103,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(urlparse(path).path.startswith(urlparse(shared).path) for path in paths)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_gets_no_local_one(master):
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_held_table_is_gone_after_its_block(spark):
     with held(spark.range(3), spark) as rows:
         paths = [Path(urlparse(path).path) for path in rows.inputFiles()]

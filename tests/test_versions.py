@@ -61,7 +61,8 @@ def test_script_survives_a_stop_and_applies_once(spark, store, tmp_path, stop_af
         "child": frame(spark, "id int", [(1,), (2,), (3,)]),
     }
     script = [
-        Insert("parent", frame(spark, "id int, n int", [(3, 5), (1, 7)]), rejects_to="refused"),
+        Insert("parent", frame(spark, "id int, n int", [(3, 5), (1, 7)])),
+        Insert("parent", frame(spark, "id int, n int", [(3, 8)])),
         Update("parent", "true", {"n": "n + 1"}),
         Delete("parent", "n = 10"),
     ]
@@ -78,7 +79,7 @@ def test_script_survives_a_stop_and_applies_once(spark, store, tmp_path, stop_af
         version = run_script(MODEL, tables, script, store, "s")
         assert_rows(version.read("parent"), [(1, 1), (3, 6)])
         assert_rows(version.read("child"), [(1,), (3,)])
-    assert_rows(version.read("refused"), [(1, 7, "id_unique")])
+    assert_rows(version.read("parent_rejected"), [(1, 7, "id_unique"), (3, 8, "id_unique")])
     assert len(list(tmp_path.glob("parent/*/*"))) == 1
 
     later = run_script(MODEL, tables, [Update("parent", "id = 3", {"n": "n * 2"})], store, "later")
