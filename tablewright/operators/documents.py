@@ -47,7 +47,7 @@ class DocumentLoad:
 
 
 def split_documents(messages: DataFrame, feed: DocumentFeed, catalogue: DataFrame) -> DocumentLoad:
-    """Judge each message, and split the accepted ones into headers and items.
+    """Check each message, and split the accepted ones into headers and items.
 
     The outcome is the first that applies: ``malformed``, ``repeated`` (a well-formed message with
     the same key was received earlier), ``unknown_<item_key>`` and otherwise ``accepted``.

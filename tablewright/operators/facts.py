@@ -20,14 +20,18 @@ from tablewright.operators.sketches import distinct_estimate
 # A text column with at most this many values, each used many times, is taken for a list of codes.
 MAX_CODES = 25
 
+# The types of which keys are made.
+KEY_TYPES = (T.IntegralType, T.StringType, T.DateType)
+
 
 @dataclass(frozen=True)
 class TableFacts:
     """What is known about the scalar columns and struct fields of a table.
 
     ``distinct_rows`` is an estimate of the rows that are left once exact copies count as one.
-    Each entry of ``columns`` has the count ``filled`` and the estimate ``distinct``. Numbers also
-    have the counts ``negative``, ``zero`` and ``above_one``, and text has ``blank`` and ``wordy``.
+    Each entry of ``columns`` has the count ``filled`` and, for key types, the estimate
+    ``distinct``. Numbers also have the counts ``negative``, ``zero`` and ``above_one``, and text
+    has ``blank`` and ``wordy``.
     ``orders`` has, per ordered pair of time columns, how often both are ``filled`` and how often
     the first is ``before`` the second. ``codes`` has the rows per value of each list of codes.
     """
@@ -65,7 +69,11 @@ def gather_facts(name: str, df: DataFrame) -> TableFacts:
 
 def summarize_keys(df: DataFrame, keys: Sequence[Sequence[str]]) -> list[Row]:
     """``filled`` and ``distinct`` for each combination of columns, from one scan."""
-    return list(df.agg(*(F.struct(*_basics(key_value(key))) for key in keys)).first())
+    summaries = (
+        F.struct(F.count(value).alias("filled"), distinct_estimate(value).alias("distinct"))
+        for value in map(key_value, keys)
+    )
+    return list(df.agg(*summaries).first())
 
 
 def _scalars(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
@@ -77,10 +85,6 @@ def _scalars(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.Da
                 yield prefix + field.name, field.dataType
 
 
-def _basics(value: Column) -> list[Column]:
-    return [F.count(value).alias("filled"), distinct_estimate(value).alias("distinct")]
-
-
 def _counts(**conditions: str) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
@@ -91,7 +95,9 @@ def _column_summary(path: str, data_type: T.DataType) -> Column:
         counts = _counts(negative=f"{value} < 0", zero=f"{value} = 0", above_one=f"{value} > 1")
     elif isinstance(data_type, T.StringType):
         counts = _counts(blank=f"trim({value}) = ''", wordy=f"contains(trim({value}), ' ')")
-    return F.struct(*_basics(F.col(path)), *counts)
+    if isinstance(data_type, KEY_TYPES):
+        counts.append(distinct_estimate(F.col(path)).alias("distinct"))
+    return F.struct(F.count(path).alias("filled"), *counts)
 
 
 def _order_summary(first: str, second: str) -> Column:

@@ -51,9 +51,9 @@ def insert_rows(
     alone.
     """
     stored = conform(tables[name], model[name])
-    judged = materialize(_judge(conform(batch, model[name]), model[name], tables, stored))
-    accepted = judged.where(F.col(BROKEN).isNull()).drop(BROKEN)
-    rejected = judged.where(F.col(BROKEN).isNotNull())
+    vetted = materialize(_vet(conform(batch, model[name]), model[name], tables, stored))
+    accepted = vetted.where(F.col(BROKEN).isNull()).drop(BROKEN)
+    rejected = vetted.where(F.col(BROKEN).isNotNull())
     return Insertion(stored.unionByName(accepted), accepted, rejected)
 
 
@@ -69,9 +69,9 @@ def populate(model: Model, exports: Mapping[str, DataFrame], folder: str) -> dic
 
     def load(table: Table) -> tuple[str, Insertion]:
         parents = {name: result.table for name, result in results.items()}
-        judged = _judge(conform(exports[table.name], table).distinct(), table, parents)
+        vetted = _vet(conform(exports[table.name], table).distinct(), table, parents)
         loaded, rejected = save_split(
-            judged.withColumn("outcome", _outcome(table)),
+            vetted.withColumn("outcome", _outcome(table)),
             ["outcome", BROKEN],
             table_path(folder, table.name),
             table_path(f"{folder}/quarantine", table.name),
@@ -93,7 +93,7 @@ def count_outcomes(results: Mapping[str, Insertion]) -> DataFrame:
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
-def _judge(
+def _vet(
     batch: DataFrame, table: Table, tables: Mapping[str, DataFrame], stored: DataFrame | None = None
 ) -> DataFrame:
     """``batch`` with ``broken``. A row's parent may also be another accepted row of the batch."""
@@ -105,15 +105,15 @@ def _judge(
     if len(own_keys) > 1:
         raise ModelError(f"inserts into {table.name} support only one foreign key to itself")
     with_batch = batch if stored is None else stored.unionByName(batch)
-    judged = flag_rows(batch, table.constraints, {**tables, table.name: with_batch}, stored)
-    return _reject_descendants(materialize(judged), *own_keys[0], stored) if own_keys else judged
+    vetted = flag_rows(batch, table.constraints, {**tables, table.name: with_batch}, stored)
+    return _reject_descendants(materialize(vetted), *own_keys[0], stored) if own_keys else vetted
 
 
 def _reject_descendants(
-    judged: DataFrame, label: str, key: ForeignKey, stored: DataFrame | None
+    vetted: DataFrame, label: str, key: ForeignKey, stored: DataFrame | None
 ) -> DataFrame:
     """Add ``label`` to ``broken`` in the rows whose parent is a rejected row, to any depth."""
-    new = judged if stored is None else unmatched(judged, stored, key.parent_columns)
+    new = vetted if stored is None else unmatched(vetted, stored, key.parent_columns)
     links = new.select(
         key_value(key.parent_columns).alias("node"),
         F.when(F.col(BROKEN).isNull(), key_value(key.columns)).alias("parent"),
@@ -121,7 +121,7 @@ def _reject_descendants(
     )
     rejected = find_descendants(links.where("node IS NOT NULL").distinct())
     marked = mark_matched(
-        judged.withColumn("_parent", key_value(key.columns)), rejected, {"_parent": "node"}, "_lost"
+        vetted.withColumn("_parent", key_value(key.columns)), rejected, {"_parent": "node"}, "_lost"
     )
     names = F.array_sort(F.split(F.concat_ws(",", BROKEN, F.lit(label)), ","))
     broken = F.when(F.col("_lost"), F.array_join(names, ",")).otherwise(F.col(BROKEN))

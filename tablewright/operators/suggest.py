@@ -28,7 +28,7 @@ from tablewright.model import (
 )
 from tablewright.operators.audit import audit
 from tablewright.operators.bags import key_census, literal_rows
-from tablewright.operators.facts import TableFacts, gather_facts, summarize_keys
+from tablewright.operators.facts import KEY_TYPES, TableFacts, gather_facts, summarize_keys
 from tablewright.session import in_parallel
 
 Tables = Mapping[str, DataFrame]
@@ -214,7 +214,7 @@ def _could_identify(facts: TableFacts, path: str) -> bool:
     if isinstance(data_type, T.StringType):
         # Text of several words is a name or prose, however unique.
         return column.wordy < column.filled / 2
-    return isinstance(data_type, T.IntegralType | T.DateType)
+    return isinstance(data_type, KEY_TYPES)
 
 
 def _foreign_keys(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT invoice_id, buyer_id, total,
            nullif(concat_ws(',',
                CASE WHEN buyer_id IS NOT NULL AND buyer_id NOT IN (SELECT buyer_id FROM buyers)
@@ -13,6 +13,6 @@ WITH judged AS (
            ), '') AS broken
     FROM invoice_batch
 )
-SELECT invoice_id, buyer_id, total, if(broken IS NULL, 'inserted', 'rejected') AS outcome, broken FROM judged
+SELECT invoice_id, buyer_id, total, if(broken IS NULL, 'inserted', 'rejected') AS outcome, broken FROM vetted
 UNION ALL
 SELECT invoice_id, buyer_id, total, 'existing', NULL FROM invoices

@@ -6,7 +6,7 @@ WITH split AS (
     FROM product_feed
     WHERE raw_line <> 'sku,product_name,category,list_price,changed_on'
 ),
-judged AS (
+vetted AS (
     SELECT record_id, f,
            CASE WHEN NOT shaped THEN 'shape'
                 WHEN f[1] IS NULL THEN 'sku'
@@ -18,6 +18,6 @@ judged AS (
 )
 SELECT record_id, f[1] AS sku, f[2] AS product_name, f[3] AS category,
        try_cast(f[4] AS DECIMAL(10, 2)) AS list_price, try_cast(f[5] AS DATE) AS changed_on, problem
-FROM judged WHERE problem IS NULL
+FROM vetted WHERE problem IS NULL
 UNION ALL
-SELECT record_id, NULL, NULL, NULL, NULL, NULL, problem FROM judged WHERE problem IS NOT NULL
+SELECT record_id, NULL, NULL, NULL, NULL, NULL, problem FROM vetted WHERE problem IS NOT NULL

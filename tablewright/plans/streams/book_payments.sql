@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT DISTINCT payment_id, invoice_id, amount,
            nullif(concat_ws(',',
                if(amount IS NULL, 'amount_filled', NULL),
@@ -10,4 +10,4 @@ WITH judged AS (
     FROM payments
 )
 SELECT payment_id, invoice_id, amount, if(broken IS NULL, 'inserted', 'rejected') AS outcome, broken
-FROM judged
+FROM vetted

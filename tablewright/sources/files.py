@@ -39,6 +39,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     require_absent(spark, target)

@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from tablewright.sources import files
 
+Folders = dict[str, int]
+
 _PARTITION = "partition_of_version"
 
 
@@ -37,9 +39,13 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self.manifest
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's rows, relative to the store."""
-        return self.manifest[name]["folders"] if name in self else []
+    def folders(self, name: str) -> Folders:
+        """The folders that hold the table's rows, relative to the store, with their bytes."""
+        return self.manifest[name]["folders"] if name in self else {}
+
+    def size_in_bytes(self, name: str) -> int:
+        """The size of the table's files; 0 if there is no such table."""
+        return sum(self.folders(name).values())
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table ``name``, or only ``partitions`` of it as ``Draft.append`` names them."""
@@ -80,15 +86,16 @@ class Draft(Version):
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> set[str]:
         """Add ``df`` to the table. Returns the names of the partitions that got rows."""
         written = self._save(name, df, partition_by)
-        self._record(name, df, self.folders(name) + written)
+        self._record(name, df, self.folders(name) | written)
         return set(map(_last_name, written))
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
         """Replace the partitions in which ``df`` has rows. The others keep their files."""
         written = self._save(name, df, partition_by)
         replaced = set(map(_last_name, written))
-        kept = [folder for folder in self.folders(name) if _last_name(folder) not in replaced]
-        self._record(name, df, kept + written)
+        stored = self.folders(name)
+        kept = {folder: stored[folder] for folder in stored if _last_name(folder) not in replaced}
+        self._record(name, df, kept | written)
 
     def forget(self, name: str) -> None:
         """Leave the table out of this version. Earlier versions keep it."""
@@ -102,10 +109,10 @@ class Draft(Version):
         files.write_text(self.store.spark, path, json.dumps(self.manifest))
         return Version(self.store, self.number, dict(self.manifest))
 
-    def _record(self, name: str, df: DataFrame, folders: list[str]) -> None:
+    def _record(self, name: str, df: DataFrame, folders: Folders) -> None:
         self.manifest[name] = {"schema": df.schema.jsonValue(), "folders": folders}
 
-    def _save(self, name: str, df: DataFrame, partition_by: str | None = None) -> list[str]:
+    def _save(self, name: str, df: DataFrame, partition_by: str | None = None) -> Folders:
         if name in self._saved:
             raise ValueError(f"{name} was already saved in this draft")
         self._saved.add(name)
@@ -118,10 +125,11 @@ class Draft(Version):
                 labelled = df.withColumn(_PARTITION, F.col(partition_by))
                 writer = labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
             writer.parquet(f"{self.store.root}/{folder}")
-        if not partition_by:
-            return [folder]
-        entries = files.list_names(self.store.spark, f"{self.store.root}/{folder}")
-        return [f"{folder}/{entry}" for entry in entries if entry.startswith(_PARTITION)]
+        spark, root, folders = self.store.spark, self.store.root, [folder]
+        if partition_by:
+            entries = files.list_names(spark, f"{root}/{folder}")
+            folders = [f"{folder}/{entry}" for entry in entries if entry.startswith(_PARTITION)]
+        return {each: files.size_in_bytes(spark, f"{root}/{each}") for each in folders}
 
     def _finished_attempt(self, name: str) -> str | None:
         spark, root = self.store.spark, self.store.root

@@ -33,9 +33,9 @@ def insert_stream(
     constraints = [each for each in table.constraints if not isinstance(each, Unique)]
 
     def apply(rows: DataFrame, draft: Draft) -> None:
-        with held(flag_rows(rows, constraints, parents), rows.sparkSession) as judged:
-            draft.append(table.name, judged.where(F.col(BROKEN).isNull()).drop(BROKEN))
-            draft.append(f"{table.name}_rejected", judged.where(F.col(BROKEN).isNotNull()))
+        with held(flag_rows(rows, constraints, parents), rows.sparkSession) as vetted:
+            draft.append(table.name, vetted.where(F.col(BROKEN).isNull()).drop(BROKEN))
+            draft.append(f"{table.name}_rejected", vetted.where(F.col(BROKEN).isNotNull()))
 
     return StreamJob(first_deliveries(stream, id_column), apply, stateful=True)
 

@@ -116,8 +116,8 @@ def watch_foreign_key(
             due = due.unionByName(revisited.selectExpr(*child_columns, "true AS listed"))
         known = matched(draft.read("parent_keys"), due, key)
         earliest = known.groupBy(*key).agg(F.min("parent_at").alias("parent_at"))
-        judged = lookup(due, earliest, key).withColumn("outcome", outcome)
-        changes = judged.where("listed OR outcome IS NOT NULL").drop("listed").distinct()
+        vetted = lookup(due, earliest, key).withColumn("outcome", outcome)
+        changes = vetted.where("listed OR outcome IS NOT NULL").drop("listed").distinct()
         findings.upsert(draft, changes.withColumn("deleted", F.col("outcome").isNull()))
 
     return StreamJob(arrivals, apply)

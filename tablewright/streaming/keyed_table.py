@@ -18,25 +18,25 @@ class KeyedTable:
     """The table ``name`` of a ``VersionStore``, with one row per ``key``.
 
     Rewriting a large table for every small batch would cost far more than the batch itself. So
-    changes are stored beside the table and applied on reading, until every ``fold_every``-th batch
-    folds them in.
+    changes are stored beside the table and applied on reading. Once they have grown beyond
+    ``fold_share`` of its size they are folded in, which keeps the cost of all rewrites in
+    proportion to the changes.
     """
 
     name: str
     key: Names
-    fold_every: int = 10
+    fold_share: float = 0.2
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         """Apply ``changes``: at most one row per key, with the boolean column ``deleted``."""
         stamped = changes.withColumn("changed_in", F.lit(draft.number))
         if self.name not in draft:
             draft.replace(self.name, changes.where("NOT deleted").drop("deleted"))
-        elif len(draft.folders(self._pending)) + 1 < self.fold_every:
+        elif draft.size_in_bytes(self._pending) <= self.fold_share * draft.size_in_bytes(self.name):
             draft.append(self._pending, stamped)
         else:
-            if self._pending in draft:
-                stamped = stamped.unionByName(draft.read(self._pending))
-            draft.replace(self.name, self._applied(draft.read(self.name), stamped))
+            pending = stamped.unionByName(draft.read(self._pending))
+            draft.replace(self.name, self._applied(draft.read(self.name), pending))
             draft.forget(self._pending)
 
     def read(self, version: Version) -> DataFrame:

@@ -72,7 +72,7 @@ def test_foreign_key_needs_all_parts_in_one_parent_unless_one_is_null(tables):
     assert_rows(check_foreign_key(tables["child"], tables["parent"], KEY), [(3, 1, 2)] * 2)
 
 
-def test_cardinality_judges_every_parent_row_and_null_keys_have_no_children(tables):
+def test_cardinality_checks_every_parent_row_and_null_keys_have_no_children(tables):
     offenders = check_cardinality(tables["parent"], tables["child"], KEY, 1, 2)
     assert_rows(offenders, [(1, None, 0)] * 2 + [(2, 2, 3)] * 2)
 

@@ -66,15 +66,26 @@ def test_job_resumes_after_failures_on_both_sides_of_a_publish(
 
 def test_keyed_table_equals_a_dictionary_before_and_after_folding(spark, tmp_path):
     rng, expected = random.Random(6), {}
-    store, table = VersionStore(spark, str(tmp_path)), KeyedTable("t", "key", fold_every=3)
+    store, table = VersionStore(spark, str(tmp_path)), KeyedTable("t", "key", fold_share=3)
     for change_no in range(5):
         changes = [(key, change_no, rng.random() < 0.4) for key in rng.sample(range(12), 6)]
         draft = store.begin(str(change_no))
-        table.upsert(draft, frame(spark, "key int, value int, deleted boolean", changes))
+        one_file = frame(spark, "key int, value int, deleted boolean", changes).coalesce(1)
+        table.upsert(draft, one_file)
         expected.update({key: None if deleted else value for key, value, deleted in changes})
         live = [item for item in expected.items() if item[1] is not None]
         assert_rows(table.read(draft.publish()), live)
-    assert "t_pending" not in store.version(4)
+    n_pending = [len(store.version(number).folders("t_pending")) for number in range(2, 6)]
+    assert max(n_pending) > 1 and min(n_pending) == 0
+
+
+def test_small_changes_leave_the_files_of_a_large_keyed_table_alone(spark, tmp_path):
+    store, table = VersionStore(spark, str(tmp_path)), KeyedTable("t", "id")
+    for change_no, n_rows in enumerate([100_000, 3, 2, 1]):
+        draft = store.begin(str(change_no))
+        table.upsert(draft, spark.range(n_rows).selectExpr("id", "id = 0 AS deleted"))
+        draft.publish()
+    assert store.version().folders("t") == store.version(1).folders("t")
 
 
 def test_stream_starts_on_an_empty_folder_and_keeps_running(spark, tmp_path):
