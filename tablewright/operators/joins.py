@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, all_of, as_names, filled, quoted
+from tablewright.session import warn_if_hot_keys_are_hidden
 
 On = Names | Mapping[str, str]
 
@@ -39,6 +40,7 @@ def lookup(
     ``inner``, ``semi`` or ``anti``. With ``null_safe`` null matches null, and ``where`` is a
     further condition that a match must meet.
     """
+    warn_if_hot_keys_are_hidden(rows.sparkSession)
     pairs = key_pairs(on)
     aliases = {left: f"_join_key_{i}" for i, left in enumerate(pairs)}
     other = other.select(

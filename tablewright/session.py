@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,9 +15,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Beyond this many shuffle partitions Spark reports only average block sizes, which hides a hot key
+# from adaptive execution, unless this setting tells it to keep the sizes of outsized blocks.
+_MAX_EXACTLY_SIZED_PARTITIONS = 2000
+_OUTSIZED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    _OUTSIZED_BLOCK_FACTOR: "5",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
@@ -30,8 +37,8 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``.
 
-    Leave ``master`` unset under ``spark-submit``. The library also works with any other session
-    that keeps adaptive execution on, as Spark does by default.
+    Leave ``master`` unset under ``spark-submit``. Any other session gives the same results, but
+    needs the adaptive and shuffle settings above to spread a hot join key over the cluster.
     """
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     if master:
@@ -39,6 +46,20 @@ def build_session(
     return SparkSession.builder.appName("tablewright").config(conf=conf).getOrCreate()
 
 
+def warn_if_hot_keys_are_hidden(spark: SparkSession) -> None:
+    """Warn about a session in which Spark cannot see, and so cannot split, a hot join key."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = initial or spark.conf.get("spark.sql.shuffle.partitions")
+    if int(partitions) > _MAX_EXACTLY_SIZED_PARTITIONS:
+        if float(spark.conf.get(_OUTSIZED_BLOCK_FACTOR, "0")) <= 0:
+            warnings.warn(
+                f"with {partitions} shuffle partitions, hot join keys are not split unless the "
+                f"application is started with {_OUTSIZED_BLOCK_FACTOR}=5",
+                RuntimeWarning,
+                stacklevel=2,
+            )
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tablewright.operators.flagging import flag_rows
 from tablewright.operators.joins import lookup, outer_join_children
 from tablewright.operators.ordering import OrderedGroups
 from tablewright.plans.catalog import all_jobs
+from tablewright.session import warn_if_hot_keys_are_hidden
 from tests.support import settings
 
 # Spark's thresholds for splitting a partition, scaled down to the size of the test tables.
@@ -67,6 +69,17 @@ def test_hot_key_is_split_in_a_shuffled_join(spark, skewed, capsys, operation, n
         assert final_plan(operation(skewed), capsys).count("skew=true") == n_joins
 
 
+def test_hot_key_is_still_seen_among_thousands_of_partitions(spark, skewed, capsys):
+    with settings(spark, {**SMALL_THRESHOLDS, "spark.sql.shuffle.partitions": "2500"}):
+        assert "skew=true" in final_plan(lookup(skewed, per_key(skewed), "key"), capsys)
+
+
+def test_session_that_would_hide_hot_keys_is_warned_about():
+    session = SimpleNamespace(conf={"spark.sql.shuffle.partitions": "2500"})
+    with pytest.warns(RuntimeWarning, match="accurateBlockSkewedFactor"):
+        warn_if_hot_keys_are_hidden(session)
+
+
 def test_running_sum_of_a_hot_group_is_spread_over_tasks(spark, skewed, spread):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         groups = OrderedGroups.of(skewed, "key", ["value"])
