@@ -68,6 +68,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
     file_system, location = locate(spark, unfinished)
     if file_system.getUri().getScheme() == "file":
@@ -75,7 +80,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         file_system = file_system.getRawFileSystem()
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, unfinished, path)
