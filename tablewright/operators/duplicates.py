@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     for pass_no in itertools.count():
         # Using each hash twice lets the stars that its first pass leaves collapse in the second.
-        renaming = _lowest_neighbours(edges, seed=pass_no // 2)
+        renaming = materialize(_lowest_neighbours(edges, seed=pass_no // 2))
         renamings.append(renaming)
         for end in ["a", "b"]:
             edges = lookup(edges, renaming, {end: "node"}).withColumn(end, F.col("component"))
