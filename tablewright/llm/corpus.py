@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_of(text_column: str) -> Column:
     """The text column, with null read as the empty text."""
@@ -24,6 +27,41 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str, *more: Column
     return docs.select(doc_id, text_of(text_column).alias("text"), *more)
 
 
+def row_hash() -> Column:
+    """A hash of ``doc_id`` and ``text``, which tells apart different rows under one id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_of("text")).alias("row_hash")
+
+
+def take_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
+    """Each row of ``docs`` as often as ``copies`` says for its ``doc_id`` and ``row_hash``.
+
+    Rows that agree in id and text count as one document, and one of them stands for it.
+    """
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), "row_hash"]
+    wanted = decisions.groupBy(*key).agg(F.max(copies.cast("int")).alias("copies"))
+    rows = docs.select(key[0], row_hash(), F.struct(*map(quoted, docs.columns)).alias("row"))
+    # Ranking thins out repeated rows before the shuffle, which the join then shares.
+    repeats = Window.partitionBy("id", "row_hash").orderBy("id")
+    return (
+        rows.withColumn("rank", F.row_number().over(repeats))
+        .where("rank = 1")
+        .join(wanted.where("copies > 0"), ["id", "row_hash"])
+        .selectExpr("row", "explode(sequence(1, copies))")
+        .select("row.*")
+    )
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each job in the ``with`` block when that job ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

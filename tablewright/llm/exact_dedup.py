@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.corpus import WHITE_SPACE, id_and_text, range_number, shuffle_partitions
+from tablewright.llm.corpus import (
+    WHITE_SPACE,
+    id_and_text,
+    range_number,
+    row_hash,
+    shuffle_partitions,
+)
 from tablewright.sources.scratch import materialize
 
 SAMPLES_PER_RANGE = 40
@@ -28,7 +34,7 @@ def find_exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_hash``.
 
     Texts are equal if they are identical once all matches of the pattern ``ignore`` are deleted;
     the digest is that of the text so normalised. Of equal texts the smallest id stays or, with
@@ -41,6 +47,7 @@ def find_exact_duplicates(
     splitters = _splitters(texts, ignore)
     ranged = _keyed(texts, ignore).select(
         "doc_id",
+        row_hash(),
         "content",
         "text_sha256",
         "content_key",
@@ -59,6 +66,7 @@ def find_exact_duplicates(
         F.coalesce("group_size", "run_size").alias("group_size"),
         ((best["range"] == F.col("range")) & (best["place"] == F.col("place"))).alias("kept"),
         "text_sha256",
+        "row_hash",
     )
 
 
@@ -101,6 +109,7 @@ def _runs(ranged: DataFrame) -> DataFrame:
     standing = F.struct("shortness", F.isnull("doc_id").alias("no_id"), "doc_id", "range", "place")
     return slim.withColumn("run", F.count_if("opens_run").over(so_far)).select(
         "doc_id",
+        "row_hash",
         "text_sha256",
         "range",
         "place",

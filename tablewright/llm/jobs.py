@@ -5,18 +5,98 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.corpus import WHITE_SPACE
 from tablewright.llm.exact_dedup import find_exact_duplicates
+from tablewright.llm.mixing import DomainClassifier, fit_mixture, train_domain_classifier
+from tablewright.llm.packing import pack_documents
 from tablewright.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from tablewright.llm.simhash import find_near_duplicates
+from tablewright.llm.substring_dedup import remove_repeated_passages
+from tablewright.llm.token_counts import count_tokens
+from tablewright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tablewright.operators.joins import lookup
 from tablewright.sources.parquet import table_path
 
+TOXICITY_THRESHOLD = 0.3
+REPEATED_WORDS = 13
+CONTEXT_TOKENS = 2048
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT_ID = 2
+
+# The wanted share of tokens: good text by language, and little of the poor text of any language.
+DOMAIN_WEIGHTS = {"en": 0.48, "de": 0.17, "fr": 0.17, "es": 0.10, "low_quality": 0.08}
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and whatever else it holds."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human verdicts on some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
+def is_held_out() -> Column:
+    """Whether a row is in the quarter of all ids whose toxicity labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model that the folder's labels give, leaving out the held-out ones."""
+    labels = read_labels(spark, data_dir).where(~is_held_out())
+    return train_toxicity_model(read_documents(spark, data_dir), labels)
+
+
+def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+    """The classifier for the domains of ``DOMAIN_WEIGHTS`` that the folder's labels give."""
+    docs = read_documents(spark, data_dir)
+    languages = docs.select("doc_id", "lang")
+    labels = read_labels(spark, data_dir).select("doc_id", "quality").join(languages, "doc_id")
+    domain = F.expr("CASE quality WHEN 0 THEN 'low_quality' WHEN 1 THEN lang END")
+    return train_domain_classifier(docs, labels.withColumn("domain", domain))
+
+
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` in training sequences, each with its ``ids`` and their checksum."""
+    pieces = pack_documents(docs, end_id=END_OF_DOCUMENT_ID, sequence_length=SEQUENCE_TOKENS)
+    place = ["doc_tokens", "sequence_id", "offset", "source"]
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether it was held out."""
+    scores = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it overflows one context."""
+    counts = count_tokens(read_documents(spark, data_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that a corpus of the same size has the wanted mixture."""
+    docs = read_documents(spark, data_dir)
+    return fit_mixture(docs, domain_classifier(spark, data_dir), DOMAIN_WEIGHTS).rates
+
+
+def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which piece of which document lies where in the training sequences."""
+    return pack_for_training(read_documents(spark, data_dir)).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document repeats from earlier ones, with a digest of the others."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir), REPEATED_WORDS)
+    irregular_space = rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]"
+    kept_words = F.trim(F.regexp_replace("text", irregular_space, " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that equal it but for white space.
 

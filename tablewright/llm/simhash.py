@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.corpus import constant_array, id_and_text
+from tablewright.llm.corpus import constant_array, id_and_text, row_hash
 from tablewright.llm.tasks import ranges, text_function
 from tablewright.llm.words import ASCII_LOWER_CASE, split_words
 from tablewright.operators.duplicates import connected_components
@@ -73,10 +73,11 @@ def find_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For each row: ``doc_id``, its 64-bit ``fingerprint`` and its ``component_id``.
+    """For each row: ``doc_id``, ``fingerprint``, ``component_id``, ``group`` and ``row_hash``.
 
-    Fingerprints at most ``max_distance`` bits apart are linked, and a component is named by the
-    smallest id that links reach. Equal fingerprints are merged before any search.
+    Fingerprints at most ``max_distance`` bits apart are linked. ``component_id`` is the smallest
+    id that links reach, and ``group`` one of the fingerprints, the same for the whole component.
+    Equal fingerprints are merged before any search.
 
     Null texts and texts without words have fingerprint zero, which links like any other. Repeated
     rows each get their result. A null id names a component only if that has no other id. An empty
@@ -84,15 +85,17 @@ def find_near_duplicates(
     """
     compute = partial(simhashes, shingle_words=shingle_words)
     fingerprint = text_function(docs.sparkSession, compute, "long")("text").alias("fingerprint")
-    prints = materialize(id_and_text(docs, id_column, text_column).select("doc_id", fingerprint))
+    texts = id_and_text(docs, id_column, text_column)
+    prints = materialize(texts.select("doc_id", fingerprint, row_hash()))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
 
     nodes = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
     members = lookup(distinct, nodes, {"fingerprint": "node"})
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(members, names, "component").select("fingerprint", "component_id")
-    return lookup(prints, named, "fingerprint")
+    named = lookup(members, names, "component").withColumnRenamed("component", "group")
+    grouped = lookup(prints, named, "fingerprint")
+    return grouped.select("doc_id", "fingerprint", "component_id", "group", "row_hash")
 
 
 def simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablewright.sources import files
 from tablewright.sources.scratch import new_folder
@@ -73,12 +75,39 @@ def map_batches(
     return df.mapInArrow(compute, schema)
 
 
+def map_rows(df: DataFrame, compute: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``compute`` yields for the values of each row, for rows with much work each."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Python objects take far more room than Arrow's, so only a part is unpacked at a time.
+            step = max(len(batch) * 4 * BLOCK_BYTES // max(batch.nbytes, 1), 1)
+            for start in range(0, len(batch), step):
+                columns = (column.to_pylist() for column in batch.slice(start, step).columns)
+                if rows := [made for values in zip(*columns) for made in compute(*values)]:
+                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    return map_batches(df, by_row, schema)
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """``texts`` in consecutive slices of about ``block_bytes``. No text is cut."""
+    return (texts[start:end] for start, end in _block_bounds(texts, block_bytes))
+
+
+def row_blocks(
+    batches: Iterable[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices that hold about ``block_bytes`` in ``column``."""
+    for batch in batches:
+        yield from (batch[start:end] for start, end in _block_bounds(batch[column], block_bytes))
+
+
+def _block_bounds(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, int]]:
     # Even an empty text takes up room in the arrays that have a row per text.
     starts = offsets_of(pc.binary_length(texts).to_numpy() + 64)[:-1]
-    for start, end in pairwise(run_bounds(starts // block_bytes) if len(texts) else (0, 0)):
-        yield texts[start:end]
+    return pairwise(run_bounds(starts // block_bytes) if len(texts) else (0, 0))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
