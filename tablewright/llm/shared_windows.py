@@ -6,7 +6,7 @@ for the part of the earlier document that holds the window.
 
 There are as many windows as words, so they are shuffled in packed arrays and never as rows.
 Repeats within a block of documents are settled before the shuffle. A passage that a third of the
-corpus shares therefore sends one record per block to its bucket, and gets one home per block.
+corpus shares therefore sends only one document's windows per block, and has one home per block.
 """
 
 from __future__ import annotations
@@ -94,8 +94,8 @@ def _hash_blocks(
     for docs in row_blocks(batches, "text", SORTED_BYTES):
         parts = (_windows(part, window) for part in row_blocks([docs], "text"))
         records = Records(*map(np.concatenate, zip(*parts)))
-        is_first, candidates, references = _settle(records)
-        yield records.take(is_first).pack(_UNSETTLED, n_buckets)
+        unsettled, candidates, references = _settle(records)
+        yield records.take(unsettled).pack(_UNSETTLED, n_buckets)
         yield candidates.pack(_CANDIDATE, n_buckets)
         yield references.pack(_REFERENCE, n_buckets)
 
@@ -114,26 +114,26 @@ def _windows(docs: pa.RecordBatch, window: int) -> Records:
 
 
 def _settle(records: Records) -> tuple[np.ndarray, Records, Records]:
-    """Which records are the first of their hash, and the candidates and references among all."""
+    """Which records have no earlier document here, and the candidates and references."""
     by_hash = np.argsort(records.keys)
     sizes = np.diff(run_bounds(records.keys[by_hash]))
     rows = by_hash[np.repeat(sizes > 1, sizes)]
     rows = rows[np.lexsort(records.take(rows)[::-1])]
     bounds = run_bounds(records.keys[rows])
     firsts = np.repeat(rows[bounds[:-1]], np.diff(bounds))
-    is_first = np.ones(len(by_hash), bool)
-    is_first[rows] = rows == firsts
+    later = np.flatnonzero(records.docs[rows] > records.docs[firsts])
+    unsettled = np.ones(len(by_hash), bool)
+    unsettled[rows[later]] = False
 
     def homed(members: np.ndarray, owners: np.ndarray) -> Records:
         part = (records.places[owners] // HOME_WINDOWS).astype(np.uint64)
         homes = scramble(scramble(records.docs[owners].view(np.uint64)) + part)
         return records.take(members)._replace(keys=homes)
 
-    later = np.flatnonzero(records.docs[rows] > records.docs[firsts])
     # Back in the order of the texts, neighbours are alike and compress well in the shuffle.
     later = later[np.argsort(rows[later])]
     references = np.unique(firsts[later])
-    return is_first, homed(rows[later], firsts[later]), homed(references, references)
+    return unsettled, homed(rows[later], firsts[later]), homed(references, references)
 
 
 def _settle_bucket(packed: pa.Table, n_buckets: int) -> pa.Table:
