@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,8 @@ from tablewright.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets a default."""
@@ -37,13 +40,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into a new table that lasts until the application exits."""
+    """Compute ``df`` once, into a new table that lasts until released or the application exits."""
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     df.write.parquet(folder)
     file_system, location = files.locate(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of frames that ``materialize`` returned. Any other frame is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            file_system, location = files.locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
