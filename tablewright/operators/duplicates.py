@@ -13,7 +13,7 @@ from tablewright.functions.columns import Names, as_names
 from tablewright.model import Model
 from tablewright.operators.joins import lookup
 from tablewright.operators.rekey import repoint
-from tablewright.sources.scratch import materialize, materialize_measured
+from tablewright.sources.scratch import materialize, materialize_measured, release
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Using each hash twice lets the stars that its first pass leaves collapse in the second.
         renaming = materialize(_lowest_neighbours(edges, seed=pass_no // 2))
         renamings.append(renaming)
+        superseded = edges
         for end in ["a", "b"]:
-            edges = lookup(edges, renaming, {end: "node"}).withColumn(end, F.col("component"))
-            edges = edges.drop("component")
+            edges = lookup(edges, renaming, {end: "node"}, keys_like=superseded)
+            edges = edges.withColumn(end, F.col("component")).drop("component")
         edges, counts = materialize_measured(edges.where("a <> b").distinct(), edges=F.count("*"))
+        release(superseded)
         if not counts["edges"]:
             break
 

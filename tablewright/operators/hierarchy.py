@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.bags import union_all
 from tablewright.operators.joins import lookup, mark_matched
-from tablewright.sources.scratch import materialize, materialize_measured
+from tablewright.sources.scratch import materialize, materialize_measured, release
 
 # Skips per pass. They all look into one shuffle of the known walks, the main cost of a pass.
 HOPS_PER_PASS = 3
@@ -120,7 +120,10 @@ def _advance(walks: DataFrame, known: DataFrame, keep: Sequence[str] = ()) -> Da
     """
     onward = known.selectExpr("node", "struct(reached, steps, lowest, ahead) AS onward")
     for hop in range(HOPS_PER_PASS):
-        walks = lookup(walks, onward, {"ahead": "node"}).selectExpr(
+        # Walks that have ended are spread by their own node, instead of all meeting at null.
+        routed = walks.withColumn("route", F.coalesce("ahead", "node"))
+        found = lookup(routed, onward, {"route": "node"}, where=F.expr("ahead IS NOT NULL"))
+        walks = found.selectExpr(
             "node",
             "coalesce(onward.reached, reached) AS reached",
             "steps + coalesce(onward.steps + 1, 0) AS steps",
@@ -156,13 +159,14 @@ def _cycle_members(endless: DataFrame) -> DataFrame:
     Only nodes that some walk is heading for are kept, which strips the tails. Once that removes
     nothing and no walk meets a lower node, the rest are whole cycles that know their lowest node.
     """
-    walks = endless
+    walks, superseded = endless, []
     while True:
         marked = mark_matched(walks, walks, {"node": "ahead"}, "targeted")
         moved, counts = materialize_measured(
             _advance(marked.selectExpr("*", "lowest AS was"), walks, ["targeted", "was"]),
             changed=F.expr("count_if(NOT targeted OR lowest <> was)"),
         )
-        walks = moved.where("targeted").drop("targeted", "was")
+        release(*superseded)
+        walks, superseded = moved.where("targeted").drop("targeted", "was"), [moved]
         if not counts["changed"]:
             return walks.selectExpr("node", "lowest AS cycle_id")

@@ -1,24 +1,31 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None of them forces a broadcast: Spark broadcasts a side that is below its size threshold and
-shuffles otherwise. A shuffled join relies on adaptive execution to split the partition of a hot
-key. Spark does that only if both inputs come straight from a shuffle of the join's own, no later
-operator depends on the join's partitioning, and the hot side is not the null-extended side of an
-outer join. The functions here are shaped to meet those conditions.
+Spark broadcasts a side that is below its size threshold and shuffles otherwise. Before a shuffle,
+the rows of hot keys, null included, are set aside: they stay where they lie, and the few rows that
+match them are broadcast. Milder skew is left to adaptive execution, which splits a partition only
+if both inputs come straight from a shuffle of the join's own, no later operator depends on the
+join's partitioning, and the large side is not the null-extended side of an outer join. The
+functions here are shaped to meet those conditions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, all_of, as_names, filled, quoted
+from tablewright.operators.hot_keys import hot_values, input_bytes, needs_shuffle
 from tablewright.session import warn_if_hot_keys_are_hidden
+from tablewright.sources.scratch import materialize
 
 On = Names | Mapping[str, str]
 
+# The rows that match hot keys are broadcast if their files are no larger than this.
+MAX_HOT_MATCH_BYTES = 16 * 2**20
+
 
 def key_pairs(on: On) -> dict[str, str]:
     """Each left key column with its right one. Plain names stand for both sides."""
@@ -33,15 +40,17 @@ def lookup(
     *,
     null_safe: bool = False,
     where: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows`` with the non-key columns of the rows of ``other`` that match them.
 
     ``rows`` may be skewed at will; ``other`` should hold few rows per key. ``how`` is ``left``,
     ``inner``, ``semi`` or ``anti``. With ``null_safe`` null matches null, and ``where`` is a
-    further condition that a match must meet.
+    further condition that a match must meet. Unless one side is small, the keys of ``rows`` are
+    sampled at once; ``keys_like`` may stand in for that as a cheaper frame with the same keys.
     """
     warn_if_hot_keys_are_hidden(rows.sparkSession)
-    pairs = key_pairs(on)
+    pairs, shuffled = key_pairs(on), needs_shuffle(rows, other)
     aliases = {left: f"_join_key_{i}" for i, left in enumerate(pairs)}
     other = other.select(
         *(_opaque(right).alias(aliases[left]) for left, right in pairs.items()),
@@ -53,7 +62,9 @@ def lookup(
     ]
     if where is not None:
         conditions.append(where)
-    return rows.join(other, all_of(conditions), how).drop(*aliases.values())
+    parts = _hot_apart(rows, other, aliases, keys_like) if shuffled else [(rows, other)]
+    joined = (left.join(right, all_of(conditions), how) for left, right in parts)
+    return reduce(lambda cold, hot: cold.union(hot), joined).drop(*aliases.values())
 
 
 def matched(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
@@ -111,6 +122,25 @@ def outer_join_children(
     return joined.fillna(False, ["has_parent", "has_child"])
 
 
+def _hot_apart(
+    rows: DataFrame, other: DataFrame, pairs: dict[str, str], keys_like: DataFrame | None
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Both sides for the ordinary keys and, if there are any, both sides for the hot ones."""
+    # Equal keys hash alike only if they have the same type.
+    common = rows.select(*pairs).union(other.select(*pairs.values())).schema
+    left, right = (
+        F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(names, common)))
+        for names in (pairs, pairs.values())
+    )
+    hot = hot_values(rows if keys_like is None else keys_like, left)
+    if not hot:
+        return [(rows, other)]
+    matches = materialize(other.where(right.isin(hot)))
+    if input_bytes(matches) <= MAX_HOT_MATCH_BYTES:
+        matches = F.broadcast(matches)
+    return [(rows.where(~left.isin(hot)), other), (rows.where(left.isin(hot)), matches)]
+
+
 def _distinct_keys(other: DataFrame, on: On) -> tuple[DataFrame, dict[str, str]]:
     """The complete keys of ``other``, once each, and how the left key columns map to them."""
     pairs = key_pairs(on)
