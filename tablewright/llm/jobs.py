@@ -102,13 +102,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The longest stays, since it has most of its layout left.
     """
-    return find_exact_duplicates(read_documents(spark, data_dir), prefer_longest=True)
+    groups = find_exact_duplicates(read_documents(spark, data_dir), prefer_longest=True)
+    return groups.drop("row_hash")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its SimHash in hexadecimal and its group of near duplicates."""
     groups = find_near_duplicates(read_documents(spark, data_dir))
-    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
 
 
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:

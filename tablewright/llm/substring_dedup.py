@@ -25,7 +25,7 @@ from tablewright.llm.suffix_automaton import SuffixAutomaton
 from tablewright.llm.tasks import map_rows
 from tablewright.llm.words import AS_WRITTEN, SPACE
 from tablewright.operators.joins import lookup
-from tablewright.sources.scratch import materialize, materialize_measured
+from tablewright.sources.scratch import materialize, materialize_measured, release
 
 _PASSAGES = (
     "doc_id long, row_hash long, home long, is_reference boolean, start int, n_words int, "
@@ -70,11 +70,16 @@ def remove_repeated_passages(
             reference=F.zeroifnull(F.sum(F.when(F.col("is_reference"), F.col("n_words")))),
         )
         n_shards = sizes["reference"] // shard_words + 1
-        passages = passages.withColumn("shard", F.pmod("home", F.lit(n_shards)))
-        automata = _automata(passages.where("is_reference"), max_broadcast_bytes)
-        streams = _streams(passages.where("NOT is_reference"), shard_words)
-        work = lookup(streams, automata, "shard", "inner").select("automaton", "candidates")
+        sharded = passages.withColumn("shard", F.pmod("home", F.lit(n_shards)))
+        automata, sizes = materialize_measured(
+            _automata(sharded.where("is_reference")),
+            bytes=F.zeroifnull(F.sum(F.length("automaton"))),
+        )
+        sent = F.broadcast(automata) if sizes["bytes"] <= max_broadcast_bytes else automata
+        streams = _streams(sharded.where("NOT is_reference"), shard_words)
+        work = streams.join(sent, "shard").select("automaton", "candidates")
         spans = materialize(map_rows(work, partial(_match, min_words=min_words), _SPANS))
+    release(stretches, passages, automata)
 
     key = ["doc_id", "row_hash"]
     per_row = spans.groupBy(*key).agg(F.sort_array(F.collect_set(F.array("start", "end"))))
@@ -98,7 +103,7 @@ def _passages(whole: DataFrame, stretches: DataFrame, min_words: int) -> DataFra
     return map_rows(whole.join(per_document, "doc_id"), cut, _PASSAGES)
 
 
-def _automata(references: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+def _automata(references: DataFrame) -> DataFrame:
     """Each ``shard`` with its ``automaton``."""
 
     def build(shard: pa.Table) -> pa.Table:
@@ -109,11 +114,7 @@ def _automata(references: DataFrame, max_broadcast_bytes: int) -> DataFrame:
         return pa.table({"shard": shard["shard"][:1], "automaton": [built.to_bytes()]})
 
     shards = references.select("shard", "doc_id", "passage").groupBy("shard")
-    automata, sizes = materialize_measured(
-        shards.applyInArrow(lambda shard: build(shard), "shard long, automaton binary"),
-        bytes=F.zeroifnull(F.sum(F.length("automaton"))),
-    )
-    return F.broadcast(automata) if sizes["bytes"] <= max_broadcast_bytes else automata
+    return shards.applyInArrow(lambda shard: build(shard), "shard long, automaton binary")
 
 
 def _streams(candidates: DataFrame, stream_words: int) -> DataFrame:

@@ -2,49 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.sources import files
-from tablewright.sources.scratch import new_folder
+from tablewright.sources.shipping import supply_package
 
 # Texts are worked on in blocks of about this size, whose arrays stay in the processor's cache.
 BLOCK_BYTES = 2**18
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Make this library importable on executors, present and future, through the shared folder."""
-    context = spark.sparkContext
-    # A package that is no folder was itself submitted as an archive.
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'package')}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    file_system, location = files.locate(spark, path)
-    file_system.deleteOnExit(location)
-    context.addPyFile(file_system.makeQualified(location).toString())
-    _supplied.add(context)
-
 
 def column_function(
     spark: SparkSession, compute: Callable[..., pa.Array], result_type: str

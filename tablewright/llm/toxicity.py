@@ -237,4 +237,7 @@ def _calibrate(
         return shares @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (evidence @ fitted)), fitted
 
     losses, fitted = zip(*map(fit, hits))
-    return _THRESHOLDS[np.argmin(losses)], fitted[np.argmin(losses)]
+    # Of thresholds that do equally well, the middle one is furthest from both kinds of error.
+    equally_good = np.flatnonzero(np.array(losses) <= 1.01 * min(losses))
+    best = equally_good[len(equally_good) // 2]
+    return _THRESHOLDS[best], fitted[best]

@@ -49,16 +49,19 @@ class UrlModel:
     intercept: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        weights = constant_array(self.weights, "double")
-        margin = F.aggregate(
-            _buckets(host, path, len(self.weights)),
-            F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")),
-            lambda seen, bucket: F.struct(
-                (seen["sum"] + F.get(weights, bucket)).alias("sum"), (seen["n"] + 1).alias("n")
-            ),
-            lambda seen: seen["sum"] / F.sqrt(F.greatest(seen["n"], F.lit(1))),
-        )
-        return 1 / (1 + F.exp(-margin - self.intercept))
+        def margin(weights: Column) -> Column:
+            return F.aggregate(
+                _buckets(host, path, len(self.weights)),
+                F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")),
+                lambda seen, bucket: F.struct(
+                    (seen["sum"] + F.get(weights, bucket)).alias("sum"), (seen["n"] + 1).alias("n")
+                ),
+                lambda seen: seen["sum"] / F.sqrt(F.greatest(seen["n"], F.lit(1))),
+            )
+
+        # Bound outside the loop, since Spark does not fold constants over a table of literal rows.
+        margins = F.transform(constant_array([self.weights], "array<double>"), margin)
+        return 1 / (1 + F.exp(-margins[0] - self.intercept))
 
 
 def train_url_model(
