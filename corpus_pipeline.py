@@ -18,7 +18,7 @@ from tablewright.llm.corpus import take_rows
 from tablewright.llm.exact_dedup import find_exact_duplicates
 from tablewright.llm.mixing import fit_mixture
 from tablewright.llm.simhash import find_near_duplicates
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, release
 
 # The share of the deduplicated tokens to train on. Leaving some out lets the mixture be reached
 # without repeating a document.
@@ -68,5 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
     docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(superseded)
     return docs
