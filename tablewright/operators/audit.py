@@ -73,7 +73,8 @@ def save_audit(model: Model, tables: Tables, folder: str) -> DataFrame:
             saved = save_table(_offending_keys(tables[name], first, tables), path)
         else:
             path = table_path(f"{folder}/rows", name)
-            saved = save_table(_offending_rows(tables[name], constraints, tables), path, identity)
+            offending = _offending_rows(tables[name], constraints, tables, keys_first=True)
+            saved = save_table(offending, path, identity)
         return saved.select(F.lit(name).alias("table_name"), *identity, F.lit(1).alias("n"))
 
     tasks = []
@@ -188,14 +189,16 @@ def _count_in_census(tables: Tables, constraints: Sequence[tuple[str, Constraint
     return _report(census, [(*entry, violations(*entry)) for entry in constraints])
 
 
-def _offending_rows(df: DataFrame, constraints: Sequence[Constraint], tables: Tables) -> DataFrame:
+def _offending_rows(
+    df: DataFrame, constraints: Sequence[Constraint], tables: Tables, keys_first: bool = False
+) -> DataFrame:
     """Each row once for every constraint that it breaks, from a single pass over the table."""
     by_label = labelled(constraints)
     identities = F.map_from_arrays(
         F.lit(list(by_label)), F.array(*(F.struct(*_identity(each)) for each in by_label.values()))
     )
     return (
-        flag_rows(df, constraints, tables)
+        flag_rows(df, constraints, tables, keys_first=keys_first)
         .withColumn(BROKEN, F.explode(F.split(BROKEN, ",")))
         .withColumn(BROKEN, identities[F.col(BROKEN)])
         .select("*", f"{BROKEN}.*")

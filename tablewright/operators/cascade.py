@@ -84,13 +84,9 @@ def archive_rows(
     def save(table: str) -> tuple[DataFrame, DataFrame]:
         df = marked[table]
         label = F.col(_CAUSE)["label"] if _CAUSE in df.columns else F.lit(None).cast("string")
-        # Rebalancing gives each period a few full files and splits the large periods. The rows
-        # that stay keep together as they were read.
-        lot = F.when(label.isNull(), F.spark_partition_id())
-        labelled = df.withColumns({period_column: label, "_lot": lot}).drop(_CAUSE)
-        balanced = labelled.hint("rebalance", period_column, "_lot").drop("_lot")
+        labelled = df.withColumn(period_column, label).drop(_CAUSE)
         paths = table_path(f"{folder}/live", table), table_path(f"{folder}/archive", table)
-        return save_split(balanced, period_column, *paths)
+        return save_split(labelled, period_column, *paths)
 
     changed = [table for table, df in marked.items() if df is not tables[table]]
     return dict(zip(changed, in_parallel(tables[name].sparkSession, save, changed)))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import filled, labels_where, quoted
 from tablewright.model import Constraint, ForeignKey, NotNull, Rule, Unique, labelled
-from tablewright.operators.joins import lookup, mark_matched, matched
+from tablewright.operators.bags import key_census
+from tablewright.operators.joins import lookup, matched
+from tablewright.session import in_parallel
+from tablewright.sources.scratch import materialize
 
 BROKEN = "broken"
 
@@ -19,42 +22,60 @@ def flag_rows(
     constraints: Sequence[Constraint],
     tables: Mapping[str, DataFrame],
     stored: DataFrame | None = None,
+    *,
+    keys_first: bool = False,
 ) -> DataFrame:
     """``rows`` with ``broken``: the sorted, comma-separated names of the constraints they break.
 
     It is null for a valid row. ``tables`` holds the parents of the foreign keys. All rows that
     share a unique key break it, as does a row whose key is taken in ``stored``. Cardinality is a
     property of a parent with all its children, so it is left to the audit.
+
+    ``keys_first`` is meant for whole tables. It writes out the offending keys beforehand, so that
+    Spark knows how few they are and flags the rows where they lie, without shuffling them.
     """
     if BROKEN in rows.columns:
         raise ValueError(f"the rows already have a column named {BROKEN}")
+    by_label = labelled(constraints)
+    offending = {
+        label: _offending_keys(rows, constraint, tables, stored)
+        for label, constraint in by_label.items()
+        if isinstance(constraint, ForeignKey | Unique)
+    }
+    if keys_first:
+        written = in_parallel(rows.sparkSession, materialize, offending.values())
+        offending = dict(zip(offending, written))
+
     marked, breaks = rows, {}
-    for label, constraint in labelled(constraints).items():
-        mark = f"_mark_{len(breaks)}"
-        match constraint:
-            case NotNull(columns=columns):
-                breaks[label] = ~filled(columns)
-            case Rule(predicate=predicate):
-                breaks[label] = ~F.expr(predicate)
-            case ForeignKey(columns=columns, parent=parent):
-                marked = mark_matched(marked, tables[parent], constraint.on, mark)
-                breaks[label] = filled(columns) & ~F.col(mark)
-            case Unique(columns=columns):
-                aliases = {column: f"_part_{i}" for i, column in enumerate(columns)}
-                shared = _shared_keys(rows, stored, aliases).withColumnRenamed("n_rows", mark)
-                marked = lookup(marked, shared, aliases, null_safe=True)
-                breaks[label] = F.col(mark).isNotNull()
+    for label, constraint in by_label.items():
+        if isinstance(constraint, NotNull):
+            breaks[label] = ~filled(constraint.columns)
+        elif isinstance(constraint, Rule):
+            breaks[label] = ~F.expr(constraint.predicate)
+        elif label in offending:
+            keys, mark = offending[label], f"_mark_{len(breaks)}"
+            on = dict(zip(constraint.columns, keys.columns))
+            marked = lookup(marked, keys.withColumn(mark, F.lit(True)), on, keys_like=rows)
+            breaks[label] = F.col(mark)
     return marked.select(*map(quoted, rows.columns), labels_where(breaks).alias(BROKEN))
 
 
-def _shared_keys(rows: DataFrame, stored: DataFrame | None, aliases: dict[str, str]) -> DataFrame:
-    """The keys of ``rows`` that another row, new or stored, holds too."""
-    key = list(aliases.values())
-    keys = rows.select(*aliases).toDF(*key)
-    if stored is not None:
+def _offending_keys(
+    rows: DataFrame,
+    constraint: ForeignKey | Unique,
+    tables: Mapping[str, DataFrame],
+    stored: DataFrame | None,
+) -> DataFrame:
+    """The keys of ``rows`` that have no parent, or that another row, new or stored, holds too."""
+    key = [f"key_{i}" for i in range(len(constraint.columns))]
+    sides = [(rows, constraint.columns)]
+    if isinstance(constraint, ForeignKey):
+        sides.append((tables[constraint.parent], constraint.parent_columns))
+        offends = "n_1 = 0"
+    elif stored is None:
+        offends = "n_0 > 1"
+    else:
         # With a small batch this semi join filters the stored keys without shuffling them.
-        keys = keys.unionByName(matched(stored.select(*aliases).toDF(*key), keys, key))
-    # Keys with a null are counted as 0, and joined null-safely, rather than filtered out. Without
-    # a filter of its own, this branch shares any shuffle that produces ``rows`` with the other.
-    counted = keys.groupBy(*key).agg(F.count_if(filled(key)).alias("n_rows"))
-    return counted.where("n_rows > 1")
+        sides.append((matched(stored, rows, constraint.columns), constraint.columns))
+        offends = "n_0 + n_1 > 1"
+    return key_census(sides).where(f"complete AND {offends}").select(*key)

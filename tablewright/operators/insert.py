@@ -19,10 +19,10 @@ from tablewright.model import (
     Unique,
     labelled,
 )
-from tablewright.operators.bags import union_all
+from tablewright.operators.bags import key_census, union_all
 from tablewright.operators.flagging import BROKEN, flag_rows
 from tablewright.operators.hierarchy import find_descendants
-from tablewright.operators.joins import mark_matched, unmatched
+from tablewright.operators.joins import lookup, mark_matched, unmatched
 from tablewright.session import in_parallel
 from tablewright.sources.parquet import save_split, table_path
 from tablewright.sources.schema import conform
@@ -65,11 +65,15 @@ def populate(model: Model, exports: Mapping[str, DataFrame], folder: str) -> dic
     with ``broken`` and an ``outcome``: the first of ``bad_key``, ``bad_value`` and ``no_parent``
     that applies. Returns each table's rows as saved.
     """
+    spark = next(iter(exports.values())).sparkSession
     results: dict[str, Insertion] = {}
 
+    def read(table: Table) -> tuple[str, DataFrame]:
+        return table.name, _without_copies(conform(exports[table.name], table), table)
+
     def load(table: Table) -> tuple[str, Insertion]:
         parents = {name: result.table for name, result in results.items()}
-        vetted = _vet(conform(exports[table.name], table).distinct(), table, parents)
+        vetted = _vet(distinct[table.name], table, parents)
         loaded, rejected = save_split(
             vetted.withColumn("outcome", _outcome(table)),
             ["outcome", BROKEN],
@@ -78,8 +82,9 @@ def populate(model: Model, exports: Mapping[str, DataFrame], folder: str) -> dic
         )
         return table.name, Insertion(loaded, loaded, rejected)
 
+    distinct = dict(in_parallel(spark, read, model))
     for generation in model.generations():
-        results.update(in_parallel(exports[generation[0].name].sparkSession, load, generation))
+        results.update(in_parallel(spark, load, generation))
     return results
 
 
@@ -93,6 +98,19 @@ def count_outcomes(results: Mapping[str, Insertion]) -> DataFrame:
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
+def _without_copies(rows: DataFrame, table: Table) -> DataFrame:
+    """Each distinct row once. Only rows whose key repeats can be copies, and are shuffled."""
+    key = next((each.columns for each in table.constraints if isinstance(each, Unique)), None)
+    if key is None:
+        return rows.distinct()
+    on = {column: f"key_{i}" for i, column in enumerate(key)}
+    census = key_census([(rows, key)]).where("n_0 > 1")
+    repeated = materialize(census.selectExpr(*on.values(), "true AS _repeated"))
+    marked = lookup(rows, repeated, on, null_safe=True)
+    single, suspect = marked.where("_repeated IS NULL"), marked.where("_repeated")
+    return single.drop("_repeated").union(materialize(suspect.drop("_repeated").distinct()))
+
+
 def _vet(
     batch: DataFrame, table: Table, tables: Mapping[str, DataFrame], stored: DataFrame | None = None
 ) -> DataFrame:
@@ -105,7 +123,8 @@ def _vet(
     if len(own_keys) > 1:
         raise ModelError(f"inserts into {table.name} support only one foreign key to itself")
     with_batch = batch if stored is None else stored.unionByName(batch)
-    vetted = flag_rows(batch, table.constraints, {**tables, table.name: with_batch}, stored)
+    parents = {**tables, table.name: with_batch}
+    vetted = flag_rows(batch, table.constraints, parents, stored, keys_first=stored is None)
     return _reject_descendants(materialize(vetted), *own_keys[0], stored) if own_keys else vetted
 
 
