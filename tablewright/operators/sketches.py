@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import filled, rows_of
-from tablewright.operators.bags import key_census, union_all
-from tablewright.operators.joins import On, key_pairs, lookup
+from tablewright.operators.bags import union_all
+from tablewright.operators.joins import On, key_pairs
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 DISTINCT_SKETCH_BITS = 14
@@ -25,9 +25,6 @@ DISTINCT_SKETCH_BITS = 14
 BLOOM_WORDS = 8
 BLOOM_KEYS_PER_BLOCK = 24
 
-# The largest filter that is broadcast: 2 million blocks, about 200 MB in memory.
-MAX_BLOOM_BLOCKS = 2_000_000
-
 
 def distinct_estimate(value: Column) -> Column:
     """An aggregate that estimates the number of distinct non-null values."""
@@ -96,26 +93,19 @@ def find_hot_keys(
     )
 
 
-def screen_orphans(
-    child: DataFrame, parent: DataFrame, on: On, max_blocks: int = MAX_BLOOM_BLOCKS
-) -> DataFrame:
+def screen_orphans(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:
     """Nearly all child keys without a parent, each with the exact ``n_rows`` that hold it.
 
-    A Bloom filter of the parent's keys is broadcast, so the child is screened where it lies and
-    only its orphans are shuffled. The filter can let a rare orphan pass but never accuses a valid
-    key. If it would need more than ``max_blocks`` blocks, nothing is broadcast and the keys of
-    both sides are counted exactly instead.
+    The parent's keys are condensed into a Bloom filter of three bytes per key, kept as a table of
+    blocks. The child is counted per key, and each key is tested against its block. The filter can
+    let a rare orphan pass but never accuses a valid key.
     """
     pairs = key_pairs(on)
     key = [f"key_{i}" for i in range(len(pairs))]
     child, parent = child.select(*pairs), parent.select(*pairs.values())
     names = [*child.columns, "n_rows"]
-    child, parent = (df.toDF(*key).where(filled(key)) for df in (child, parent))
-
     blocks = parent.count() // BLOOM_KEYS_PER_BLOCK + 1
-    if blocks > max_blocks:
-        census = key_census([(child, key), (parent, key)])
-        return census.where("n_1 = 0").select(*key, "n_0").toDF(*names)
+    child, parent = (df.toDF(*key).where(filled(key)) for df in (child, parent))
 
     # Equal keys hash alike only if they have the same type.
     common = child.unionByName(parent).schema
@@ -128,8 +118,8 @@ def screen_orphans(
         .agg(*(F.expr(f"bit_or({bit}) AS word_{i}") for i, bit in enumerate(bits)))
     )
     absent = " OR ".join(f"coalesce(word_{i}, 0) & {bit} = 0" for i, bit in enumerate(bits))
-    orphans = lookup(child.withColumns(place), F.broadcast(bloom), "block").where(absent)
-    return orphans.groupBy(*key).count().toDF(*names)
+    probes = child.groupBy(*key).count().withColumns(place)
+    return probes.join(bloom, "block", "left").where(absent).select(*key, "count").toDF(*names)
 
 
 def _sketch(

@@ -11,7 +11,7 @@ from tablewright.operators.sketches import screen_orphans
 from tablewright.operators.subset import draw_subset
 from tablewright.plans.loading.jobs import draw_test_database
 from tablewright.plans.profiling import jobs
-from tests.support import assert_rows, bag, frame, query_duckdb
+from tests.support import CLUSTER_LIKE, assert_rows, bag, frame, query_duckdb, settings
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
@@ -68,14 +68,19 @@ def test_orphan_screen_accuses_nobody_and_misses_few(spark, data_dir):
     assert len(orphans) - len(found) <= max(2, 0.05 * len(orphans))
 
 
-@pytest.mark.parametrize("max_blocks, most_missed", [(10_000, 50), (1, 0)])
-def test_orphan_screen_with_and_beyond_its_filter(spark, max_blocks, most_missed):
+def test_orphan_screen_finds_the_same_keys_with_a_broadcast_and_a_shuffled_filter(spark, capsys):
     parent = spark.range(50_000).selectExpr("id AS a", "'x' AS b")
     child = spark.range(100_000).selectExpr("int(id) AS c", "'x' AS d")
     child = child.union(frame(spark, "c int, d string", [(None, "x"), (-1, None)]))
-    found = screen_orphans(child, parent, {"c": "a", "d": "b"}, max_blocks)
+    found = screen_orphans(child, parent, {"c": "a", "d": "b"})
     lowest, n_found = found.selectExpr("min(c)", "sum(n_rows)").first()
-    assert lowest >= 50_000 and 50_000 - most_missed <= n_found <= 50_000
+    assert lowest >= 50_000 and 50_000 - 50 <= n_found <= 50_000
+    by_broadcast = found.toArrow()
+    with settings(spark, CLUSTER_LIKE):
+        shuffled = screen_orphans(child, parent, {"c": "a", "d": "b"})
+        assert_rows(shuffled, by_broadcast)
+        shuffled.explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 def test_drawn_database_is_a_tenth_of_the_buyers_with_all_they_need(spark, data_dir, tmp_path):
