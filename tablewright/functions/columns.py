@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -28,9 +29,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def path_parts(path: str) -> list[str]:
+    """The names in a path such as ``address.city``. A name with odd characters is in backticks."""
+    parts = re.findall(r"`((?:[^`]|``)*)`|([^.]+)", path)
+    return [plain or in_backticks.replace("``", "`") for in_backticks, plain in parts]
+
+
 def quoted_path(path: str) -> str:
     """A column or struct field such as ``address.city``, with each part quoted."""
-    return ".".join(map(quoted, path.split(".")))
+    return ".".join(map(quoted, path_parts(path)))
 
 
 def sql_text(text: str) -> str:

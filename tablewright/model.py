@@ -16,7 +16,7 @@ from typing import ClassVar
 
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import Names, as_names, quoted
+from tablewright.functions.columns import Names, as_names, path_parts, quoted
 
 DELETE_ACTIONS = ("restrict", "cascade", "set_null")
 
@@ -204,7 +204,7 @@ class Table:
     def require_columns(self, columns: Names) -> None:
         """Raise ``ModelError`` unless the table declares all of ``columns``."""
         for path in as_names(columns):
-            if path.split(".")[0] not in self.columns:
+            if path_parts(path)[0] not in self.columns:
                 raise ModelError(f"{self.name} has no column {path}")
 
 

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_names
-from tablewright.operators.bags import literal_rows, union_all
-from tablewright.operators.checks import check_unique
+from tablewright.operators.bags import literal_rows
 from tablewright.operators.joins import lookup
-from tablewright.session import in_parallel
 from tablewright.sources.scratch import materialize_measured
 
-Subset = tuple[str, ...]
-
 
 def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -> DataFrame:
     """Test every combination of up to ``max_width`` of ``columns`` as a primary key.
@@ -26,9 +22,9 @@ def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -
     that several of the other rows hold), ``is_key`` and ``is_minimal`` (a key of which no part is
     one).
 
-    Only single columns and pairs are counted over the whole table. A row can repeat in a wider
-    combination only if it repeats in each pair of it, so the wider ones are counted over the few
-    rows that their most selective pair leaves.
+    The table is read twice. The first scan counts nulls, single columns and pairs. A row can repeat
+    in a wider combination only if it repeats in each pair of it, so the second scan counts the
+    wider ones over just the rows that their most selective pair leaves.
     """
     names = {f"value_{i}": name for i, name in enumerate(sorted(as_names(columns)))}
     rows = df.select(*names.values()).toDF(*names)
@@ -44,9 +40,10 @@ def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -
         "mask bigint, column_set string",
         [(mask, ",".join(map(names.get, subset))) for subset, mask in masks.items()],
     )
+    null_rows, repeated = _faults(rows, list(masks.values()))
     verdicts = (
-        described.unionByName(_null_rows(rows, masks), allowMissingColumns=True)
-        .unionByName(_repeated_values(rows, masks), allowMissingColumns=True)
+        described.unionByName(null_rows, allowMissingColumns=True)
+        .unionByName(repeated, allowMissingColumns=True)
         .groupBy("mask")
         .agg(
             F.max("column_set").alias("column_set"),
@@ -61,48 +58,74 @@ def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -
     return verdicts.withColumn("is_minimal", F.expr(is_minimal)).drop("mask", "keys")
 
 
-def _null_mask(rows: DataFrame) -> str:
-    return " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(rows.columns))
+def _null_mask(columns: Sequence[str]) -> str:
+    return " + ".join(f"if({name} IS NULL, {1 << i}L, 0)" for i, name in enumerate(columns))
+
 
+def _masks(masks: Iterable[int]) -> str:
+    return f"array({', '.join(f'{mask}L' for mask in masks)})"
 
-def _each_mask(masks: Sequence[int]) -> str:
-    return f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask"
 
+def _masked(columns: Sequence[str], prefix: str = "") -> list[Column]:
+    """The columns, blanked where the column ``mask`` leaves them out."""
+    return [
+        F.expr(f"if(mask & {1 << i}L = 0, NULL, {name}) AS {prefix}{name}")
+        for i, name in enumerate(columns)
+    ]
 
-def _null_rows(rows: DataFrame, masks: Mapping[Subset, int]) -> DataFrame:
-    """Parts of each subset's ``n_null_rows``, from the counts of each pattern of nulls."""
-    patterns = rows.groupBy(F.expr(_null_mask(rows)).alias("nulls")).count()
-    spread = patterns.selectExpr("nulls", "count AS n_null_rows", _each_mask(masks.values()))
-    return spread.where("mask & nulls <> 0").drop("nulls")
 
+def _faults(rows: DataFrame, masks: Sequence[int]) -> list[DataFrame]:
+    """Frames whose ``n_null_rows`` and ``n_repeated`` add up to those of each ``mask``."""
+    pairs = [mask for mask in masks if mask.bit_count() == 2]
+    counts, repeating_rows = materialize_measured(
+        _narrow_counts(rows, [mask for mask in masks if mask.bit_count() <= 2]),
+        **{f"of_{mask}": F.expr(f"zeroifnull(sum(if(mask = {mask}, n, 0)))") for mask in [0, *pairs]},
+    )
+    patterns, repeats = counts.where("mask = 0"), counts.where("mask > 0").drop("nulls", "n")
+    null_rows = patterns.selectExpr("nulls", "n AS n_null_rows", f"explode({_masks(masks)}) AS mask")
+
+    wider = defaultdict(list)
+    for mask in masks:
+        if mask.bit_count() > 2:
+            n_rows, pair = min((repeating_rows[f"of_{p}"], p) for p in pairs if p & mask == p)
+            if n_rows:
+                wider[pair].append(mask)
+    repeated = repeats.select("mask")
+    if wider:
+        repeated = repeated.union(_wide_repeats(rows, repeats, wider))
+    return [
+        null_rows.where("mask & nulls <> 0").drop("nulls"),
+        repeated.withColumn("n_repeated", F.lit(1)),
+    ]
 
-def _repeated_values(rows: DataFrame, masks: Mapping[Subset, int]) -> DataFrame:
-    """A row with ``n_repeated`` 1 for each repeated value of each subset."""
-    pairs = [subset for subset in masks if len(subset) == 2]
-    repeats, n_rows = {}, {}
 
-    def count_pair(pair: Subset) -> None:
-        repeats[pair], measured = materialize_measured(check_unique(rows, pair), n=F.sum("n_rows"))
-        n_rows[pair] = measured["n"] or 0
+def _narrow_counts(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
+    """The ``n`` rows of each repeated value per mask and, as mask 0, of each pattern of nulls."""
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("nulls", F.expr(_null_mask(rows.columns)))
+        .withColumn("mask", F.expr(f"explode({_masks([0, *masks])})"))
+        .where("mask & nulls = 0")
+        .groupBy("mask", F.expr("if(mask = 0, nulls, 0) AS nulls"), *_masked(rows.columns))
+        .agg(F.sum("count").alias("n"))
+        .where("mask = 0 OR n > 1")
+    )
 
-    in_parallel(rows.sparkSession, count_pair, pairs)
-    found, wider = [], defaultdict(list)
-    for subset, mask in masks.items():
-        if len(subset) > 2:
-            wider[min(itertools.combinations(subset, 2), key=n_rows.get)].append(mask)
-        else:
-            repeated = repeats[subset] if subset in repeats else check_unique(rows, subset)
-            found.append(repeated.select(F.lit(mask).alias("mask")))
 
-    suspects = [
-        lookup(rows, repeats[pair], pair, "semi").selectExpr("*", _each_mask(wider[pair]))
-        for pair in wider
-        if n_rows[pair]
-    ]
-    if suspects:
-        values = [
-            F.expr(f"if(mask & {1 << i}L = 0, NULL, {name})") for i, name in enumerate(rows.columns)
-        ]
-        complete = union_all(suspects).where(f"mask & ({_null_mask(rows)}) = 0")
-        found.append(complete.groupBy("mask", *values).count().where("count > 1").select("mask"))
-    return union_all(found).withColumn("n_repeated", F.lit(1))
+def _wide_repeats(rows: DataFrame, repeats: DataFrame, wider: Mapping[int, list[int]]) -> DataFrame:
+    """The mask of each repeated value of the ``wider`` subsets, which are listed under a pair."""
+    columns = rows.columns
+    probes = rows.selectExpr("*", f"explode({_masks(wider)}) AS mask")
+    probes = probes.select("*", *_masked(columns, "paired_"))
+    on = {"mask": "mask", **{f"paired_{name}": name for name in columns}}
+    suspects = lookup(probes, repeats.where(F.col("mask").isin(*wider)), on, "semi", null_safe=True)
+    branches = " ".join(f"WHEN {pair} THEN {_masks(masks)}" for pair, masks in wider.items())
+    return (
+        suspects.selectExpr(*columns, f"explode(CASE mask {branches} END) AS mask")
+        .where(f"mask & ({_null_mask(columns)}) = 0")
+        .groupBy("mask", *_masked(columns))
+        .count()
+        .where("count > 1")
+        .select("mask")
+    )

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import key_value, quoted_path
+from tablewright.functions.columns import key_value, quoted, quoted_path
 from tablewright.operators.sketches import distinct_estimate
 
-# A text column with at most this many values, each used many times, is taken for a list of codes.
-MAX_CODES = 25
+# So many of a column's most frequent values are counted, at least.
+TOP_VALUES = 64
 
 # The types of which keys are made.
 KEY_TYPES = (T.IntegralType, T.StringType, T.DateType)
@@ -26,12 +26,12 @@ KEY_TYPES = (T.IntegralType, T.StringType, T.DateType)
 
 @dataclass(frozen=True)
 class TableFacts:
-    """What is known about the scalar columns and struct fields of a table.
+    """What is known about the columns and struct fields of a table, in the order of their names.
 
     ``distinct_rows`` is an estimate of the rows that are left once exact copies count as one.
     Each entry of ``columns`` has the count ``filled`` and, for key types, the estimate
-    ``distinct``. Numbers also have the counts ``negative``, ``zero`` and ``above_one``, and text
-    has ``blank`` and ``wordy``.
+    ``distinct`` and the ``top`` values with their rows. Numbers also have the counts ``negative``,
+    ``zero`` and ``above_one``, and text has ``blank`` and ``wordy``.
     ``orders`` has, per ordered pair of time columns, how often both are ``filled`` and how often
     the first is ``before`` the second. ``codes`` has the rows per value of each list of codes.
     """
@@ -44,27 +44,40 @@ class TableFacts:
     orders: dict[tuple[str, str], Row]
     codes: dict[str, dict[str, int]]
 
+    def agreement(self, path: str) -> float:
+        """An estimate of the chance that two rows drawn at random agree in a key column."""
+        column = self.columns[path]
+        # The sketch overstates counts by up to a few thousandths, so small ones say nothing.
+        shares = [n / column.filled for _, n in column.top if n >= column.filled / TOP_VALUES / 2]
+        n_others = max(column.distinct - len(shares), 1)
+        return sum(share**2 for share in shares) + max(1 - sum(shares), 0) ** 2 / n_others
 
-def gather_facts(name: str, df: DataFrame) -> TableFacts:
-    """Summarise ``df``. Columns whose names are not plain identifiers are passed over."""
-    types = dict(_scalars(df.schema))
+
+def gather_facts(name: str, df: DataFrame, max_codes: int) -> TableFacts:
+    """Summarise ``df`` in one scan.
+
+    Text with at most ``max_codes`` values, each used many times, is taken for a list of codes.
+    """
+    types = dict(sorted(_leaves(df.schema), key=lambda leaf: leaf[0]))
+    hashable = [path for path in types if not re.search("map<|variant", types[path].simpleString())]
     times = [path for path in types if isinstance(types[path], T.DatetimeType)]
     pairs = [(a, b) for a, b in itertools.permutations(times, 2) if types[a] == types[b]]
+    n_top = max(TOP_VALUES, 2 * max_codes)
     n_rows, distinct_rows, *summaries = df.agg(
         F.count("*"),
-        distinct_estimate(F.struct(*types)),
-        *itertools.starmap(_column_summary, types.items()),
+        distinct_estimate(F.struct(*hashable)),
+        *(_column_summary(path, data_type, n_top) for path, data_type in types.items()),
         *itertools.starmap(_order_summary, pairs),
     ).first()
     columns, orders = dict(zip(types, summaries)), dict(zip(pairs, summaries[len(types) :]))
-    coded = [
-        path
+    codes = {
+        path: dict(column.top)
         for path, column in columns.items()
         if isinstance(types[path], T.StringType)
         and column.filled >= n_rows / 2
-        and 1 < column.distinct <= min(MAX_CODES, column.filled / 10)
-    ]
-    return TableFacts(name, n_rows, distinct_rows, types, columns, orders, _count_codes(df, coded))
+        and 1 < column.distinct <= min(max_codes, column.filled / 10)
+    }
+    return TableFacts(name, n_rows, distinct_rows, types, columns, orders, codes)
 
 
 def summarize_keys(df: DataFrame, keys: Sequence[Sequence[str]]) -> list[Row]:
@@ -76,20 +89,20 @@ def summarize_keys(df: DataFrame, keys: Sequence[Sequence[str]]) -> list[Row]:
     return list(df.agg(*summaries).first())
 
 
-def _scalars(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
+def _leaves(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
     for field in schema:
-        if re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", field.name):
-            if isinstance(field.dataType, T.StructType):
-                yield from _scalars(field.dataType, f"{prefix}{field.name}.")
-            elif not isinstance(field.dataType, T.ArrayType | T.MapType | T.VariantType):
-                yield prefix + field.name, field.dataType
+        path = prefix + (field.name if re.fullmatch(r"\w+", field.name) else quoted(field.name))
+        if isinstance(field.dataType, T.StructType):
+            yield from _leaves(field.dataType, f"{path}.")
+        else:
+            yield path, field.dataType
 
 
 def _counts(**conditions: str) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
 
-def _column_summary(path: str, data_type: T.DataType) -> Column:
+def _column_summary(path: str, data_type: T.DataType, n_top: int) -> Column:
     value, counts = quoted_path(path), []
     if isinstance(data_type, T.NumericType):
         counts = _counts(negative=f"{value} < 0", zero=f"{value} = 0", above_one=f"{value} > 1")
@@ -97,18 +110,11 @@ def _column_summary(path: str, data_type: T.DataType) -> Column:
         counts = _counts(blank=f"trim({value}) = ''", wordy=f"contains(trim({value}), ' ')")
     if isinstance(data_type, KEY_TYPES):
         counts.append(distinct_estimate(F.col(path)).alias("distinct"))
+        # With more counters than there are values, the sketch counts exactly.
+        counts.append(F.expr(f"approx_top_k({value}, {n_top}, {16 * n_top}) AS top"))
     return F.struct(F.count(path).alias("filled"), *counts)
 
 
 def _order_summary(first: str, second: str) -> Column:
     before = f"{quoted_path(first)} < {quoted_path(second)}"
     return F.struct(*_counts(filled=f"({before}) IS NOT NULL", before=before))
-
-
-def _count_codes(df: DataFrame, paths: Sequence[str]) -> dict[str, dict[str, int]]:
-    if not paths:
-        return {}
-    # With more counters than there are values, the sketch counts exactly.
-    counters = 4 * MAX_CODES
-    tops = (f"approx_top_k({quoted_path(path)}, {counters}, {counters})" for path in paths)
-    return {path: dict(top) for path, top in zip(paths, df.selectExpr(*tops).first())}

@@ -9,13 +9,16 @@ from __future__ import annotations
 import itertools
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import quoted_path, sql_text
+from tablewright.functions.columns import path_parts, quoted_path, sql_text
 from tablewright.model import (
     Cardinality,
     Constraint,
@@ -36,14 +39,14 @@ Tables = Mapping[str, DataFrame]
 # In a list of codes, a value with less than this share of the rows is taken for a misspelling.
 MIN_CODE_SHARE = 0.01
 
-# A rule needs this many values behind it to be more than a coincidence.
-MIN_RULE_SUPPORT = 20
-
 # A cardinality allows as many children as all but this share of the parents have.
 OUTSIZED_PARENT_SHARE = 0.01
 
-# Pairs of columns are tried as a key this many per scan, until one fits.
-PAIRS_PER_SCAN = 3
+# Combinations of columns are tried as a key this many per scan.
+KEYS_PER_SCAN = 32
+
+# Where chance alone would repeat less than this share of the rows, uniqueness proves nothing.
+MIN_CHANCE_REPEATS = 0.04
 
 _EVIDENCE = (
     "table_name string, constraint_name string, kind string, definition string, "
@@ -69,6 +72,7 @@ class _Nominee:
     constraint: Constraint
     n_checked: int
     violations: int = 0
+    cardinality: _Nominee | None = None
 
     @property
     def identity(self) -> tuple[str, str, str]:
@@ -81,34 +85,50 @@ class _Nominee:
 
 
 def suggest_model(
-    tables: Tables, tolerance: float = 0.05, key_tolerance: float = 0.1
+    tables: Tables,
+    tolerance: float = 0.05,
+    key_tolerance: float = 0.1,
+    *,
+    max_key_width: int = 3,
+    max_codes: int = 25,
+    min_rule_support: int = 20,
 ) -> Suggestion:
     """Propose not-null constraints, keys, foreign keys, cardinalities and rules for ``tables``.
 
     A constraint is proposed if at most ``tolerance`` of the rows it applies to break it. Keys get
-    ``key_tolerance``, since overlapping exports repeat rows more often than they spoil values.
+    ``key_tolerance``, since overlapping exports repeat rows more often than they spoil values, and
+    have up to ``max_key_width`` columns. Text with at most ``max_codes`` values is held to a list,
+    and a rule needs ``min_rule_support`` values behind it. The order of columns never matters.
     """
     spark = next(iter(tables.values())).sparkSession
 
     def examine(name: str) -> tuple[TableFacts, list[_Nominee]]:
-        facts = gather_facts(name, tables[name])
-        return facts, list(_keys(tables[name], facts, key_tolerance))
+        facts = gather_facts(name, tables[name], max_codes)
+        return facts, list(_keys(tables[name], facts, key_tolerance, max_key_width))
 
     def holds(nominee: _Nominee) -> bool:
         allowed = key_tolerance if isinstance(nominee.constraint, Unique) else tolerance
         return nominee.violations <= allowed * nominee.n_checked
 
-    examined = in_parallel(spark, examine, tables)
+    examined = in_parallel(spark, examine, sorted(tables))
     targets = [(facts, key.constraint.columns) for facts, keys in examined for key in keys]
-    nominees = []
-    for facts, keys in examined:
-        nominees += keys
-        nominees += _row_constraints(facts, tolerance)
-        nominees += _foreign_keys(facts, targets, tables)
-    accepted = [each for each in _measure(tables, nominees) if holds(each)]
+    links_to, unlinked, measurements = defaultdict(list), [], []
+    for facts, _ in examined:
+        unlinked += _row_constraints(facts, tolerance, min_rule_support)
+        for link in _foreign_keys(facts, targets, tables):
+            links_to[link.constraint.parent, link.constraint.parent_columns].append(link)
+    for key in (key for _, keys in examined for key in keys):
+        if links := links_to[key.table, key.constraint.columns]:
+            measurements.append(partial(_measure_links, tables, key, links, tolerance))
+        else:
+            unlinked.append(key)
+    measurements.append(partial(_measure, tables, unlinked))
+
+    measured = in_parallel(spark, lambda measurement: measurement(), measurements)
+    accepted = [each for each in itertools.chain(*measured) if holds(each)]
     links = _best_links([each for each in accepted if isinstance(each.constraint, ForeignKey)])
     accepted = [each for each in accepted if not isinstance(each.constraint, ForeignKey)] + links
-    accepted += in_parallel(spark, lambda link: _cardinality(tables, link, tolerance), links)
+    accepted += [link.cardinality for link in links]
     evidence = literal_rows(spark, _EVIDENCE, sorted(each.evidence for each in accepted))
     return Suggestion(_model(tables, accepted), evidence)
 
@@ -130,21 +150,24 @@ def _measure(tables: Tables, nominees: Sequence[_Nominee]) -> list[_Nominee]:
 
 
 def _name(*parts: str) -> str:
-    return "_".join(parts).replace(".", "__")
+    """A constraint name, in which characters that it may not hold appear by their code."""
+    joined = "_".join("__".join(path_parts(part)) for part in parts)
+    return re.sub(r"\A_|\W", lambda odd: f"x{ord(odd[0]):x}_", joined)
 
 
 def _last_word(path: str) -> str:
-    return re.split(r"[._]", path)[-1].lower()
+    return re.split(r"[\W_]", path_parts(path)[-1])[-1].lower()
 
 
-def _row_constraints(facts: TableFacts, tolerance: float) -> Iterator[_Nominee]:
+def _row_constraints(facts: TableFacts, tolerance: float, min_support: int) -> Iterator[_Nominee]:
+    min_support = max(min_support, 1)
     for path, column in facts.columns.items():
         if column.filled and column.filled >= (1 - tolerance) * facts.n_rows:
             yield _Nominee(facts.name, NotNull(_name(path, "filled"), path), facts.n_rows)
-        if column.filled >= MIN_RULE_SUPPORT and (rule := _value_rule(facts, path, tolerance)):
+        if column.filled >= min_support and (rule := _value_rule(facts, path, tolerance)):
             yield _Nominee(facts.name, rule, column.filled)
     for (first, second), order in facts.orders.items():
-        if order.filled >= MIN_RULE_SUPPORT and order.before > order.filled / 2:
+        if order.filled >= min_support and order.before > order.filled / 2:
             predicate = f"{quoted_path(first)} <= {quoted_path(second)}"
             rule = Rule(_name(first, "before", second), predicate)
             yield _Nominee(facts.name, rule, order.filled)
@@ -170,41 +193,54 @@ def _value_rule(facts: TableFacts, path: str, tolerance: float) -> Rule | None:
     return Rule(_name(path, "not_negative"), f"{value} >= 0")
 
 
-def _keys(df: DataFrame, facts: TableFacts, tolerance: float) -> Iterator[_Nominee]:
-    """The nearly unique columns, and the first nearly unique pair of other columns.
+def _keys(df: DataFrame, facts: TableFacts, tolerance: float, max_width: int) -> Iterator[_Nominee]:
+    """The nearly unique columns, the likeliest primary key first, and the smallest combinations.
 
-    Exact copies of a row do not count against a key. In a large table many pairs are unique by
-    chance; as keys are usually declared first, pairs are sought only among the columns that come
-    before any nearly unique one.
+    Exact copies of a row do not count against a key. In a large table many combinations are unique
+    by chance, so one counts only if it repeats far less than independent columns would.
     """
 
-    def nearly_unique(summary: Row) -> bool:
-        holders = min(summary.filled, facts.distinct_rows)
-        return holders > 0 and summary.distinct >= (1 - tolerance) * holders
+    def repeated_share(summary: Row) -> float:
+        return 1 - summary.distinct / max(min(summary.filled, facts.distinct_rows), 1)
 
     def nominee(columns: Sequence[str], summary: Row) -> _Nominee:
         return _Nominee(facts.name, Unique(_name(*columns, "unique"), columns), summary.filled)
 
+    def unlike_a_primary_key(path: str) -> tuple[bool, bool]:
+        named_after_table = facts.name.lower().startswith(path.lower().rpartition("_")[0])
+        return not isinstance(facts.types[path], T.IntegralType), not named_after_table
+
     eligible = {path: each for path, each in facts.columns.items() if _could_identify(facts, path)}
     singles = [
         path
         for path, summary in eligible.items()
-        if nearly_unique(summary) and facts.types[path] != T.DateType()
+        if repeated_share(summary) <= tolerance and facts.types[path] != T.DateType()
     ]
-    yield from (nominee([path], eligible[path]) for path in singles)
-
-    leading = itertools.takewhile(lambda path: path not in singles, eligible)
-    pairs = [
-        pair
-        for pair in itertools.combinations(leading, 2)
-        if math.prod(eligible[path].distinct for path in pair) >= facts.distinct_rows / 2
+    for path in sorted(singles, key=unlike_a_primary_key):
+        yield nominee([path], eligible[path])
+
+    candidates = [
+        columns
+        for width in range(2, max_width + 1)
+        for columns in itertools.combinations([p for p in eligible if p not in singles], width)
+        if math.prod(eligible[path].distinct for path in columns) >= facts.distinct_rows / 2
+        and _chance_repeats(facts, columns) >= MIN_CHANCE_REPEATS
     ]
-    for start in range(0, len(pairs), PAIRS_PER_SCAN):
-        tried = pairs[start : start + PAIRS_PER_SCAN]
-        for pair, summary in zip(tried, summarize_keys(df, tried)):
-            if nearly_unique(summary):
-                yield nominee(pair, summary)
-                return
+    unique: list[set[str]] = []
+    for start in range(0, len(candidates), KEYS_PER_SCAN):
+        tried = candidates[start : start + KEYS_PER_SCAN]
+        for columns, summary in zip(tried, summarize_keys(df, tried)):
+            share = repeated_share(summary)
+            if share <= tolerance and not any(part < set(columns) for part in unique):
+                unique.append(set(columns))
+                if share <= _chance_repeats(facts, columns) / 4:
+                    yield nominee(columns, summary)
+
+
+def _chance_repeats(facts: TableFacts, columns: Sequence[str]) -> float:
+    """The share of rows that would repeat an earlier one in ``columns``, were these independent."""
+    n_alike = facts.distinct_rows * math.prod(map(facts.agreement, columns))
+    return 1 + math.expm1(-n_alike) / n_alike
 
 
 def _could_identify(facts: TableFacts, path: str) -> bool:
@@ -262,33 +298,49 @@ def _best_links(links: Sequence[_Nominee]) -> list[_Nominee]:
     return list(best.values())
 
 
-def _cardinality(tables: Tables, link: _Nominee, tolerance: float) -> _Nominee:
-    """Bounds on the children per parent, read off their histogram with the exact violations."""
-    key = link.constraint
-    sides = [(tables[key.parent], key.parent_columns), (tables[link.table], key.columns)]
+def _measure_links(
+    tables: Tables, key: _Nominee, links: Sequence[_Nominee], tolerance: float
+) -> list[_Nominee]:
+    """A key and the ``links`` to it with their exact violations, from a single census.
+
+    Each link also gets bounds on the children per parent, read off their histogram.
+    """
+    census = key_census([(tables[each.table], each.constraint.columns) for each in [key, *links]])
+    counts = ", ".join(f"if(complete, n_{i + 1}, 0)" for i in range(len(links)))
     outsized = min(tolerance, OUTSIZED_PARENT_SHARE)
-    n_parents, n_childless, most, n_above = (
-        key_census(sides)
-        .where("n_0 > 0")
-        .selectExpr("if(complete, n_1, 0) AS children", "n_0")
-        .groupBy("children")
-        .sum("n_0")
-        .toDF("children", "parents")
+    allowed = f"children > 0 AND parents > 0 AND above <= {outsized} * total"
+    summaries = (
+        census.selectExpr("n_0", "complete", f"posexplode(array({counts})) AS (link, children)")
+        .groupBy("link", "children")
+        .agg(
+            F.expr("sum(n_0) AS parents"),
+            F.expr("count_if(n_0 = 0) AS absent"),
+            F.expr("count_if(complete AND n_0 > 1) AS repeated"),
+        )
         # These windows see one row per number of children; n children make under sqrt(2n) + 1.
         .selectExpr(
             "*",
-            "sum(parents) OVER () AS total",
-            "sum(parents) OVER (ORDER BY children DESC) - parents AS above",
+            "sum(parents) OVER (PARTITION BY link) AS total",
+            "sum(parents) OVER (PARTITION BY link ORDER BY children DESC) - parents AS above",
         )
-        .selectExpr(
-            "max(total)",
-            "sum(if(children = 0, parents, 0))",
-            f"min(children) FILTER (WHERE children > 0 AND above <= {outsized} * total)",
-            f"max(above) FILTER (WHERE children > 0 AND above <= {outsized} * total)",
+        .groupBy("link")
+        .agg(
+            F.expr("sum(repeated) AS repeated"),
+            F.expr("sum(absent * children) AS orphans"),
+            F.expr("sum(parents) AS parents"),
+            F.expr("sum(if(children = 0, parents, 0)) AS childless"),
+            F.expr(f"min(children) FILTER (WHERE {allowed}) AS most"),
+            F.expr(f"zeroifnull(max(above) FILTER (WHERE {allowed})) AS above"),
         )
-        .first()
+        .collect()
     )
-    least = int(n_childless + n_above <= tolerance * n_parents)
-    name = _name(link.table, "per", *key.columns)
-    bounds = Cardinality(name, key.parent_columns, link.table, key.columns, least, most)
-    return _Nominee(key.parent, bounds, n_parents, least * n_childless + n_above)
+    measured = [replace(key, violations=summaries[0].repeated)]
+    for link, summary in zip(links, sorted(summaries)):
+        columns = link.constraint.columns
+        least = int(summary.childless + summary.above <= tolerance * summary.parents)
+        name = _name(link.table, "per", *columns)
+        bounds = Cardinality(name, key.constraint.columns, link.table, columns, least, summary.most)
+        offending = least * summary.childless + summary.above
+        cardinality = _Nominee(key.table, bounds, summary.parents, offending)
+        measured.append(replace(link, violations=summary.orphans, cardinality=cardinality))
+    return measured

@@ -5,12 +5,14 @@ from collections import Counter
 import pytest
 
 from tablewright import ForeignKey, Unique, audit, load_tables
+from tablewright.functions.columns import quoted
 from tablewright.operators.candidate_keys import discover_keys
 from tablewright.operators.profile import COLUMNS_PER_SCAN, profile_columns
 from tablewright.operators.suggest import suggest_model
 from tablewright.plans.checking.jobs import WHOLESALE_MODEL
 from tablewright.plans.profiling.jobs import STAR_SCHEMA, suggest_wholesale_model
 from tablewright.sources.model_file import model_from_json
+from tests.event_log import recorded_stages
 from tests.support import assert_rows, frame
 
 
@@ -31,6 +33,16 @@ def test_key_discovery_equals_counting_every_subset(spark):
     assert_rows(discover_keys(table, table.columns), expected)
 
 
+def test_key_discovery_reads_its_table_twice(spark, tmp_path):
+    columns = ["id DIV 1000", "id % 1000", "id % 997", "least(id, 49998)", "greatest(id, 1)"]
+    spark.range(50_000).selectExpr(*columns).toDF(*"abcde").write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    one_copy = frame(spark, table.schema.toDDL(), [(0, 5, 5, 5, 5)])
+    with recorded_stages(spark, tmp_path) as stages:
+        discover_keys(table.union(one_copy), table.columns).collect()
+    assert 2 * 50_000 <= sum(sum(stage.scanned) for stage in stages) < 3 * 50_000
+
+
 def test_wide_table_with_odd_column_names_is_profiled_whole(spark):
     names = [f"c.{i} `x`" for i in range(1, COLUMNS_PER_SCAN + 2)]
     wide = spark.range(40).selectExpr(*(f"least(id, {i})" for i in range(len(names)))).toDF(*names)
@@ -42,6 +54,41 @@ def definitions(model, kind=object):
     return {(name, each.definition) for name, each in model.constraints() if isinstance(each, kind)}
 
 
+def test_two_composite_keys_and_oddly_named_columns_are_found_in_any_column_order(spark):
+    columns = {
+        "číslo": "id * 7",
+        "order_no": "id DIV 8",
+        "pos": "id % 8",
+        "shelf.no": "id % 50",
+        "_slot `x`": "id DIV 50",
+        "tags": "map(1, id)",
+    }
+    table = spark.range(2000).selectExpr(*columns.values()).toDF(*columns)
+    forwards, backwards = (
+        suggest_model({"t": table.select(*map(quoted, names))})
+        for names in (columns, reversed(columns))
+    )
+    assert_rows(forwards.evidence, backwards.evidence)
+    assert {definition for _, definition in definitions(forwards.model)} >= {
+        "UNIQUE (číslo)",
+        "UNIQUE (order_no, pos)",
+        "UNIQUE (`_slot ``x```, `shelf.no`)",
+        "NOT NULL (číslo)",
+        "NOT NULL (tags)",
+    }
+
+
+def test_limits_on_codes_and_support_are_the_callers(spark):
+    table = {"t": spark.range(300).selectExpr("string(id % 30) AS code")}
+
+    def rules(**limits):
+        return {each.name for each in suggest_model(table, **limits).model["t"].constraints}
+
+    assert rules() == {"code_filled", "code_not_blank"}
+    assert rules(max_codes=30) == {"code_filled", "code_listed"}
+    assert rules(min_rule_support=301) == {"code_filled"}
+
+
 @pytest.mark.parametrize("model", [WHOLESALE_MODEL, STAR_SCHEMA], ids=["wholesale", "orders"])
 def test_relationships_are_found_although_every_row_comes_twice(spark, databases, model):
     tables = load_tables(spark, databases["sf0.001"], model)
