@@ -188,15 +188,22 @@ def days_without_a_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of numbers missing from each series of printed invoice numbers.
 
-    A printed number is its series, a hyphen and up to 18 digits; others are passed over.
+    A printed number ends in its digits; what stands before them and their hyphen, if any, is its
+    series. Such rows have the ``finding`` ``gap``. A printed number that ends in no digits, or in a
+    number of over 38, is listed whole in place of a series, with the finding ``unreadable``.
     """
-    printed, pattern = F.col("invoice_no"), r"(?s)\A(.*)-([0-9]{1,18})\z"
-    numbered = read(spark, data_dir, INVOICES).where(printed.rlike(pattern))
-    parts = numbered.select(
-        F.regexp_extract(printed, pattern, 1).alias("series"),
-        F.regexp_extract(printed, pattern, 2).try_cast("bigint").alias("number"),
+    digits = F.regexp_extract("invoice_no", r"(?<![0-9])([0-9]++)\z", 1)
+    significant = F.ltrim(digits, F.lit("0"))
+    readable = (digits != "") & (F.length(significant) <= 38)
+    parts = read(spark, data_dir, INVOICES).select(
+        "invoice_no",
+        F.regexp_replace("invoice_no", r"-?(?<![0-9])[0-9]++\z", "").alias("series"),
+        F.when(readable, F.lpad(significant, 38, "0").cast("decimal(38,0)")).alias("number"),
     )
-    return checks.check_sequence(parts, "series", "number")
+    gaps = checks.check_sequence(parts, "series", "number").withColumn("finding", F.lit("gap"))
+    unreadable = parts.where("invoice_no IS NOT NULL AND number IS NULL")
+    unreadable = unreadable.selectExpr("invoice_no AS series", "'unreadable' AS finding").distinct()
+    return gaps.unionByName(unreadable, allowMissingColumns=True)
 
 
 def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

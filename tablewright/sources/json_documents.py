@@ -22,6 +22,8 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+_MODEST_NUMBER = r"\A\s*[-+]?[0-9.]{1,100}(?:[eE][-+]?[0-9]{1,3})?\s*\z"
+
 # The envelope's key. No body can contain it and so close the envelope early.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
@@ -65,7 +67,10 @@ class Optional:
         return F.lit(True)
 
     def value(self, raw: Column) -> Column:
-        return raw.try_cast(self.sql_type)
+        # Even ``try_cast`` fails the job when a decimal's exponent is extreme.
+        is_decimal = self.sql_type.lower().startswith(("dec", "numeric"))
+        harmless = raw.rlike(_MODEST_NUMBER) if is_decimal else F.lit(True)
+        return F.when(harmless, raw.try_cast(self.sql_type))
 
 
 @dataclass(frozen=True)
@@ -111,7 +116,9 @@ Shape = Text | Integer | Optional | Array | Object
 def parse_documents(df: DataFrame, column: str, shape: Object, name: str = "document") -> DataFrame:
     """``df`` with the struct column ``name``, parsed from the JSON text in ``column``.
 
-    It is null unless the text is exactly one valid JSON object of the given shape.
+    It is null unless the text is exactly one valid JSON object of the given shape. Spark's parser
+    also gives up on nesting over about 1,000 levels and on numbers of over 1,000 digits, even in
+    fields that the shape ignores.
     """
     sealed = Object({**shape.fields, _SEAL: Optional("boolean")})
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), column, F.lit(f',{{"{_SEAL}":true}}]}}'))
