@@ -73,7 +73,7 @@ def run_script(
     """
     draft = store.begin(script_id)
     if draft is None:
-        return store.version(store.change_ids().index(script_id) + 1)
+        return store.version_of(script_id)
     before = after = {**tables, **draft.tables()}
     for statement in statements:
         after = statement.apply(model, after)

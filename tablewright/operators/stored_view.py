@@ -1,45 +1,115 @@
-"""A stored summary that is refreshed load by load."""
+"""A stored summary that is refreshed from the rows that are new to it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import json
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.sources.versions import VersionStore
+from tablewright.functions.columns import Names, as_names
+from tablewright.sources.versions import Draft, VersionStore
 
 
 @dataclass(frozen=True)
 class StoredView:
-    """A summary of a growing table, kept in a ``VersionStore`` by partition.
+    """A summary of a table that only grows, kept in a ``VersionStore`` by partition.
 
-    ``condense`` reduces one load to subtotals that can be combined with those of other loads, and
-    ``summarize`` turns all subtotals of some partitions into the summary of those partitions. For
-    a distinct count, the subtotals keep the counted column. Both results have the column
-    ``partition_by``.
+    The view keeps subtotals per ``partition_by``, ``group_by`` and ``distinct``, the columns whose
+    distinct values it counts. A subtotal has ``n_rows``, the sum of each column in ``sums`` and the
+    latest ``arrived_at``. The summary has the aggregates ``measures`` over those subtotals, per
+    ``partition_by`` and ``group_by``.
 
-    A refresh reads the new load and the stored subtotals of the partitions that it touches. It
-    never reads earlier loads again, and leaves the files of all other partitions as they are.
+    Every version records the latest arrival that it has taken in, and its rows per partition. A
+    refresh therefore never counts a row twice, and leaves the files of untouched partitions alone.
     """
 
     store: VersionStore
     name: str
+    arrived_at: str
     partition_by: str
-    condense: Callable[[DataFrame], DataFrame]
-    summarize: Callable[[DataFrame], DataFrame]
+    measures: Mapping[str, Column]
+    group_by: Names = ()
+    distinct: Names = ()
+    sums: Names = ()
 
-    def refresh(self, load_id: str, load: DataFrame) -> None:
-        """Take ``load`` into the summary. A load that is already in it is ignored."""
-        draft = self.store.begin(f"{self.name}-{load_id}")
-        if draft is None:
+    def refresh(self, rows: DataFrame) -> None:
+        """Take in those of ``rows`` that arrived after everything that the view holds."""
+        through, held = self._consumed()
+        if through is not None:
+            rows = rows.where(~self._arrived_by(rows, through))
+        added, latest = self._census(rows)
+        if added or self.name not in self.store.version():
+            self._publish(rows, added, latest, held + added, merge=bool(held))
+
+    def take_in_stragglers(self, table: DataFrame) -> None:
+        """Rebuild the partitions in which ``table`` has gained rows with a past arrival time.
+
+        This reads two columns of the whole table. It is refused if the table has lost rows.
+        """
+        through, held = self._consumed()
+        if through is None:
             return
-        subtotals = f"{self.name}_subtotals"
-        touched = draft.append(subtotals, self.condense(load), self.partition_by)
-        summary = self.summarize(draft.read(subtotals, touched))
-        draft.replace_partitions(self.name, summary, self.partition_by)
-        draft.publish()
+        due = table.where(self._arrived_by(table, through))
+        present, _ = self._census(due)
+        if held - present:
+            raise ValueError(f"{self.name} holds rows that its table lacks; build a new view")
+        if behind := present - held:
+            partition = F.col(self.partition_by).cast("string")
+            is_behind = F.coalesce(partition.isin(list(behind.keys() - {None})), F.lit(False))
+            rows = due.where(is_behind | (partition.isNull() & F.lit(None in behind)))
+            self._publish(rows, behind, through, present, merge=False)
 
     def read(self) -> DataFrame:
         """The summary as stored."""
         return self.store.version().read(self.name)
+
+    def _consumed(self) -> tuple[str | None, Counter]:
+        notes = self.store.version().notes(self.name)
+        return notes.get("through"), Counter(dict(notes.get("rows", [])))
+
+    def _arrived_by(self, rows: DataFrame, moment: str) -> Column:
+        return F.col(self.arrived_at) <= F.lit(moment).cast(rows.schema[self.arrived_at].dataType)
+
+    def _census(self, rows: DataFrame) -> tuple[Counter, str | None]:
+        """The number of rows per partition, and the latest arrival, both with values as text."""
+        per_partition = rows.groupBy(F.col(self.partition_by).cast("string").alias("value")).agg(
+            F.count("*").alias("n"), F.max(self.arrived_at).alias("at")
+        )
+        found = per_partition.withColumn("moment", F.col("at").cast("string")).collect()
+        latest = max(found, key=lambda row: row.at).moment if found else None
+        return Counter({row.value: row.n for row in found}), latest
+
+    def _publish(
+        self, rows: DataFrame, touched: Counter, through: str | None, held: Counter, merge: bool
+    ) -> None:
+        notes = {"through": through, "rows": sorted(held.items(), key=str)}
+        state = hashlib.sha256(json.dumps(notes).encode()).hexdigest()[:16]
+        draft = Draft(self.store.version(), f"{self.name}-{state}")
+        stored, partitions = f"{self.name}_subtotals", list(touched)
+        groups = [self.partition_by, *as_names(self.group_by)]
+        fine, sums = [*groups, *as_names(self.distinct)], ["n_rows", *as_names(self.sums)]
+
+        rows = rows.withColumn("n_rows", F.lit(1)).select(*fine, *sums, self.arrived_at)
+        if merge:
+            rows = rows.unionByName(draft.read(stored, partitions))
+        subtotals = rows.groupBy(*fine).agg(
+            *(F.sum(_widest(rows, name)).alias(name) for name in sums),
+            F.max(self.arrived_at).alias(self.arrived_at),
+        )
+        draft.replace_partitions(stored, subtotals, self.partition_by)
+        measures = (measure.alias(name) for name, measure in self.measures.items())
+        summary = draft.read(stored, partitions).groupBy(*groups).agg(*measures)
+        draft.replace_partitions(self.name, summary, self.partition_by)
+        draft.note(self.name, notes)
+        draft.publish()
+
+
+def _widest(df: DataFrame, name: str) -> Column:
+    """The column in a type that summing again and again does not change."""
+    scale = getattr(df.schema[name].dataType, "scale", None)
+    return F.col(name) if scale is None else F.col(name).cast(f"decimal(38,{scale})")

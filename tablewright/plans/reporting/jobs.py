@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_of, first_label_where
+from tablewright.functions.columns import first_label_where
 from tablewright.functions.money import MONEY_TOTAL, line_amount, money_sum
 from tablewright.functions.text import email_domain, phone_digits, squeezed
 from tablewright.operators.bags import except_all
@@ -156,10 +156,14 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_widely_bought_products(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Rank the twenty products that the most different buyers bought."""
+    lines, invoices = load_tables(spark, data_dir, [INVOICE_LINES, INVOICES]).values()
+    per_invoice = lines.groupBy("invoice_id", "product_id").count()
+    buyers = invoices.select("invoice_id", "buyer_id")
+    purchases = lookup(per_invoice, buyers, "invoice_id", "inner", keys_like=lines)
     query = """
         WITH leaders AS (
-            SELECT product_id, count(DISTINCT buyer_id) AS n_buyers, count(*) AS n_lines
-            FROM invoice_lines JOIN invoices USING (invoice_id)
+            SELECT product_id, count(DISTINCT buyer_id) AS n_buyers, sum(count) AS n_lines
+            FROM purchases
             WHERE product_id IS NOT NULL AND buyer_id IS NOT NULL
             GROUP BY product_id
             ORDER BY n_buyers DESC, product_id
@@ -167,7 +171,7 @@ def most_widely_bought_products(spark: SparkSession, data_dir: str, top: int = 2
         )
         SELECT row_number() OVER (ORDER BY n_buyers DESC, product_id) AS place, * FROM leaders
     """
-    return sql(spark, load_tables(spark, data_dir, [INVOICE_LINES, INVOICES]), query, {"top": top})
+    return sql(spark, {"purchases": purchases}, query, {"top": top})
 
 
 def invoice_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,30 +279,31 @@ def refreshed_monthly_sales(
     """Keep a stored summary by month and country current, one load of invoices after another.
 
     Load 0 holds the invoices recorded before the first of ``load_starts``, and so on. Late invoices
-    correct earlier months; months without new invoices are not rewritten. Each load is taken in
-    once: a later run with the same ``out_dir`` adds only the loads that further starts define.
+    correct earlier months; months without new invoices are not rewritten. A later run with the same
+    ``out_dir`` takes in just the invoices that are new, and whatever its ``load_starts``, the result
+    equals a summary built afresh.
     """
-
-    def condense(load: DataFrame) -> DataFrame:
-        month = F.trunc("issued_on", "month").alias("issue_month")
-        return load.groupBy(month, "country", "buyer_id", "load_no").agg(
-            F.count("*").alias("n_invoices"), F.sum("total").alias("total")
-        )
-
-    def summarize(subtotals: DataFrame) -> DataFrame:
-        return subtotals.groupBy("issue_month", "country").agg(
-            F.sum("n_invoices").alias("n_invoices"),
-            F.count_distinct("buyer_id").alias("n_buyers"),
-            money_sum("total").alias("total_sum"),
-            F.max("load_no").alias("last_load"),
-        )
-
-    store = VersionStore(spark, output_folder(spark, out_dir))
-    view = StoredView(store, "monthly_sales", "issue_month", condense, summarize)
+    view = StoredView(
+        VersionStore(spark, output_folder(spark, out_dir)),
+        "monthly_sales",
+        arrived_at="recorded_at",
+        partition_by="issue_month",
+        group_by="country",
+        distinct="buyer_id",
+        sums="total",
+        measures={
+            "n_invoices": F.sum("n_rows"),
+            "n_buyers": F.count("buyer_id"),
+            "total_sum": money_sum("total"),
+            "last_recorded_at": F.max("recorded_at"),
+        },
+    )
     invoices = read(spark, data_dir, INVOICES)
-    started = [F.col("recorded_at") >= F.lit(start).cast("timestamp_ntz") for start in load_starts]
-    for load_no in range(len(load_starts) + 1):
-        bounds = [*started[:load_no], *(~later for later in started[load_no:])]
-        load = invoices.where(all_of(bounds)).withColumn("load_no", F.lit(load_no))
-        view.refresh(f"load-{load_no}", load)
-    return view.read()
+    invoices = invoices.withColumn("issue_month", F.trunc("issued_on", "month"))
+    starts = [F.lit(start).cast("timestamp_ntz") for start in load_starts]
+    view.take_in_stragglers(invoices)
+    for start in starts:
+        view.refresh(invoices.where(F.col("recorded_at") < start))
+    view.refresh(invoices)
+    begun = ((F.col("last_recorded_at") >= start).cast("int") for start in starts)
+    return view.read().withColumn("last_load", sum(begun, F.lit(0))).drop("last_recorded_at")

@@ -15,7 +15,8 @@ from tablewright.plans.wholesale_tables import BUYER_EDITS, BUYER_LOG, BUYERS, I
 from tablewright.sources.parquet import load_tables, table_path
 from tablewright.sources.versions import VersionStore
 from tablewright.streaming.changes import insert_stream, merge_stream
-from tablewright.streaming.checks import audit_stream, watch_foreign_key, watch_unique
+from tablewright.streaming.checks import audit_stream, watch_unique
+from tablewright.streaming.foreign_key import ForeignKeyWatch
 from tablewright.streaming.keyed_table import KeyedTable
 from tablewright.streaming.source import read_stream
 
@@ -79,16 +80,9 @@ def payments_ahead_of_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, grace_days: int = 7
 ) -> DataFrame:
     """Keep a list of the payments that came before their invoice, which has a week to follow."""
-    findings = KeyedTable("early_payments", "payment_id")
-    job = watch_foreign_key(
-        children=_stream(spark, data_dir, PAYMENTS),
-        parents=_stream(spark, data_dir, INVOICES),
-        on="invoice_id",
-        child_at="received_at",
-        parent_at="recorded_at",
-        grace=timedelta(days=grace_days),
-        findings=findings,
-    )
+    findings = ForeignKeyWatch("early_payments", "payment_id", "invoice_id", timedelta(grace_days))
+    payments, invoices = (_stream(spark, data_dir, table) for table in (PAYMENTS, INVOICES))
+    job = findings.job(payments, "received_at", invoices, "recorded_at")
     return findings.read(job.catch_up(_store(spark, out_dir))).selectExpr(
         "payment_id", "invoice_id", "child_at AS received_at", "parent_at AS recorded_at", "outcome"
     )

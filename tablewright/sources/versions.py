@@ -3,11 +3,12 @@
 Spark writes every table of a change into a new folder. The change becomes visible when one small
 manifest, which lists the folders of all tables, is renamed into place::
 
-    <root>/_versions/0000000003-<change id>.json
+    <root>/_versions/0000000003.json
+    <root>/_changes/<change id>/3
     <root>/<table>/0000000003-<change id>/<attempt>/part-....parquet
 
 Nothing is overwritten, so readers never see half a change and earlier versions stay readable. A
-store has one writer at a time.
+version or a change is found without listing the others. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +24,24 @@ from pyspark.sql.types import StructType
 
 from tablewright.sources import files
 
-Folders = dict[str, int]
+# Appended folders are merged once this many of a similar size have gathered.
+COMPACTED_FOLDERS = 8
+FILE_BYTES = 256 * 2**20
 
 _PARTITION = "partition_of_version"
 
+Folders = dict[str, int]
+
 
 class Version:
     """The tables of a store as they stand after one change. Number 0 is the empty store."""
 
-    def __init__(self, store: VersionStore, number: int, manifest: dict[str, dict]) -> None:
+    def __init__(
+        self, store: VersionStore, number: int, change_id: str | None, manifest: dict[str, dict]
+    ) -> None:
         self.store = store
         self.number = number
+        self.change_id = change_id
         self.manifest = manifest
 
     def __contains__(self, name: str) -> bool:
@@ -43,26 +51,34 @@ class Version:
         """The folders that hold the table's rows, relative to the store, with their bytes."""
         return self.manifest[name]["folders"] if name in self else {}
 
+    def notes(self, name: str) -> dict:
+        """What was noted about the table when it was last saved."""
+        return self.manifest.get(name, {}).get("notes", {})
+
     def size_in_bytes(self, name: str) -> int:
         """The size of the table's files; 0 if there is no such table."""
         return sum(self.folders(name).values())
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table ``name``, or only ``partitions`` of it as ``Draft.append`` names them."""
+    def read(self, name: str, partitions: Collection[str | None] | None = None) -> DataFrame:
+        """The table ``name``, or only the ``partitions`` with these values, given as text."""
         if name not in self:
             raise KeyError(f"version {self.number} of {self.store.root} has no table {name}")
-        paths = [
-            f"{self.store.root}/{folder}"
-            for folder in self.folders(name)
-            if partitions is None or _last_name(folder) in partitions
-        ]
-        reader = self.store.spark.read.schema(StructType.fromJson(self.manifest[name]["schema"]))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        folders = list(self.folders(name))
+        if partitions is not None:
+            naming = self.store.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+            wanted = {naming.getPartitionPathString(_PARTITION, value) for value in partitions}
+            folders = [folder for folder in folders if _last_name(folder) in wanted]
+        return self._read_folders(name, folders)
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables by name."""
         return {name: self.read(name) for name in self.manifest}
 
+    def _read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        reader = self.store.spark.read.schema(StructType.fromJson(self.manifest[name]["schema"]))
+        paths = (f"{self.store.root}/{folder}" for folder in folders)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
 
 class Draft(Version):
     """The next version while it is being saved. It reads its own changes; nobody else does.
@@ -73,9 +89,9 @@ class Draft(Version):
     """
 
     def __init__(self, base: Version, change_id: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", change_id):
+        if not re.fullmatch(r"[\w-]+", change_id):
             raise ValueError(f"change id {change_id!r} may hold only letters, digits, '_' and '-'")
-        super().__init__(base.store, base.number + 1, dict(base.manifest))
+        super().__init__(base.store, base.number + 1, change_id, dict(base.manifest))
         self._label = f"{self.number:010d}-{change_id}"
         self._saved: set[str] = set()
 
@@ -83,50 +99,79 @@ class Draft(Version):
         """Make ``df`` the whole content of the table."""
         self._record(name, df, self._save(name, df))
 
-    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> set[str]:
-        """Add ``df`` to the table. Returns the names of the partitions that got rows."""
-        written = self._save(name, df, partition_by)
-        self._record(name, df, self.folders(name) | written)
-        return set(map(_last_name, written))
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` to the table."""
+        self._extend(name, df, self._save(name, df))
+
+    def append_split(self, name: str, aside: str, df: DataFrame, label: str) -> None:
+        """In one write, add the rows with a ``label`` to ``aside``, and the others to ``name``."""
+        written = self._save(name, df.withColumn(_PARTITION, F.col(label).isNull()))
+        for table, rows, ending in [(name, df.drop(label), "=true"), (aside, df, "=false")]:
+            own = {folder: size for folder, size in written.items() if folder.endswith(ending)}
+            self._extend(table, rows, own)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
         """Replace the partitions in which ``df`` has rows. The others keep their files."""
-        written = self._save(name, df, partition_by)
+        # The value also stays in the files, so that any set of folders reads as a table.
+        labelled = df.withColumn(_PARTITION, F.col(partition_by))
+        written = self._save(name, labelled.hint("rebalance", _PARTITION))
         replaced = set(map(_last_name, written))
         stored = self.folders(name)
         kept = {folder: stored[folder] for folder in stored if _last_name(folder) not in replaced}
         self._record(name, df, kept | written)
 
+    def note(self, name: str, notes: Mapping[str, object]) -> None:
+        """Keep a little JSON with a table that this draft has saved."""
+        self.manifest[name] = {**self.manifest[name], "notes": dict(notes)}
+
     def forget(self, name: str) -> None:
         """Leave the table out of this version. Earlier versions keep it."""
         self.manifest.pop(name, None)
 
     def publish(self) -> Version:
         """Make all changes of this draft visible in one step."""
-        if len(self.store.change_ids()) != self.number - 1:
-            raise RuntimeError(f"{self.store.root} was changed since this draft was begun")
-        path = f"{self.store.root}/_versions/{self._label}.json"
-        files.write_text(self.store.spark, path, json.dumps(self.manifest))
-        return Version(self.store, self.number, dict(self.manifest))
+        store = self.store
+        if store.has_version(self.number):
+            raise RuntimeError(f"{store.root} was changed since this draft was begun")
+        pointer = f"{store.root}/_changes/{self.change_id}/{self.number}"
+        if not files.exists(store.spark, pointer):
+            files.write_text(store.spark, pointer, "")
+        content = json.dumps({"change": self.change_id, "tables": self.manifest})
+        files.write_text(store.spark, store.manifest_path(self.number), content)
+        return Version(store, self.number, self.change_id, dict(self.manifest))
 
     def _record(self, name: str, df: DataFrame, folders: Folders) -> None:
         self.manifest[name] = {"schema": df.schema.jsonValue(), "folders": folders}
 
-    def _save(self, name: str, df: DataFrame, partition_by: str | None = None) -> Folders:
+    def _extend(self, name: str, df: DataFrame, written: Folders) -> None:
+        """Add folders, and merge the newest ones if none holds over a quarter of their bytes.
+
+        A row is thus rewritten only into a folder four times as large, and both the rewrites of a
+        row and the folders of a table grow only with the logarithm of the appends.
+        """
+        folders = self.folders(name) | written
+        self._record(name, df, folders)
+        names, sizes = list(folders), list(folders.values())
+        for oldest in range(len(names) - COMPACTED_FOLDERS + 1):
+            if 4 * max(sizes[oldest:]) <= sum(sizes[oldest:]):
+                rows = self._read_folders(name, names[oldest:])
+                rows = rows.coalesce(sum(sizes[oldest:]) // FILE_BYTES + 1)
+                kept = dict(zip(names[:oldest], sizes))
+                self._record(name, df, kept | self._save(f"{name}/compacted", rows))
+                return
+
+    def _save(self, name: str, df: DataFrame) -> Folders:
         if name in self._saved:
             raise ValueError(f"{name} was already saved in this draft")
         self._saved.add(name)
+        spark, root = self.store.spark, self.store.root
+        partitioning = [column for column in df.columns if column == _PARTITION]
         folder = self._finished_attempt(name)
         if folder is None:
             folder = f"{name}/{self._label}/{uuid.uuid4().hex}"
-            writer = df.write
-            if partition_by:
-                # The value also stays in the files, so that any set of folders reads as a table.
-                labelled = df.withColumn(_PARTITION, F.col(partition_by))
-                writer = labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-            writer.parquet(f"{self.store.root}/{folder}")
-        spark, root, folders = self.store.spark, self.store.root, [folder]
-        if partition_by:
+            df.write.partitionBy(*partitioning).parquet(f"{root}/{folder}")
+        folders = [folder]
+        if partitioning:
             entries = files.list_names(spark, f"{root}/{folder}")
             folders = [f"{folder}/{entry}" for entry in entries if entry.startswith(_PARTITION)]
         return {each: files.size_in_bytes(spark, f"{root}/{each}") for each in folders}
@@ -146,29 +191,49 @@ class VersionStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known = 0
 
     def change_ids(self) -> list[str]:
-        """The ids of the published changes, oldest first."""
-        return [name.removesuffix(".json").split("-", 1)[1] for name in self._manifest_names()]
+        """The ids of the published changes, oldest first. This reads every manifest."""
+        return [self.version(number + 1).change_id for number in range(self._latest())]
 
     def version(self, number: int | None = None) -> Version:
         """The tables after the first ``number`` changes, by default after all of them."""
-        names = self._manifest_names()
-        number = len(names) if number is None else number
-        if not 0 <= number <= len(names):
-            raise KeyError(f"{self.root} has no version {number}")
+        number = self._latest() if number is None else number
         if number == 0:
-            return Version(self, 0, {})
-        manifest = files.read_text(self.spark, f"{self.root}/_versions/{names[number - 1]}")
-        return Version(self, number, json.loads(manifest))
+            return Version(self, 0, None, {})
+        if not self.has_version(number):
+            raise KeyError(f"{self.root} has no version {number}")
+        content = json.loads(files.read_text(self.spark, self.manifest_path(number)))
+        return Version(self, number, content["change"], content["tables"])
+
+    def version_of(self, change_id: str) -> Version | None:
+        """The version that a change made, if it is published."""
+        pointers = files.list_names(self.spark, f"{self.root}/_changes/{change_id}")
+        attempts = map(int, filter(str.isdigit, pointers))
+        versions = (self.version(number) for number in attempts if self.has_version(number))
+        return next((version for version in versions if version.change_id == change_id), None)
 
     def begin(self, change_id: str) -> Draft | None:
         """A draft on top of the latest version, or ``None`` if this change is already published."""
-        return None if change_id in self.change_ids() else Draft(self.version(), change_id)
-
-    def _manifest_names(self) -> list[str]:
-        names = files.list_names(self.spark, f"{self.root}/_versions")
-        return [name for name in names if name.endswith(".json")]
+        draft = Draft(self.version(), change_id)
+        return None if self.version_of(change_id) else draft
+
+    def has_version(self, number: int) -> bool:
+        return files.exists(self.spark, self.manifest_path(number))
+
+    def manifest_path(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:010d}.json"
+
+    def _latest(self) -> int:
+        """Found by probing ahead of the last known version, in strides that double and halve."""
+        stride = 1
+        while stride:
+            if self.has_version(self._known + stride):
+                self._known, stride = self._known + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known
 
 
 def _last_name(folder: str) -> str:

@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.model import ModelError, Table, Unique
 from tablewright.operators.changelog import ChangeLog, deciding_edits
 from tablewright.operators.flagging import BROKEN, flag_rows
-from tablewright.sources.scratch import held
 from tablewright.sources.versions import Draft
 from tablewright.streaming.job import StreamJob
 from tablewright.streaming.keyed_table import KeyedTable
@@ -33,9 +31,8 @@ def insert_stream(
     constraints = [each for each in table.constraints if not isinstance(each, Unique)]
 
     def apply(rows: DataFrame, draft: Draft) -> None:
-        with held(flag_rows(rows, constraints, parents), rows.sparkSession) as vetted:
-            draft.append(table.name, vetted.where(F.col(BROKEN).isNull()).drop(BROKEN))
-            draft.append(f"{table.name}_rejected", vetted.where(F.col(BROKEN).isNotNull()))
+        vetted = flag_rows(rows, constraints, parents)
+        draft.append_split(table.name, f"{table.name}_rejected", vetted, BROKEN)
 
     return StreamJob(first_deliveries(stream, id_column), apply, stateful=True)
 

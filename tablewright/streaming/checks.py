@@ -1,18 +1,16 @@
-"""Streams that keep findings current: running audits, unique keys and foreign keys."""
+"""Streams that keep findings current: running audits and unique keys."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_names, filled, first_label_where
+from tablewright.functions.columns import Names, as_names, filled
 from tablewright.model import Constraint, ForeignKey, ModelError, NotNull, Rule, labelled
 from tablewright.operators.checks import check_unique
 from tablewright.operators.flagging import BROKEN, flag_rows
-from tablewright.operators.joins import On, key_pairs, lookup, matched
 from tablewright.sources.versions import Draft
 from tablewright.streaming.job import StreamJob
 from tablewright.streaming.keyed_table import KeyedTable
@@ -69,55 +67,3 @@ def watch_unique(stream: DataFrame, id_column: str, at: str, findings: KeyedTabl
         findings.upsert(draft, rows.withColumn("deleted", F.lit(False)))
 
     return StreamJob(repeated, apply, stateful=True)
-
-
-def watch_foreign_key(
-    children: DataFrame,
-    parents: DataFrame,
-    on: On,
-    child_at: str,
-    parent_at: str,
-    grace: timedelta,
-    findings: KeyedTable,
-) -> StreamJob:
-    """Keep ``findings`` at the children that came before their parent, when both are streams.
-
-    The key of ``findings`` identifies a child. A finding has that key, the foreign key,
-    ``child_at``, ``parent_at`` and an ``outcome``: ``deferred`` if the parent came within
-    ``grace``, ``too_late`` if later, and ``missing`` as long as it has not come. Only the two time
-    columns decide, not the order of reading.
-
-    A stream-to-stream join would keep every child in its state and give all children of a hot
-    parent to one task. This job stores just the parents' keys and the findings, and joins each
-    batch to them.
-    """
-    pairs, ids = key_pairs(on), as_names(findings.key)
-    key = list(pairs)
-    child_columns = [*ids, *key, "child_at"]
-    children = children.select(*ids, *key, child_at, F.lit(False)).toDF(*child_columns, "is_parent")
-    parents = parents.select(*pairs.values(), parent_at, F.lit(True))
-    parents = parents.toDF(*key, "parent_at", "is_parent")
-    arrivals = children.unionByName(parents, allowMissingColumns=True).where(filled(key))
-    outcome = first_label_where(
-        {
-            "missing": F.col("parent_at").isNull(),
-            "too_late": F.col("parent_at") > F.col("child_at") + F.lit(grace),
-            "deferred": F.col("parent_at") > F.col("child_at"),
-        }
-    )
-
-    def apply(rows: DataFrame, draft: Draft) -> None:
-        new_parents = rows.where("is_parent").select(*key, "parent_at")
-        draft.append("parent_keys", new_parents)
-
-        due = rows.where("NOT is_parent").selectExpr(*child_columns, "false AS listed")
-        if findings.name in draft:
-            revisited = matched(findings.read(draft), new_parents, key)
-            due = due.unionByName(revisited.selectExpr(*child_columns, "true AS listed"))
-        known = matched(draft.read("parent_keys"), due, key)
-        earliest = known.groupBy(*key).agg(F.min("parent_at").alias("parent_at"))
-        vetted = lookup(due, earliest, key).withColumn("outcome", outcome)
-        changes = vetted.where("listed OR outcome IS NOT NULL").drop("listed").distinct()
-        findings.upsert(draft, changes.withColumn("deleted", F.col("outcome").isNull()))
-
-    return StreamJob(arrivals, apply)

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.model import Table
 from tablewright.sources.schema import conform
@@ -15,6 +12,8 @@ from tablewright.sources.schema import conform
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 MAX_BATCH_BYTES = 256 * 2**30
 
+LANES_PER_TASK = 4
+
 
 def read_stream(
     spark: SparkSession, path: str, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -44,13 +43,10 @@ def read_stream(
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """``stream`` without the redelivered copies of a row, which share its ``id_column``.
 
-    Spark's streaming deduplication shuffles every copy to the one task that holds the id. A flood
-    of copies is therefore thinned out beforehand, in the tasks that read it.
+    Spark's streaming deduplication shuffles every copy to the one task that holds the id. So rows
+    are first dealt at random over several lanes per task, and one copy per lane goes on.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch[id_column].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(codes.to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    lanes = LANES_PER_TASK * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = stream.withColumn("_lane", (F.rand(seed=0) * lanes).cast("int"))
+    thinned = dealt.dropDuplicates([id_column, "_lane"]).drop("_lane")
+    return thinned.dropDuplicates([id_column])

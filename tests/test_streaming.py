@@ -1,7 +1,9 @@
 """Streams must give the batch result, whatever the arrival order, batch sizes and failures."""
 
+import os
 import random
 import shutil
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,10 +15,12 @@ from tablewright.plans.catalog import jobs_of
 from tablewright.plans.common import expected_sql
 from tablewright.sources.versions import Draft
 from tablewright.streaming.changes import insert_stream
+from tablewright.streaming.foreign_key import ForeignKeyWatch
 from tablewright.streaming.job import StreamJob
 from tablewright.streaming.keyed_table import KeyedTable
 from tablewright.streaming.source import read_stream
-from tests.support import assert_matches_sql, assert_rows, frame, settings
+from tests.event_log import recorded_stages
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings
 
 STREAMED_TABLES = {
     "book_payments": ["payments"],
@@ -26,6 +30,7 @@ STREAMED_TABLES = {
     "payments_ahead_of_invoices": ["payments", "invoices"],
 }
 NUMBERS = Table("numbers", {"id": "bigint"})
+LINKS = Table("links", {"id": "bigint", "of": "bigint", "at": "timestamp_ntz"})
 
 
 @pytest.mark.parametrize("name", jobs_of("streams"))
@@ -64,6 +69,51 @@ def test_job_resumes_after_failures_on_both_sides_of_a_publish(
     assert VersionStore(spark, f"{tmp_path}/out").change_ids() == [f"batch-{n}" for n in range(4)]
 
 
+def watched(spark, folder, watch, batches):
+    """Run ``watch`` on a table that refers to itself, whose ``batches`` arrive one by one."""
+    (folder / "inbox").mkdir()
+    for n, rows in enumerate(batches):
+        pq.write_table(arrow_table(LINKS.schema, rows), folder / f"inbox/{n}.parquet")
+        os.utime(folder / f"inbox/{n}.parquet", (n + 1e9, n + 1e9))
+    stream = read_stream(spark, f"{folder}/inbox", LINKS, max_batch_bytes=1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        return watch.job(stream, "at", stream, "at").catch_up(VersionStore(spark, f"{folder}/out"))
+
+
+def test_a_batch_costs_no_more_after_fifty_others(spark, tmp_path):
+    # The last ten rows of each batch come a minute before their parents.
+    rows = [(i, i + 10, datetime(2024, 1, 1, 0, i // 100)) for i in range(5000)]
+    watch = ForeignKeyWatch("early", "id", {"of": "id"}, timedelta(minutes=1))
+    with recorded_stages(spark, tmp_path) as stages:
+        version = watched(spark, tmp_path, watch, (rows[i : i + 100] for i in range(0, 5000, 100)))
+
+    outcomes = watch.read(version).groupBy("outcome").count()
+    assert_rows(outcomes, [("deferred", 490), ("missing", 10)])
+    rows_read = [0] * 50
+    for stage in stages:
+        rows_read[int(stage.properties["streaming.sql.batchId"])] += sum(stage.scanned)
+    assert sum(rows_read[34:]) < 1.1 * sum(rows_read[2:18])
+    assert all(len(version.folders(name)) < 12 for name in version.manifest)
+
+
+def test_late_parents_are_folded_into_the_findings(spark, tmp_path):
+    links = [(1, 2), (2, 3), (1, 2), (3, 1)]
+    batches = [[(own, parent, datetime(2024, 1, 1, own))] for own, parent in links]
+    watch = ForeignKeyWatch("early", "id", {"of": "id"}, timedelta(0), 0, min_fold_bytes=0)
+    version = watched(spark, tmp_path, watch, batches)
+    assert list(version.manifest) == ["early"]
+    assert_rows(watch.read(version).select("id", "outcome"), [(1, "too_late"), (2, "too_late")])
+
+
+def test_a_flood_of_redeliveries_is_spread_over_tasks(spark, tmp_path):
+    spark.range(24_000).selectExpr("if(id % 3 = 0, 0, id) AS id").write.parquet(f"{tmp_path}/inbox")
+    job = insert_stream(read_stream(spark, f"{tmp_path}/inbox", NUMBERS), NUMBERS, "id", {})
+    with recorded_stages(spark, tmp_path) as stages:
+        version = job.catch_up(VersionStore(spark, f"{tmp_path}/out"))
+    assert version.read("numbers").count() == 16_001
+    assert max(rows for stage in stages for rows in stage.shuffled) < 5000
+
+
 def test_keyed_table_equals_a_dictionary_before_and_after_folding(spark, tmp_path):
     rng, expected = random.Random(6), {}
     store, table = VersionStore(spark, str(tmp_path)), KeyedTable("t", "key", fold_share=3)

@@ -88,19 +88,25 @@ def test_script_survives_a_stop_and_applies_once(spark, store, tmp_path, stop_af
 
 
 def test_stored_view_rewrites_only_the_partitions_of_a_load(spark, store):
-    view = StoredView(
-        store,
-        "visitors",
-        "month",
-        condense=lambda load: load.distinct(),
-        summarize=lambda rows: rows.groupBy("month").agg(F.count_distinct("who").alias("n")),
-    )
-    view.refresh("0", frame(spark, "month int, who string", [(1, "a"), (2, "a"), (None, "a")]))
+    view = StoredView(store, "visitors", "at", "month", {"n": F.count("who")}, distinct="who")
+    ddl = "at int, month int, who string"
+    view.refresh(frame(spark, ddl, [(9, 1, "a"), (9, 2, "a"), (9, None, "a")]))
     untouched = [path for path in view.read().inputFiles() if "=1/" in path]
 
-    late = frame(spark, "month int, who string", [(2, "a"), (2, "b"), (None, "b"), (3, None)])
-    for load_id, load in [("1", late), ("1", late), ("2", late.limit(0))]:
-        view.refresh(load_id, load)
+    late = frame(spark, ddl, [(10, 2, "a"), (10, 2, "b"), (11, None, "b"), (10, 3, None)])
+    for load in [late, late, late.limit(0)]:
+        view.refresh(load)
     assert_rows(view.read(), [(1, 1), (2, 2), (None, 2), (3, 0)])
     assert untouched and set(untouched) <= set(view.read().inputFiles())
-    assert len(store.change_ids()) == 3
+    assert len(store.change_ids()) == 2
+
+
+def test_a_change_that_lost_its_version_number_to_another_is_not_taken_for_published(
+    spark, store, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("tablewright.sources.versions.json.dumps", None)
+        store.begin("stopped").publish()
+    store.begin("other").publish()
+    assert VersionStore(spark, store.root).begin("stopped").publish().number == 2
+    assert store.change_ids() == ["other", "stopped"]
