@@ -26,7 +26,7 @@ BUYER_MODEL = Model(
 def merge_buyer_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change log, with its late and redelivered entries, to the buyers."""
     buyers, edits = load_tables(spark, data_dir, [BUYERS, BUYER_EDITS]).values()
-    merged = merge_edits(buyers, edits, BUYER_LOG)
+    merged = materialize(merge_edits(buyers, edits, BUYER_LOG))
     save_table(merged.drop("origin"), table_path(output_folder(spark, out_dir), "buyers"))
     return merged.select("buyer_id", *BUYER_LOG.values, "origin")
 

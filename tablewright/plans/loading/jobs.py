@@ -30,6 +30,7 @@ from tablewright.plans.wholesale_tables import (
 from tablewright.sources import json_documents as shapes
 from tablewright.sources.csv_lines import parse_csv_lines
 from tablewright.sources.parquet import load_tables, save_split, save_table, save_tables, table_path
+from tablewright.sources.scratch import materialize
 
 EXACT_ORDERS = Table(
     "orders", {**ORDERS.columns, "o_totalprice": "decimal(18,2)", "o_orderdate": "date"}
@@ -166,6 +167,7 @@ def upsert_catalogue_feed(
         update=["product_name", "list_price"],
         id_column="product_id",
     )
+    products = materialize(products)
     save_table(products.drop("action"), table_path(folder, "products"))
     old_id = "if(action = 'inserted', NULL, product_id) AS old_product_id"
     return products.selectExpr(old_id, "sku", "product_name", "list_price", "action")

@@ -25,14 +25,16 @@ def find_orders(
     priority: str = "1-",
 ) -> DataFrame:
     """Find orders by status, price range and the start of their priority, passed as parameters."""
-    query = """
+    wanted = {f"status_{i}": status for i, status in enumerate(statuses)}
+    markers = ", ".join(f":{name}" for name in wanted) or "NULL"
+    query = f"""
         SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderpriority
         FROM orders
-        WHERE array_contains(:statuses, o_orderstatus)
+        WHERE o_orderstatus IN ({markers})
           AND o_totalprice BETWEEN :low AND :high
           AND startswith(o_orderpriority, :priority)
     """
-    args = {"statuses": list(statuses), "low": low, "high": high, "priority": priority}
+    args = {**wanted, "low": low, "high": high, "priority": priority}
     return sql(spark, load_tables(spark, data_dir, [ORDERS]), query, args)
 
 

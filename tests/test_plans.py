@@ -7,14 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright import ForeignKey, Model, Table, Unique, check_foreign_key, delete_rows
+from tablewright import ForeignKey, Model, Table, Unique, check_foreign_key, delete_rows, populate
 from tablewright.operators.bags import except_all
 from tablewright.operators.flagging import flag_rows
 from tablewright.operators.joins import lookup, outer_join_children
 from tablewright.operators.ordering import OrderedGroups
 from tablewright.plans.catalog import all_jobs
 from tablewright.session import warn_if_hot_keys_are_hidden
-from tests.support import settings
+from tests.event_log import recorded_stages
+from tests.support import CLUSTER_LIKE, settings
 
 # Spark's thresholds for splitting a partition, scaled down to the size of the test tables.
 SMALL_THRESHOLDS = {
@@ -54,24 +55,30 @@ def flag_key_twice(df):
 
 
 @pytest.mark.parametrize(
-    "operation, n_joins",
+    "operation",
     [
-        (lambda df: lookup(df, per_key(df), "key"), 1),
-        (lambda df: lookup(df, per_key(df), "key", "inner").distinct(), 1),
-        (lambda df: check_foreign_key(df, df.where("value > 0"), "key"), 1),
-        (lambda df: outer_join_children(per_key(df), df, "key", keep_orphans=True), 1),
-        (flag_key_twice, 2),
+        lambda df: lookup(df, per_key(df), "key"),
+        lambda df: lookup(df, per_key(df), "key", "inner").distinct(),
+        lambda df: check_foreign_key(df, df.where("value > 0"), "key"),
+        lambda df: outer_join_children(per_key(df), df, "key", keep_orphans=True),
+        flag_key_twice,
     ],
     ids=["aggregated side", "aggregation after", "foreign key", "full join", "same key twice"],
 )
-def test_hot_key_is_split_in_a_shuffled_join(spark, skewed, capsys, operation, n_joins):
-    with settings(spark, SMALL_THRESHOLDS):
-        assert final_plan(operation(skewed), capsys).count("skew=true") == n_joins
-
-
-def test_hot_key_is_still_seen_among_thousands_of_partitions(spark, skewed, capsys):
+def test_hot_key_is_split_in_a_shuffled_join(spark, skewed, tmp_path, operation):
+    with settings(spark, SMALL_THRESHOLDS | CLUSTER_LIKE):
+        with recorded_stages(spark, tmp_path) as stages:
+            operation(skewed).toArrow()
+    assert 0 < max(rows for stage in stages for rows in stage.shuffled) < 0.05 * 90_000
+
+
+def test_key_with_few_but_large_rows_is_seen_among_thousands_of_partitions(spark, capsys):
+    large = "array_join(transform(sequence(1, 200), i -> sha2(string(id * i), 256)), '')"
+    rows = spark.range(20_000, numPartitions=8).selectExpr(
+        "if(id % 250 = 0, 7, id) AS key", f"if(id % 250 = 0, {large}, '') AS value"
+    )
     with settings(spark, {**SMALL_THRESHOLDS, "spark.sql.shuffle.partitions": "2500"}):
-        assert "skew=true" in final_plan(lookup(skewed, per_key(skewed), "key"), capsys)
+        assert "skew=true" in final_plan(lookup(rows, per_key(rows), "key"), capsys)
 
 
 def test_session_that_would_hide_hot_keys_is_warned_about():
@@ -100,11 +107,28 @@ def test_small_cascade_does_not_shuffle_the_child_table(spark, skewed, capsys):
         assert "Exchange hashpartitioning" not in final_plan(remaining, capsys)
 
 
+def test_first_load_shuffles_keys_but_not_whole_rows(spark, tmp_path):
+    keys = [Unique("own", "id"), ForeignKey("f", "key", "parent", "id")]
+    child = Table("child", {"id": "bigint", "key": "bigint"}, keys)
+    rows = spark.range(50_000).selectExpr("greatest(id, 1) AS id", "id + 5 AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        with recorded_stages(spark, tmp_path) as stages:
+            exports = {"parent": spark.range(50_000), "child": rows}
+            populate(Model(Table("parent", {"id": "bigint"}), child), exports, f"{tmp_path}/out")
+    writing = stages[-1]
+    assert sum(writing.scanned) >= 50_000 and sum(writing.shuffled) == 0
+
+
 @pytest.mark.parametrize(
     "job, present, absent",
     [
         ("audit_orders", "partial_count", "Join|l_quantity"),
         ("find_orders", r"PushedFilters: .*StringStartsWith\(o_orderpriority", "o_orderdate"),
+        ("find_orders", r"In\(o_orderstatus, \[O,P\]\)", "array_contains"),
+        ("settle_paid_invoices", "Scan parquet", "Join"),
+        ("merge_buyer_edits", "Scan parquet", "Join"),
+        ("upsert_catalogue_feed", "Scan parquet", "Join"),
+        ("fill_missing_categories", "Scan parquet", "Join"),
         ("incomplete_buyers", r"PushedFilters: .*IsNull\(address.city\)", "street"),
         ("repeated_line_numbers", "ReadSchema: struct<invoice_id:bigint,line_no:int>", "Window"),
         ("latest_orders", r"row_number\(\), 3, Partial", "o_totalprice"),
