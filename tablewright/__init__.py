@@ -21,12 +21,15 @@ from tablewright.operators.checks import (
     check_unique,
 )
 from tablewright.operators.insert import insert_rows, populate
+from tablewright.operators.migrate import migrate
+from tablewright.operators.orphans import adopt_orphans
 from tablewright.operators.script import Delete, Insert, Update, run_script
 from tablewright.operators.sql import create_view, sql
 from tablewright.operators.update import update_rows, upsert_rows
 from tablewright.session import build_session
 from tablewright.sources.parquet import load_table, load_tables, save_table, save_tables
 from tablewright.sources.schema import SchemaError
+from tablewright.sources.sql_dump import dump_database
 from tablewright.sources.versions import VersionStore
 
 __all__ = [
@@ -44,6 +47,7 @@ __all__ = [
     "Unique",
     "Update",
     "VersionStore",
+    "adopt_orphans",
     "archive_rows",
     "audit",
     "build_session",
@@ -55,9 +59,11 @@ __all__ = [
     "compare_audits",
     "create_view",
     "delete_rows",
+    "dump_database",
     "insert_rows",
     "load_table",
     "load_tables",
+    "migrate",
     "populate",
     "primary_key",
     "run_script",

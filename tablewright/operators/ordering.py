@@ -23,14 +23,14 @@ from tablewright.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
-_SLICE = "_slice"
-_POSITION = "_position"
+SLICE = "_slice"
+POSITION = "_position"
 
 
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """``df`` with the column ``name`` running from 1 without gaps in the total order ``order``."""
     sliced = _sliced(df, order)
-    return sliced.withColumn(name, _row_number(sliced)[0]).drop(_SLICE, _POSITION)
+    return sliced.withColumn(name, _row_number(sliced)[0]).drop(SLICE, POSITION)
 
 
 def rank_rows(df: DataFrame, by: str, tie_break: Names, descending: bool = False) -> DataFrame:
@@ -70,23 +70,29 @@ class OrderedGroups:
         """Only the rows that meet ``condition``, in the same order."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def numbered(self, name: str) -> OrderedGroups:
+        """Add the column ``name``, which runs from 1 through all groups. Use it before ``where``."""
+        return replace(self, sliced=self.sliced.withColumn(name, _row_number(self.sliced)[0]))
+
     def rows(self) -> DataFrame:
         """The rows as a plain frame."""
-        return self.sliced.drop(_SLICE, _POSITION)
+        return self.sliced.drop(SLICE, POSITION)
 
     def annotate(
         self,
         running_sum: Mapping[str, Expression] | None = None,
         previous: Mapping[str, Expression] | None = None,
         following: Mapping[str, Expression] | None = None,
+        latest: Mapping[str, Expression] | None = None,
     ) -> OrderedGroups:
         """Add columns that look along each group. Every argument maps new names to expressions.
 
         ``running_sum`` sums up to and including the row, with null as 0. ``previous`` and
         ``following`` take the value of the neighbouring row, or null at the group's ends.
+        ``latest`` takes the last value up to and including the row that is not null.
         """
-        within = Window.partitionBy(_SLICE, *self.key).orderBy(_POSITION)
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
+        within = Window.partitionBy(SLICE, *self.key).orderBy(POSITION)
+        across = Window.partitionBy(*self.key).orderBy(SLICE)
         summaries, carries, columns = {}, {}, {}
 
         for name, expression in (running_sum or {}).items():
@@ -96,16 +102,24 @@ class OrderedGroups:
             so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0))
             columns[name] = so_far + F.zeroifnull(carried)
 
+        for name, expression in (latest or {}).items():
+            value, before = as_column(expression), across.rowsBetween(Window.unboundedPreceding, -1)
+            summaries[name] = F.max_by(value, F.when(value.isNotNull(), F.col(POSITION)))
+            carries[name] = F.last(name, ignorenulls=True).over(before)
+            so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+            own = F.last(value, ignorenulls=True).over(so_far)
+            columns[name] = F.coalesce(own, F.col("_carry")[name])
+
         directions = [(previous, F.lag, F.max_by), (following, F.lead, F.min_by)]
         for requests, shift, nearest in directions:
             for name, expression in (requests or {}).items():
                 value, carried = as_column(expression), F.col("_carry")[name]
-                summaries[name] = nearest(value, _POSITION)
+                summaries[name] = nearest(value, POSITION)
                 carries[name] = shift(name).over(across)
-                at_edge = shift(_POSITION).over(within).isNull()
+                at_edge = shift(POSITION).over(within).isNull()
                 columns[name] = F.when(at_edge, carried).otherwise(shift(value).over(within))
 
-        piece = [_SLICE, *self.key]
+        piece = [SLICE, *self.key]
         carry = (
             lookup(self.sliced, F.broadcast(self.openers), self.key, "semi", null_safe=True)
             .groupBy(*piece)
@@ -125,11 +139,11 @@ def _sliced(df: DataFrame, order: Order) -> DataFrame:
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # The lower 33 bits of this id count the rows of a partition.
     position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
+    return materialize(in_order.withColumns({SLICE: F.spark_partition_id(), POSITION: position}))
 
 
 def _openers(sliced: DataFrame) -> DataFrame:
-    return sliced.where(F.col(_POSITION) == 0)
+    return sliced.where(F.col(POSITION) == 0)
 
 
 def _row_number(sliced: DataFrame) -> tuple[Column, int]:
@@ -137,8 +151,8 @@ def _row_number(sliced: DataFrame) -> tuple[Column, int]:
 
     Only one count per slice is collected; the rows themselves are not shuffled again.
     """
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
     slices = range(max(sizes, default=0) + 1)
     *starts, end = itertools.accumulate((sizes.get(each, 0) for each in slices), initial=1)
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), _SLICE)
-    return start + F.col(_POSITION), end - 1
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), SLICE)
+    return start + F.col(POSITION), end - 1

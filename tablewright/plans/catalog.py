@@ -16,6 +16,7 @@ GROUPS = (
     "profiling",
     "querying",
     "reporting",
+    "exporting",
     "streams",
 )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,16 @@ from tablewright.model import ForeignKey, Model, primary_key
 from tablewright.operators.bags import union_all
 from tablewright.operators.cascade import RestrictedDelete, archive_rows, delete_rows
 from tablewright.operators.joins import with_child_totals
+from tablewright.operators.ledger import charge_accounts
+from tablewright.operators.migrate import (
+    Change,
+    Flatten,
+    Rename,
+    Require,
+    Retype,
+    SplitList,
+    migrate,
+)
 from tablewright.operators.script import Delete, Insert, Update, run_script
 from tablewright.operators.update import update_from_children, update_rows
 from tablewright.plans.common import output_folder, read
@@ -33,6 +43,8 @@ from tablewright.plans.wholesale_tables import (
 )
 from tablewright.session import in_parallel
 from tablewright.sources.parquet import load_tables, save_tables
+from tablewright.sources.schema import conform
+from tablewright.sources.scratch import materialize
 from tablewright.sources.versions import VersionStore
 
 ORDER_CASCADES = Model(
@@ -78,6 +90,14 @@ PROPOSED_DELETES = {
     "negative_buyers": ("buyers", "balance < 0"),
 }
 
+SECOND_BUYER_LAYOUT = (
+    Rename("buyer_name", to="legal_name"),
+    Require("segment", default="'unknown'"),
+    Retype("balance", "bigint", to="balance_cents", value="balance * 100"),
+    Flatten("address"),
+    SplitList("phones", "buyer_phones", key="buyer_id", position="phone_no", element="phone"),
+)
+
 
 def swap_reversed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the issue and due dates of the invoices on which they were entered in reverse."""
@@ -104,6 +124,7 @@ def settle_paid_invoices(
         assignments={"status": "'paid'"},
         flag="changed",
     )
+    updated = materialize(updated)
     save_tables({"invoices": updated.select(*invoices.columns)}, output_folder(spark, out_dir))
     return updated.select("invoice_id", "status", "received", "changed")
 
@@ -149,8 +170,10 @@ def delete_overdrawn_groups(
     deletion = delete_rows(OWNERSHIP_CASCADES, tables, "buyers", "balance < 0")
     save_tables(deletion.tables, output_folder(spark, out_dir))
 
-    buyers, invoices, lines = (deletion.removed[table.name] for table in OWNERSHIP_CASCADES)
-    invoices = with_child_totals(invoices, lines, "invoice_id", n_lines=F.count("*"))
+    # A deleted buyer takes all its invoices and lines along, so these are counted in the input.
+    buyers = deletion.removed["buyers"].select("buyer_id", "cascade_depth")
+    lines = tables["invoice_lines"]
+    invoices = with_child_totals(tables["invoices"], lines, "invoice_id", n_lines=F.count("*"))
     buyers = with_child_totals(
         buyers, invoices, "buyer_id", n_invoices=F.count("*"), n_lines=F.sum("n_lines")
     )
@@ -227,6 +250,47 @@ def close_quarter_drill(
     return close_quarter(spark, data_dir, folder)
 
 
+def migrate_buyers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    changes: Sequence[Change] = SECOND_BUYER_LAYOUT,
+) -> DataFrame:
+    """Move the buyers to their second layout as one new version, and list them with their phones."""
+    model, store = Model(BUYERS), VersionStore(spark, output_folder(spark, out_dir))
+    tables = load_tables(spark, data_dir, model)
+    tables = migrate(model, tables, "buyers", changes, store, "second-buyer-layout").tables
+    shown = ["buyer_id", "legal_name", "segment", "balance_cents", "street", "city", "postcode"]
+    return tables["buyers"].select(*shown).join(tables["buyer_phones"], "buyer_id", "left")
+
+
+def charge_invoice_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Charge the waiting invoices to prepaid accounts in time order, refusing what is not covered.
+
+    Saves the buyers with their new balances, and quarantines the refused and invalid invoices.
+    """
+    batch, buyers = load_tables(spark, data_dir, [INVOICE_BATCH, BUYERS]).values()
+    order = [F.asc_nulls_last(name) for name in ["recorded_at", "invoice_id", "total"]]
+    ledger = materialize(charge_accounts(batch, buyers, "buyer_id", order, "total", "balance"))
+    charged = update_from_children(
+        buyers,
+        ledger.where("outcome = 'posted'"),
+        on="buyer_id",
+        totals={"spent": money_sum("total"), "n_posted": F.count("*")},
+        predicate="n_posted > 0",
+        assignments={"balance": "zeroifnull(balance) - spent"},
+    )
+    unposted = ledger.where("outcome <> 'posted'").drop("balance_after")
+    save_tables(
+        {"buyers": conform(charged, BUYERS), "quarantine/invoice_batch": unposted},
+        output_folder(spark, out_dir),
+    )
+    shown = ["invoice_id", "buyer_id", "recorded_at", "total"]
+    return ledger.select(*shown, "outcome", "balance_after")
+
+
 def _rows_per_key(tables: dict[str, DataFrame], keys: dict[str, str], alias: str) -> DataFrame:
     rows = union_all(
         tables[name].select(F.lit(name).alias("table_name"), F.col(key).alias(alias))

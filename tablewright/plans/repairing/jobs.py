@@ -15,27 +15,70 @@ from tablewright.learning.matching import (
     similar_text,
 )
 from tablewright.model import Model
+from tablewright.operators.bags import union_all
 from tablewright.operators.dedupe import repair_repeated_keys
 from tablewright.operators.duplicates import merge_duplicates
 from tablewright.operators.joins import lookup, with_child_totals
 from tablewright.operators.normalize import extract_lookup
+from tablewright.operators.orphans import adopt_orphans
 from tablewright.operators.periods import resolve_overlaps
 from tablewright.operators.rekey import renumber_keys
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.wholesale_tables import (
     BUYER_PAIRS,
     BUYERS,
+    INVOICE_LINES,
     INVOICES,
+    PAYMENTS,
     PRICE_PERIODS,
     PRICE_VALIDITY,
     PRODUCTS,
     buyer_key,
+    invoice_key,
     owner_key,
+    product_key,
 )
 from tablewright.sources.parquet import load_tables, save_tables
+from tablewright.sources.scratch import materialize
 
 KEYS_TO_BUYERS = Model(BUYERS.constrained(owner_key()), INVOICES.constrained(buyer_key()))
 
+ALL_REFERENCES = Model(
+    *KEYS_TO_BUYERS,
+    PRODUCTS,
+    INVOICE_LINES.constrained(invoice_key(), product_key()),
+    PRICE_PERIODS.constrained(product_key()),
+    PAYMENTS.constrained(invoice_key()),
+)
+
+# What a placeholder holds in the columns that may not be null.
+PLACEHOLDER_VALUES = {
+    "buyers": {"created_at": "TIMESTAMP_NTZ '1970-01-01'"},
+    "invoices": {"recorded_at": "TIMESTAMP_NTZ '1970-01-01'"},
+}
+
+
+def add_placeholder_parents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give each missing buyer, product and invoice a placeholder row, and count the rows by key."""
+    tables = load_tables(spark, data_dir, ALL_REFERENCES)
+    adoption = adopt_orphans(ALL_REFERENCES, tables, PLACEHOLDER_VALUES)
+    repaired = {name: adoption.tables[name] for name in adoption.added}
+    saved = save_tables(repaired, output_folder(spark, out_dir))
+    counts = union_all(
+        rows.select(F.lit(name), added.columns[0], F.lit(n_rows), n_adopted).toDF(
+            "table_name", "row_key", "n_rows", "n_adopted"
+        )
+        for name, added in adoption.added.items()
+        for rows, n_rows, n_adopted in [(saved[name], 1, F.lit(0)), (added, 0, "n_adopted")]
+    )
+    return counts.groupBy("table_name", "row_key").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("n_adopted") > 0).alias("is_placeholder"),
+        F.sum("n_adopted").alias("n_adopted"),
+    )
+
 
 def keep_newest_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -125,7 +168,7 @@ def fill_missing_categories(
     training = products.where(F.col("updated_at") < F.lit(train_before).cast("timestamp_ntz"))
     predictor = LabelPredictor.fit(training, ["product_name", "brand"], "category")
     filled = F.coalesce("category", "predicted")
-    predicted = predictor.predict(products)
+    predicted = materialize(predictor.predict(products))
     completed = predicted.withColumn("category", filled).drop("predicted")
     save_tables({"products": completed}, output_folder(spark, out_dir))
     return predicted.select(

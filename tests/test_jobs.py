@@ -50,9 +50,10 @@ def test_job_returns_what_its_sql_states(runs, databases, name, database):
         assert_matches_sql(result, databases[database], QUERIES[name])
 
 
-def test_only_estimating_and_learning_jobs_lack_sql():
+def test_only_jobs_with_tests_of_another_kind_lack_sql():
     assert {name for name, query in QUERIES.items() if query is None} == {
         "draw_test_database",
+        "dump_wholesale",
         "estimate_hot_parents",
         "estimate_key_counts",
         "estimate_value_ranges",
