@@ -86,4 +86,7 @@ def range_number(key: Column, splitters: Sequence, key_type: str) -> Column:
 def random_rows(rows: DataFrame, at_most: int, seed: int = 0) -> DataFrame:
     """A uniform sample of ``rows`` that does not depend on how they are partitioned."""
     columns = [quoted(name) for name in rows.columns]
-    return rows.orderBy(F.xxhash64(F.lit(seed), *columns), *columns).limit(at_most)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
+    # Unfiltered, every task would send its own ``at_most`` rows to the one that picks the lowest.
+    likely = rows.where(draw < (4 * at_most + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw, *columns).limit(at_most)

@@ -92,7 +92,7 @@ def fingerprinter(
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal signatures among those that either fingerprint has; 1 if neither has any."""
+    """The share of equal signatures among those that either side has; 1 if neither has any."""
     compared = F.zip_with(left, right, lambda a, b: F.when((a != 0) | (b != 0), a == b))
     n_equal, n_compared = F.size(F.filter(compared, lambda x: x)), F.size(F.array_compact(compared))
     return F.coalesce(F.try_divide(n_equal, n_compared), F.lit(1.0))
@@ -128,7 +128,7 @@ def _signatures(
         data = terms[chosen].astype("<u8").tobytes()
         bounds = 8 * np.searchsorted(owners[chosen], np.arange(len(texts) + 1))
         spans = pairwise(bounds.tolist())
-        return [xxhash.xxh64_intdigest(data[start:end]) if start < end else 0 for start, end in spans]
+        return [xxhash.xxh64_intdigest(data[low:high]) if low < high else 0 for low, high in spans]
 
     entries = np.searchsorted(lexicon, terms)
     known = entries < len(lexicon)

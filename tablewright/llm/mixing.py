@@ -101,7 +101,7 @@ def train_domain_classifier(
         .join(F.broadcast(random_rows(labels.dropna(), max_examples)), "doc_id")
         .select("domain", features("text").alias("features"))
     )
-    sample = random_rows(materialize(examples), max_examples).toArrow()
+    sample = examples.orderBy(F.xxhash64("features"), "domain").limit(max_examples).toArrow()
     if not len(sample):
         return DomainClassifier(("unknown",), np.zeros((2**FEATURE_BITS, 1)), np.zeros(1))
 
@@ -148,12 +148,13 @@ def fit_mixture(
     if min([budget, max_rate, *weights.values()]) < 0:
         raise ValueError("weights, budget and max_rate must not be negative")
     spark, domains = docs.sparkSession, classifier.domains
+    classify = text_function(spark, classifier.posteriors, "array<double>")
     memberships = materialize(
         id_and_text(docs, id_column, text_column).select(
             "doc_id",
             row_hash(),
             token_count(spark, F.col("text"), tokenizer_path).alias("n_tokens"),
-            text_function(spark, classifier.posteriors, "array<double>")("text").alias("posteriors"),
+            classify("text").alias("posteriors"),
         )
     )
     moments = _summed(memberships, _second_moments, len(domains), len(domains))
@@ -200,7 +201,8 @@ def _features(texts: pa.Array) -> np.ndarray:
     buckets = pairs * np.uint32(0x9E3779B1) >> np.uint32(32 - FEATURE_BITS)
     rows = np.repeat(np.arange(len(texts)) << FEATURE_BITS, np.diff(offsets))
     counts = np.bincount(rows + buckets, minlength=len(texts) << FEATURE_BITS)
-    return np.sqrt(counts.reshape(-1, 2**FEATURE_BITS) / np.diff(offsets)[:, None], dtype=np.float32)
+    frequencies = counts.reshape(-1, 2**FEATURE_BITS) / np.diff(offsets)[:, None]
+    return np.sqrt(frequencies, dtype=np.float32)
 
 
 def _second_moments(tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:

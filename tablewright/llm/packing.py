@@ -72,7 +72,8 @@ class RoundRobin:
             self.sent(other, rounds + (other < queue)) * (other != queue)
             for other in range(len(self.quanta))
         )
-        stretch, begin, size, from_others = np.array([stretch, begin, size, from_others])[:, size > 0]
+        turns = np.array([stretch, begin, size, from_others])
+        stretch, begin, size, from_others = turns[:, size > 0]
         # Turns with nothing between them, as when all other queues have run dry, are one part.
         heads = run_bounds(stretch, from_others)[:-1]
         return stretch[heads], (begin + from_others)[heads], np.add.reduceat(size, heads)
@@ -127,7 +128,9 @@ def pack_documents(
     return map_batches(placed, cut, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 4096, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 4096, pad_id: int = 0
+) -> DataFrame:
     """Each ``sequence_id`` with its padded ``ids``, ``n_tokens``, and the pieces' ``offsets``."""
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), sequence_length))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

@@ -12,6 +12,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable, Iterator
 from enum import IntEnum
 from pathlib import Path
 
@@ -28,6 +29,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # No valid text holds this byte. Followed by a continuation byte, it stands for a special token.
 SPECIAL_MARK = 0xFF
 
+_GROUP_BYTES = 12 * 2**20
+
 # The settings, as a tokenizer file spells them, that the transducers implement.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -43,6 +46,8 @@ _PRE_TOKENIZERS = [
 Kind = IntEnum("Kind", "SPACE DIGIT SIGN QUOTE CONTINUATION LETTER STMD RV E L", start=0)
 State = IntEnum("State", "BETWEEN WORD SIGNS QUOTE QUOTE_RV QUOTE_L", start=0)
 
+_CONTRACTION_ENDS = [(State.QUOTE, Kind.STMD), (State.QUOTE_RV, Kind.E), (State.QUOTE_L, Kind.L)]
+
 # What a transition emits: a piece starts at this byte, or turns out to start at the one before.
 _HERE, _BEFORE = 1, 2
 
@@ -81,7 +86,7 @@ def _transition(state: State, kind: Kind) -> tuple[State, int]:
         return state, 0
     if state == State.QUOTE and kind in (Kind.RV, Kind.L):
         return State.QUOTE_RV if kind == Kind.RV else State.QUOTE_L, 0
-    if (state, kind) in [(State.QUOTE, Kind.STMD), (State.QUOTE_RV, Kind.E), (State.QUOTE_L, Kind.L)]:
+    if (state, kind) in _CONTRACTION_ENDS:
         return State.BETWEEN, 0
     if state in (State.QUOTE_RV, State.QUOTE_L):
         following, emitted = _transition(State.WORD, kind)
@@ -153,11 +158,23 @@ class Splitter:
         self._probed, self._simple = np.zeros((2, 0x110000), bool)
         self._kind_of_character = np.zeros(0x110000, np.uint8)
 
-    def distinct_pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct pieces, the run of their numbers through all texts, and its offsets."""
-        pieces, counts = zip(*map(self.split, blocks(texts)))
-        numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-        return numbered.dictionary, numbered.indices.to_numpy(), offsets_of(np.concatenate(counts))
+    def per_piece(
+        self, texts: pa.Array, compute: Callable[[pa.Array], pa.Array]
+    ) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """For each block of ``texts``, a value per piece and the offsets of the texts among them.
+
+        ``compute`` gives the values. It sees a piece once, however often nearby texts hold it.
+        """
+        for group in blocks(texts, _GROUP_BYTES):
+            pieces, counts = zip(*map(self.split, blocks(group)))
+            # Empty chunks do not survive the encoding, so the numbers are cut up again below.
+            numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+            del pieces
+            values = pa.concat_arrays([compute(block) for block in blocks(numbered.dictionary)])
+            done = 0
+            for offsets in map(offsets_of, counts):
+                yield values.take(numbered.indices.slice(done, offsets[-1])), offsets
+                done += offsets[-1]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all ``texts`` in a row, and how many each text has."""
@@ -200,10 +217,7 @@ class Splitter:
         specials = "|".join(map(re.escape, sorted(self._marks, key=len, reverse=True)))
         parts = re.split(f"({specials})", text) if specials else [text]
         normalise = self.library.normalizer.normalize_str
-        return b" ".join(
-            self._marks.get(part) or b" ".join(normalise(line).encode() for line in part.split("\n"))
-            for part in parts
-        )
+        return b" ".join(self._marks.get(part) or normalise(part).encode() for part in parts)
 
     def _wide_characters(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position and code point of every character beyond ASCII."""

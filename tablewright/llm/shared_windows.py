@@ -110,7 +110,8 @@ def _windows(docs: pa.RecordBatch, window: int) -> Records:
     n_windows = np.maximum(words.counts - window + 1, 0)
     begins = ranges(words.first[:-1], n_windows)
     places = (begins - np.repeat(words.first[:-1], n_windows)).astype(np.int32)
-    return Records(scramble(hashes[begins]), np.repeat(docs["doc_id"].to_numpy(), n_windows), places)
+    owners = np.repeat(docs["doc_id"].to_numpy(), n_windows)
+    return Records(scramble(hashes[begins]), owners, places)
 
 
 def _settle(records: Records) -> tuple[np.ndarray, Records, Records]:
@@ -140,7 +141,8 @@ def _settle_bucket(packed: pa.Table, n_buckets: int) -> pa.Table:
     _, candidates, references = _settle(Records.unpack(packed, _UNSETTLED))
     found = [candidates.pack(_CANDIDATE, n_buckets), references.pack(_REFERENCE, n_buckets)]
     found = pa.Table.from_batches(found)
-    return pa.concat_tables([found, packed.filter(pc.field("role") != _UNSETTLED).cast(found.schema)])
+    settled_earlier = packed.filter(pc.field("role") != _UNSETTLED)
+    return pa.concat_tables([found, settled_earlier.cast(found.schema)])
 
 
 def _stretches(packed: pa.Table) -> pa.Table:

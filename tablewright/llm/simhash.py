@@ -13,6 +13,7 @@ when a bit of that block does. Fingerprints ``d`` bits apart therefore agree exa
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -23,15 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import constant_array, id_and_text, row_hash
-from tablewright.llm.tasks import ranges, text_function
+from tablewright.llm.tasks import map_batches, ranges, text_function
 from tablewright.llm.words import ASCII_LOWER_CASE, split_words
 from tablewright.operators.duplicates import connected_components
 from tablewright.operators.joins import lookup
-from tablewright.sources.scratch import materialize
+from tablewright.sources.scratch import materialize, materialize_measured
 
 SHINGLE_SEED = 42
 MAX_DISTANCE = 4
+LINKS_PER_TASK = 500_000
 
+_LINKS = "a long, b long"
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
@@ -89,8 +92,12 @@ def find_near_duplicates(
     prints = materialize(texts.select("doc_id", fingerprint, row_hash()))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
 
-    nodes = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
-    members = lookup(distinct, nodes, {"fingerprint": "node"})
+    links = link_fingerprints(distinct.select("fingerprint"), max_distance)
+    links, counts = materialize_measured(links, links=F.count("*"))
+    # Contracting each task's links beforehand leaves few for the passes over the whole graph.
+    stars = map_batches(links.coalesce(counts["links"] // LINKS_PER_TASK + 1), _stars, _LINKS)
+    nodes = connected_components(stars).withColumnRenamed("node", "fingerprint")
+    members = distinct.join(nodes, "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lookup(members, names, "component").withColumnRenamed("component", "group")
@@ -178,6 +185,20 @@ def _links_by_midpoint(crowd: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes as those given: from each to the lowest that it reaches."""
+    ends = np.hstack([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes = np.unique(ends)
+    ends, roots = np.searchsorted(nodes, ends), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"a": nodes, "b": nodes[roots]})
+
+
 def _distance_to(pivot: int) -> str:
     return f"bit_count(fingerprint ^ {_signed(pivot)}L)"
 

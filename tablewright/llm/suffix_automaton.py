@@ -41,7 +41,9 @@ class SuffixAutomaton:
                 matched = lengths[state]
             yield matched
 
-    def repeated_spans(self, words: Sequence[bytes], doc_id: int, min_words: int) -> list[list[int]]:
+    def repeated_spans(
+        self, words: Sequence[bytes], doc_id: int, min_words: int
+    ) -> list[list[int]]:
         """Start and end of the maximal spans covered by matches of at least ``min_words``."""
         spans: list[list[int]] = []
         for end, matched in enumerate(self.matching_statistics(words, doc_id), 1):

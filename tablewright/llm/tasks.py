@@ -24,7 +24,14 @@ def column_function(
 ) -> Callable[..., Column]:
     """``compute``, which maps Arrow arrays to one of equal length, as a function of columns."""
     supply_package(spark)
-    return F.arrow_udf(lambda *arrays: compute(*arrays), result_type)
+
+    def by_batch(*arrays):
+        result = compute(*arrays)
+        # A worker outlives its task, and would sit on its peak memory beside later stages.
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return F.arrow_udf(by_batch, result_type)
 
 
 def text_function(
@@ -109,7 +116,8 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of the ``values`` between consecutive ``offsets``, without copying them."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -68,9 +68,11 @@ class TokenCounter:
         self.merger = MergeTransducer(json.loads(definition)["model"], max_transitions)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pieces, numbers, offsets = self.splitter.distinct_pieces(texts)
-        counts = np.fromiter(map(self.merger.count, pieces.to_numpy(False)), np.int32, len(pieces))
-        return np.diff(offsets_of(counts[numbers])[offsets])
+        by_block = self.splitter.per_piece(texts, self._count_pieces)
+        return np.hstack([np.diff(offsets_of(n.to_numpy())[offsets]) for n, offsets in by_block])
+
+    def _count_pieces(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(map(self.merger.count, pieces.to_numpy(zero_copy_only=False)), pa.int32())
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +99,7 @@ class MergeTransducer:
             stem = token.removesuffix(model["end_of_word_suffix"])
             return bytes(byte_of[character] for character in stem) + _WORD_END * (stem != token)
 
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._ranks = {(spelled(a), spelled(b)): rank for rank, (a, b) in enumerate(merges)}
         self._tokens = {a + b for a, b in self._ranks}
         self._beginnings = {

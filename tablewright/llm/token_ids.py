@@ -46,10 +46,11 @@ class Encoder:
         self._ends_piece = np.array([token.endswith(suffix) for token in tokens])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces, numbers, offsets = self._splitter.distinct_pieces(texts)
-        encoded = pa.concat_arrays([self._encode_pieces(block) for block in blocks(pieces)])
-        data, piece_offsets = flat_bytes(encoded.take(numbers))
-        return binary_array(data, piece_offsets[offsets])
+        by_text = []
+        for by_piece, offsets in self._splitter.per_piece(texts, self._encode_pieces):
+            data, piece_offsets = flat_bytes(by_piece)
+            by_text.append(binary_array(data, piece_offsets[offsets]))
+        return pa.concat_arrays(by_text)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         data, offsets = spaced_bytes(pieces)

@@ -117,8 +117,8 @@ def train_toxicity_model(
     )
     split = map(split_terms, blocks(texts))
     coded = [text for words in split for text in np.split(words.hashes(), words.first[1:])[:-1]]
-    originals = _without_near_copies(coded)
-    coded, is_toxic, weights = [coded[i] for i in originals], is_toxic[originals], weights[originals]
+    kept = _without_near_copies(coded)
+    coded, is_toxic, weights = [coded[i] for i in kept], is_toxic[kept], weights[kept]
     dictionaries = Dictionaries.train(coded, is_toxic)
     if not is_toxic.any():
         return ToxicityModel(dictionaries, _CODE_BYTES, np.array([-20.0, 0, 0]))

@@ -26,7 +26,8 @@ def odd_rows(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, long and unusual texts; repeated rows; null, shared and extreme ids."""
     rng = random.Random(0)
     repeated = prose(rng, 30)
-    texts = [None, "", " \t\r\n\v\f", "x", prose(rng, 60_000), "y" * 300_000, "ΟΔΟΣ İ ß 😀\u00a0漢\0字"]
+    texts = [None, "", " \t\r\n\v\f", "x", "ΟΔΟΣ İ ß 😀\u00a0漢\0字"]
+    texts += [prose(rng, 60_000), "y" * 300_000]
     return [
         *enumerate(texts, first_id),
         *[(first_id - 1, repeated)] * 2,
@@ -40,7 +41,7 @@ def odd_rows(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
-    """A frame of ``doc_id``, ``text`` and ``more`` columns, with many that the operators must ignore."""
+    """A frame of ``doc_id``, ``text`` and ``more`` columns, and many that must be ignored."""
     docs = frame(spark, f"doc_id long, text string{more}", rows)
     return docs.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("unrelated")))
 

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -35,17 +36,18 @@ def test_groups_equal_a_brute_force_although_they_span_ranges(spark, prefer_long
 
 
 def test_a_third_of_all_rows_as_copies_is_spread_over_the_ranges(spark, monkeypatch):
-    written, materialize = [], exact_dedup.materialize
-    monkeypatch.setattr(exact_dedup, "materialize", lambda df: written.append(df) or materialize(df))
+    write_runs = Mock(wraps=exact_dedup.materialize)
+    monkeypatch.setattr(exact_dedup, "materialize", write_runs)
     docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'copy', hex(id)) AS text")
     with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
         found = find_exact_duplicates(docs)
     assert_rows(found.where("group_size > 1 AND kept").select("doc_id", "group_size"), [(0, 2000)])
-    assert max(Counter(written[0].toArrow()["range"].to_pylist()).values()) < 600
+    assert max(Counter(write_runs.call_args.args[0].toArrow()["range"].to_pylist()).values()) < 600
 
 
 def test_columns_may_have_any_name_and_nothing_need_be_ignored(spark):
-    docs = frame(spark, "`a.b` int, `c d` string, text int", [(2, "x", 0), (1, "x ", 0), (3, "x", 0)])
+    rows = [(2, "x", 0), (1, "x ", 0), (3, "x", 0)]
+    docs = frame(spark, "`a.b` int, `c d` string, text int", rows)
     found = find_exact_duplicates(docs, ignore=None, id_column="a.b", text_column="c d")
     assert_rows(found.select("doc_id", "keep_id"), [(1, 1), (2, 2), (3, 2)])
 

@@ -52,7 +52,8 @@ def test_first_signature_hashes_the_sorted_lexicon_terms(spark, rows, lexicon):
 
     prints = fingerprint_documents(corpus(spark, rows), lexicon)
     expected = [(doc_id, signature(text), 32 * 16) for doc_id, text in rows]
-    assert_rows(prints.select("doc_id", F.get("fingerprint", 0), F.length(as_hex("fingerprint"))), expected)
+    found = prints.select("doc_id", F.get("fingerprint", 0), F.length(as_hex("fingerprint")))
+    assert_rows(found, expected)
 
 
 def test_likeness_ignores_noise_and_falls_as_more_is_replaced(spark, rows, lexicon):

@@ -79,7 +79,8 @@ def test_odd_rows_each_get_a_rate(spark, classifier, encode):
 
 def test_without_labels_rates_stay_equal_and_without_documents_there_are_none(spark, docs):
     blind = train_domain_classifier(docs, frame(spark, "doc_id long, domain string"))
-    assert {row.rate for row in fit_mixture(docs, blind, {"a": 1}, budget=0.5).rates.collect()} == {0.5}
+    rates = fit_mixture(docs, blind, {"a": 1}, budget=0.5).rates.collect()
+    assert {row.rate for row in rates} == {0.5}
     assert fit_mixture(corpus(spark, []), blind, {"unknown": 1}).rates.collect() == []
 
 

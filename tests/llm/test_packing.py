@@ -56,7 +56,8 @@ def test_any_stretch_is_served_as_by_a_loop_with_deficit_counters():
     schedule, stream = RoundRobin(np.array(quanta), np.array(sizes)), [None] * sum(sizes)
     for queue, size in enumerate(sizes):
         for begin in range(0, size, 17):
-            _, places, lengths = schedule.serve(*np.array([[queue], [begin], [min(begin + 17, size)]]))
+            stretch = np.array([[queue], [begin], [min(begin + 17, size)]])
+            _, places, lengths = schedule.serve(*stretch)
             for place, length in zip(places, lengths):
                 stream[place : place + length] = [queue] * length
     assert stream == expected

@@ -23,7 +23,7 @@ FRAGMENTS = [
 @pytest.fixture(scope="module")
 def tricky_texts():
     rng = random.Random(6)
-    characters = [chr(rng.choice([*range(0xD800), *range(0xE000, 0x20000)][::37])) for _ in range(99)]
+    characters = list(map(chr, rng.sample([*range(0xD800), *range(0xE000, 0x20000)], 300)))
     mixed = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(25))) for _ in range(3000)]
     unusual = ["".join(rng.choices([*characters, *"a' "], k=4)) for _ in range(500)]
     return [*mixed, *unusual, "a" * 5000, "!" * 3001, "ha" * 999, "we'll " * 50_000]

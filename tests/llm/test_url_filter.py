@@ -47,7 +47,7 @@ def test_model_recognises_unseen_urls_by_host_or_path_without_a_shuffle(spark, c
 
     def url(blocked):
         parts = [prose(rng, 1) for _ in range(4)]
-        parts[rng.randrange(4)] += rng.choice(["casino", "pills"] if blocked else ["news", "wiki", ""])
+        parts[rng.randrange(4)] += rng.choice(["casino", "pills"] if blocked else ["news", ""])
         return "https://{}-{}.example.com/{}/{}".format(*parts)
 
     labels = [rng.random() < 0.3 for _ in range(1200)]
@@ -62,7 +62,8 @@ def test_model_recognises_unseen_urls_by_host_or_path_without_a_shuffle(spark, c
 
 def test_without_examples_nothing_is_blocked_and_without_pages_nothing_is_judged(spark):
     model = train_url_model(frame(spark, "url string, blocked boolean", [("x://a/", None)]))
-    assert_rows(judged(spark, ["x://a/"], model).select("verdict", "block_probability"), [("allow", 0)])
+    verdicts = judged(spark, ["x://a/"], model)
+    assert_rows(verdicts.select("verdict", "block_probability"), [("allow", 0)])
     assert judged(spark, [], model, RULES).collect() == []
 
 
