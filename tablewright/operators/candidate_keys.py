@@ -79,10 +79,11 @@ def _faults(rows: DataFrame, masks: Sequence[int]) -> list[DataFrame]:
     pairs = [mask for mask in masks if mask.bit_count() == 2]
     counts, repeating_rows = materialize_measured(
         _narrow_counts(rows, [mask for mask in masks if mask.bit_count() <= 2]),
-        **{f"of_{mask}": F.expr(f"zeroifnull(sum(if(mask = {mask}, n, 0)))") for mask in [0, *pairs]},
+        **{f"of_{p}": F.expr(f"zeroifnull(sum(if(mask = {p}, n, 0)))") for p in [0, *pairs]},
     )
     patterns, repeats = counts.where("mask = 0"), counts.where("mask > 0").drop("nulls", "n")
-    null_rows = patterns.selectExpr("nulls", "n AS n_null_rows", f"explode({_masks(masks)}) AS mask")
+    each_mask = f"explode({_masks(masks)}) AS mask"
+    null_rows = patterns.selectExpr("nulls", "n AS n_null_rows", each_mask)
 
     wider = defaultdict(list)
     for mask in masks:

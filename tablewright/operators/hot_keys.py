@@ -22,7 +22,7 @@ _UNKNOWN_BYTES = 2**62
 
 
 def hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The at most ``1 / MIN_HOT_SHARE`` values of an integer expression that are hot in ``rows``."""
+    """The hot values of an integer expression; there are ``1 / MIN_HOT_SHARE`` at most."""
     size = input_bytes(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(partitions, round(1 / MIN_HOT_SHARE))

@@ -53,7 +53,7 @@ class Leg:
 def charge_accounts(
     charges: DataFrame, accounts: DataFrame, key: str, order: Order, amount: str, balance: str
 ) -> DataFrame:
-    """``charges`` with ``outcome`` and ``balance_after``, each account's taking effect in ``order``.
+    """``charges`` with ``outcome`` and ``balance_after``, applied per account in ``order``.
 
     A charge is ``invalid`` without an ``amount`` or an account, ``refused`` if the amount is above
     zero and above the balance, and otherwise ``posted``. A negative amount is a credit. Balances

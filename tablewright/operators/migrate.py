@@ -51,7 +51,8 @@ class Database:
 
     def with_table(self, table: Table, rows: DataFrame) -> Database:
         declared = {each.name: each for each in self.model} | {table.name: table}
-        return Database(Model(*declared.values()), {**self.tables, table.name: conform(rows, table)})
+        tables = {**self.tables, table.name: conform(rows, table)}
+        return Database(Model(*declared.values()), tables)
 
     def with_column_replaced(
         self, name: str, column: str, by: Mapping[str, tuple[str, Column]], moved: Mapping[str, str]
@@ -72,8 +73,8 @@ class Database:
             constraints = [_followed(each, table.name, name, moved) for each in table.constraints]
             return Table(table.name, types if table is old else table.columns, constraints)
 
-        model = Model(*map(followed, self.model))
-        return Database(model, self.tables).with_table(model[name], self.tables[name].select(values))
+        model, rows = Model(*map(followed, self.model)), self.tables[name].select(values)
+        return Database(model, self.tables).with_table(model[name], rows)
 
     def lacks(self, name: str, column: str, successors: Names = ()) -> bool:
         """Whether ``column`` is gone already, in which case its ``successors`` must be there."""
@@ -98,7 +99,7 @@ class Rename:
 
 @dataclass(frozen=True)
 class Retype:
-    """Give ``column`` a new type and, if stated, a new name and a ``value`` computed from the row."""
+    """Give ``column`` a new type and, if stated, a new name and a computed ``value``."""
 
     column: str
     sql_type: str
@@ -167,11 +168,9 @@ class SplitList:
         parent.require_columns(key)
         element_type = parent.schema[self.column].dataType.elementType.simpleString()
         columns = {part: parent.columns[part] for part in key}
-        child = Table(
-            self.child,
-            columns | {self.position: "int", self.element: element_type},
-            [*primary_key("id", [*key, self.position]), ForeignKey(name, key, name, key, "cascade")],
-        )
+        columns |= {self.position: "int", self.element: element_type}
+        child = Table(self.child, columns, primary_key("id", [*key, self.position]))
+        child = child.constrained(ForeignKey(name, key, name, key, "cascade"))
         elements = F.posexplode(quoted(self.column)).alias(self.position, self.element)
         rows = database.tables[name].select(*key, elements).where(F.col(self.element).isNotNull())
         rows = rows.withColumn(self.position, F.col(self.position) + 1)
@@ -224,7 +223,7 @@ def _refuse_violations(before: Model, after: Database) -> None:
         for rule in (each for each in table.constraints if isinstance(each, Rule)):
             # Analysing a rule fails if it still needs a column that is gone.
             after.tables[table.name].where(rule.predicate)
-        new = [each for each in table.constraints if (table.name, each.name, each.kind) not in known]
+        new = [c for c in table.constraints if (table.name, c.name, c.kind) not in known]
         return replace(table, constraints=new)
 
     declared = Model(*map(with_new_constraints, after.model))
@@ -234,7 +233,9 @@ def _refuse_violations(before: Model, after: Database) -> None:
             raise MigrationRefused({f"{row[0]}.{row[1]}": row.violations for row in sorted(broken)})
 
 
-def _followed(constraint: Constraint, owner: str, name: str, moved: Mapping[str, str]) -> Constraint:
+def _followed(
+    constraint: Constraint, owner: str, name: str, moved: Mapping[str, str]
+) -> Constraint:
     """A constraint of the table ``owner``, after columns of the table ``name`` have moved."""
     if isinstance(constraint, Rule):
         if owner != name:

@@ -71,7 +71,7 @@ class OrderedGroups:
         return replace(self, sliced=self.sliced.where(condition))
 
     def numbered(self, name: str) -> OrderedGroups:
-        """Add the column ``name``, which runs from 1 through all groups. Use it before ``where``."""
+        """Add the column ``name``, running from 1 through all groups. Use it before ``where``."""
         return replace(self, sliced=self.sliced.withColumn(name, _row_number(self.sliced)[0]))
 
     def rows(self) -> DataFrame:

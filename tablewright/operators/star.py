@@ -1,7 +1,7 @@
 """Loading a star schema: dimensions with surrogate keys, and facts that point into them.
 
-Every dimension has one row with the key ``UNKNOWN`` and otherwise nulls. Facts without a match point
-to it, so each key of a fact matches exactly one row, and no fact is lost in a join.
+Every dimension has one row with the key ``UNKNOWN`` and otherwise nulls. Facts without a match
+point to it, so each key of a fact matches exactly one row, and no fact is lost in a join.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ UNKNOWN = 0
 
 
 def plain_dimension(rows: DataFrame, key: Names, surrogate: str) -> DataFrame:
-    """One of ``rows`` per complete ``key``, numbered from 1 in ``surrogate``, and the unknown row."""
+    """One of ``rows`` per complete ``key``, numbered in ``surrogate``, and the unknown row."""
     members = latest_rows(rows.where(filled(key)), key, order=())
     return _with_unknown(number_rows(members, as_names(key), surrogate), surrogate)
 
@@ -45,12 +45,13 @@ def versioned_dimension(
         .annotate(following={"valid_to": F.col(log.at)})
         .rows()
         .where("NOT deleted")
+        .drop("deleted")
     )
-    return _with_unknown(versions.drop("deleted").withColumnRenamed(log.at, "valid_from"), surrogate)
+    return _with_unknown(versions.withColumnRenamed(log.at, "valid_from"), surrogate)
 
 
 def point_to(facts: DataFrame, dimension: DataFrame, key: Names, surrogate: str) -> DataFrame:
-    """``facts`` with the ``surrogate`` key of the row of a plain dimension that has their ``key``."""
+    """``facts`` with the ``surrogate`` key that a plain dimension has for their ``key``."""
     found = lookup(facts, dimension.select(*as_names(key), surrogate), key)
     return found.fillna(UNKNOWN, [surrogate])
 

@@ -256,7 +256,7 @@ def migrate_buyers(
     out_dir: str | None = None,
     changes: Sequence[Change] = SECOND_BUYER_LAYOUT,
 ) -> DataFrame:
-    """Move the buyers to their second layout as one new version, and list them with their phones."""
+    """Move the buyers to their second layout in one version, and list them with their phones."""
     model, store = Model(BUYERS), VersionStore(spark, output_folder(spark, out_dir))
     tables = load_tables(spark, data_dir, model)
     tables = migrate(model, tables, "buyers", changes, store, "second-buyer-layout").tables

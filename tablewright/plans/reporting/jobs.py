@@ -280,8 +280,8 @@ def refreshed_monthly_sales(
 
     Load 0 holds the invoices recorded before the first of ``load_starts``, and so on. Late invoices
     correct earlier months; months without new invoices are not rewritten. A later run with the same
-    ``out_dir`` takes in just the invoices that are new, and whatever its ``load_starts``, the result
-    equals a summary built afresh.
+    ``out_dir`` takes in just the invoices that are new, and whatever its ``load_starts``, the
+    result equals a summary built afresh.
     """
     view = StoredView(
         VersionStore(spark, output_folder(spark, out_dir)),

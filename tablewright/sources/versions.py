@@ -65,8 +65,9 @@ class Version:
             raise KeyError(f"version {self.number} of {self.store.root} has no table {name}")
         folders = list(self.folders(name))
         if partitions is not None:
-            naming = self.store.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-            wanted = {naming.getPartitionPathString(_PARTITION, value) for value in partitions}
+            catalog = self.store.spark._jvm.org.apache.spark.sql.catalyst.catalog
+            folder_name = catalog.ExternalCatalogUtils.getPartitionPathString
+            wanted = {folder_name(_PARTITION, value) for value in partitions}
             folders = [folder for folder in folders if _last_name(folder) in wanted]
         return self._read_folders(name, folders)
 

@@ -2,7 +2,7 @@
 
 A stream-to-stream join would keep every child in its state and give all children of a hot parent to
 one task. Here the state is an aggregate per key: when its parent first came, and how many children
-it has had. A batch thus reads only its own rows and their keys' state, however long the stream runs.
+it has had. A batch reads only its own rows and their keys' state, however long the stream runs.
 """
 
 from __future__ import annotations

@@ -23,7 +23,8 @@ def test_dumped_rows_load_into_another_database_unchanged(spark, databases, tmp_
     with duckdb.connect() as restored:
         restored.execute("".join([definitions, *rows]))
         for query in (f"FROM {table.name}" for table in jobs.DUMPED_MODEL):
-            assert_rows(restored.sql(query).to_arrow_table(), query_duckdb(databases["awkward"], query))
+            original = query_duckdb(databases["awkward"], query)
+            assert_rows(restored.sql(query).to_arrow_table(), original)
 
 
 def test_script_is_spelled_the_same_in_any_time_zone(spark, tmp_path):
@@ -45,11 +46,12 @@ def test_script_is_spelled_the_same_in_any_time_zone(spark, tmp_path):
         dump_database(Model(table), {"t": rows}, str(tmp_path))
     _, inserts, alterations = script_files(tmp_path)
     assert inserts == (
-        "INSERT INTO t VALUES (-1, 0.50, DATE '0987-03-09', TIMESTAMP '2024-03-10 02:30:00.000000', "
+        "INSERT INTO t VALUES (-1, 0.50, DATE '0987-03-09', "
+        "TIMESTAMP '2024-03-10 02:30:00.000000', "
         "TIMESTAMP WITH TIME ZONE '2024-03-10 07:00:00.000120+00:00', ROW(NULL, TRUE), "
         "ARRAY['it''s \\\n', '', 'NULL', NULL], ARRAY[]);\n"
     )
-    assert [line.removeprefix("ALTER TABLE t ADD CONSTRAINT ") for line in alterations.splitlines()] == [
+    assert alterations.replace("ALTER TABLE t ADD CONSTRAINT ", "").splitlines() == [
         '"t_id_filled_not_null" CHECK ("id" IS NOT NULL);',
         '"t_r_rule" CHECK (price > 0);',
         '"t_id_unique_unique" UNIQUE ("id");',

@@ -38,9 +38,11 @@ def test_busy_accounts_span_tasks_and_still_equal_a_loop(spark, spread, tmp_path
 
 def test_saved_balances_are_the_old_ones_less_what_was_posted(spark, databases, tmp_path):
     ledger = charge_invoice_batch(spark, databases["awkward"], str(tmp_path)).collect()
-    expected = {row["buyer_id"]: row for row in query_duckdb(databases["awkward"], "FROM buyers").to_pylist()}
+    buyers = query_duckdb(databases["awkward"], "FROM buyers").to_pylist()
+    expected = {buyer["buyer_id"]: buyer for buyer in buyers}
     for row in (row for row in ledger if row.outcome == "posted"):
         expected[row.buyer_id]["balance"] = (expected[row.buyer_id]["balance"] or 0) - row.total
     assert_rows(query_duckdb(tmp_path, "FROM buyers"), expected.values())
     unposted = [(row.total, row.outcome) for row in ledger if row.outcome != "posted"]
-    assert_rows(query_duckdb(tmp_path / "quarantine", "SELECT total, outcome FROM invoice_batch"), unposted)
+    quarantined = query_duckdb(tmp_path / "quarantine", "SELECT total, outcome FROM invoice_batch")
+    assert_rows(quarantined, unposted)

@@ -16,9 +16,15 @@ from tablewright.operators.migrate import (
 )
 from tests.support import assert_rows, frame
 
-COLUMNS = {"id": "int", "fee": "decimal(5,2)", "home": "struct<city: string>", "tags": "array<string>"}
+COLUMNS = {
+    "id": "int",
+    "fee": "decimal(5,2)",
+    "home": "struct<city: string>",
+    "tags": "array<string>",
+}
+RULES = [Rule("named", "home.city <> 'id' AND `id` > 0"), NotNull("placed", "home.city")]
 MODEL = Model(
-    Table("club", COLUMNS, [Rule("named", "home.city <> 'id' AND `id` > 0"), NotNull("c", "home.city")]),
+    Table("club", COLUMNS, RULES),
     Table("member", {"id": "int"}, [ForeignKey("club", "id", "club", "id")]),
 )
 CHANGES = [

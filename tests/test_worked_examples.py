@@ -34,12 +34,14 @@ def test_renumbering_breaks_ties_by_old_key_and_clears_orphans(spark):
 
 
 def test_relationship_profile(spark):
-    assert_rows(profile_relationships(FAMILY, family(spark)), [("child", "of", 4, 2, 0, 3, 1.0, 1, 1)])
+    profile = profile_relationships(FAMILY, family(spark))
+    assert_rows(profile, [("child", "of", 4, 2, 0, 3, 1.0, 1, 1)])
 
 
 def test_foreign_key_discovery_counts_distinct_values(spark):
     found = discover_foreign_keys(family(spark), ["child.of", "parent.id"], min_percent=66)
-    expected = [("child.of", "parent.id", 3, 2, True, True), ("parent.id", "child.of", 4, 2, False, False)]
+    expected = [("child.of", "parent.id", 3, 2, True, True)]
+    expected += [("parent.id", "child.of", 4, 2, False, False)]
     assert_rows(found, expected)
 
 
@@ -56,7 +58,8 @@ def places(spark):
 
 
 def test_dependency_check_gives_a_tie_to_the_lowest_value(spark):
-    assert_rows(checks.check_functional_dependency(places(spark), "code", "city"), [(1, 5, 3, "x", 3)])
+    conflicts = checks.check_functional_dependency(places(spark), "code", "city")
+    assert_rows(conflicts, [(1, 5, 3, "x", 3)])
 
 
 def test_dependency_discovery_measures_both_directions(spark):
@@ -69,14 +72,16 @@ def test_stored_total_counts_repeats_and_skips_nulls(spark):
     lines = [(1, 2), (1, 2), (2, 2), (2, 2), (2, None), (3, 1), (None, 5), (8, 1)]
     child = frame(spark, "id int, amount int", lines)
     wrong = checks.check_stored_total(parent, child, "id", "total", F.sum("amount"))
-    assert_rows(wrong.select("id", "derived", "difference", "n_children"), [(2, 4, -2, 3), (4, 0, 9, 0)])
+    wrong = wrong.select("id", "derived", "difference", "n_children")
+    assert_rows(wrong, [(2, 4, -2, 3), (4, 0, 9, 0)])
 
 
 def test_comparing_audits(spark):
     constraints = [NotNull("filled", "mail"), Unique("own", "mail")]
     model = Model(Table("t", {"id": "int", "mail": "string"}, constraints))
-    before = frame(spark, "id int, mail string", [(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")])
-    after = frame(spark, "id int, mail string", [(1, "a"), (3, None), (4, "a"), (5, None), (5, None)])
+    ddl = "id int, mail string"
+    before = frame(spark, ddl, [(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")])
+    after = frame(spark, ddl, [(1, "a"), (3, None), (4, "a"), (5, None), (5, None)])
     effects = compare_audits(model, {"t": before}, {"t": after}, {"t": "id"})
     expected = [("own", 1, "remaining"), ("own", 2, "resolved"), ("own", 4, "introduced")]
     expected += [("filled", 3, "remaining"), ("filled", 4, "resolved"), ("filled", 5, "introduced")]
