@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -206,9 +207,10 @@ def _keys(df: DataFrame, facts: TableFacts, tolerance: float, max_width: int) ->
     def nominee(columns: Sequence[str], summary: Row) -> _Nominee:
         return _Nominee(facts.name, Unique(_name(*columns, "unique"), columns), summary.filled)
 
-    def unlike_a_primary_key(path: str) -> tuple[bool, bool]:
-        named_after_table = facts.name.lower().startswith(path.lower().rpartition("_")[0])
-        return not isinstance(facts.types[path], T.IntegralType), not named_after_table
+    def unlike_a_primary_key(path: str) -> tuple[bool, int]:
+        words = path.lower().split("_")
+        named_after_table = max(len(commonprefix([facts.name.lower(), word])) for word in words)
+        return not isinstance(facts.types[path], T.IntegralType), -named_after_table
 
     eligible = {path: each for path, each in facts.columns.items() if _could_identify(facts, path)}
     singles = [

@@ -79,10 +79,11 @@ def test_two_composite_keys_and_oddly_named_columns_are_found_in_any_column_orde
 
 
 def test_limits_on_codes_and_support_are_the_callers(spark):
-    table = {"t": spark.range(300).selectExpr("string(id % 30) AS code")}
+    table = {"t": spark.range(300).selectExpr("id", "string(id % 30) AS code")}
 
     def rules(**limits):
-        return {each.name for each in suggest_model(table, **limits).model["t"].constraints}
+        constraints = suggest_model(table, **limits).model["t"].constraints
+        return {each.name for each in constraints if each.name.startswith("code")}
 
     assert rules() == {"code_filled", "code_not_blank"}
     assert rules(max_codes=30) == {"code_filled", "code_listed"}
