@@ -47,5 +47,6 @@ def needs_shuffle(rows: DataFrame, other: DataFrame) -> bool:
 def input_bytes(df: DataFrame) -> int:
     """The size of the sources that ``df`` reads, as far as the planner knows it."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    # A set, so that a table which the plan reads several times counts once.
     sizes = {str(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())}
     return sum(map(int, sizes))

@@ -21,8 +21,8 @@ class StoredView:
 
     The view keeps subtotals per ``partition_by``, ``group_by`` and ``distinct``, the columns whose
     distinct values it counts. A subtotal has ``n_rows``, the sum of each column in ``sums`` and the
-    latest ``arrived_at``. The summary has the aggregates ``measures`` over those subtotals, per
-    ``partition_by`` and ``group_by``.
+    latest ``arrived_at``, which is never null. The summary has the aggregates ``measures`` over
+    those subtotals, per ``partition_by`` and ``group_by``.
 
     Every version records the latest arrival that it has taken in, and its rows per partition. A
     refresh therefore never counts a row twice, and leaves the files of untouched partitions alone.

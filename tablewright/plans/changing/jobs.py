@@ -8,7 +8,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.money import money_sum
+from tablewright.functions.money import MONEY_TOTAL, money_sum
 from tablewright.model import ForeignKey, Model, primary_key
 from tablewright.operators.bags import union_all
 from tablewright.operators.cascade import RestrictedDelete, archive_rows, delete_rows
@@ -43,7 +43,6 @@ from tablewright.plans.wholesale_tables import (
 )
 from tablewright.session import in_parallel
 from tablewright.sources.parquet import load_tables, save_tables
-from tablewright.sources.schema import conform
 from tablewright.sources.scratch import materialize
 from tablewright.sources.versions import VersionStore
 
@@ -269,13 +268,14 @@ def charge_invoice_batch(
 ) -> DataFrame:
     """Charge the waiting invoices to prepaid accounts in time order, refusing what is not covered.
 
-    Saves the buyers with their new balances, and quarantines the refused and invalid invoices.
+    Saves the buyers with their new balances, in a type wide enough for any credit, and quarantines
+    the refused and invalid invoices.
     """
     batch, buyers = load_tables(spark, data_dir, [INVOICE_BATCH, BUYERS]).values()
     order = [F.asc_nulls_last(name) for name in ["recorded_at", "invoice_id", "total"]]
     ledger = materialize(charge_accounts(batch, buyers, "buyer_id", order, "total", "balance"))
     charged = update_from_children(
-        buyers,
+        buyers.withColumn("balance", F.col("balance").cast(MONEY_TOTAL)),
         ledger.where("outcome = 'posted'"),
         on="buyer_id",
         totals={"spent": money_sum("total"), "n_posted": F.count("*")},
@@ -284,7 +284,7 @@ def charge_invoice_batch(
     )
     unposted = ledger.where("outcome <> 'posted'").drop("balance_after")
     save_tables(
-        {"buyers": conform(charged, BUYERS), "quarantine/invoice_batch": unposted},
+        {"buyers": charged.select(*buyers.columns), "quarantine/invoice_batch": unposted},
         output_folder(spark, out_dir),
     )
     shown = ["invoice_id", "buyer_id", "recorded_at", "total"]

@@ -37,7 +37,7 @@ class StreamJob:
     def catch_up(self, store: VersionStore) -> Version:
         """Work off everything that has arrived, stop, and return the latest version."""
         self._start(store, availableNow=True).awaitTermination()
-        if not store.change_ids():
+        if not store.version().number:
             draft = store.begin("nothing-arrived")
             self.apply(store.spark.createDataFrame([], self.stream.schema), draft)
             draft.publish()
