@@ -75,7 +75,7 @@ def test_hot_key_is_split_in_a_shuffled_join(spark, skewed, tmp_path, operation)
 def test_key_with_few_but_large_rows_is_seen_among_thousands_of_partitions(spark, capsys):
     large = "array_join(transform(sequence(1, 200), i -> sha2(string(id * i), 256)), '')"
     rows = spark.range(20_000, numPartitions=8).selectExpr(
-        "if(id % 250 = 0, 7, id) AS key", f"if(id % 250 = 0, {large}, '') AS value"
+        "if(id % 250 = 0, 7, id % 20000) AS key", f"if(id % 250 = 0, {large}, '') AS value"
     )
     with settings(spark, {**SMALL_THRESHOLDS, "spark.sql.shuffle.partitions": "2500"}):
         assert "skew=true" in final_plan(lookup(rows, per_key(rows), "key"), capsys)
