@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tablewright.llm.pieces import SPECIAL_MARK, Splitter, byte_alphabet, read_tokenizer
-from tablewright.llm.tasks import binary_array, blocks, column_function, flat_bytes
+from tablewright.llm.tasks import binary_array, column_function, flat_bytes
 from tablewright.llm.words import SPACE, spaced_bytes
 
 

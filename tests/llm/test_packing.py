@@ -3,7 +3,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from tablewright.llm import jobs
 from tablewright.llm.packing import RoundRobin, assemble_sequences, pack_documents
