@@ -7,7 +7,6 @@ rows. Here keys are judged by their number of rows, in a sample of the key colum
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # A key is hot if it has more rows than an even partition, and at least this share of all rows.
 MIN_HOT_SHARE = 0.001

@@ -91,7 +91,8 @@ def test_a_batch_costs_no_more_after_fifty_others(spark, tmp_path):
     assert_rows(outcomes, [("deferred", 490), ("missing", 10)])
     rows_read = [0] * 50
     for stage in stages:
-        rows_read[int(stage.properties["streaming.sql.batchId"])] += sum(stage.scanned)
+        if batch_no := stage.properties.get("streaming.sql.batchId"):
+            rows_read[int(batch_no)] += sum(stage.scanned)
     assert sum(rows_read[34:]) < 1.1 * sum(rows_read[2:18])
     assert all(len(version.folders(name)) < 12 for name in version.manifest)
 
