@@ -35,8 +35,11 @@ CALIBRATION_FOLDS = 4
 # A word is typical of a class if it is this many times as common there as in the other.
 MIN_LIFT = 8
 
+# About so many words may pass for typical by chance. Calibration picks one of these bounds.
+CHANCE_WORDS = (0.05, 3, 100)
+
 _CODE_BYTES = 8
-_THRESHOLDS = range(1, 2 * _CODE_BYTES)
+_THRESHOLDS = (1, 2, 3, 4, 6, 9, 13)
 # Zstandard stores input as it is when it gains little, so every window ends in this many zeros.
 _PADDING_WORDS = 6
 _PARAMETERS = {
@@ -56,12 +59,6 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    @classmethod
-    def train(cls, coded: Sequence[np.ndarray], is_toxic: np.ndarray) -> Dictionaries:
-        toxic = [text for text, label in zip(coded, is_toxic) if label]
-        ordinary = [text for text, label in zip(coded, is_toxic) if not label]
-        return cls(_dictionary(toxic, ordinary), _dictionary(ordinary, toxic))
-
     def gains(self, codes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each window, the bytes that the toxic dictionary saves, and its text's number."""
         n_windows = -(-n_words // WINDOW_WORDS)
@@ -118,11 +115,9 @@ def train_toxicity_model(
     split = map(split_terms, blocks(texts))
     coded = [text for words in split for text in np.split(words.hashes(), words.first[1:])[:-1]]
     kept = _without_near_copies(coded)
-    coded, is_toxic, weights = [coded[i] for i in kept], is_toxic[kept], weights[kept]
-    dictionaries = Dictionaries.train(coded, is_toxic)
-    if not is_toxic.any():
-        return ToxicityModel(dictionaries, _CODE_BYTES, np.array([-20.0, 0, 0]))
-    return ToxicityModel(dictionaries, *_calibrate(coded, is_toxic, weights))
+    if not is_toxic[kept].any():
+        return ToxicityModel(Dictionaries(b"", b""), _CODE_BYTES, np.array([-20.0, 0, 0]))
+    return _calibrated([coded[i] for i in kept], is_toxic[kept], weights[kept])
 
 
 def score_toxicity(
@@ -166,9 +161,42 @@ def _without_near_copies(coded: Sequence[np.ndarray]) -> list[int]:
     return list(representatives.values())
 
 
-def _dictionary(own: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> bytes:
-    typical = _typical_words(own, other)
-    samples = [sample for codes in own if (sample := codes[np.isin(codes, typical)].tobytes())]
+def _train_dictionaries(coded: Sequence[np.ndarray], is_toxic: np.ndarray) -> list[Dictionaries]:
+    """One pair of dictionaries for each entry of ``CHANCE_WORDS``."""
+    postings = [np.unique(codes) for codes in coded]
+    words, entry = np.unique(np.hstack([np.zeros(0, np.uint64), *postings]), return_inverse=True)
+    in_toxic_text = np.repeat(is_toxic, np.array(list(map(len, postings)), int))
+    total = np.bincount(entry)
+
+    def of_class(label: bool) -> list[bytes]:
+        inside = np.bincount(entry[in_toxic_text == label], minlength=len(words))
+        surprise = _surprise(inside, total)
+        own = [codes for codes, toxic in zip(coded, is_toxic) if toxic == label]
+        n_tested = max(np.sum(total > 1), max(CHANCE_WORDS))
+        return [_dictionary(own, words[surprise > np.log(n_tested / n)]) for n in CHANCE_WORDS]
+
+    return list(map(Dictionaries, of_class(True), of_class(False)))
+
+
+def _surprise(inside: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """How typical of a class each word is, of whose ``total`` texts so many are ``inside`` it.
+
+    Chance gives so lopsided a count with a probability below exp(-surprise), by Chernoff's bound.
+    """
+    if not 0 < inside.sum() < total.sum():
+        return np.zeros(len(total))
+    share, outside = inside.sum() / total.sum(), total - inside
+    surprise = inside * np.log(np.maximum(inside, 1) / (total * share))
+    surprise += outside * np.log(np.maximum(outside, 1) / (total * (1 - share)))
+    return surprise * ((inside > 1) & (inside * (1 - share) >= MIN_LIFT * outside * share))
+
+
+def _dictionary(texts: Sequence[np.ndarray], typical: np.ndarray) -> bytes:
+    """A dictionary trained on what the ``typical`` words leave of ``texts``."""
+    if not len(typical):
+        return b""
+    left = (codes[typical[np.searchsorted(typical[:-1], codes)] == codes] for codes in texts)
+    samples = [codes.tobytes() for codes in left if len(codes)]
     # The trainer picks the most useful segments, and needs more text than it has room for.
     if sum(map(len, samples)) <= DICTIONARY_BYTES or len(samples) < 8:
         return b"".join(samples)[-DICTIONARY_BYTES:]
@@ -178,25 +206,6 @@ def _dictionary(own: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> bytes
     return trained.as_bytes()
 
 
-def _typical_words(own: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> np.ndarray:
-    """The words that far more ``own`` texts hold than ``other`` ones, and more than by chance."""
-    postings = [np.unique(codes) for codes in [*own, *other]]
-    n_own, n_all = sum(map(len, postings[: len(own)])), sum(map(len, postings))
-    if not 0 < n_own < n_all:
-        return np.array([], np.uint64)
-    share = n_own / n_all
-    words, inside = np.unique(np.concatenate(postings[: len(own)]), return_counts=True)
-    all_words, all_counts = np.unique(np.concatenate(postings), return_counts=True)
-    total = all_counts[np.searchsorted(all_words, words)]
-    outside = total - inside
-
-    # Chance gives so lopsided a count with a probability below exp(-surprise), by Chernoff's bound.
-    surprise = inside * np.log(inside / (total * share))
-    surprise += outside * np.log(np.maximum(outside, 1) / (total * (1 - share)))
-    lifted = inside * (1 - share) >= MIN_LIFT * outside * share
-    return words[lifted & (inside > 1) & (surprise > np.log(max(np.sum(inside > 1), 2)))]
-
-
 def _compressed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
     # Read as plain content, so that both dictionaries encode with the same entropy tables.
     dictionary = zstandard.ZstdCompressionDict(b"\1" * 8 + content, zstandard.DICT_TYPE_RAWCONTENT)
@@ -211,19 +220,20 @@ def _evidence(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(hits)), np.tanh(hits / 4), 2 * np.sqrt(share)])
 
 
-def _calibrate(
+def _calibrated(
     coded: Sequence[np.ndarray], is_toxic: np.ndarray, weights: np.ndarray
-) -> tuple[int, np.ndarray]:
-    """The window threshold, and the logistic weights, with the least loss out of fold."""
+) -> ToxicityModel:
+    """The dictionaries, window threshold and logistic weights with the least loss out of fold."""
     n_words = np.array([len(codes) for codes in coded])
     folds = np.arange(len(coded)) % CALIBRATION_FOLDS
-    hits = np.zeros((len(_THRESHOLDS), len(coded)))
+    hits = np.zeros((len(CHANCE_WORDS), len(_THRESHOLDS), len(coded)))
     for fold in np.unique(folds):
         seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-        dictionaries = Dictionaries.train([coded[i] for i in seen], is_toxic[seen])
-        gains, owners = dictionaries.gains(np.hstack([coded[i] for i in unseen]), n_words[unseen])
-        for row, threshold in zip(hits, _THRESHOLDS):
-            row[unseen] = np.bincount(owners[gains >= threshold], minlength=len(unseen))
+        codes = np.hstack([coded[i] for i in unseen])
+        for rows, pair in zip(hits, _train_dictionaries([coded[i] for i in seen], is_toxic[seen])):
+            gains, owners = pair.gains(codes, n_words[unseen])
+            for row, threshold in zip(rows, _THRESHOLDS):
+                row[unseen] = np.bincount(owners[gains >= threshold], minlength=len(unseen))
 
     shares, penalty = weights / weights.sum(), 0.02 / len(coded)
 
@@ -236,8 +246,11 @@ def _calibrate(
         fitted = minimise(gradient, np.zeros(3), step=4 / (shares @ evidence**2).sum())
         return shares @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (evidence @ fitted)), fitted
 
-    losses, fitted = zip(*map(fit, hits))
+    losses = np.array([[fit(counts)[0] for counts in rows] for rows in hits])
+    equally_good = losses <= 1.02 * losses.min() + 1 / len(coded)
+    strictest = equally_good.any(axis=1).argmax()
     # Of thresholds that do equally well, the middle one is furthest from both kinds of error.
-    equally_good = np.flatnonzero(np.array(losses) <= 1.01 * min(losses))
-    best = equally_good[len(equally_good) // 2]
-    return _THRESHOLDS[best], fitted[best]
+    thresholds = np.flatnonzero(equally_good[strictest])
+    middle = thresholds[(len(thresholds) - 1) // 2]
+    dictionaries = _train_dictionaries(coded, is_toxic)[strictest]
+    return ToxicityModel(dictionaries, _THRESHOLDS[middle], fit(hits[strictest, middle])[1])
