@@ -26,7 +26,6 @@ from tablewright.llm.corpus import id_and_text, random_rows
 from tablewright.llm.fitting import minimise, sigmoid
 from tablewright.llm.tasks import blocks, offsets_of, ranges, text_function
 from tablewright.llm.words import scramble, split_terms
-from tablewright.sources.scratch import materialize
 
 WINDOW_WORDS = 32
 DICTIONARY_BYTES = 2**16
@@ -38,6 +37,9 @@ MIN_LIFT = 8
 # About so many words may pass for typical by chance. Calibration picks one of these bounds.
 CHANCE_WORDS = (0.05, 3, 100)
 
+# No training text may take more than this share of its class's bytes.
+MAX_EXAMPLE_SHARE = 1 / 8
+
 _CODE_BYTES = 8
 _THRESHOLDS = (1, 2, 3, 4, 6, 9, 13)
 # Zstandard stores input as it is when it gains little, so every window ends in this many zeros.
@@ -101,7 +103,8 @@ def train_toxicity_model(
     """Train on a uniform sample of at most ``max_examples`` texts and ``max_bytes`` per class.
 
     ``labels`` holds the id and a boolean or 0/1 label. Rows with a null in either, and labels
-    without a document, teach nothing. Without toxic examples every text scores about 0.
+    without a document, teach nothing. So that none crowds out the others, an id gives one text,
+    and none over ``MAX_EXAMPLE_SHARE`` of the bytes. Without toxic examples all scores are about 0.
     """
     texts, is_toxic, weights = _sample(
         id_and_text(docs, id_column, text_column),
@@ -137,7 +140,14 @@ def _sample(
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Sampled texts, their labels, and for how many labelled rows of its class each stands."""
     toxic, ordinary = (random_rows(labels.where(c), max_examples) for c in ("toxic", "NOT toxic"))
-    examples = materialize(texts.join(F.broadcast(toxic.union(ordinary)), "doc_id"))
+    # Ranking thins out the rows of a repeated id before the shuffle.
+    same_id = Window.partitionBy("doc_id", "toxic").orderBy(F.xxhash64("text"))
+    examples = (
+        texts.join(F.broadcast(toxic.union(ordinary).distinct()), "doc_id")
+        .where(F.octet_length("text") <= MAX_EXAMPLE_SHARE * max_bytes)
+        .withColumn("rank", F.row_number().over(same_id))
+        .where("rank = 1")
+    )
     so_far = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", "text"))
     sample = (
         examples.withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))

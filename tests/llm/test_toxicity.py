@@ -49,6 +49,16 @@ def test_more_text_than_fits_a_dictionary_is_condensed_by_the_trainer(spark):
     assert [round(score) for score in scores.to_pylist()] == [i % 2 for i in range(40)]
 
 
+def test_huge_and_much_repeated_examples_do_not_crowd_out_the_others(spark):
+    rng = random.Random(16)
+    rows = [(i, text(rng, i % 2)) for i in range(200)]
+    rows += [(i, "z" * 70_000) for i in range(200, 600)] + rows[:40] * 300
+    labels = frame(spark, "doc_id long, toxic int", [(i, i % 2) for i in range(600)])
+    model = train_toxicity_model(corpus(spark, rows), labels, max_bytes=2**16)
+    scores = model.probabilities(pa.array([text(rng, i % 2) for i in range(40)]))
+    assert [round(score) for score in scores.to_pylist()] == [i % 2 for i in range(40)]
+
+
 def test_odd_rows_are_scored_and_wordless_ones_score_zero(spark, model):
     scores = score_toxicity(corpus(spark, odd_rows()), model).collect()
     assert len(scores) == len(odd_rows()) and all(0 <= row.score < 0.3 for row in scores)
