@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.corpus import WHITE_SPACE
+from tablewright.llm.corpus import WHITE_SPACE, random_rows
 from tablewright.llm.exact_dedup import find_exact_duplicates
 from tablewright.llm.mixing import DomainClassifier, fit_mixture, train_domain_classifier
 from tablewright.llm.packing import pack_documents
@@ -16,12 +16,14 @@ from tablewright.llm.token_counts import count_tokens
 from tablewright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tablewright.operators.joins import lookup
 from tablewright.sources.parquet import table_path
+from tablewright.sources.scratch import held
 
 TOXICITY_THRESHOLD = 0.3
 REPEATED_WORDS = 13
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 2
+DOMAIN_EXAMPLES = 8000
 
 # The wanted share of tokens: good text by language, and little of the poor text of any language.
 DOMAIN_WEIGHTS = {"en": 0.48, "de": 0.17, "fr": 0.17, "es": 0.10, "low_quality": 0.08}
@@ -49,12 +51,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def domain_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
-    """The classifier for the domains of ``DOMAIN_WEIGHTS`` that the folder's labels give."""
+    """The classifier for ``DOMAIN_WEIGHTS``, from a sample of ``DOMAIN_EXAMPLES`` labels."""
     docs = read_documents(spark, data_dir)
-    languages = docs.select("doc_id", "lang")
-    labels = read_labels(spark, data_dir).select("doc_id", "quality").join(languages, "doc_id")
-    domain = F.expr("CASE quality WHEN 0 THEN 'low_quality' WHEN 1 THEN lang END")
-    return train_domain_classifier(docs, labels.withColumn("domain", domain))
+    labels = read_labels(spark, data_dir).select("doc_id", "quality").dropna()
+    sampled = F.broadcast(random_rows(labels, DOMAIN_EXAMPLES))
+    domain = F.expr("CASE quality WHEN 0 THEN 'low_quality' WHEN 1 THEN lang END AS domain")
+    domains = docs.select("doc_id", "lang").join(sampled, "doc_id").select("doc_id", domain)
+    with held(domains.distinct(), spark) as labelled:
+        return train_domain_classifier(docs, labelled, max_examples=DOMAIN_EXAMPLES)
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
