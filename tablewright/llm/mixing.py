@@ -43,6 +43,7 @@ class DomainClassifier:
     intercepts: np.ndarray
 
     def posteriors(self, texts: pa.Array) -> pa.Array:
+        """For each text, the probability of each of the ``domains``."""
         return _as_lists(softmax(_features(texts) @ self.weights + self.intercepts))
 
 
@@ -70,9 +71,10 @@ class Descent:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``rates`` of all documents, and the ``target`` and ``expected`` tokens of each domain."""
+    """All documents' ``rates``, the ``sample`` drawn by them, and the tokens of each domain."""
 
     rates: DataFrame
+    sample: DataFrame
     target: dict[str, float]
     expected: dict[str, float]
 
@@ -141,6 +143,9 @@ def fit_mixture(
     equal rates and stops once no domain is off by more than ``tolerance`` of the corpus. Targets
     out of reach are approached as far as the bounds allow; compare ``expected`` with ``target``.
 
+    ``sample`` holds each row of ``docs`` ``copies`` times, with all its columns. A rate follows from
+    the text alone, so it is worked out again where the row lies, and no text is shuffled.
+
     Domains without a weight are aimed at 0, and weights of domains that the classifier lacks are
     shared out; if it lacks all, rates stay equal. Null and empty texts have no tokens but a rate.
     Null ids pass through, repeated rows all count and draw alike, and no rows give none.
@@ -182,16 +187,26 @@ def fit_mixture(
 
     rates = memberships.withColumn("rate", column_function(spark, replay, "double")("posteriors"))
     by_name = F.map_from_arrays(constant_array(domains, "string"), "posteriors")
+    rate_of = text_function(spark, lambda texts: replay(classifier.posteriors(texts)), "double")
+    whole_row = F.struct(*map(quoted, docs.columns)).alias("row")
+    sample = (
+        id_and_text(docs, id_column, text_column, whole_row)
+        .select("row", row_hash(), rate_of("text").alias("rate"))
+        .select("row", F.explode(F.array_repeat(F.lit(0), _copies(seed).cast("int"))))
+        .select("row.*")
+    )
     return Mixture(
-        rates.withColumns({"posteriors": by_name, "copies": F.floor(F.col("rate") + _draw(seed))}),
+        rates.withColumns({"posteriors": by_name, "copies": _copies(seed)}),
+        sample,
         dict(zip(domains, (target * moments.sum()).tolist())),
         dict(zip(domains, (totals * moments.sum()).tolist())),
     )
 
 
-def _draw(seed: int) -> Column:
-    """A number from 0 up to 1 that a retried task draws again."""
-    return F.pmod(F.xxhash64(F.lit(seed), "row_hash"), F.lit(2**40)) / 2**40
+def _copies(seed: int) -> Column:
+    """The ``rate``, rounded up or down by a draw that a retried task repeats."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "row_hash"), F.lit(2**40)) / 2**40
+    return F.floor(F.col("rate") + draw)
 
 
 def _features(texts: pa.Array) -> np.ndarray:

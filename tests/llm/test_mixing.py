@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 
 from tablewright.llm import jobs
+from tablewright.llm.corpus import row_hash
 from tablewright.llm.mixing import fit_mixture, train_domain_classifier
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import frame, query_duckdb
+from tests.support import assert_rows, frame, query_duckdb
 
 ALPHABETS = {"soft": "aeioulmn", "hard": "aekptxz", "digits": "0123456789"}
 
@@ -77,11 +78,26 @@ def test_odd_rows_each_get_a_rate(spark, classifier, encode):
     assert all(0 <= row.rate <= 4 for row in rates)
 
 
+def test_sample_repeats_whole_rows_as_the_rates_say_without_a_shuffle(
+    spark, docs, classifier, capsys
+):
+    docs = docs.union(corpus(spark, odd_rows()))
+    mixture = fit_mixture(docs, classifier, {"soft": 1, "hard": 4, "digits": 3})
+    rates = mixture.rates.collect()
+    assert {0, 1, 2} <= {row.copies for row in rates}
+    assert mixture.sample.dtypes == docs.dtypes
+    expected = [(row.doc_id, row.row_hash) for row in rates for _ in range(row.copies)]
+    assert_rows(mixture.sample.select("doc_id", row_hash()), expected)
+    mixture.sample.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_without_labels_rates_stay_equal_and_without_documents_there_are_none(spark, docs):
     blind = train_domain_classifier(docs, frame(spark, "doc_id long, domain string"))
     rates = fit_mixture(docs, blind, {"a": 1}, budget=0.5).rates.collect()
     assert {row.rate for row in rates} == {0.5}
-    assert fit_mixture(corpus(spark, []), blind, {"unknown": 1}).rates.collect() == []
+    empty = fit_mixture(corpus(spark, []), blind, {"unknown": 1})
+    assert empty.rates.collect() == empty.sample.collect() == []
 
 
 def test_job_reaches_its_weights_for_all_documents(spark, databases):
