@@ -47,7 +47,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample of the documents whose tokens are divided among the domains as wanted."""
     classifier = jobs.domain_classifier(spark, sf_dir)
     mixture = fit_mixture(docs, classifier, jobs.DOMAIN_WEIGHTS, budget=TOKEN_BUDGET, max_rate=1)
-    return take_rows(docs, mixture.rates, F.col("copies"))
+    return mixture.sample
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
