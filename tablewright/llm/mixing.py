@@ -143,8 +143,8 @@ def fit_mixture(
     equal rates and stops once no domain is off by more than ``tolerance`` of the corpus. Targets
     out of reach are approached as far as the bounds allow; compare ``expected`` with ``target``.
 
-    ``sample`` holds each row of ``docs`` ``copies`` times, with all its columns. A rate follows from
-    the text alone, so it is worked out again where the row lies, and no text is shuffled.
+    ``sample`` holds each row of ``docs`` ``copies`` times, with all its columns. A rate follows
+    from the text alone, so it is worked out again where the row lies, and no text is shuffled.
 
     Domains without a weight are aimed at 0, and weights of domains that the classifier lacks are
     shared out; if it lacks all, rates stay equal. Null and empty texts have no tokens but a rate.
