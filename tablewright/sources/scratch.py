@@ -15,7 +15,9 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tablewright.functions.columns import Names
 from tablewright.sources import files
+from tablewright.sources.buckets import save_bucketed
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,12 +43,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a new table that lasts until released or the application exits."""
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = new_folder(df.sparkSession, "scratch")
     df.write.parquet(folder)
-    file_system, location = files.locate(spark, folder)
+    return _tracked(df.sparkSession.read.schema(df.schema).parquet(folder), folder)
+
+
+def materialize_bucketed(
+    df: DataFrame, key: Names, n_buckets: int, *, in_place: bool = False
+) -> DataFrame:
+    """Like ``materialize``, for a table that is joined on ``key`` again and again."""
+    folder = new_folder(df.sparkSession, "scratch")
+    return _tracked(save_bucketed(df, folder, key, n_buckets, in_place=in_place), folder)
+
+
+def _tracked(table: DataFrame, folder: str) -> DataFrame:
+    file_system, location = files.locate(table.sparkSession, folder)
     file_system.deleteOnExit(location)
-    table = spark.read.schema(df.schema).parquet(folder)
     _folders[table] = folder
     return table
 
