@@ -32,6 +32,12 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text_of("text")).alias("row_hash")
 
 
+def id_digest(seed: int, id_column: str) -> Column:
+    """The SHA-256 of ``<seed>:<id>`` in hexadecimal: a random draw that any system can repeat."""
+    spelled = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
+    return F.sha2(F.concat(F.lit(f"{seed}:"), spelled), 256)
+
+
 def take_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Each row of ``docs`` as often as ``copies`` says for its ``doc_id`` and ``row_hash``.
 

@@ -1,13 +1,18 @@
-"""Ready-made jobs on a corpus folder that holds ``documents.parquet`` and ``labels.parquet``."""
+"""Ready-made jobs on a corpus folder of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.corpus import WHITE_SPACE, random_rows
+from tablewright.llm.clustering import cluster_vectors
+from tablewright.llm.corpus import WHITE_SPACE, constant_array, random_rows
 from tablewright.llm.exact_dedup import find_exact_duplicates
+from tablewright.llm.importance import fit_importance_model, resample
 from tablewright.llm.mixing import DomainClassifier, fit_mixture, train_domain_classifier
+from tablewright.llm.neighbours import build_index, nearest_neighbours
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from tablewright.llm.simhash import find_near_duplicates
@@ -39,6 +44,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors that stand for documents: ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def is_held_out() -> Column:
     """Whether a row is in the quarter of all ids whose toxicity labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -150,3 +160,38 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("findings").alias("spans"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents of 20 words or more, favouring those like the benchmark."""
+    docs = read_documents(spark, data_dir)
+    model = fit_importance_model(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    drawn = resample(docs, model, fraction=0.25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's one of eight clusters, how tight these are, and a digest of its centroid.
+
+    An inertia that exceeds 64 bits is null.
+    """
+    clustering = cluster_vectors(read_embeddings(spark, data_dir), 8, 64, n_rounds=10, seed=3)
+    per_cluster = clustering.assignments.groupBy("cluster")
+    sums = dict(per_cluster.agg(F.sum(F.col("distance").cast("decimal(20,0)"))).collect())
+    inertias = [int(sums.get(cluster, 0)) for cluster in range(len(clustering.centroids))]
+    *inertias, total = (each if each < 2**63 else None for each in [*inertias, sum(inertias)])
+    spelled = (",".join(map(str, centroid)) for centroid in clustering.centroids)
+    digests = [hashlib.sha256(centroid.encode()).hexdigest() for centroid in spelled]
+    return clustering.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(constant_array(inertias, "long"), "cluster"),
+            "inertia": F.lit(total).cast("long"),
+            "centroid_sha256": F.get(constant_array(digests, "string"), "cluster"),
+        }
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five embeddings with the largest cosine that the index finds."""
+    embeddings = read_embeddings(spark, data_dir)
+    return nearest_neighbours(build_index(embeddings, k=5), embeddings.where("vec_id % 50 = 0"))

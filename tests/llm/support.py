@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterable
 
@@ -14,6 +15,7 @@ from tests.support import frame
 CLASHING_COLUMNS = """
     row_hash row rank id key content range run place kept group fingerprint component score ids
     n_tokens posteriors rate copies draw queue start end shard bytes chunk trigram host path rule
+    weight weighed n_words n_features vector block bounds cluster distance table cell tile bucket n
 """.split()
 
 
@@ -46,5 +48,23 @@ def corpus(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFr
     return docs.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("unrelated")))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], component: str = "float") -> DataFrame:
+    """A frame of ``vec_id`` and ``embedding``, and many columns that must be ignored."""
+    vectors = frame(spark, f"vec_id long, embedding array<{component}>", rows)
+    return vectors.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("unrelated")))
+
+
+def unusable_vectors(dimensions: int, first_id: int = 10_000) -> list[tuple]:
+    """Vectors that are null, empty or too long, or hold a component that is no finite number."""
+    spoilt = ([bad, *[0.5] * (dimensions - 1)] for bad in [None, math.nan, math.inf, -math.inf])
+    return list(enumerate([None, [], [0.5] * (dimensions + 1), *spoilt], first_id))
+
+
+def huge_text(n_bytes: int = 20 * 2**20) -> str:
+    """One paragraph, over and over."""
+    paragraph = prose(random.Random(20), 999) + "\n"
+    return paragraph * (n_bytes // len(paragraph) + 1)
+
+
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
