@@ -35,7 +35,10 @@ def hot_values(rows: DataFrame, value: Column) -> list[int]:
 def needs_shuffle(rows: DataFrame, other: DataFrame) -> bool:
     """Whether a join may move enough of ``rows`` for their balance to matter."""
     plans = other._jdf.queryExecution()
-    if rows.isStreaming or plans.analyzed().nodeName() == "ResolvedHint":
+    source = plans.analyzed()
+    while source.nodeName() == "Project":
+        source = source.child()
+    if rows.isStreaming or source.nodeName() == "ResolvedHint":
         return False
     threshold = plans.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
     if input_bytes(rows) <= max(threshold, NEGLIGIBLE_BYTES):
@@ -46,6 +49,7 @@ def needs_shuffle(rows: DataFrame, other: DataFrame) -> bool:
 def input_bytes(df: DataFrame) -> int:
     """The size of the sources that ``df`` reads, as far as the planner knows it."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    # A set, so that a table which the plan reads several times counts once.
-    sizes = {str(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())}
-    return sum(map(int, sizes))
+    sources = (leaves.apply(i) for i in range(leaves.size()))
+    # A table that the plan reads several times counts once.
+    sizes = {source.semanticHash(): str(source.stats().sizeInBytes()) for source in sources}
+    return sum(map(int, sizes.values()))
