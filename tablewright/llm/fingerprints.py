@@ -5,25 +5,41 @@ in between form the *lexicon*, and a signature is the hash of a document's sorte
 terms (Chowdhury and others, 2002). Since one changed term changes it, further signatures are taken
 over random subsets of the lexicon (Kołcz and others, 2004). The subsets here get ever sparser, so
 the share of signatures that two texts have in common falls gradually as they diverge.
+
+The lexicon is a table of any size, to which the documents' terms are joined. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import Names, as_names, quoted
 from tablewright.llm.corpus import id_and_text, short_lived_shuffles, text_of
-from tablewright.llm.tasks import blocks, list_array, map_batches, run_bounds, text_function
+from tablewright.llm.tasks import (
+    blocks,
+    column_function,
+    list_array,
+    map_batches,
+    offsets_of,
+    run_bounds,
+    text_function,
+)
 from tablewright.llm.words import scramble, split_terms
+from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import materialize_measured
 
+# A lexicon of up to so many terms is broadcast to its joins, and a larger one is shuffled.
+MAX_BROADCAST_TERMS = 4_000_000
+
 # The share of the lexicon in each random subset. The whole lexicon always comes before them.
 SUBSET_SHARES = tuple(np.geomspace(1 / 2, 1 / 1024, 31))
 
@@ -37,14 +53,13 @@ def build_lexicon(
     *,
     min_idf: float = math.log(5),
     max_idf: float = math.log(10_000),
-    max_terms: int = 8_000_000,
     text_column: str = "text",
-) -> np.ndarray:
-    """The sorted hashes of all terms whose ``ln(rows / rows with the term)`` lies in the band.
+) -> DataFrame:
+    """The hash, as ``term``, of every term whose ``ln(rows / rows with it)`` lies in the band.
 
     Frequencies are exact and cover all rows, also repeated and null ones. However large the corpus,
-    at most ``exp(max_idf)`` times the mean number of distinct terms per text can be in the band. A
-    band that holds more than ``max_terms`` is refused, and an empty table has an empty lexicon.
+    at most ``exp(max_idf)`` times the mean number of distinct terms per text can be in the band. An
+    empty table has an empty lexicon.
     """
     n_rows = docs.count()
     counts = map_batches(docs.select(text_of(text_column)), _count_terms, "term long, n int")
@@ -53,42 +68,60 @@ def build_lexicon(
     band = frequencies.where(idf.between(min_idf - 1e-12, max_idf + 1e-12)).select("term")
     with short_lived_shuffles(docs.sparkSession):
         band, size = materialize_measured(band, terms=F.count("*"))
-    if size["terms"] > max_terms:
-        raise ValueError(f"{size['terms']} terms lie in the band; lower max_idf")
-    return np.sort(band.toArrow()["term"].to_numpy().astype(np.uint64))
+    return F.broadcast(band) if size["terms"] <= MAX_BROADCAST_TERMS else band
 
 
 def fingerprint_documents(
     docs: DataFrame,
-    lexicon: np.ndarray,
+    lexicon: DataFrame,
     *,
     subset_shares: Sequence[float] = SUBSET_SHARES,
+    keep: Names = (),
+    partitioned_by: Names = (),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """For each row: ``doc_id`` and a ``fingerprint``, which is an array of 64-bit signatures.
 
+    ``docs`` need not be the corpus of the lexicon. The columns ``keep`` pass through. So do those
+    that ``docs`` is ``partitioned_by``, and a broadcast lexicon leaves that partitioning as it is.
+
     A signature is 0 if the text has no term of its subset. For a text without any lexicon term the
     first one is taken over all its terms, so that such texts do not all match. Null and empty texts
-    have only zeros. Null ids and repeated rows pass through, and no rows give none.
+    have only zeros, and long ones are read whole. Null ids and repeated rows pass through, other
+    columns are not read, and no rows give none.
     """
-    fingerprint = fingerprinter(docs.sparkSession, lexicon, subset_shares)
-    texts = id_and_text(docs, id_column, text_column)
-    return texts.select("doc_id", fingerprint("text").alias("fingerprint"))
-
-
-def fingerprinter(
-    spark: SparkSession, lexicon: np.ndarray, subset_shares: Sequence[float] = SUBSET_SHARES
-) -> Callable[[Column | str], Column]:
-    """The function from a text column to its fingerprints, for texts in or outside the corpus."""
-    if len(subset_shares) > 63:
-        raise ValueError("a fingerprint can have at most 63 subsets")
-    memberships = np.zeros(len(lexicon), np.int64)
-    for subset, share in enumerate(subset_shares):
-        draws = scramble(lexicon | np.uint64(subset + 1) << _TERM_BITS)
-        memberships[draws / 2.0**64 < share] |= 1 << subset
-    shared = spark.sparkContext.broadcast((lexicon, memberships, len(subset_shares)))
-    return text_function(spark, lambda texts: _signatures(texts, *shared.value), "array<long>")
+    spark = docs.sparkSession
+    kept, placing = (list(map(quoted, as_names(names))) for names in (keep, partitioned_by))
+    split = text_function(spark, _terms_of_texts, "struct<terms: array<long>, whole: long>")
+    sign = column_function(spark, partial(_signatures, shares=subset_shares), "array<long>")
+
+    rows = id_and_text(docs, id_column, text_column, F.struct(*kept).alias("_kept"), *placing)
+    # Copies of a row become one only within a task, so that no task has to put them all back.
+    identity = [F.xxhash64("text", "_kept").alias("_row"), F.spark_partition_id().alias("_task")]
+    key = ["_row", "_task", "doc_id", *placing]
+    postings = (
+        rows.select(*identity, *key[2:], "_kept", split("text").alias("_split"))
+        .select(
+            *key, "_kept", "_split.whole", F.posexplode_outer("_split.terms").alias("at", "term")
+        )
+        .selectExpr(*key, "term", "if(at > 0, NULL, struct(whole, _kept)) AS head")
+    )
+    reduced = (
+        lookup(postings, lexicon.selectExpr("term", "term AS known"), "term")
+        .where("known IS NOT NULL OR head IS NOT NULL")
+        .groupBy(*key)
+        .agg(
+            F.sort_array(F.collect_set("known")).alias("terms"),
+            F.first("head", ignorenulls=True).alias("head"),
+            F.count("head").alias("copies"),
+        )
+    )
+    return (
+        reduced.withColumn("fingerprint", sign("terms", "head.whole"))
+        .withColumn("copies", F.expr("explode(sequence(1, copies))"))
+        .select("doc_id", "fingerprint", "head._kept.*", *placing)
+    )
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -119,24 +152,29 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.astype(np.int64), "n": counts.astype(np.int32)})
 
 
-def _signatures(
-    texts: pa.Array, lexicon: np.ndarray, memberships: np.ndarray, n_subsets: int
-) -> pa.Array:
+def _terms_of_texts(texts: pa.Array) -> pa.Array:
+    """Each text's sorted, distinct ``terms``, and the signature of that ``whole`` list."""
     owners, terms = _distinct_terms(texts)
-
-    def hashed(chosen: np.ndarray) -> list[int]:
-        data = terms[chosen].astype("<u8").tobytes()
-        bounds = 8 * np.searchsorted(owners[chosen], np.arange(len(texts) + 1))
-        spans = pairwise(bounds.tolist())
-        return [xxhash.xxh64_intdigest(data[low:high]) if low < high else 0 for low, high in spans]
-
-    entries = np.searchsorted(lexicon, terms)
-    known = entries < len(lexicon)
-    known[known] = lexicon[entries[known]] == terms[known]
-    has_known = np.bincount(owners[known], minlength=len(texts)) > 0
-    signatures = [hashed(known | ~has_known[owners])]
-
-    places, subsets = np.flatnonzero(known), memberships[entries[known]]
-    signatures += [hashed(places[subsets & (1 << i) != 0]) for i in range(n_subsets)]
-    by_text = np.array(signatures, np.uint64).T.ravel().view(np.int64)
-    return list_array(by_text, len(signatures) * np.arange(len(texts) + 1))
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    columns = [list_array(terms.view(np.int64), offsets), _hashed(terms, offsets)]
+    return pa.StructArray.from_arrays(columns, ["terms", "whole"])
+
+
+def _signatures(lists: pa.Array, whole: pa.Array, shares: Sequence[float]) -> pa.Array:
+    terms, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+    offsets = offsets_of(sizes)
+    signatures = [np.where(sizes > 0, _hashed(terms, offsets), whole.to_numpy())]
+    for subset, share in enumerate(shares, 1):
+        draws = scramble(terms | np.uint64(subset) << _TERM_BITS)
+        chosen = np.flatnonzero(draws < share * 2.0**64)
+        signatures.append(_hashed(terms[chosen], np.searchsorted(chosen, offsets)))
+    return list_array(
+        np.column_stack(signatures).ravel(), len(signatures) * np.arange(len(offsets))
+    )
+
+
+def _hashed(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The XXH64 of the terms between consecutive ``offsets``, or 0 where there are none."""
+    data, spans = terms.astype("<u8").tobytes(), pairwise((8 * offsets).tolist())
+    hashes = [xxhash.xxh64_intdigest(data[low:high]) if low < high else 0 for low, high in spans]
+    return np.array(hashes, np.uint64).view(np.int64)

@@ -8,15 +8,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tablewright.llm.fingerprints import (
-    as_hex,
-    build_lexicon,
-    fingerprint_documents,
-    fingerprinter,
-    likeness,
-)
-from tests.llm.support import corpus, odd_rows, prose
-from tests.support import assert_rows, frame
+from tablewright.llm import fingerprints
+from tablewright.llm.fingerprints import as_hex, build_lexicon, fingerprint_documents, likeness
+from tests.llm.support import corpus, huge_text, odd_rows, prose
+from tests.support import assert_rows
 
 BAND = {"min_idf": math.log(3), "max_idf": math.log(60)}
 
@@ -41,19 +36,31 @@ def lexicon(spark, rows):
 def test_lexicon_holds_exactly_the_terms_in_the_band(rows, lexicon):
     frequencies = Counter(term for _, text in rows for term in terms_of(text))
     in_band = [term for term, n in frequencies.items() if 3 <= len(rows) / n <= 60]
-    assert 0 < len(in_band) < len(frequencies) and lexicon.tolist() == sorted(in_band)
+    assert 0 < len(in_band) < len(frequencies)
+    assert_rows(lexicon, zip(in_band))
 
 
-def test_first_signature_hashes_the_sorted_lexicon_terms(spark, rows, lexicon):
-    def signature(text):
-        terms = sorted(terms_of(text) & set(lexicon.tolist()) or terms_of(text))
-        digest = xxhash.xxh64_digest(np.array(terms, "<u8").tobytes())
-        return int.from_bytes(digest, signed=True) if terms else 0
+def is_in_subset(term, subset):
+    draw = term | subset << 51
+    for shift, factor in [(33, 0xC2B2AE3D27D4EB4F), (29, 0x165667B19E3779F9), (32, 1)]:
+        draw = (draw ^ draw >> shift) * factor % 2**64
+    return draw / 2**64 < 2 ** (-1 - 9 * (subset - 1) / 30)
 
-    prints = fingerprint_documents(corpus(spark, rows), lexicon)
-    expected = [(doc_id, signature(text), 32 * 16) for doc_id, text in rows]
-    found = prints.select("doc_id", F.get("fingerprint", 0), F.length(as_hex("fingerprint")))
-    assert_rows(found, expected)
+
+def fingerprint_of(text, lexicon):
+    known = terms_of(text) & lexicon
+    subsets = [{term for term in known if is_in_subset(term, i)} for i in range(1, 32)]
+    spelled = (
+        np.array(sorted(terms), "<u8").tobytes() for terms in [known or terms_of(text), *subsets]
+    )
+    return "".join(xxhash.xxh64_hexdigest(terms) if terms else "0" * 16 for terms in spelled)
+
+
+def test_every_signature_hashes_the_sorted_terms_of_its_subset(spark, rows, lexicon):
+    rows, terms = [*rows, (-5, huge_text())], {row.term for row in lexicon.collect()}
+    prints = fingerprint_documents(corpus(spark, rows), lexicon, keep="rank")
+    expected = [(doc_id, fingerprint_of(text, terms), "unrelated") for doc_id, text in rows]
+    assert_rows(prints.withColumn("fingerprint", as_hex("fingerprint")), expected)
 
 
 def test_likeness_ignores_noise_and_falls_as_more_is_replaced(spark, rows, lexicon):
@@ -62,18 +69,26 @@ def test_likeness_ignores_noise_and_falls_as_more_is_replaced(spark, rows, lexic
         words = text.split()
         pairs.append(("noise", text, ", ".join(reversed(words)).upper() + " a typoxq"))
         pairs += [(str(n), text, " ".join(other.split()[:n] + words[n:])) for n in (4, 50, 200)]
-    fingerprint = fingerprinter(spark, lexicon)
-    prints = frame(spark, "edit string, a string, b string", pairs).select(
-        "edit", fingerprint("a").alias("a"), fingerprint("b").alias("b")
+    docs = corpus(
+        spark, [(i, a, b, edit) for i, (edit, a, b) in enumerate(pairs)], ", b string, edit string"
     )
+    a = fingerprint_documents(docs, lexicon, keep="edit").withColumnRenamed("fingerprint", "a")
+    b = fingerprint_documents(docs, lexicon, text_column="b").withColumnRenamed("fingerprint", "b")
+    prints = a.join(b, "doc_id")
     mean = dict(prints.groupBy("edit").agg(F.avg(likeness("a", "b"))).collect())
     assert mean["empty"] == mean["noise"] == 1
     assert mean["4"] > 0.6 > mean["50"] > 0.1 > 0.02 > mean["200"]
 
 
-def test_a_band_that_is_too_wide_to_broadcast_is_refused(spark, rows):
-    with pytest.raises(ValueError, match="lower max_idf"):
-        build_lexicon(corpus(spark, rows[:50]), max_terms=10)
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, spread, monkeypatch):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", 10)
+    rows = [(i, " ".join(["shared", *(f"t{i}x{j}" for j in range(500))])) for i in range(20)]
+    docs, terms = corpus(spark, rows), set().union(*(terms_of(text) for _, text in rows))
+    prints = fingerprint_documents(docs, build_lexicon(docs)).select(
+        "doc_id", as_hex("fingerprint")
+    )
+    assert_rows(prints, [(i, fingerprint_of(text, terms - terms_of("shared"))) for i, text in rows])
+    assert "Broadcast" not in prints._jdf.queryExecution().executedPlan().toString()
 
 
 def test_empty_table_has_an_empty_lexicon_that_still_tells_texts_apart(spark):
