@@ -1,22 +1,27 @@
 """Toxicity by compression distance.
 
-One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document is compressed with both, and looks toxic if the toxic dictionary makes it shorter by at
+Zstandard's trainer makes one dictionary from toxic text and one from ordinary text. Every window of
+a document is compressed with both, and looks toxic if the toxic dictionary makes it shorter by at
 least a threshold. That threshold, and the probability that a number of such windows stands for,
 are calibrated on documents that the dictionaries have not seen.
 
-Two preparations keep the signal above the noise. Each word is spelled as a code of fixed width, so
-that it matches whole or not at all. And each dictionary learns only from the words that tell its
-class from the other, since what both share would compress alike, but never quite.
+Most of a toxic document is ordinary, and in a long window the few bytes that an insult saves are
+lost among chance differences. So windows are short: a word, or a part of a long one. And the
+training windows are chosen by the same comparison. Draft dictionaries are trained on all the text
+of separate parts of the sample, and the toxic dictionary learns from the windows that enough of the
+drafts call toxic. The ordinary one learns from the ordinary windows that are common or resemble
+those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,51 +29,82 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import quoted
 from tablewright.llm.corpus import id_and_text, random_rows
 from tablewright.llm.fitting import minimise, sigmoid
-from tablewright.llm.tasks import blocks, offsets_of, ranges, text_function
+from tablewright.llm.tasks import (
+    binary_array,
+    blocks,
+    column_function,
+    flat_bytes,
+    offsets_of,
+    ranges,
+)
 from tablewright.llm.words import scramble, split_terms
 
-WINDOW_WORDS = 32
-DICTIONARY_BYTES = 2**16
-CALIBRATION_FOLDS = 4
+WINDOW_BYTES = 24
+DICTIONARY_BYTES = 1_000_000
 
-# A word is typical of a class if it is this many times as common there as in the other.
-MIN_LIFT = 8
+# The parts of the sample. Each trains a pair of drafts, and is held out once for the calibration.
+PARTS = 8
 
-# About so many words may pass for typical by chance. Calibration picks one of these bounds.
-CHANCE_WORDS = (0.05, 3, 100)
+# A draft calls a window toxic from this gain on. Calibration picks the share of drafts that must,
+# and the gain from which a window counts in the end.
+DRAFT_THRESHOLD = 0.9
+QUORUMS = (0.7, 0.55, 0.45, 0.35)
+THRESHOLDS = (0.4, 0.6, 0.75, 0.9, 1.0)
 
-# No training text may take more than this share of its class's bytes.
-MAX_EXAMPLE_SHARE = 1 / 8
+# Zstandard stores input as it is when it gains little, so every window is followed by this. No
+# text holds such bytes, so they cost the same with any dictionary.
+PADDING = b"\xff" * 32
+_FILLER = b"\n" * 16
 
-_CODE_BYTES = 8
-_THRESHOLDS = (1, 2, 3, 4, 6, 9, 13)
-# Zstandard stores input as it is when it gains little, so every window ends in this many zeros.
-_PADDING_WORDS = 6
-_PARAMETERS = {
-    "strategy": zstandard.STRATEGY_GREEDY,
+PARAMETERS = {
+    "strategy": zstandard.STRATEGY_BTLAZY2,
+    # Shorter matches are found in any text by chance.
     "min_match": 6,
-    "window_log": 17,
-    "hash_log": 17,
-    "chain_log": 16,
-    "search_log": 4,
+    "window_log": 22,
+    "hash_log": 19,
+    "chain_log": 22,
+    "search_log": 6,
 }
 
+# Equal windows are compressed once within this much text.
+_GROUP_BYTES = 8 * 2**20
+
+
+@dataclass(frozen=True)
+class Windows:
+    """The ``distinct`` windows of some texts, and per occurrence its entry there and its text."""
+
+    distinct: pa.Array
+    entries: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Windows:
+        """Each word in lower case between two spaces, cut into parts of ``WINDOW_BYTES``."""
+        windows, counts = zip(*map(_cut_into_windows, blocks(texts)))
+        numbered = pa.chunked_array(windows).dictionary_encode().combine_chunks()
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
+        return cls(numbered.dictionary, numbered.indices.to_numpy(), owners)
+
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two Zstandard dictionaries."""
+    """The two trained Zstandard dictionaries."""
 
     toxic: bytes
     ordinary: bytes
 
-    def gains(self, codes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each window, the bytes that the toxic dictionary saves, and its text's number."""
-        n_windows = -(-n_words // WINDOW_WORDS)
-        slots = ranges(offsets_of(n_windows)[:-1] * WINDOW_WORDS, n_words)
-        windows = np.zeros((n_windows.sum(), WINDOW_WORDS + _PADDING_WORDS), np.uint64)
-        windows[np.divmod(slots, WINDOW_WORDS)] = codes
-        saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
-        return saved, np.repeat(np.arange(len(n_words)), n_windows)
+    def gains(self, windows: pa.Array) -> np.ndarray:
+        """What the toxic dictionary saves over the other, as a share of the most it could."""
+        distance = 1 << max(len(self.toxic), len(self.ordinary), 2**10).bit_length()
+        lengths = pc.binary_length(windows).to_numpy()
+        unmatched, matched = _extreme_sizes(distance)[:, lengths]
+        with_toxic = _compressed_sizes(windows, self.toxic, distance)
+        helped, gains = np.flatnonzero(with_toxic < unmatched), np.zeros(len(windows))
+        with_ordinary = _compressed_sizes(windows.take(helped), self.ordinary, distance)
+        saved, possible = with_ordinary - with_toxic[helped], with_ordinary - matched[helped]
+        gains[helped] = np.maximum(saved, 0) / np.maximum(possible, 1)
+        return gains
 
 
 @dataclass(frozen=True)
@@ -76,18 +112,24 @@ class ToxicityModel:
     """The dictionaries, the gain from which a window counts, and the calibration's weights."""
 
     dictionaries: Dictionaries
-    threshold: int
+    threshold: float
     weights: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        words = split_terms(texts)
-        gains, owners = self.dictionaries.gains(words.hashes(), words.counts)
-        hits = np.bincount(owners[gains >= self.threshold], minlength=len(texts))
-        return pa.array(sigmoid(_evidence(hits, words.counts) @ self.weights) * (words.counts > 0))
+        groups = blocks(texts.fill_null(""), _GROUP_BYTES)
+        return pa.array(np.concatenate([self._of_group(group) for group in groups]))
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that ``text`` is toxic, as an expression."""
-        return text_function(spark, self.probabilities, "double")(text)
+        shared = spark.sparkContext.broadcast(self)
+        return column_function(spark, lambda x: shared.value.probabilities(x), "double")(text)
+
+    def _of_group(self, texts: pa.Array) -> np.ndarray:
+        windows = Windows.of(texts)
+        looks_toxic = self.dictionaries.gains(windows.distinct) >= self.threshold
+        hits = np.bincount(windows.owners[looks_toxic[windows.entries]], minlength=len(texts))
+        n_windows = np.bincount(windows.owners, minlength=len(texts))
+        return sigmoid(_evidence(hits, n_windows) @ self.weights) * (n_windows > 0)
 
 
 def train_toxicity_model(
@@ -96,6 +138,7 @@ def train_toxicity_model(
     *,
     max_examples: int = 4000,
     max_bytes: int = 2**24,
+    max_example_share: float = 1 / 8,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -104,7 +147,7 @@ def train_toxicity_model(
 
     ``labels`` holds the id and a boolean or 0/1 label. Rows with a null in either, and labels
     without a document, teach nothing. So that none crowds out the others, an id gives one text,
-    and none over ``MAX_EXAMPLE_SHARE`` of the bytes. Without toxic examples all scores are about 0.
+    and none over ``max_example_share`` of the bytes. Without toxic examples all scores are about 0.
     """
     texts, is_toxic, weights = _sample(
         id_and_text(docs, id_column, text_column),
@@ -114,13 +157,12 @@ def train_toxicity_model(
         ).dropna(),
         max_examples,
         max_bytes,
+        max_example_share,
     )
-    split = map(split_terms, blocks(texts))
-    coded = [text for words in split for text in np.split(words.hashes(), words.first[1:])[:-1]]
-    kept = _without_near_copies(coded)
+    kept = _without_near_copies(texts)
     if not is_toxic[kept].any():
-        return ToxicityModel(Dictionaries(b"", b""), _CODE_BYTES, np.array([-20.0, 0, 0]))
-    return _calibrated([coded[i] for i in kept], is_toxic[kept], weights[kept])
+        return ToxicityModel(Dictionaries(b"", b""), 1, np.array([-20.0, 0, 0]))
+    return _calibrated(Windows.of(texts.take(kept)), is_toxic[kept], weights[kept])
 
 
 def score_toxicity(
@@ -128,15 +170,63 @@ def score_toxicity(
 ) -> DataFrame:
     """For each row: ``doc_id`` and a ``score`` from 0 to 1 over all its windows. No shuffle.
 
-    Null texts and texts without words score 0. Rows are scored one by one, so null ids and
-    repeated rows pass through, and an empty table gives an empty result.
+    Null texts and texts without words score 0, and long ones are read whole. Rows are scored one by
+    one, so null ids and repeated rows pass through. Other columns are not read, and an empty table
+    gives an empty result.
     """
     score = model.score(docs.sparkSession, "text").alias("score")
     return id_and_text(docs, id_column, text_column).select("doc_id", score)
 
 
+def train_dictionary(windows: pa.Array) -> bytes:
+    """What Zstandard's trainer makes of any number of ``windows``."""
+    text = flat_bytes(windows)[0].tobytes()
+    samples = [text[start : start + 2**14] for start in range(0, len(text), 2**14)]
+    # The trainer demands several samples, however little text there is.
+    samples += [_FILLER] * 8
+    options = {"k": 1024, "d": 8, "steps": 1, "split_point": 1.0, "level": 1}
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **options).as_bytes()
+
+
+def _cut_into_windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    words = split_terms(texts)
+    spaced = pc.binary_join_element_wise(b" ", binary_array(words.data, words.starts), b"")
+    data, offsets = flat_bytes(spaced)
+    n_parts = -(-np.diff(offsets) // WINDOW_BYTES)
+    starts = np.repeat(offsets[:-1], n_parts) + WINDOW_BYTES * ranges(0, n_parts)
+    windows = binary_array(data, np.append(starts, len(data)))
+    return windows, np.diff(offsets_of(n_parts)[words.first])
+
+
+@lru_cache(maxsize=4)
+def _compressor(trained: bytes, distance: int) -> Callable[[bytes], bytes]:
+    # A match must cost the same in both dictionaries. So they are read as plain content, without
+    # their own entropy tables, and lie at a distance that gives all offsets the same number of
+    # bits.
+    content = trained + _FILLER[:1] * (distance - 3)
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(**PARAMETERS)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+
+
+def _compressed_sizes(windows: pa.Array, dictionary: bytes, distance: int) -> np.ndarray:
+    padded = blocks(pc.binary_join_element_wise(windows, PADDING, b""))
+    inputs = (window for block in padded for window in block.to_numpy(zero_copy_only=False))
+    return np.fromiter(map(len, map(_compressor(dictionary, distance), inputs)), int, len(windows))
+
+
+@lru_cache
+def _extreme_sizes(distance: int) -> np.ndarray:
+    """By length, the compressed size of a window that matches nowhere, and of a whole match."""
+    longest = bytes(range(65, 65 + WINDOW_BYTES))
+    windows = pa.array([longest[:length] for length in range(WINDOW_BYTES + 1)])
+    return np.array(
+        [_compressed_sizes(windows, known, distance) for known in (b"", _FILLER + longest)]
+    )
+
+
 def _sample(
-    texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
+    texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, max_example_share: float
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Sampled texts, their labels, and for how many labelled rows of its class each stands."""
     toxic, ordinary = (random_rows(labels.where(c), max_examples) for c in ("toxic", "NOT toxic"))
@@ -144,7 +234,7 @@ def _sample(
     same_id = Window.partitionBy("doc_id", "toxic").orderBy(F.xxhash64("text"))
     examples = (
         texts.join(F.broadcast(toxic.union(ordinary).distinct()), "doc_id")
-        .where(F.octet_length("text") <= MAX_EXAMPLE_SHARE * max_bytes)
+        .where(F.octet_length("text") <= max_example_share * max_bytes)
         .withColumn("rank", F.row_number().over(same_id))
         .where("rank = 1")
     )
@@ -162,105 +252,79 @@ def _sample(
     return sample["text"].combine_chunks(), is_toxic, weights
 
 
-def _without_near_copies(coded: Sequence[np.ndarray]) -> list[int]:
-    """One text per min-hash of word triples; copies would make all their words look typical."""
+def _without_near_copies(texts: pa.Array) -> np.ndarray:
+    """One text per min-hash of word triples; drafts would agree on all that copies share."""
+    split = map(split_terms, blocks(texts))
+    coded = (text for words in split for text in np.split(words.hashes(), words.first[1:])[:-1])
     representatives = {}
     for number, codes in enumerate(coded):
         triples = scramble(scramble(codes[:-2]) + codes[1:-1]) + codes[2:]
         representatives.setdefault(triples.min() if len(triples) else codes.tobytes(), number)
-    return list(representatives.values())
-
-
-def _train_dictionaries(coded: Sequence[np.ndarray], is_toxic: np.ndarray) -> list[Dictionaries]:
-    """One pair of dictionaries for each entry of ``CHANCE_WORDS``."""
-    postings = [np.unique(codes) for codes in coded]
-    words, entry = np.unique(np.hstack([np.zeros(0, np.uint64), *postings]), return_inverse=True)
-    in_toxic_text = np.repeat(is_toxic, np.array(list(map(len, postings)), int))
-    total = np.bincount(entry)
-
-    def of_class(label: bool) -> list[bytes]:
-        inside = np.bincount(entry[in_toxic_text == label], minlength=len(words))
-        surprise = _surprise(inside, total)
-        own = [codes for codes, toxic in zip(coded, is_toxic) if toxic == label]
-        n_tested = max(np.sum(total > 1), max(CHANCE_WORDS))
-        return [_dictionary(own, words[surprise > np.log(n_tested / n)]) for n in CHANCE_WORDS]
-
-    return list(map(Dictionaries, of_class(True), of_class(False)))
+    return np.array(list(representatives.values()), np.int64)
 
 
-def _surprise(inside: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """How typical of a class each word is, of whose ``total`` texts so many are ``inside`` it.
-
-    Chance gives so lopsided a count with a probability below exp(-surprise), by Chernoff's bound.
-    """
-    if not 0 < inside.sum() < total.sum():
-        return np.zeros(len(total))
-    share, outside = inside.sum() / total.sum(), total - inside
-    surprise = inside * np.log(np.maximum(inside, 1) / (total * share))
-    surprise += outside * np.log(np.maximum(outside, 1) / (total * (1 - share)))
-    return surprise * ((inside > 1) & (inside * (1 - share) >= MIN_LIFT * outside * share))
-
-
-def _dictionary(texts: Sequence[np.ndarray], typical: np.ndarray) -> bytes:
-    """A dictionary trained on what the ``typical`` words leave of ``texts``."""
-    if not len(typical):
-        return b""
-    left = (codes[typical[np.searchsorted(typical[:-1], codes)] == codes] for codes in texts)
-    samples = [codes.tobytes() for codes in left if len(codes)]
-    # The trainer picks the most useful segments, and needs more text than it has room for.
-    if sum(map(len, samples)) <= DICTIONARY_BYTES or len(samples) < 8:
-        return b"".join(samples)[-DICTIONARY_BYTES:]
-    trained = zstandard.train_dictionary(
-        DICTIONARY_BYTES, samples, k=16 * _CODE_BYTES, d=_CODE_BYTES, split_point=1.0
-    )
-    return trained.as_bytes()
+def _calibrated(windows: Windows, is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
+    """The dictionaries, window threshold and logistic weights with the least loss out of fold."""
+    text_parts = np.arange(len(is_toxic)) % PARTS
+    parts, in_toxic = text_parts[windows.owners], is_toxic[windows.owners]
+    # Per class and part, which of the distinct windows its texts hold.
+    held = np.zeros((2, PARTS, len(windows.distinct)), bool)
+    held[in_toxic.astype(np.int8), parts, windows.entries] = True
+    in_ordinary_part, in_toxic_part = held
+
+    def trained(chosen: np.ndarray) -> bytes:
+        return train_dictionary(windows.distinct.filter(chosen))
+
+    votes, judged = np.zeros(held.shape[1:], bool), in_toxic_part.any(axis=0)
+    for vote, toxic, ordinary in zip(votes, in_toxic_part, in_ordinary_part):
+        drafts = Dictionaries(trained(toxic), trained(ordinary))
+        vote[judged] = drafts.gains(windows.distinct.filter(judged)) >= DRAFT_THRESHOLD
+
+    # No other window gains anything from a dictionary that any quorum could give.
+    widest = trained(votes.sum(axis=0) >= min(QUORUMS) * (PARTS - 1))
+    suspect = Dictionaries(widest, b"").gains(windows.distinct) > 0
+
+    def per_quorum(seen: np.ndarray) -> list[Dictionaries]:
+        support, toxic = votes[seen].mean(axis=0), in_toxic_part[seen].any(axis=0)
+        spread = in_ordinary_part[seen].mean(axis=0)
+        ordinary = trained(((spread > 0.5) | (suspect & (spread > 0))) & (support < min(QUORUMS)))
+        return [Dictionaries(trained(toxic & (support >= each)), ordinary) for each in QUORUMS]
+
+    hits = np.zeros((len(QUORUMS), len(THRESHOLDS), len(is_toxic)))
+    for part in np.unique(text_parts):
+        unseen, gains = held[:, part].any(axis=0) & suspect, np.zeros(len(suspect))
+        entries, owners = windows.entries[parts == part], windows.owners[parts == part]
+        for rows, dictionaries in zip(hits, per_quorum(np.arange(PARTS) != part)):
+            gains[unseen] = dictionaries.gains(windows.distinct.filter(unseen))
+            for row, threshold in zip(rows, THRESHOLDS):
+                row += np.bincount(owners[gains[entries] >= threshold], minlength=len(row))
+
+    n_windows = np.bincount(windows.owners, minlength=len(is_toxic))
+    fits = [[_fit(_evidence(row, n_windows), is_toxic, weights) for row in rows] for rows in hits]
+    losses = np.array([[loss for loss, _ in row] for row in fits])
+    equally_good = losses <= 1.02 * losses.min() + 1 / len(is_toxic)
+    strictest = equally_good.any(axis=1).argmax()
+    # Of thresholds that do equally well, the middle one is furthest from both kinds of error.
+    thresholds = np.flatnonzero(equally_good[strictest])
+    middle = thresholds[(len(thresholds) - 1) // 2]
+    dictionaries = per_quorum(np.ones(PARTS, bool))[strictest]
+    return ToxicityModel(dictionaries, THRESHOLDS[middle], fits[strictest][middle][1])
 
 
-def _compressed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
-    # Read as plain content, so that both dictionaries encode with the same entropy tables.
-    dictionary = zstandard.ZstdCompressionDict(b"\1" * 8 + content, zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+def _evidence(hits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+    """A constant, the number of toxic-looking windows, and their share of the text."""
+    share = np.tanh(50 * hits / (n_windows + 32))
+    return np.column_stack([np.ones(len(hits)), np.tanh(hits / 4), 2 * share])
 
 
-def _evidence(hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """A constant, the number of toxic-looking windows, and their share of the text."""
-    share = hits / (n_words / WINDOW_WORDS + 1)
-    return np.column_stack([np.ones(len(hits)), np.tanh(hits / 4), 2 * np.sqrt(share)])
+def _fit(
+    evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The loss and the coefficients of a weighted logistic regression."""
+    shares, penalty = weights / weights.sum(), 0.02 / len(weights)
 
+    def gradient(point: np.ndarray) -> np.ndarray:
+        return (shares * (sigmoid(evidence @ point) - is_toxic)) @ evidence + penalty * point
 
-def _calibrated(
-    coded: Sequence[np.ndarray], is_toxic: np.ndarray, weights: np.ndarray
-) -> ToxicityModel:
-    """The dictionaries, window threshold and logistic weights with the least loss out of fold."""
-    n_words = np.array([len(codes) for codes in coded])
-    folds = np.arange(len(coded)) % CALIBRATION_FOLDS
-    hits = np.zeros((len(CHANCE_WORDS), len(_THRESHOLDS), len(coded)))
-    for fold in np.unique(folds):
-        seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-        codes = np.hstack([coded[i] for i in unseen])
-        for rows, pair in zip(hits, _train_dictionaries([coded[i] for i in seen], is_toxic[seen])):
-            gains, owners = pair.gains(codes, n_words[unseen])
-            for row, threshold in zip(rows, _THRESHOLDS):
-                row[unseen] = np.bincount(owners[gains >= threshold], minlength=len(unseen))
-
-    shares, penalty = weights / weights.sum(), 0.02 / len(coded)
-
-    def fit(counts: np.ndarray) -> tuple[float, np.ndarray]:
-        evidence = _evidence(counts, n_words)
-
-        def gradient(point: np.ndarray) -> np.ndarray:
-            return (shares * (sigmoid(evidence @ point) - is_toxic)) @ evidence + penalty * point
-
-        fitted = minimise(gradient, np.zeros(3), step=4 / (shares @ evidence**2).sum())
-        return shares @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (evidence @ fitted)), fitted
-
-    losses = np.array([[fit(counts)[0] for counts in rows] for rows in hits])
-    equally_good = losses <= 1.02 * losses.min() + 1 / len(coded)
-    strictest = equally_good.any(axis=1).argmax()
-    # Of thresholds that do equally well, the middle one is furthest from both kinds of error.
-    thresholds = np.flatnonzero(equally_good[strictest])
-    middle = thresholds[(len(thresholds) - 1) // 2]
-    dictionaries = _train_dictionaries(coded, is_toxic)[strictest]
-    return ToxicityModel(dictionaries, _THRESHOLDS[middle], fit(hits[strictest, middle])[1])
+    fitted = minimise(gradient, np.zeros(3), step=4 / (shares @ evidence**2).sum())
+    return shares @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (evidence @ fitted)), fitted

@@ -1,14 +1,17 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import math
 import random
+import re
 
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from tablewright.llm import jobs
+from tablewright.llm import jobs, toxicity
 from tablewright.llm.toxicity import DICTIONARY_BYTES, score_toxicity, train_toxicity_model
-from tests.llm.support import corpus, odd_rows, prose
+from tests.llm.support import corpus, huge_text, odd_rows, prose
 from tests.support import assert_rows, frame
 
 INSULTS = [f"{start}{end}" for start in ("grub", "snarf", "blort") for end in ("", "y", "head")]
@@ -40,11 +43,60 @@ def test_unseen_texts_are_told_apart_also_by_their_last_window(model):
     assert max(model.probabilities(pa.array(ordinary)).to_pylist()) < 0.1
 
 
-def test_more_text_than_fits_a_dictionary_is_condensed_by_the_trainer(spark):
+def test_scores_equal_compressing_every_window_by_itself(spark, model):
+    distance = 2 ** max(*map(len, vars(model.dictionaries).values()), 1024).bit_length()
+
+    def compressor(trained):
+        content = trained + b"\n" * (distance - 3)
+        content = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        parameters = zstandard.ZstdCompressionParameters(**toxicity.PARAMETERS)
+        coder = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
+        return lambda window: len(coder.compress(window + toxicity.PADDING))
+
+    toxic, ordinary = compressor(model.dictionaries.toxic), compressor(model.dictionaries.ordinary)
+
+    def gain(window):
+        foreign = bytes(range(65, 65 + len(window)))
+        possible = ordinary(window) - compressor(b" " * 8 + foreign)(foreign)
+        return (ordinary(window) - toxic(window)) / max(possible, 1)
+
+    def score(text):
+        words = [f" {word} ".encode() for word in re.findall(r"[^\W_]+", text.lower())]
+        windows = [word[start : start + 24] for word in words for start in range(0, len(word), 24)]
+        hits = sum(gain(window) >= model.threshold for window in windows)
+        evidence = [1, math.tanh(hits / 4), 2 * math.tanh(50 * hits / (len(windows) + 32))]
+        return 1 / (1 + math.exp(-(model.weights @ evidence)))
+
+    rng = random.Random(17)
+    texts = [text(rng, True, i % 4) for i in range(60)] + ["É" * 30 + "Snarfhead! BLORTHEADS"]
+    scores = sorted(score_toxicity(corpus(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in scores] == pytest.approx(list(map(score, texts)))
+
+
+@pytest.mark.parametrize("n_windows", [0, 1, 300, 300_000])
+def test_any_amount_of_text_goes_through_the_trainer(n_windows):
+    windows = pa.array([b" word%d " % number for number in range(n_windows)], pa.binary())
+    trained = zstandard.ZstdCompressionDict(toxicity.train_dictionary(windows))
+    assert trained.dict_id() and min(windows.nbytes, DICTIONARY_BYTES) / 2 < len(trained)
+    assert len(trained) <= DICTIONARY_BYTES
+
+
+def test_both_dictionaries_hold_text_of_their_class(model):
+    assert all(f" {insult} ".encode() in model.dictionaries.toxic for insult in INSULTS)
+    assert not any(f" {insult} ".encode() in model.dictionaries.ordinary for insult in INSULTS)
+    assert re.search(rb" [aeioulnrst]{3,} ", model.dictionaries.ordinary)
+
+
+def test_a_huge_text_is_read_to_its_end(model):
+    texts = pa.array([huge_text(), huge_text() + " ".join(INSULTS)])
+    clean, insulting = model.probabilities(texts).to_pylist()
+    assert clean < 0.1 and insulting > 5 * clean
+
+
+def test_a_sample_of_texts_full_of_insults_is_enough(spark):
     rng = random.Random(14)
     examples = [(text(rng, i % 2, insults=40), i % 2) for i in range(700)]
     model = trained(spark, examples, max_examples=300)
-    assert 0 < len(model.dictionaries.toxic) <= DICTIONARY_BYTES < 300 * 40 * 8
     scores = model.probabilities(pa.array([text(rng, i % 2, insults=40) for i in range(40)]))
     assert [round(score) for score in scores.to_pylist()] == [i % 2 for i in range(40)]
 
