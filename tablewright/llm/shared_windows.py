@@ -7,6 +7,9 @@ for the part of the earlier document that holds the window.
 There are as many windows as words, so they are shuffled in packed arrays and never as rows.
 Repeats within a block of documents are settled before the shuffle. A passage that a third of the
 corpus shares therefore sends only one document's windows per block, and has one home per block.
+
+Every repeated window becomes a candidate, but if hashes collide its home may hold other words.
+``first_holders`` finds the true reference of such windows.
 """
 
 from __future__ import annotations
@@ -26,21 +29,25 @@ from tablewright.llm.tasks import (
     binary_array,
     flat_bytes,
     map_batches,
+    offsets_of,
     ranges,
+    releasing,
     row_blocks,
     run_bounds,
 )
-from tablewright.llm.words import scramble, split_words
+from tablewright.llm.words import Words, scramble, split_words
 
 # The text whose windows are sorted together, in a block before the shuffle and a bucket after it.
-SORTED_BYTES = 12 * 2**20
+SORTED_BYTES = 8 * 2**20
 
 # A home spans at most this many windows, so that one long document cannot overfill a shard.
 HOME_WINDOWS = 4096
 
 _UNSETTLED, _CANDIDATE, _REFERENCE = range(3)
-_PACKED = "bucket int, role int, keys binary, docs binary, places binary"
-_STRETCHES = "doc_id long, home long, is_reference boolean, start int, n_windows int"
+_PACKED = "bucket int, role int, keys binary, docs binary, versions binary, places binary"
+_STRETCHES = "doc_id long, version short, home long, is_reference boolean, start int, n_windows int"
+
+_SIEVE_SLOTS = np.uint64(2**24)
 
 
 class Records(NamedTuple):
@@ -48,20 +55,21 @@ class Records(NamedTuple):
 
     keys: np.ndarray
     docs: np.ndarray
+    versions: np.ndarray
     places: np.ndarray
 
     @classmethod
-    def unpack(cls, packed: pa.Table, role: int) -> Records:
+    def unpack(cls, packed: pa.Table, role: int, id_type: type) -> Records:
         rows = packed.filter(pc.field("role") == role)
         columns = (flat_bytes(rows[name].combine_chunks())[0] for name in cls._fields)
-        return cls(*map(np.ndarray.view, columns, [np.uint64, np.int64, np.int32]))
+        return cls(*map(np.ndarray.view, columns, [np.uint64, id_type, np.int16, np.int32]))
 
     def take(self, rows: np.ndarray) -> Records:
         return Records(*(column[rows] for column in self))
 
     def pack(self, role: int, n_buckets: int) -> pa.RecordBatch:
         """One row per bucket: that of the hash while unsettled, and then that of the document."""
-        spread = self.keys if role == _UNSETTLED else scramble(self.docs.view(np.uint64))
+        spread = self.keys if role == _UNSETTLED else scramble(self.docs.astype(np.uint64))
         buckets = (spread % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         bounds = run_bounds(buckets[order])
@@ -71,47 +79,93 @@ class Records(NamedTuple):
         return pa.record_batch([numbers, np.full_like(numbers, role), *columns], names)
 
 
-def shared_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """Runs of windows: ``doc_id``, ``home``, ``is_reference``, ``start`` and ``n_windows``.
+def shared_stretches(texts: DataFrame, window: int, hash_bits: int = 64) -> DataFrame:
+    """Per text, runs of ``n_windows`` from ``start``, with their ``home`` and ``is_reference``.
 
-    ``texts`` has a ``doc_id`` and a ``text``, neither of them null.
+    ``texts`` has a ``doc_id``, a ``text``, and a short ``version`` that tells apart the texts of
+    one id. None of them is null.
     """
-    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    wide_ids = F.bool_or(F.col("doc_id").try_cast("int").isNull())
+    n_bytes, wide_ids = texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))), wide_ids).first()
     n_buckets = max(shuffle_partitions(texts.sparkSession), n_bytes // SORTED_BYTES)
+    id_type = np.int64 if wide_ids else np.int32
 
     def per_bucket(packed: DataFrame, compute: Callable, schema: str) -> DataFrame:
         buckets = packed.repartitionById(n_buckets, "bucket").groupBy("bucket")
-        return buckets.applyInArrow(lambda table: compute(table), schema)
+        return buckets.applyInArrow(lambda table: releasing(compute)(table, id_type), schema)
 
-    by_hash = map_batches(texts, partial(_hash_blocks, window=window, n_buckets=n_buckets), _PACKED)
+    options = {"window": window, "n_buckets": n_buckets, "id_type": id_type, "hash_bits": hash_bits}
+    by_hash = map_batches(texts, partial(_hash_blocks, **options), _PACKED)
     by_document = per_bucket(by_hash, partial(_settle_bucket, n_buckets=n_buckets), _PACKED)
     return per_bucket(by_document, _stretches, _STRETCHES)
 
 
+def first_holders(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """Each ``wanted`` ``passage``, a window with a space after each word, and its first ``doc_id``.
+
+    Windows are compared by their words. A sieve of fixed size spares spelling out most of the
+    others.
+    """
+
+    def slots(block: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = split_words(block)
+        begins, hashes = _window_hashes(words, window)
+        return words, begins, (hashes % _SIEVE_SLOTS).astype(np.int32)
+
+    def wanted_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"slot": slots(batch["passage"])[2]}) for batch in batches)
+
+    def sieved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in row_blocks(batches, "text"):
+            words, begins, own_slots = slots(docs["text"])
+            begins = begins[sieve.value[own_slots]]
+            sizes = words.starts[begins + window] - words.starts[begins]
+            spelled = binary_array(
+                words.data[ranges(words.starts[begins], sizes)], offsets_of(sizes)
+            )
+            holders = docs["doc_id"].take(words.text_numbers()[begins])
+            yield pa.record_batch({"passage": spelled, "doc_id": holders})
+
+    wanted = wanted.select("passage").distinct()
+    holes = np.zeros(_SIEVE_SLOTS, bool)
+    holes[map_batches(wanted, wanted_slots, "slot int").distinct().toArrow()[0].to_numpy()] = True
+    sieve = texts.sparkSession.sparkContext.broadcast(holes)
+    found = map_batches(texts, sieved, "passage binary, doc_id long")
+    return found.groupBy("passage").agg(F.min("doc_id").alias("doc_id")).join(wanted, "passage")
+
+
 def _hash_blocks(
-    batches: Iterator[pa.RecordBatch], window: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch],
+    window: int,
+    n_buckets: int,
+    id_type: type = np.int64,
+    hash_bits: int = 64,
 ) -> Iterator[pa.RecordBatch]:
+    def windows(docs: pa.RecordBatch) -> Records:
+        words = split_words(docs["text"])
+        begins, hashes = _window_hashes(words, window)
+        rows = words.text_numbers()[begins]
+        ids, versions = docs["doc_id"].to_numpy().astype(id_type), docs["version"].to_numpy()
+        places = (begins - words.first[rows]).astype(np.int32)
+        return Records(hashes >> np.uint64(64 - hash_bits), ids[rows], versions[rows], places)
+
     for docs in row_blocks(batches, "text", SORTED_BYTES):
-        parts = (_windows(part, window) for part in row_blocks([docs], "text"))
-        records = Records(*map(np.concatenate, zip(*parts)))
+        records = Records(*map(np.concatenate, zip(*map(windows, row_blocks([docs], "text")))))
         unsettled, candidates, references = _settle(records)
         yield records.take(unsettled).pack(_UNSETTLED, n_buckets)
         yield candidates.pack(_CANDIDATE, n_buckets)
         yield references.pack(_REFERENCE, n_buckets)
 
 
-def _windows(docs: pa.RecordBatch, window: int) -> Records:
-    words = split_words(docs["text"])
+def _window_hashes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every window, and its hash."""
     word_hashes = words.hashes()
     hashes = np.zeros(max(len(word_hashes) - window + 1, 0), np.uint64)
     for step in range(window):
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes += word_hashes[step : step + len(hashes)]
-    n_windows = np.maximum(words.counts - window + 1, 0)
-    begins = ranges(words.first[:-1], n_windows)
-    places = (begins - np.repeat(words.first[:-1], n_windows)).astype(np.int32)
-    owners = np.repeat(docs["doc_id"].to_numpy(), n_windows)
-    return Records(scramble(hashes[begins]), owners, places)
+    begins = ranges(words.first[:-1], np.maximum(words.counts - window + 1, 0))
+    return begins, scramble(hashes[begins])
 
 
 def _settle(records: Records) -> tuple[np.ndarray, Records, Records]:
@@ -128,7 +182,8 @@ def _settle(records: Records) -> tuple[np.ndarray, Records, Records]:
 
     def homed(members: np.ndarray, owners: np.ndarray) -> Records:
         part = (records.places[owners] // HOME_WINDOWS).astype(np.uint64)
-        homes = scramble(scramble(records.docs[owners].view(np.uint64)) + part)
+        part ^= records.versions[owners].astype(np.uint64) << np.uint64(32)
+        homes = scramble(scramble(records.docs[owners].astype(np.uint64)) + part)
         return records.take(members)._replace(keys=homes)
 
     # Back in the order of the texts, neighbours are alike and compress well in the shuffle.
@@ -137,24 +192,25 @@ def _settle(records: Records) -> tuple[np.ndarray, Records, Records]:
     return unsettled, homed(rows[later], firsts[later]), homed(references, references)
 
 
-def _settle_bucket(packed: pa.Table, n_buckets: int) -> pa.Table:
-    _, candidates, references = _settle(Records.unpack(packed, _UNSETTLED))
+def _settle_bucket(packed: pa.Table, id_type: type, n_buckets: int) -> pa.Table:
+    _, candidates, references = _settle(Records.unpack(packed, _UNSETTLED, id_type))
     found = [candidates.pack(_CANDIDATE, n_buckets), references.pack(_REFERENCE, n_buckets)]
     found = pa.Table.from_batches(found)
     settled_earlier = packed.filter(pc.field("role") != _UNSETTLED)
     return pa.concat_tables([found, settled_earlier.cast(found.schema)])
 
 
-def _stretches(packed: pa.Table) -> pa.Table:
+def _stretches(packed: pa.Table, id_type: type) -> pa.Table:
     def of(role: int) -> pa.RecordBatch:
-        records = Records.unpack(packed, role)
-        homes, docs, places = records.take(np.lexsort(records[::-1]))
+        records = Records.unpack(packed, role, id_type)
+        homes, docs, versions, places = records.take(np.lexsort(records[::-1]))
         gaps_so_far = np.cumsum(np.diff(places, prepend=0) > 1)
-        bounds = run_bounds(homes, docs, gaps_so_far)
+        bounds = run_bounds(homes, docs, versions, gaps_so_far)
         heads, tails = bounds[:-1], bounds[1:] - 1
         return pa.record_batch(
             {
-                "doc_id": docs[heads],
+                "doc_id": docs[heads].astype(np.int64),
+                "version": versions[heads],
                 "home": homes[heads].view(np.int64),
                 "is_reference": np.full(len(heads), role == _REFERENCE),
                 "start": places[heads],

@@ -1,12 +1,13 @@
 """Removing passages that an earlier document already holds, with suffix automata.
 
 The reference text is divided into shards of bounded size, and an executor builds the suffix
-automaton of each. The automata are sent to the tasks that stream text through them for its matching
+automaton of each. An automaton is sent to every task that streams text through it for its matching
 statistics, and the maximal spans of long enough matches are removed.
 
 Streaming every document through every shard would take time quadratic in the corpus. So window
 hashes first tell which passages are worth putting into a shard, and which stretch of a document has
-to meet which shard. The hashes only route: no word is removed unless an automaton has matched it.
+to meet which shard. No result rests on a hash. A word is removed only if an automaton has matched
+it, and a window that its automaton rejects meets a second one, which is chosen by the words alone.
 """
 
 from __future__ import annotations
@@ -20,20 +21,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.corpus import id_and_text, row_hash, short_lived_shuffles
-from tablewright.llm.shared_windows import shared_stretches
+from tablewright.llm.shared_windows import first_holders, shared_stretches
 from tablewright.llm.suffix_automaton import SuffixAutomaton
-from tablewright.llm.tasks import map_rows
-from tablewright.llm.words import AS_WRITTEN, SPACE
+from tablewright.llm.tasks import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_batches,
+    map_rows,
+    offsets_of,
+    ranges,
+    releasing,
+    row_blocks,
+    run_bounds,
+)
+from tablewright.llm.words import AS_WRITTEN, SPACE, translate
 from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import materialize, materialize_measured, release
 
 _PASSAGES = (
-    "doc_id long, row_hash long, home long, is_reference boolean, start int, n_words int, "
+    "doc_id long, row_hash long, home long, is_reference boolean, start int, n_words long, "
     "passage binary"
 )
-_SPANS = "doc_id long, row_hash long, start int, end int"
+_MATCHES = "doc_id long, row_hash long, start int, end int, rejected binary"
 _CLEANED = (
-    "doc_id long, text string, n_words long, n_removed long, "
+    "doc_id long, text binary, n_words long, n_removed long, "
     "spans array<struct<start: int, end: int>>"
 )
 
@@ -43,7 +55,7 @@ def remove_repeated_passages(
     min_words: int = 50,
     *,
     shard_words: int = 100_000,
-    max_broadcast_bytes: int = 32 * 2**20,
+    hash_bits: int = 64,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -51,106 +63,177 @@ def remove_repeated_passages(
 
     A word is removed, with the white space after it, if it lies in a run of ``min_words`` words
     that a document with a smaller id also has in its input. ``spans`` lists the removed words by
-    position, end exclusive. The automata are broadcast if they measure at most
-    ``max_broadcast_bytes``; beyond that each goes only to the tasks that need it, with the same
-    result. A repeat is missed only if a different, earlier window shares its 64-bit hash.
+    position, end exclusive. Fewer ``hash_bits`` give the same result; a collision only costs one
+    more scan of the texts.
 
-    A null text is empty. Repeats within one document or one id stay, and repeated rows each get
-    their result. A row with a null id is neither earlier nor later than any, and so unchanged.
-    An empty table gives an empty result.
+    A null text is empty, and a long one is read whole. Repeats within one document or one id stay,
+    and repeated rows each get their result. A row with a null id is neither earlier nor later than
+    any, and so unchanged. Other columns are not read, and an empty table gives an empty result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = id_and_text(docs, id_column, text_column)
-    whole = texts.select("doc_id", row_hash(), F.col("text").cast("binary"))
+    whole = (
+        id_and_text(docs, id_column, text_column)
+        .select("doc_id", row_hash(), F.col("text").cast("binary"))
+        .withColumn("version", F.shiftright("row_hash", 48).cast("short"))
+    )
+    texts = whole.where("doc_id IS NOT NULL")
+    match = partial(_matches, min_words=min_words, shard_words=shard_words)
     with short_lived_shuffles(docs.sparkSession):
-        stretches = materialize(shared_stretches(texts.where("doc_id IS NOT NULL"), min_words))
-        passages, sizes = materialize_measured(
-            _passages(whole, stretches, min_words),
-            reference=F.zeroifnull(F.sum(F.when(F.col("is_reference"), F.col("n_words")))),
+        stretch = F.struct("home", "is_reference", "start", "n_windows")
+        stretches = shared_stretches(texts, min_words, hash_bits).groupBy("doc_id", "version")
+        stretches = materialize(stretches.agg(F.collect_list(stretch).alias("stretches")))
+        concerned = lookup(texts, stretches, ["doc_id", "version"], "inner")
+        first, any_rejected = match(
+            map_batches(concerned, partial(_cut, window=min_words), _PASSAGES)
         )
-        n_shards = sizes["reference"] // shard_words + 1
-        sharded = passages.withColumn("shard", F.pmod("home", F.lit(n_shards)))
-        automata, sizes = materialize_measured(
-            _automata(sharded.where("is_reference")),
-            bytes=F.zeroifnull(F.sum(F.length("automaton"))),
+        matches = second = first
+        if any_rejected:
+            second, _ = match(
+                _routed_by_words(texts, first.where("rejected IS NOT NULL"), min_words)
+            )
+            matches = first.union(second)
+        key, found = ["doc_id", "row_hash"], F.collect_set(F.struct("start", "end")).alias("found")
+        spans = materialize(matches.where("rejected IS NULL").groupBy(*key).agg(found))
+    release(stretches, first, second)
+    cleaned = map_batches(lookup(whole.drop("version"), spans, key), _remove, _CLEANED)
+    return cleaned.withColumn("text", F.col("text").cast("string"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The words of each of the ``stretches``, cut out of its text."""
+    for docs in row_blocks(batches, "text"):
+        data, _, starts, ends, first = _words(docs["text"])
+        stretches, rows = docs["stretches"].flatten(), docs["stretches"].value_parent_indices()
+        begin = first[rows] + stretches.field("start").to_numpy()
+        # Once in 65,536 times, the stretch is that of another and longer text under the same id.
+        end = np.minimum(
+            begin + stretches.field("n_windows").to_numpy() + window - 1, first[1:][rows]
+        )
+        fits = end - begin >= window
+        stretches, rows = stretches.filter(fits), rows.filter(fits)
+        begin, end = begin[fits], end[fits]
+        sizes = ends[end - 1] - starts[begin]
+        yield pa.record_batch(
+            {
+                **{name: docs[name].take(rows) for name in ["doc_id", "row_hash"]},
+                **{name: stretches.field(name) for name in ["home", "is_reference", "start"]},
+                "n_words": end - begin,
+                "passage": binary_array(data[ranges(starts[begin], sizes)], offsets_of(sizes)),
+            }
         )
-        sent = F.broadcast(automata) if sizes["bytes"] <= max_broadcast_bytes else automata
-        streams = _streams(sharded.where("NOT is_reference"), shard_words)
-        work = streams.join(sent, "shard").select("automaton", "candidates")
-        spans = materialize(map_rows(work, partial(_match, min_words=min_words), _SPANS))
-    release(stretches, passages, automata)
-
-    key = ["doc_id", "row_hash"]
-    per_row = spans.groupBy(*key).agg(F.sort_array(F.collect_set(F.array("start", "end"))))
-    return map_rows(whole.join(per_row, key, "left"), _remove, _CLEANED)
 
 
-def _passages(whole: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
-    """The words of each stretch, cut out of its document."""
+def _routed_by_words(texts: DataFrame, rejected: DataFrame, window: int) -> DataFrame:
+    """The ``rejected`` windows as candidates once more, each at home with its first occurrence."""
+    candidates = rejected.selectExpr(
+        "doc_id", "row_hash", "start", "rejected AS passage", "false AS is_reference"
+    )
+    references = first_holders(texts, candidates, window).withColumn("is_reference", F.lit(True))
+    passages = candidates.unionByName(references, allowMissingColumns=True)
+    return passages.withColumns({"home": F.xxhash64("passage"), "n_words": F.lit(window)})
 
-    def cut(doc_id: int, hash_of_row: int, text: bytes, wanted: list[dict]) -> Iterator[tuple]:
-        starts = _word_starts(text)
-        for home, is_reference, start, n_windows in map(dict.values, wanted):
-            # The stretch may belong to another, longer text under the same id.
-            end = min(start + n_windows + min_words - 1, len(starts) - 1)
-            if end - start >= min_words:
-                passage = text[starts[start] : starts[end]]
-                yield doc_id, hash_of_row, home, is_reference, start, end - start, passage
 
-    stretch = F.struct("home", "is_reference", "start", "n_windows")
-    per_document = stretches.groupBy("doc_id").agg(F.collect_list(stretch))
-    return map_rows(whole.join(per_document, "doc_id"), cut, _PASSAGES)
+def _matches(passages: DataFrame, min_words: int, shard_words: int) -> tuple[DataFrame, bool]:
+    """The spans that the automata find and the windows that they reject; and whether any are."""
+    passages, sizes = materialize_measured(
+        passages, reference=F.zeroifnull(F.sum(F.when(F.col("is_reference"), F.col("n_words"))))
+    )
+    n_shards = sizes["reference"] // shard_words + 1
+    sharded = passages.withColumn("shard", F.pmod("home", F.lit(n_shards)))
+    automata = materialize(_automata(sharded.where("is_reference")))
+    streams = _streams(sharded.where("NOT is_reference"), shard_words)
+    work = streams.join(automata, "shard").select("automaton", "candidates")
+    matches, counts = materialize_measured(
+        map_rows(work, partial(_match, min_words=min_words), _MATCHES), rejected=F.count("rejected")
+    )
+    release(passages, automata)
+    return matches, counts["rejected"] > 0
 
 
 def _automata(references: DataFrame) -> DataFrame:
     """Each ``shard`` with its ``automaton``."""
 
     def build(shard: pa.Table) -> pa.Table:
-        first_holders: dict[bytes, int] = {}
-        for row in shard.sort_by("doc_id").to_pylist():
-            first_holders.setdefault(row["passage"], row["doc_id"])
-        built = SuffixAutomaton((doc_id, text.split()) for text, doc_id in first_holders.items())
+        rows = shard.sort_by("doc_id").to_pylist()
+        built = SuffixAutomaton((row["doc_id"], row["passage"].split()) for row in rows)
         return pa.table({"shard": shard["shard"][:1], "automaton": [built.to_bytes()]})
 
-    shards = references.select("shard", "doc_id", "passage").groupBy("shard")
-    return shards.applyInArrow(lambda shard: build(shard), "shard long, automaton binary")
+    distinct = references.groupBy("shard", "passage").agg(F.min("doc_id").alias("doc_id"))
+    shards = distinct.groupBy("shard")
+    return shards.applyInArrow(
+        lambda shard: releasing(build)(shard), "shard long, automaton binary"
+    )
 
 
 def _streams(candidates: DataFrame, stream_words: int) -> DataFrame:
     """The ``candidates`` of each ``shard``, in as many rows of about ``stream_words`` as needed."""
     n_streams = F.ceil(F.sum("n_words") / stream_words).alias("n_streams")
-    loads = candidates.groupBy("shard").agg(n_streams)
+    loads = materialize(candidates.groupBy("shard").agg(n_streams))
     candidate = F.struct("doc_id", "row_hash", "start", "passage")
     return (
         lookup(candidates, loads, "shard")
-        .groupBy("shard", F.pmod(F.xxhash64("doc_id", "start"), "n_streams").alias("stream"))
-        .agg(F.collect_list(candidate).alias("candidates"))
+        .groupBy("shard", F.pmod(F.xxhash64("row_hash", "start"), "n_streams").alias("stream"))
+        .agg(F.collect_set(candidate).alias("candidates"))
     )
 
 
 def _match(serialised: bytes, candidates: list[dict], min_words: int) -> Iterator[tuple]:
     automaton = SuffixAutomaton.from_bytes(serialised)
     for doc_id, hash_of_row, offset, passage in map(dict.values, candidates):
-        for start, end in automaton.repeated_spans(passage.split(), doc_id, min_words):
-            yield doc_id, hash_of_row, offset + start, offset + end
-
-
-def _remove(doc_id: int, _: int, text: bytes, found: list[list[int]] | None) -> Iterator[tuple]:
-    spans: list[list[int]] = []
-    for start, end in found or []:
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], end)
-        else:
-            spans.append([start, end])
-    starts = _word_starts(text)
-    edges = [0, *(starts[word] for span in spans for word in span), len(text)]
-    kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    n_removed = sum(end - start for start, end in spans)
-    yield doc_id, kept, len(starts) - 1, n_removed, list(map(tuple, spans))
-
-
-def _word_starts(text: bytes) -> np.ndarray:
-    """Where each word starts, followed by the end of the text."""
-    is_space = np.frombuffer(b" " + text.translate(AS_WRITTEN), np.uint8) == SPACE
-    return np.append(np.flatnonzero(is_space[:-1] > is_space[1:]), len(text))
+        words = passage.split()
+        spans = automaton.repeated_spans(words, doc_id, min_words)
+        yield from (
+            (doc_id, hash_of_row, offset + start, offset + end, None) for start, end in spans
+        )
+        if spans != [[0, len(words)]]:
+            matched = {at for start, end in spans for at in range(start, end - min_words + 1)}
+            for at in set(range(len(words) - min_words + 1)) - matched:
+                yield doc_id, hash_of_row, offset + at, None, b" ".join(
+                    [*words[at : at + min_words], b""]
+                )
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts without the words that any of the spans ``found`` covers."""
+    for docs in row_blocks(batches, "text"):
+        data, offsets, starts, ends, first = _words(docs["text"])
+        begin, end = (field.to_numpy() for field in docs["found"].flatten().flatten())
+        covered = np.zeros(len(starts), bool)
+        rows = docs["found"].value_parent_indices().to_numpy()
+        covered[ranges(first[rows] + begin, end - begin)] = True
+
+        owners = np.repeat(np.arange(len(docs)), np.diff(first))
+        bounds = run_bounds(owners, covered)
+        begin, end = (side[covered[bounds[:-1]]] for side in (bounds[:-1], bounds[1:]))
+        spans = [(side - first[owners[begin]]).astype(np.int32) for side in (begin, end)]
+        spans_before = np.searchsorted(begin, first)
+
+        kept, sizes = np.ones(len(data), bool), ends[end - 1] - starts[begin]
+        kept[ranges(starts[begin], sizes)] = False
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "text": binary_array(data[kept], offsets - offsets_of(sizes)[spans_before]),
+                "n_words": np.diff(first),
+                "n_removed": np.diff(offsets_of(end - begin)[spans_before]),
+                "spans": list_array(
+                    pa.StructArray.from_arrays(spans, ["start", "end"]), spans_before
+                ),
+            }
+        )
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The bytes of ``texts``, their offsets, the words' starts and ends, and the first words.
+
+    A word ends after the white space that follows it.
+    """
+    data, offsets = flat_bytes(texts)
+    is_space = translate(data, AS_WRITTEN) == SPACE
+    may_start = np.append(True, is_space)
+    may_start[offsets] = True
+    starts = np.flatnonzero(may_start[:-1] & ~is_space)
+    first = np.searchsorted(starts, offsets)
+    ends = np.minimum(np.append(starts, len(data))[1:], np.repeat(offsets[1:], np.diff(first)))
+    return data, offsets, starts, ends, first

@@ -24,14 +24,21 @@ def column_function(
 ) -> Callable[..., Column]:
     """``compute``, which maps Arrow arrays to one of equal length, as a function of columns."""
     supply_package(spark)
+    return F.arrow_udf(releasing(compute), result_type)
 
-    def by_batch(*arrays):
-        result = compute(*arrays)
-        # A worker outlives its task, and would sit on its peak memory beside later stages.
+
+def releasing(compute: Callable) -> Callable:
+    """``compute``, followed by handing back unused memory.
+
+    A worker outlives its task, and would otherwise sit on its peak beside later stages.
+    """
+
+    def call(*arguments):
+        result = compute(*arguments)
         pa.default_memory_pool().release_unused()
         return result
 
-    return F.arrow_udf(by_batch, result_type)
+    return call
 
 
 def text_function(

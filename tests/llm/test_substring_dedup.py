@@ -6,7 +6,9 @@ import pytest
 from tablewright.llm import jobs, shared_windows
 from tablewright.llm.substring_dedup import remove_repeated_passages
 from tablewright.llm.suffix_automaton import SuffixAutomaton
+from tablewright.operators import hot_keys
 from tablewright.plans.common import expected_sql
+from tests.event_log import recorded_stages
 from tests.llm.support import corpus, odd_rows, prose, words_of
 from tests.support import assert_matches_sql, assert_rows
 
@@ -41,11 +43,9 @@ def test_matching_statistics_equal_a_search_of_the_earlier_passages():
 
 
 @pytest.mark.parametrize(
-    "width, options", [(13, {}), (4, {"shard_words": 3000, "max_broadcast_bytes": 0})]
+    "width, options", [(13, {}), (4, {"shard_words": 3000, "hash_bits": 14})]
 )
-def test_removal_equals_a_brute_force_whether_or_not_automata_are_broadcast(
-    spark, spread, width, options
-):
+def test_removal_equals_a_brute_force_also_if_hashes_collide(spark, spread, width, options):
     rng, rows = random.Random(5), odd_rows()
     passages = [prose(rng, n_words) for n_words in (width - 1, width, 20, 60)]
     for doc_id in rng.sample(range(80), 80):
@@ -69,12 +69,25 @@ def test_what_is_left_keeps_its_layout(spark):
 
 
 def test_a_passage_that_all_documents_share_does_not_crowd_one_bucket():
-    docs = pa.record_batch({"doc_id": range(4000), "text": ["a b c"] * 4000})
+    versions = pa.array([0] * 4000, pa.int16())
+    docs = pa.record_batch({"doc_id": range(4000), "version": versions, "text": ["a b c"] * 4000})
     packed = pa.Table.from_batches(shared_windows._hash_blocks([docs], window=3, n_buckets=20))
     sizes = [len(keys) for keys in packed["keys"].to_pylist()]
     assert max(sizes) < 0.1 * sum(sizes)
 
 
+def test_copies_of_one_row_do_not_gather_in_one_task(spark, spread, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "NEGLIGIBLE_BYTES", 0)
+    rng = random.Random(6)
+    rows = [(doc_id, prose(rng, 30)) for doc_id in range(4000)]
+    rows += [(5000, rows[0][1])] * 2000
+    corpus(spark, rows).write.parquet(f"{tmp_path}/docs")
+    with recorded_stages(spark, tmp_path) as stages:
+        cleaned = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"), 13).toArrow()
+    assert sorted(cleaned["n_removed"].to_pylist()) == [0] * 4000 + [30] * 2000
+    assert max(n_rows for stage in stages for n_rows in stage.shuffled) < 1000
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
 
