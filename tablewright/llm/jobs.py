@@ -1,4 +1,4 @@
-"""Ready-made jobs on a corpus folder of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+"""Ready-made jobs on a corpus folder of documents, labels, benchmark texts and embeddings."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.clustering import cluster_vectors
-from tablewright.llm.corpus import WHITE_SPACE, constant_array, random_rows
+from tablewright.llm.corpus import WHITE_SPACE, constant_array, random_rows, row_hash
 from tablewright.llm.exact_dedup import find_exact_duplicates
 from tablewright.llm.importance import fit_importance_model, resample
 from tablewright.llm.mixing import DomainClassifier, fit_mixture, train_domain_classifier
@@ -131,7 +131,8 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, without repeating any of them.
 
     ``spans`` lists all findings as ``kind:start:end``. Those of the base rules are also counted,
-    and digested so that two scans can be compared whatever rules were added in between.
+    and digested so that two scans can be compared whatever rules were added in between. Every row
+    reports its own text alone, also if its id is null or shared.
     """
     docs = read_documents(spark, data_dir)
     kinds = [rule.kind for rule in BASE_RULES + FORMAT_RULES]
@@ -147,14 +148,15 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
     per_document = (
         find_secrets(docs)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "row_hash")
         .agg(
             *(F.count_if(F.col("kind") == kind).alias(kind) for kind in base_kinds),
             F.collect_list(F.when(F.col("kind").isin(base_kinds), finding)).alias("base"),
             F.collect_list(finding).alias("findings"),
         )
     )
-    return lookup(docs.select("doc_id"), per_document, "doc_id", null_safe=True).select(
+    rows = docs.select("doc_id", row_hash())
+    return lookup(rows, per_document, rows.columns, null_safe=True).select(
         "doc_id",
         *(F.zeroifnull(kind).alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed("base"), 256).alias("base_sha256"),

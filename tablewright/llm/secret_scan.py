@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.corpus import id_and_text
+from tablewright.llm.corpus import id_and_text, row_hash
 from tablewright.llm.trigrams import search, trigram_index, trigram_query
 from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import materialize
@@ -59,13 +59,14 @@ def find_secrets(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per secret: ``doc_id``, ``kind``, and ``start`` and ``end`` in code points from 0.
+    """One row per secret: ``doc_id``, ``kind``, ``start`` and ``end`` in code points, ``row_hash``.
 
     A rule is run only on the documents whose postings satisfy its trigram query, or on all if it
     has no mandatory trigram. ``index`` may be a saved ``trigram_index`` of the same documents.
 
-    Null and empty texts, like an empty table, give no rows. A null id is an id like any other.
-    Repeated rows are reported once; different texts under one id are each reported.
+    Null and empty texts, like an empty table, give no rows, and long ones are scanned whole. A null
+    id is an id like any other. Repeated rows are reported once; different texts under one id are
+    each reported, and told apart by their ``row_hash``. Other columns are not read.
     """
     texts = id_and_text(docs, id_column, text_column)
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern))}
@@ -84,14 +85,11 @@ def find_secrets(
         ),
     )
     per_rule = [_layout(rule, F.col(f"matches_{i}")) for i, rule in enumerate(rules)]
-    layouts = (
-        matched.withColumn("version", F.xxhash64("text"))
-        .select("doc_id", "version", F.posexplode(F.array(*per_rule)).alias("rule", "layout"))
-        .where("layout IS NOT NULL")
-        .distinct()
-    )
-    steps = layouts.selectExpr("doc_id", "version", "rule", "posexplode(layout) AS (place, step)")
-    so_far = Window.partitionBy("doc_id", "version", "rule").orderBy("place")
+    layout = F.posexplode(F.array(*per_rule)).alias("rule", "layout")
+    layouts = matched.withColumn("row_hash", row_hash()).select("doc_id", "row_hash", layout)
+    layouts = layouts.where("layout IS NOT NULL").distinct()
+    steps = layouts.selectExpr("doc_id", "row_hash", "rule", "posexplode(layout) AS (place, step)")
+    so_far = Window.partitionBy("doc_id", "row_hash", "rule").orderBy("place")
     return (
         steps.withColumn("end", F.sum(F.expr("step.gap + step.length")).over(so_far))
         .where("step.accepted")
@@ -100,6 +98,7 @@ def find_secrets(
             F.get(F.lit([rule.kind for rule in rules]), "rule").alias("kind"),
             (F.col("end") - F.col("step.length")).alias("start"),
             "end",
+            "row_hash",
         )
     )
 

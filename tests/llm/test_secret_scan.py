@@ -69,7 +69,7 @@ def test_findings_equal_running_every_rule_on_every_text(spark, rows):
     rules = BASE_RULES + FORMAT_RULES
     expected = [(doc_id, *span) for doc_id, text in set(rows) for span in brute_force(text, rules)]
     assert {kind for _, kind, *_ in expected} == {rule.kind for rule in rules}
-    assert_rows(find_secrets(corpus(spark, rows)), expected)
+    assert_rows(find_secrets(corpus(spark, rows)).drop("row_hash"), expected)
 
 
 def test_a_saved_index_decides_which_documents_are_verified(spark):
@@ -87,7 +87,7 @@ def test_empty_table(spark):
 
 
 def test_job_counts_and_digests_the_spans_without_python_workers(spark, rows, tmp_path, capsys):
-    rows = [*rows[:605], (700, None)]
+    rows = [*rows, (900, "clean")]
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
 
     def listed(text, rules):
