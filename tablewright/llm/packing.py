@@ -6,14 +6,14 @@ whole tokens that its deficit covers, and carries the fraction into the next rou
 up to one sequence, so a sequence is about one round, and the stream is cut without any padding.
 
 After ``r`` rounds a queue has earned ``r`` quanta, which fixes what it has sent and what it still
-carries. Every partition can thus take up the one global schedule at any round, with exactly the
-deficits that the rounds before it left, and no task waits for another.
+carries. Every document thus knows in which rounds its tokens are served, with exactly the deficits
+that earlier rounds left, and a running sum across all partitions gives each turn its place. There
+may be any number of sources, since nothing about them is collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,70 +22,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
-from tablewright.llm.corpus import constant_array, id_and_text
+from tablewright.llm.corpus import id_and_text, short_lived_shuffles
 from tablewright.llm.tasks import (
     binary_array,
     flat_bytes,
     map_batches,
+    offsets_of,
     ranges,
     row_blocks,
     run_bounds,
 )
 from tablewright.llm.token_ids import token_ids
+from tablewright.operators.bags import literal_rows
+from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import OrderedGroups
-from tablewright.sources.scratch import materialize_measured
+from tablewright.sources.scratch import materialize, materialize_measured, release
 
 ID_TYPE = np.dtype("<u4")
 
+_NEGLIGIBLE_SHARE = 1e-9
+
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
 
 
-@dataclass(frozen=True)
-class RoundRobin:
-    """Deficit round-robin over queues with these ``quanta`` and ``sizes``, both in tokens."""
-
-    quanta: np.ndarray
-    sizes: np.ndarray
-
-    def sent(self, queue: np.ndarray | int, n_turns: np.ndarray) -> np.ndarray:
-        """What a queue has sent in its first turns: all it earned but the deficit it carries."""
-        earned = np.floor(n_turns * self.quanta[queue]).astype(np.int64)
-        return np.clip(earned, 0, self.sizes[queue])
-
-    def serve(
-        self, queues: np.ndarray, begins: np.ndarray, ends: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where stretches of queues go: per part its stretch, its place in the stream, its size."""
-        # One spare round at each end absorbs the rounding of the division.
-        first = (begins / self.quanta[queues]).astype(np.int64) - 1
-        n_rounds = (ends / self.quanta[queues]).astype(np.int64) + 2 - first
-        stretch, rounds = np.repeat(np.arange(len(queues)), n_rounds), ranges(first, n_rounds)
-        queue = queues[stretch]
-        begin = np.maximum(self.sent(queue, rounds), begins[stretch])
-        size = np.minimum(self.sent(queue, rounds + 1), ends[stretch]) - begin
-
-        # Queues earlier in the round have already had this round's turn.
-        from_others = sum(
-            self.sent(other, rounds + (other < queue)) * (other != queue)
-            for other in range(len(self.quanta))
-        )
-        turns = np.array([stretch, begin, size, from_others])
-        stretch, begin, size, from_others = turns[:, size > 0]
-        # Turns with nothing between them, as when all other queues have run dry, are one part.
-        heads = run_bounds(stretch, from_others)[:-1]
-        return stretch[heads], (begin + from_others)[heads], np.add.reduceat(size, heads)
-
-
 def pack_documents(
     docs: DataFrame,
     *,
     end_id: int,
     sequence_length: int = 4096,
     shares: Mapping[str, float] | None = None,
-    min_turn: int = 16,
+    min_turn: int = 1,
     seed: int = 0,
     tokenizer_path: str | None = None,
     id_column: str = "doc_id",
@@ -98,33 +67,47 @@ def pack_documents(
     ``offset`` in ``sequence_id``; ``ids`` are little-endian 32-bit integers. Every id is in exactly
     one piece, and only the last sequence is not full. The result does not depend on partitioning.
 
-    ``shares`` gives sources their target share of each sequence. The others divide the rest by
-    size, so by default all queues run dry together; one that is dry yields its turns. No turn is
-    under ``min_turn`` tokens, and unlisted sources too small for that share one queue.
+    ``shares`` gives sources their target share of each sequence, which they get to the token
+    however small it is. The others divide the rest by size, so by default all queues run dry
+    together; one that is dry yields its turns. If nothing is left for unlisted sources, they come
+    last. Each of them saves up its deficit until that covers ``min_turn`` tokens; raise that to
+    keep the documents of tiny sources in longer pieces, at the price of less even sequences.
 
-    A null or empty text is just ``end_id``, and a null source queues with the empty name. Null ids
-    and repeated rows are packed like any others. An empty table gives an empty result.
+    A null or empty text is just ``end_id``, a long one spans many sequences, and a null source
+    queues with the empty name. Null ids and repeated rows are packed like any others. Other columns
+    are not read, and an empty table gives an empty result.
     """
+    shares = shares or {}
+    if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + _NEGLIGIBLE_SHARE:
+        raise ValueError("shares must be positive and add up to at most 1")
     source = F.col(quoted(source_column)).cast("string").alias("source")
     ids, id_type = token_ids(docs.sparkSession, F.col("text"), tokenizer_path)
-    tokenized = (
+    tokenized = materialize(
         id_and_text(docs, id_column, text_column, source)
         .select("doc_id", "source", ids.alias("ids"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "source", "ids"))
         .withColumn("doc_tokens", F.expr(f"length(ids) DIV {id_type.itemsize} + 1"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    tokenized, total = materialize_measured(tokenized, tokens=F.zeroifnull(F.sum("doc_tokens")))
-
-    least_share = min(max(min_turn, 1) / sequence_length, 1)
-    queue, sizes, targets = _queues(tokenized, total["tokens"], shares or {}, least_share)
-    schedule = RoundRobin(sequence_length * targets, sizes)
-    waiting = tokenized.select("row", "draw", "doc_tokens", queue.alias("queue"))
-    queued = OrderedGroups.of(waiting, "queue", ["draw", "row"])
-    places = queued.annotate(running_sum={"end": "doc_tokens"}).rows().select("row", "queue", "end")
+    waiting = tokenized.selectExpr("row", "draw", "doc_tokens", "coalesce(source, '') AS queue")
+    with short_lived_shuffles(docs.sparkSession):
+        quanta = _quanta(waiting, shares, sequence_length, min_turn)
+        queued = OrderedGroups.of(waiting, "queue", ["draw", "row"])
+        stretches = queued.annotate(running_sum={"end": "doc_tokens"}).rows()
+        turns = _turns(lookup(stretches, quanta, "queue", keys_like=waiting))
+        served = OrderedGroups.of(
+            turns.withColumn("all", F.lit(0)), "all", ["round", "queue", "begin"]
+        )
+        places = materialize(
+            served.annotate(running_sum={"end": "size"})
+            .rows()
+            .groupBy("row")
+            .agg(F.sort_array(F.collect_list(F.struct("end", "size"))).alias("turns"))
+        )
+    release(queued.sliced, served.sliced)
 
-    placed = tokenized.join(places, "row").select("doc_id", "source", "ids", "queue", "end")
-    cut = partial(_cut, schedule=schedule, length=sequence_length, end_id=end_id, id_type=id_type)
+    placed = tokenized.join(places, "row").select("doc_id", "source", "ids", "turns")
+    cut = partial(_cut, length=sequence_length, end_id=end_id, id_type=id_type)
     return map_batches(placed, cut, _PIECES)
 
 
@@ -149,49 +132,80 @@ def assemble_sequences(
     )
 
 
-def _queues(
-    tokenized: DataFrame, total: int, shares: Mapping[str, float], least_share: float
-) -> tuple[Column, np.ndarray, np.ndarray]:
-    """Each row's queue, and the queues' sizes and shares. Queue 0 pools the small sources.
+def _quanta(
+    waiting: DataFrame, shares: Mapping[str, float], sequence_length: int, min_turn: int
+) -> DataFrame:
+    """Each ``queue`` with its ``quantum``, the tokens ``per_turn``, and its ``first_round``.
 
-    Beside the listed sources, at most ``1 / least_share`` are large enough to be collected.
+    Queues that save up get a random ``head_start`` on their first turn, so as not to send all at
+    once.
     """
-    if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
-        raise ValueError("shares must be positive and add up to at most 1")
-    name = F.coalesce("source", F.lit(""))
-    own_queue = (F.col("tokens") >= least_share * total) | F.col("name").isin(list(shares))
-    per_source = tokenized.groupBy(name.alias("name")).agg(F.sum("doc_tokens").alias("tokens"))
-    large = dict(sorted(per_source.where(own_queue).collect()))
+    listed = literal_rows(waiting.sparkSession, "queue string, share double", shares.items())
+    sizes = waiting.groupBy("queue").agg(F.sum("doc_tokens").alias("tokens"))
+    sizes, totals = materialize_measured(
+        sizes.join(F.broadcast(listed), "queue", "left"),
+        listed_share=F.zeroifnull(F.sum("share")),
+        unlisted_tokens=F.sum(F.when(F.isnull("share"), F.col("tokens"))),
+        longest=F.zeroifnull(F.max(F.expr("tokens / share"))),
+    )
+    rest, first_round = 1 - totals["listed_share"], 0
+    if not totals["unlisted_tokens"]:
+        sequence_length /= totals["listed_share"] or 1
+    elif rest < _NEGLIGIBLE_SHARE:
+        rest, first_round = 1, int(totals["longest"] / sequence_length) + 2
+    by_size = F.col("tokens") * float(rest) / (totals["unlisted_tokens"] or 1)
+    quantum, is_listed = F.coalesce("share", by_size) * sequence_length, F.isnotnull("share")
+    return sizes.select(
+        "queue",
+        quantum.alias("quantum"),
+        F.greatest(quantum, F.when(is_listed, 1).otherwise(max(min_turn, 1))).alias("per_turn"),
+        F.when(is_listed, 0).otherwise(first_round).alias("first_round"),
+        F.expr("if(share IS NULL, pmod(hash(queue), 4096) / 4096, 0) AS head_start"),
+    )
 
-    sizes = np.array([total - sum(large.values()), *large.values()], np.int64)
-    targets = np.array([0, *(shares.get(source, 0) for source in large)], float)
-    unlisted = sizes * (targets == 0)
-    targets += (1 - targets.sum()) * unlisted / max(unlisted.sum(), 1)
-    targets = np.maximum(targets / (targets.sum() or 1), least_share)
-    return F.array_position(constant_array(list(large), "string"), name), sizes, targets
+
+def _turns(stretches: DataFrame) -> DataFrame:
+    """Per document and turn: the ``round``, and the ``begin`` and ``size`` in its queue."""
+
+    def sent_in(n_turns: Column) -> Column:
+        """All that the queue has earned, but for the deficit that it carries."""
+        return F.floor(n_turns * F.col("per_turn"))
+
+    start, end, turn = F.expr("end - doc_tokens"), F.col("end"), F.col("turn")
+    # One spare turn at each end absorbs the rounding of the division.
+    turns = F.sequence(F.floor(start / F.col("per_turn")) - 1, F.floor(end / F.col("per_turn")) + 1)
+    begin = F.greatest(sent_in(turn), start)
+    rounds_to_earn = F.expr("ceil((turn + 1 - head_start) * (per_turn / quantum))")
+    parts = stretches.withColumn("turn", F.explode(turns)).select(
+        "row",
+        "queue",
+        (F.col("first_round") + rounds_to_earn).alias("round"),
+        begin.alias("begin"),
+        (F.least(sent_in(turn + 1), end) - begin).alias("size"),
+    )
+    return parts.where("size > 0")
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch],
-    schedule: RoundRobin,
-    length: int,
-    end_id: int,
-    id_type: np.dtype,
+    batches: Iterator[pa.RecordBatch], length: int, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     for docs in row_blocks(batches, "ids", 2**22):
         data, offsets = flat_bytes(docs["ids"])
         offsets //= id_type.itemsize
         ids = np.insert(data.view(id_type).astype(ID_TYPE), offsets[1:], end_id)
         offsets += np.arange(len(offsets))
-        doc_tokens, ends = np.diff(offsets), docs["end"].to_numpy()
-        doc, place, size = schedule.serve(docs["queue"].to_numpy(), ends - doc_tokens, ends)
+        doc_tokens, doc = np.diff(offsets), docs["turns"].value_parent_indices().to_numpy()
+        end, size = (field.to_numpy() for field in docs["turns"].flatten().flatten())
+        # Turns with nothing between them, as when all other queues have run dry, are one part.
+        heads = run_bounds(doc, end - np.cumsum(size))[:-1]
+        doc, place, size = doc[heads], (end - size)[heads], np.add.reduceat(size, heads)
 
         n_sequences = (place + size - 1) // length - place // length + 1
         sequence = ranges(place // length, n_sequences)
         doc, place, size = np.repeat([doc, place, size], n_sequences, axis=1)
         begin = np.maximum(place, sequence * length)
         size = np.minimum(place + size, (sequence + 1) * length) - begin
-        bounds = np.append(0, np.cumsum(size))
+        bounds = offsets_of(size)
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(doc),

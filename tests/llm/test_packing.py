@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from tablewright.llm import jobs
-from tablewright.llm.packing import RoundRobin, assemble_sequences, pack_documents
+from tablewright.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import assert_rows, query_duckdb
 
@@ -42,8 +42,8 @@ def tokens_per_sequence(pieces):
     return [counts[number] for number in sorted(counts)]
 
 
-def test_any_stretch_is_served_as_by_a_loop_with_deficit_counters():
-    quanta, sizes = [2.75, 1.125, 12.5], [90, 200, 130]
+def test_queues_are_served_as_by_a_loop_with_deficit_counters(spark, spread):
+    quanta, sizes = [2.75, 0.625, 12.625], [90, 200, 130]
     deficits, left, expected = [0.0] * 3, list(sizes), []
     while any(left):
         for queue, quantum in enumerate(quanta):
@@ -52,14 +52,28 @@ def test_any_stretch_is_served_as_by_a_loop_with_deficit_counters():
             left[queue] -= sent
             expected += [queue] * sent
 
-    schedule, stream = RoundRobin(np.array(quanta), np.array(sizes)), [None] * sum(sizes)
-    for queue, size in enumerate(sizes):
-        for begin in range(0, size, 17):
-            stretch = np.array([[queue], [begin], [min(begin + 17, size)]])
-            _, places, lengths = schedule.serve(*stretch)
-            for place, length in zip(places, lengths):
-                stream[place : place + length] = [queue] * length
-    assert stream == expected
+    sources = [str(queue) for queue, size in enumerate([*sizes, 50]) for _ in range(size // 10)]
+    docs = sourced(spark, [(i, "a " * 9, source) for i, source in enumerate(sources)])
+    shares = {str(queue): quantum / 16 for queue, quantum in enumerate(quanta)}
+    pieces = pack_documents(docs, end_id=END, sequence_length=16, shares=shares).collect()
+    in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    stream = [int(piece.source) for piece in in_order for _ in range(piece.length)]
+    assert stream == expected + [3] * 50
+
+
+def test_tiny_shares_and_tiny_sources_are_met_over_time(spark):
+    sizes = {"rare": 900, "web": 100_000, **{f"site {i}": 100 for i in range(300)}}
+    docs = sourced(spark, [(0, "a " * (size - 1), source) for source, size in sizes.items()])
+    pieces = pack_documents(docs, end_id=END, shares={"rare": 0.001}, min_turn=16).collect()
+    served = sum(tokens_per_sequence(pieces)[:20], Counter())
+    assert abs(served["rare"] - 0.001 * 20 * 4096) <= 4.096
+    assert all(abs(served[f"site {i}"] - 100 * 20 * 4096 / 130_000) <= 20 for i in range(300))
+
+    pieces = pack_documents(
+        docs.where("source NOT LIKE 'site%'"), end_id=END, shares={"rare": 0.001}
+    )
+    served = sum(tokens_per_sequence(pieces.collect())[:20], Counter())
+    assert abs(served["rare"] - 0.001 * 20 * 4096) <= 1
 
 
 def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, encode):
