@@ -1,9 +1,10 @@
 """Exact token counts from a tokenizer compiled into two deterministic transducers.
 
-The first, in ``pieces``, finds the pieces of a text by a prefix scan over chunk state maps. The
-second is built here from the merges. It reads a piece byte by byte, and each of its transitions
-carries the number of tokens that it emits. It restarts at every piece, so a piece that a batch
-holds many times is read once.
+The first, in ``pieces``, marks where the pieces of a text end. The second is built here from the
+merges. It reads the bytes so marked, and each of its transitions carries the number of tokens that
+it emits. Neither is run from one end of a text to the other. Texts are cut into chunks, anywhere in
+a word. A chunk maps the state before it to the state after it and the tokens in between, and a
+parallel prefix scan composes these maps into the count.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.chunk_maps import running_totals
 from tablewright.llm.corpus import id_and_text
 from tablewright.llm.pieces import SPECIAL_MARK, Splitter, byte_alphabet, read_tokenizer
-from tablewright.llm.tasks import column_function, offsets_of
+from tablewright.llm.tasks import BLOCK_BYTES, blocks, column_function, flat_bytes, offsets_of
 
 # A worker forgets its transitions when it holds this many, and builds them again as needed.
 MAX_TRANSITIONS = 650_000
@@ -29,6 +31,7 @@ _WORD_END = b" "
 _LAST = 256
 _SYMBOL_BITS = 20
 _SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
+_SLOT_BITS = 21
 
 
 def count_tokens(
@@ -41,8 +44,9 @@ def count_tokens(
     """For each row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, without any shuffle.
 
     Counts equal those of the ``tokenizers`` library with no tokens added: a special token that is
-    spelled out in a text counts as one. Null and empty texts have no tokens. Rows are counted one
-    by one, so null ids and repeated rows pass through, and an empty table gives an empty result.
+    spelled out in a text counts as one. Null and empty texts have no tokens, and long ones are
+    counted whole. Rows are counted one by one, so null ids and repeated rows pass through. Other
+    columns are not read, and an empty table gives an empty result.
     """
     n_tokens = token_count(docs.sparkSession, F.col("text"), tokenizer_path)
     return id_and_text(docs, id_column, text_column).select(
@@ -68,11 +72,19 @@ class TokenCounter:
         self.merger = MergeTransducer(json.loads(definition)["model"], max_transitions)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        by_block = self.splitter.per_piece(texts, self._count_pieces)
-        return np.hstack([np.diff(offsets_of(n.to_numpy())[offsets]) for n, offsets in by_block])
+        return np.hstack([self._count_block(block) for block in blocks(texts)])
 
-    def _count_pieces(self, pieces: pa.Array) -> pa.Array:
-        return pa.array(map(self.merger.count, pieces.to_numpy(zero_copy_only=False)), pa.int32())
+    def _count_block(self, texts: pa.Array) -> np.ndarray:
+        pieces, n_pieces = self.splitter.split(texts)
+        data, offsets = flat_bytes(pieces)
+        symbols = data.astype(np.uint16)
+        symbols[offsets[1:] - 1] |= _LAST
+        so_far, state = np.zeros(len(symbols) + 1, np.int32), 0
+        for start in range(0, len(symbols), 2 * BLOCK_BYTES):
+            part = symbols[start : start + 2 * BLOCK_BYTES]
+            totals, state = running_totals(self.merger.step, part, self.merger.make_room(state))
+            so_far[start + 1 : start + 1 + len(part)] = so_far[start] + totals
+        return np.diff(so_far[offsets[offsets_of(n_pieces)]]).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -106,34 +118,58 @@ class MergeTransducer:
             token[:size] for token in self._tokens for size in range(len(token.rstrip(_WORD_END)))
         } | {b""}
         self._max_transitions = max_transitions
-        self._transitions: dict[int, int] = {}
         self._forget()
 
-    def count(self, piece: bytes) -> int:
-        """The number of tokens of one piece."""
-        if piece[0] == SPECIAL_MARK:
-            return 1
-        # Keys hold a state and a symbol, and values the next state and a count, in one integer.
-        transitions, state, total = self._transitions, 0, 0
-        for byte in piece[:-1]:
-            target = transitions.get(state | byte) or self._compile(state, byte)
-            emitted = target & _SYMBOL_MASK
-            state = target - emitted
-            total += emitted
-        last = _LAST | piece[-1]
-        return total + (transitions.get(state | last) or self._compile(state, last))
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each state and its symbol, the next state and the number of tokens emitted."""
+        keys = states | symbols
+        entries = self._table.take(_slots(keys), axis=0)
+        targets, missed = entries[:, 1], np.flatnonzero(entries[:, 0] != keys)
+        if len(missed):
+            known, keys = self._transitions, keys[missed]
+            targets[missed] = [
+                known[key] if key in known else self._compile(key) for key in keys.tolist()
+            ]
+            self._table[_slots(keys)] = np.column_stack([keys, targets[missed]])
+        emitted = targets & _SYMBOL_MASK
+        return targets - emitted, emitted
+
+    def make_room(self, state: int) -> int:
+        """Forget all transitions if there are too many, and return the new name of ``state``."""
+        if len(self._transitions) < self._max_transitions:
+            return state
+        number = state >> _SYMBOL_BITS
+        pending, starts = self._pending[number], self._last_starts[number]
+        self._forget()
+        return self._state(pending, starts)
 
     def _forget(self) -> None:
-        self._transitions.clear()
+        # Keys hold a state and a symbol, and values the next state and a count, in one integer.
+        self._transitions: dict[int, int] = {}
+        # The key and value that were last used in each slot, for looking up many at once.
+        self._table = np.full((2**_SLOT_BITS, 2), -1)
         self._numbers = {b"": 0}
         self._pending = [b""]
         # Per state and per prefix of its pending bytes: where that prefix's last token starts.
         self._last_starts = [(0,)]
         self._neighbours: dict[bytes, bool] = {}
 
-    def _compile(self, state: int, symbol: int) -> int:
-        pending = self._pending[state >> _SYMBOL_BITS] + bytes([symbol & 0xFF])
-        starts = self._last_starts[state >> _SYMBOL_BITS]
+    def _state(self, pending: bytes, last_starts: tuple[int, ...]) -> int:
+        number = self._numbers.setdefault(pending, len(self._numbers))
+        if number == len(self._pending):
+            self._pending.append(pending)
+            self._last_starts.append(last_starts)
+        return number << _SYMBOL_BITS
+
+    def _compile(self, key: int) -> int:
+        self._transitions[key] = target = self._target(key >> _SYMBOL_BITS, key & _SYMBOL_MASK)
+        return target
+
+    def _target(self, number: int, symbol: int) -> int:
+        pending, starts = self._pending[number] + bytes([symbol & 0xFF]), self._last_starts[number]
+        if pending[0] == SPECIAL_MARK:
+            # The byte that follows is the token.
+            return 0
         ending = _WORD_END if symbol & _LAST else b""
         starts = (*starts, self._last_start(pending, starts, ending))
 
@@ -150,18 +186,10 @@ class MergeTransducer:
         while place:
             emitted, place = emitted + 1, starts[place]
 
-        full = len(self._transitions) >= self._max_transitions
-        if full:
-            self._forget()
         rest = pending[certain:]
-        number = self._numbers.setdefault(rest, len(self._numbers))
-        if number == len(self._pending):
-            self._pending.append(rest)
-            self._last_starts.append(tuple(start - certain for start in starts[certain:]))
-        target = number << _SYMBOL_BITS | emitted
-        if not full:
-            self._transitions[state | symbol] = target
-        return target
+        if rest in self._numbers:
+            return self._numbers[rest] << _SYMBOL_BITS | emitted
+        return self._state(rest, tuple(start - certain for start in starts[certain:])) | emitted
 
     def _last_start(self, pending: bytes, starts: tuple[int, ...], ending: bytes) -> int:
         """Where the last token of ``pending`` starts: the one that fits the token before it."""
@@ -187,3 +215,8 @@ class MergeTransducer:
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    mixed = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - _SLOT_BITS)).view(np.int64)

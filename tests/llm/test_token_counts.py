@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from tablewright.llm import jobs
+from tablewright.llm.chunk_maps import running_totals
 from tablewright.llm.pieces import StateMaps, read_tokenizer
 from tablewright.llm.token_counts import TokenCounter, count_tokens
 from tablewright.llm.token_ids import Encoder
-from tests.llm.support import corpus, odd_rows
+from tests.llm.support import corpus, huge_text, odd_rows
 from tests.support import assert_rows, query_duckdb
 
 # Contractions, special tokens, and characters that normalise or split in unusual ways.
@@ -53,6 +54,30 @@ def test_prefix_scan_equals_running_the_machine_step_by_step(length):
     assert [*before, after] == expected
 
 
+@pytest.mark.parametrize("length", [1, 64, 65, 5000])
+def test_composed_chunk_maps_count_like_a_loop_even_if_no_state_is_ever_forgotten(length):
+    def step(states, symbols):
+        return (3 * states + symbols) % 7, states * symbols % 3
+
+    symbols, state, emitted = np.random.default_rng(length).integers(5, size=length), 4, []
+    for symbol in symbols:
+        state, count = step(state, symbol)
+        emitted.append(count)
+    totals, last_state = running_totals(step, symbols, 4)
+    assert (totals.tolist(), last_state) == (np.cumsum(emitted).tolist(), state)
+
+
+def test_chunk_borders_inside_long_words_and_a_huge_text(encode):
+    rng = random.Random(7)
+    words = [
+        "".join(rng.choices(["in", "ter", "nation", "al", "é", "x"], k=3000)) for _ in range(5)
+    ]
+    words += ["x" * shift + unit * 2000 for shift in range(5) for unit in ["a", "ha", "漢", "-"]]
+    *counts, huge = TokenCounter(read_tokenizer()).count(pa.array([*words, huge_text()]))
+    assert counts == [len(encode(word)) for word in words]
+    assert huge == huge_text().count("\n") * len(encode(huge_text(1)))
+
+
 def test_odd_rows_are_counted_without_a_shuffle(spark, encode, capsys):
     counts = count_tokens(corpus(spark, odd_rows()))
     expected = [(i, len((text or "").encode()), len(encode(text))) for i, text in odd_rows()]
