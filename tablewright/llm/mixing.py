@@ -8,6 +8,7 @@ squares sense. Each iteration is one pass over a slim table, of which only sums
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,6 +23,7 @@ from tablewright.llm.corpus import constant_array, id_and_text, random_rows, row
 from tablewright.llm.fitting import minimise, softmax
 from tablewright.llm.tasks import column_function, list_array, map_batches, text_function
 from tablewright.llm.token_counts import token_count
+from tablewright.llm.vectors import as_matrix
 from tablewright.llm.words import SPACE, spaced_bytes
 from tablewright.sources.scratch import materialize
 
@@ -34,6 +36,10 @@ STEP_SIZES = 2.0 ** np.arange(0, 8, 0.5)
 _RIDGE = 0.005
 
 
+class MissedTargetWarning(UserWarning):
+    """The rates that were found do not give every domain its target."""
+
+
 @dataclass(frozen=True)
 class DomainClassifier:
     """Multinomial logistic regression on the hashed byte pairs of a text."""
@@ -108,7 +114,7 @@ def train_domain_classifier(
         return DomainClassifier(("unknown",), np.zeros((2**FEATURE_BITS, 1)), np.zeros(1))
 
     domains, numbers = np.unique(sample["domain"].to_numpy(), return_inverse=True)
-    features = _as_matrix(sample["features"].combine_chunks(), 2**FEATURE_BITS)
+    features = as_matrix(sample["features"].combine_chunks(), 2**FEATURE_BITS)
     centre = features.mean(axis=0)
     spread = np.sqrt(features.var(axis=0).sum()) + np.float32(1e-3)
     inputs = np.column_stack([(features - centre) / spread, np.ones(len(sample), np.float32)])
@@ -141,14 +147,16 @@ def fit_mixture(
     ``rates`` has for each row ``doc_id``, ``row_hash``, ``n_tokens``, ``posteriors`` by domain,
     ``rate`` and ``copies``, which is the rate rounded up or down at random. The descent starts from
     equal rates and stops once no domain is off by more than ``tolerance`` of the corpus. Targets
-    out of reach are approached as far as the bounds allow; compare ``expected`` with ``target``.
+    out of reach are approached as far as the bounds and ``max_passes`` allow, and reported by a
+    ``MissedTargetWarning``, which a warnings filter can turn into an error.
 
     ``sample`` holds each row of ``docs`` ``copies`` times, with all its columns. A rate follows
     from the text alone, so it is worked out again where the row lies, and no text is shuffled.
 
     Domains without a weight are aimed at 0, and weights of domains that the classifier lacks are
     shared out; if it lacks all, rates stay equal. Null and empty texts have no tokens but a rate.
-    Null ids pass through, repeated rows all count and draw alike, and no rows give none.
+    Long texts are read whole, null ids pass through, repeated rows all count and draw alike, other
+    columns may have any name, and no rows give none.
     """
     if min([budget, max_rate, *weights.values()]) < 0:
         raise ValueError("weights, budget and max_rate must not be negative")
@@ -181,9 +189,16 @@ def fit_mixture(
             break
         descent = replace(descent, steps=(*descent.steps, steps[losses.argmin()]))
         totals = outcomes[losses.argmin()]
+    if missed := [
+        f"{domain} gets {got:.2%} instead of {wanted:.2%}"
+        for domain, got, wanted in zip(domains, totals, target)
+        if abs(got - wanted) > tolerance and moments.any()
+    ]:
+        message = f"of the corpus's tokens, {', '.join(missed)}"
+        warnings.warn(message, MissedTargetWarning, stacklevel=2)
 
     def replay(posteriors: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(_as_matrix(posteriors, len(domains))))
+        return pa.array(descent.rates(as_matrix(posteriors, len(domains))))
 
     rates = memberships.withColumn("rate", column_function(spark, replay, "double")("posteriors"))
     by_name = F.map_from_arrays(constant_array(domains, "string"), "posteriors")
@@ -238,17 +253,14 @@ def _summed(memberships: DataFrame, measure: Callable, n_rows: int, width: int)
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((n_rows, width))
         for batch in batches:
-            total += measure(batch["n_tokens"].to_numpy(), _as_matrix(batch["posteriors"], width))
-        yield pa.record_batch({"sums": _as_lists(total.reshape(1, -1))})
+            total += measure(batch["n_tokens"].to_numpy(), as_matrix(batch["posteriors"], width))
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    sums = map_batches(memberships.select("n_tokens", "posteriors"), per_task, "sums array<double>")
-    by_task = _as_matrix(sums.toArrow()["sums"].combine_chunks(), n_rows * width)
-    return by_task.sum(axis=0).reshape(n_rows, width)
+    slim = memberships.select("n_tokens", "posteriors")
+    sums = map_batches(slim, per_task, "cell long, value double").groupBy("cell").sum("value")
+    cells, values = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.bincount(cells, values, n_rows * width).reshape(n_rows, width)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return list_array(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
-
-
-def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(-1, width)

@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.llm import jobs
 from tablewright.llm.corpus import row_hash
-from tablewright.llm.mixing import fit_mixture, train_domain_classifier
+from tablewright.llm.mixing import MissedTargetWarning, fit_mixture, train_domain_classifier
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import assert_rows, frame, query_duckdb
 
@@ -106,3 +106,19 @@ def test_job_reaches_its_weights_for_all_documents(spark, databases):
     shares = {domain: tokens / total for domain, tokens in domain_totals(rates, "rate").items()}
     assert shares == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=1e-3)
     assert len(rates) == len(query_duckdb(databases["sf0.01"], "SELECT doc_id FROM documents"))
+
+
+def test_rates_within_their_bounds_are_the_least_squares_solution(docs, classifier):
+    weights = {"soft": 0.55, "hard": 0.3, "digits": 0.15}
+    rates = fit_mixture(docs, classifier, weights, tolerance=1e-8).rates.collect()
+    tokens = np.array([row.n_tokens for row in rates])
+    posteriors = np.array([[row.posteriors[domain] for domain in weights] for row in rates])
+    lacking = tokens.sum() * np.array(list(weights.values())) - tokens @ posteriors
+    # Of all solutions, the one whose changes to the tokens' rates have the least sum of squares.
+    changes = np.linalg.lstsq(posteriors.T * np.sqrt(tokens), lacking)[0] / np.sqrt(tokens)
+    assert [row.rate for row in rates] == pytest.approx(1 + changes, abs=1e-5)
+
+
+def test_a_missed_target_is_reported(docs, classifier):
+    with pytest.warns(MissedTargetWarning, match="digits gets .* instead of 100.00%"):
+        fit_mixture(docs, classifier, {"digits": 1}, max_rate=1, max_passes=1)
