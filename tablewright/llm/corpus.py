@@ -6,10 +6,12 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
+from tablewright.operators.joins import lookup
+from tablewright.sources.scratch import materialize_measured
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -38,23 +40,26 @@ def id_digest(seed: int, id_column: str) -> Column:
     return F.sha2(F.concat(F.lit(f"{seed}:"), spelled), 256)
 
 
-def take_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
-    """Each row of ``docs`` as often as ``copies`` says for its ``doc_id`` and ``row_hash``.
+def take_rows(docs: DataFrame, decisions: DataFrame, kept: Column) -> DataFrame:
+    """The rows of ``docs`` that are ``kept`` by their row of ``decisions``, with all their columns.
 
-    Rows that agree in id and text count as one document, and one of them stands for it.
+    Both are matched by ``doc_id`` and ``row_hash``. Rows that agree in these count as one document,
+    and one of them stands for it. Only the dropped and the repeated documents are written out and
+    joined, so as long as their keys can be broadcast, no other text is shuffled.
     """
-    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), "row_hash"]
-    wanted = decisions.groupBy(*key).agg(F.max(copies.cast("int")).alias("copies"))
-    rows = docs.select(key[0], row_hash(), F.struct(*map(quoted, docs.columns)).alias("row"))
-    # Ranking thins out repeated rows before the shuffle, which the join then shares.
-    repeats = Window.partitionBy("id", "row_hash").orderBy("id")
-    return (
-        rows.withColumn("rank", F.row_number().over(repeats))
-        .where("rank = 1")
-        .join(wanted.where("copies > 0"), ["id", "row_hash"])
-        .selectExpr("row", "explode(sequence(1, copies))")
-        .select("row.*")
+    key = ["doc_id", "row_hash"]
+    per_document = decisions.groupBy(*key).agg(
+        F.bool_or(kept).alias("kept"), F.count("*").alias("n")
     )
+    exceptions, counts = materialize_measured(
+        per_document.where("n > 1 OR NOT kept").drop("n"), repeated=F.count_if("kept")
+    )
+    rows = docs.select("doc_id", row_hash(), F.struct(*map(quoted, docs.columns)).alias("row"))
+    taken = lookup(rows, exceptions, key, "anti", null_safe=True)
+    if counts["repeated"]:
+        repeated = lookup(rows, exceptions.where("kept"), key, "semi", null_safe=True)
+        taken = taken.union(repeated.dropDuplicates(key))
+    return taken.select("row.*")
 
 
 @contextmanager

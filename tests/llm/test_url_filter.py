@@ -1,5 +1,6 @@
 """All URLs here are made up for the tests."""
 
+import math
 import random
 
 import pytest
@@ -70,3 +71,24 @@ def test_without_examples_nothing_is_blocked_and_without_pages_nothing_is_judged
 def test_a_rule_must_allow_or_block():
     with pytest.raises(ValueError, match="allow or block"):
         UrlRule("deny", "org")
+
+
+def test_probability_equals_a_sum_over_the_spelled_out_ngrams(spark):
+    rng = random.Random(12)
+    model = UrlModel(tuple(rng.gauss(0, 1) for _ in range(64)), -0.2)
+    parts = [(f"{prose(rng, 1)}.example", f"/{prose(rng, 1)}/é😀"[:n]) for n in range(12)]
+
+    def grams(host, path):
+        marked = {"host": f"^{host}$", "path": f"^{path}$"}.items()
+        return [
+            (k, v[i : i + n]) for k, v in marked for n in (3, 4, 5) for i in range(len(v) - n + 1)
+        ]
+
+    spelled = frame(spark, "part string, gram string", [g for each in parts for g in grams(*each)])
+    hashed = spelled.selectExpr("part", "gram", "hash(part, gram)").collect()
+    weight = {(part, gram): model.weights[code % 64] for part, gram, code in hashed}
+    verdicts = judged(spark, [f"http://{host}{path}?q" for host, path in parts], model).collect()
+    for row, each in zip(sorted(verdicts), parts, strict=True):
+        margin = sum(map(weight.get, grams(*each))) / math.sqrt(len(grams(*each))) - 0.2
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+        assert row.verdict == ("block" if margin >= 0 else "allow")
