@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,35 @@ Tables = Mapping[str, DataFrame]
 Key = tuple[str, tuple[str, ...]]
 
 
+@dataclass(frozen=True)
+class KeyConstraints:
+    """The ``constraints``, each with its table's name, that one census of a parent key answers."""
+
+    constraints: list[tuple[str, Constraint]]
+
+    @property
+    def sides(self) -> list[Key]:
+        """The tables and columns that the census counts."""
+        return list(dict.fromkeys(key for entry in self.constraints for key in _keys_of(*entry)))
+
+    def count(self, census: DataFrame, weight: Column | int = 1) -> DataFrame:
+        """The report rows for the key values of ``census``, each counted ``weight`` times."""
+        sides, complete = self.sides, F.col("complete")
+
+        def violations(name: str, constraint: Constraint) -> Column:
+            parents, children = (F.col(f"n_{sides.index(k)}") for k in _keys_of(name, constraint))
+            if isinstance(constraint, Unique):
+                return F.when(complete & (parents > 1), 1)
+            if isinstance(constraint, ForeignKey):
+                return F.when(complete & (parents == 0), children)
+            own_children = F.when(complete, children).otherwise(0)
+            offends = out_of_range(own_children, constraint.min_children, constraint.max_children)
+            return F.when(offends, parents)
+
+        totals = [(*entry, F.sum(violations(*entry) * weight)) for entry in self.constraints]
+        return _report(census, totals)
+
+
 def audit(model: Model, tables: Tables) -> DataFrame:
     """One row per constraint: ``table_name``, ``constraint_name``, ``kind`` and ``violations``.
 
@@ -38,6 +68,16 @@ def audit(model: Model, tables: Tables) -> DataFrame:
     No join is needed. One scan of a table answers its not-null constraints and rules, and one
     census of a key answers its uniqueness and all foreign keys and cardinalities that involve it.
     """
+    by_table, by_key = sort_constraints(model)
+    censuses = (key_census([(tables[name], key) for name, key in group.sides]) for group in by_key)
+    return union_all(
+        [count_in_rows(name, tables[name], constraints) for name, constraints in by_table.items()]
+        + [group.count(census) for group, census in zip(by_key, censuses)]
+    )
+
+
+def sort_constraints(model: Model) -> tuple[dict[str, list[Constraint]], list[KeyConstraints]]:
+    """The constraints on single rows by table, and the others by their parent key."""
     _require_constraints(model)
     by_table: dict[str, list[Constraint]] = defaultdict(list)
     by_key: dict[Key, list[tuple[str, Constraint]]] = defaultdict(list)
@@ -46,10 +86,19 @@ def audit(model: Model, tables: Tables) -> DataFrame:
             by_table[name].append(constraint)
         else:
             by_key[_keys_of(name, constraint)[0]].append((name, constraint))
-    return union_all(
-        [_count_in_rows(name, tables[name], constraints) for name, constraints in by_table.items()]
-        + [_count_in_census(tables, constraints) for constraints in by_key.values()]
-    )
+    return dict(by_table), list(map(KeyConstraints, by_key.values()))
+
+
+def count_in_rows(
+    name: str, df: DataFrame, constraints: Sequence[Constraint], weight: Column | int = 1
+) -> DataFrame:
+    """The report rows for not-null constraints and rules; each row counts ``weight`` times."""
+
+    def holds(constraint: Constraint) -> Column:
+        is_rule = isinstance(constraint, Rule)
+        return F.expr(constraint.predicate) if is_rule else filled(constraint.columns)
+
+    return _report(df, [(name, each, F.sum(F.when(~holds(each), weight))) for each in constraints])
 
 
 def save_audit(model: Model, tables: Tables, folder: str) -> DataFrame:
@@ -153,14 +202,6 @@ def _report(df: DataFrame, counts: Sequence[tuple[str, Constraint, Column]]) ->
     )
 
 
-def _count_in_rows(name: str, df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
-    def holds(constraint: Constraint) -> Column:
-        is_rule = isinstance(constraint, Rule)
-        return F.expr(constraint.predicate) if is_rule else filled(constraint.columns)
-
-    return _report(df, [(name, each, F.count_if(~holds(each))) for each in constraints])
-
-
 def _keys_of(name: str, constraint: Constraint) -> tuple[Key, Key]:
     """The parent's key and the child's key. For a unique constraint both are its own."""
     own = (name, constraint.columns)
@@ -171,24 +212,6 @@ def _keys_of(name: str, constraint: Constraint) -> tuple[Key, Key]:
     return own, own
 
 
-def _count_in_census(tables: Tables, constraints: Sequence[tuple[str, Constraint]]) -> DataFrame:
-    sides = list(dict.fromkeys(key for entry in constraints for key in _keys_of(*entry)))
-    census = key_census([(tables[name], columns) for name, columns in sides])
-    complete = F.col("complete")
-
-    def violations(name: str, constraint: Constraint) -> Column:
-        parents, children = (F.col(f"n_{sides.index(key)}") for key in _keys_of(name, constraint))
-        if isinstance(constraint, Unique):
-            return F.count_if(complete & (parents > 1))
-        if isinstance(constraint, ForeignKey):
-            return F.sum(F.when(complete & (parents == 0), children))
-        own_children = F.when(complete, children).otherwise(0)
-        offends = out_of_range(own_children, constraint.min_children, constraint.max_children)
-        return F.sum(F.when(offends, parents))
-
-    return _report(census, [(*entry, violations(*entry)) for entry in constraints])
-
-
 def _offending_rows(
     df: DataFrame, constraints: Sequence[Constraint], tables: Tables, keys_first: bool = False
 ) -> DataFrame:

@@ -29,19 +29,21 @@ def literal_rows(spark: SparkSession, ddl: str, rows: Iterable[Sequence[object]]
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def key_census(sides: Sequence[tuple[DataFrame, Names]]) -> DataFrame:
+def key_census(sides: Sequence[tuple[DataFrame, Names]], weight: Column | None = None) -> DataFrame:
     """How many rows of each side hold each key value, from one shuffle and without a join.
 
     A side is a table with its key columns. The result has the key as ``key_0``, ``key_1``, ...,
     ``complete`` (the key has no null) and one count per side as ``n_0``, ``n_1``, ... Every task
-    counts its own rows first, so a hot key costs no more than any other.
+    counts its own rows first, so a hot key costs no more than any other. With a ``weight``, each
+    row counts that much.
     """
     key = [f"key_{i}" for i in range(len(as_names(sides[0][1])))]
+    weight = F.lit(1) if weight is None else weight
     tagged = union_all(
-        df.select(*as_names(columns), F.lit(side)).toDF(*key, "side")
+        df.select(*as_names(columns), F.lit(side), weight).toDF(*key, "side", "weight")
         for side, (df, columns) in enumerate(sides)
     )
-    counts = [F.expr(f"count_if(side = {side}) AS n_{side}") for side in range(len(sides))]
+    counts = [F.expr(f"sum(if(side = {i}, weight, 0)) AS n_{i}") for i in range(len(sides))]
     complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
     return tagged.groupBy(*key).agg(*counts).withColumn("complete", F.expr(complete))
 
