@@ -1,53 +1,33 @@
 """Charging accounts in order and refusing what the balance does not cover, as a row trigger would.
 
 Whether a charge is refused depends on every decision before it, so no window function can express
-this. Still no task gets a whole account. The charges are sorted into even slices, which cut a busy
-account into *legs*. Running a leg also yields the range of opening balances that lead to the same
-decisions, so balances are carried across legs by addition wherever they fall into those ranges,
-and only the other legs are run again.
+this. The charges are sorted into even slices, which cut a busy account into *legs*. One pass
+streams the bare amounts of such accounts, packed and in whole cents, to find the balance with which
+each leg opens. That is the only sequential step, and it skips through stretches in which all
+charges or none are covered. A second pass then decides all slices side by side.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Mapping
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator
 from decimal import Decimal
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import POSITION, SLICE, Order, OrderedGroups
+from tablewright.sources.scratch import materialize
 from tablewright.sources.shipping import supply_package
 
-_DIGITS = 38
+# Charges travel, and are tried as a whole, in stretches of this many.
+STRETCH = 4096
 
-
-@dataclass
-class Leg:
-    """A run of charges to one account.
-
-    Any opening balance from ``low`` up to, not including, ``high`` gives the same decisions.
-    """
-
-    opening: Decimal
-    spent: Decimal = Decimal(0)
-    low: Decimal = Decimal("-Infinity")
-    high: Decimal = Decimal("Infinity")
-
-    def charge(self, amount: Decimal) -> bool:
-        """Post ``amount`` unless it is positive and above the balance; say whether it was."""
-        needed = self.spent + amount
-        if amount > 0:
-            if needed > self.opening:
-                self.high = min(self.high, needed)
-                return False
-            self.low = max(self.low, needed)
-        self.spent = needed
-        return True
+_DECISION = "refused boolean, base decimal(30,0), spent long"
 
 
 def charge_accounts(
@@ -57,122 +37,100 @@ def charge_accounts(
 
     A charge is ``invalid`` without an ``amount`` or an account, ``refused`` if the amount is above
     zero and above the balance, and otherwise ``posted``. A negative amount is a credit. Balances
-    start as in ``accounts``, one row per ``key``, with null as zero. Amounts are decimals.
+    start as in ``accounts``, one row per ``key``, with null as zero. Amounts are decimals of up to
+    18 digits.
     """
-    supply_package(charges.sparkSession)
+    spark = charges.sparkSession
+    supply_package(spark)
     scale = max(charges.schema[amount].dataType.scale, accounts.schema[balance].dataType.scale)
-    money = f"decimal({_DIGITS},{scale})"
-    openings = accounts.select(key, F.zeroifnull(balance).cast(money).alias("_opening"))
-    in_order = OrderedGroups.of(lookup(charges, openings, key), key, order)
-    sliced = in_order.sliced.select(
-        SLICE,
-        POSITION,
-        F.col(key).cast("string").alias("account"),
-        F.when(F.col("_opening").isNotNull(), F.col(amount)).alias("amount"),
-        F.col("_opening").alias("opening"),
-        F.struct(*map(quoted, charges.columns)).alias("charge"),
+    openings = accounts.select(key, _cents(F.zeroifnull(balance), scale).alias("_opening"))
+    cents = F.when(F.isnotnull("_opening"), _cents(F.col(amount), scale).cast("long"))
+    in_order = OrderedGroups.of(
+        lookup(charges, openings, key).withColumn("_cents", cents), key, order
     )
-    carried = _carried_balances(sliced)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        poster = _Poster(carried)
-        for batch in batches:
-            outcomes, balances = poster.post(batch)
-            yield pa.record_batch(
-                {
-                    "charge": batch["charge"],
-                    "outcome": pa.array(outcomes, pa.string()),
-                    "balance_after": pa.array(balances, pa.decimal128(_DIGITS, scale)),
-                }
-            )
-
-    added = ["'' AS outcome", f"CAST(NULL AS {money}) AS balance_after"]
-    schema = sliced.selectExpr("charge", *added).schema.toNullable()
-    posted = _by_slice(sliced).mapInArrow(post, schema)
-    return posted.select("charge.*", "outcome", "balance_after")
-
-
-def _by_slice(sliced: DataFrame) -> DataFrame:
-    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(partitions, SLICE).sortWithinPartitions(SLICE, POSITION)
-
-
-class _Poster:
-    """Works through sorted charges, batch after batch, and keeps the last leg of each slice."""
-
-    def __init__(self, carried: Mapping[int, Decimal]) -> None:
-        self.last_legs: dict[int, Leg] = {}
-        self._carried = carried
-        self._current = None
-
-    def post(self, batch: pa.RecordBatch) -> tuple[list[str], list[Decimal | None]]:
-        """The outcome of each charge, and the balance after it."""
-        outcomes, balances = [], []
-        columns = batch.select([SLICE, POSITION, "account", "amount", "opening"]).to_pydict()
-        for slice_no, position, account, amount, opening in zip(*columns.values()):
-            if (slice_no, account) != self._current:
-                self._current = slice_no, account
-                carried = self._carried.get(slice_no, opening)
-                self.last_legs[slice_no] = Leg(opening if position else carried)
-            leg = self.last_legs[slice_no]
-            if amount is None:
-                outcomes.append("invalid")
-                balances.append(None)
-            else:
-                outcomes.append("posted" if leg.charge(amount) else "refused")
-                balances.append(leg.opening - leg.spent)
-        return outcomes, balances
-
-
-def _carried_balances(sliced: DataFrame) -> dict[int, Decimal]:
-    """The balance with which each slice opens, if it goes on with the account of the one before.
-
-    Only one summary per slice is collected. Each pass settles at least one more leg of every
-    account. The first, second, fourth and so on also try all later legs on a guessed balance,
-    which settles an account that is mostly funded, or mostly empty, at once.
-    """
-    ends = sliced.groupBy(SLICE).agg(
-        F.min_by("account", POSITION).alias("first"),
-        F.max_by("account", POSITION).alias("last"),
-        F.max_by("opening", POSITION).alias("opening"),
+    leg = Window.partitionBy(SLICE, key).orderBy(POSITION)
+    decide = F.arrow_udf(_decisions, _DECISION).asNondeterministic()
+    opening = F.coalesce("_carried", "_opening")
+    decided = (
+        lookup(in_order.sliced, F.broadcast(_carried_balances(in_order)), [SLICE, key])
+        .repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), SLICE)
+        .withColumn("_opens_with", F.when(F.row_number().over(leg) == 1, opening))
+        .withColumn("_decision", decide(F.zeroifnull("_cents"), "_opens_with"))
+    )
+    after = F.when(F.isnotnull("_cents"), F.expr("_decision.base - _decision.spent"))
+    outcome = F.when(F.isnull("_cents"), "invalid").when(F.col("_decision.refused"), "refused")
+    return decided.select(
+        *map(quoted, charges.columns),
+        outcome.otherwise("posted").alias("outcome"),
+        (after * Decimal(1).scaleb(-scale)).cast(f"decimal(38,{scale})").alias("balance_after"),
     )
-    handovers = [
-        (before, after[SLICE])
-        for before, after in itertools.pairwise(sorted(ends.collect(), key=lambda row: row[SLICE]))
-        if before.last == after.first and before.opening is not None
-    ]
-    legs: dict[int, Leg] = {}
-    for pass_no in itertools.count(1):
-        carried, unsettled, stuck = {}, [], set()
-        for before, next_slice in handovers:
-            whole = before.first == before.last
-            opening = carried.get(before[SLICE], before.opening) if whole else before.opening
-            leg = legs.get(before[SLICE])
-            if leg and leg.low <= opening < leg.high:
-                carried[next_slice] = opening - leg.spent
-                continue
-            carried[next_slice] = leg.opening - leg.spent if leg else opening
-            if before.last not in stuck or pass_no.bit_count() == 1:
-                unsettled.append(before)
-            stuck.add(before.last)
-        if not unsettled:
-            return carried
-        legs |= _last_legs(sliced, unsettled, carried)
-
-
-def _last_legs(sliced: DataFrame, slices: list[Row], carried: dict[int, Decimal]) -> dict[int, Leg]:
-    """Run the legs with which ``slices`` end."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        poster = _Poster(carried)
+
+
+def _cents(money: Column, scale: int) -> Column:
+    return (money * 10**scale).cast("decimal(30,0)")
+
+
+def _carried_balances(in_order: OrderedGroups) -> DataFrame:
+    """The balance ``_carried`` into legs of accounts that open a slice: two a slice at most."""
+    (key,) = in_order.key
+    valid = in_order.sliced.dropna(subset="_cents")
+    busy = lookup(valid, F.broadcast(in_order.openers), key, "semi")
+    stretches = busy.groupBy(key, SLICE, F.expr(f"{POSITION} DIV {STRETCH} AS _stretch")).agg(
+        F.sort_array(F.collect_list(F.struct(POSITION, "_cents")))["_cents"].alias("_cents"),
+        F.first("_opening").alias("_carried"),
+    )
+    legs = stretches.select(key, SLICE, "_carried").schema.toNullable()
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = {key: None, SLICE: None}
         for batch in batches:
-            poster.post(batch)
-        if legs := poster.last_legs:
-            figures = [list(map(str, astuple(leg))) for leg in legs.values()]
-            yield pa.record_batch({"slice": list(legs), "figures": figures})
-
-    wanted = [f"{row[SLICE]}:{row.last}" for row in slices]
-    rows = sliced.drop("charge").where(F.col(SLICE).isin([row[SLICE] for row in slices]))
-    rows = rows.where(F.concat_ws(":", SLICE, "account").isin(wanted))
-    summaries = _by_slice(rows).mapInArrow(summarize, "slice long, figures array<string>")
-    return {number: Leg(*map(Decimal, figures)) for number, figures in summaries.collect()}
+            heads, opened = batch.select(legs.names), []
+            for head, amounts in zip(heads.to_pylist(), batch["_cents"]):
+                if head[key] != last[key]:
+                    balance = int(head["_carried"])
+                if head != last:
+                    opened.append(head | {"_carried": Decimal(balance)})
+                last, (_, balance) = head, _post(amounts.values.to_numpy(), balance)
+            yield pa.RecordBatch.from_pylist(opened, heads.schema)
+
+    streamed = stretches.repartition(key).sortWithinPartitions(key, SLICE, "_stretch")
+    return materialize(streamed.mapInArrow(carry, legs))
+
+
+def _decisions(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For sorted amounts, of which each leg's first comes with its opening balance, the outcomes.
+
+    A balance may outgrow 64 bits. So it is given as that before its stretch, less what was spent
+    since.
+    """
+    balance = 0
+    for cents, openings in batches:
+        amounts, refused, bases = cents.to_numpy(), np.zeros(len(cents), bool), []
+        opened = dict(zip(np.flatnonzero(openings.is_valid()), openings.drop_null().to_pylist()))
+        step = min(STRETCH, 2**63 // (int(np.abs(amounts).max()) + 1))
+        bounds = sorted({*opened, *range(0, len(cents), step), len(cents)})
+        for start, end in pairwise(bounds):
+            bases.append(int(opened.get(start, balance)))
+            refused[start:end], balance = _post(amounts[start:end], bases[-1])
+        stretch, posted = np.repeat(range(len(bases)), np.diff(bounds)), amounts * ~refused
+        spent = np.cumsum(posted)
+        spent -= (spent - posted)[bounds[:-1]][stretch]
+        columns = [refused, pa.array(bases, openings.type).take(stretch), spent]
+        yield pa.StructArray.from_arrays(columns, ["refused", "base", "spent"])
+
+
+def _post(amounts: np.ndarray, balance: int) -> tuple[np.ndarray | list[bool], int]:
+    """Which charges of a stretch are refused, and the balance after it."""
+    if len(amounts) > 64 and np.abs(amounts).max() < 2**63 // STRETCH:
+        spent, is_charge = np.cumsum(amounts), amounts > 0
+        if not is_charge.any() or int(spent[is_charge].max()) <= balance:
+            return np.zeros(len(amounts), bool), balance - int(spent[-1])
+        credited = balance - int(amounts[~is_charge].sum())
+        if int(amounts[is_charge].min()) > credited:
+            return is_charge, credited
+    refused = []
+    for amount in amounts.tolist():
+        refused.append(amount > 0 and amount > balance)
+        balance -= 0 if refused[-1] else amount
+    return refused, balance

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_names, filled
+from tablewright.operators.joins import matched
 
 
 def nest_children(
@@ -15,11 +16,12 @@ def nest_children(
 
     The list keeps repeats and is sorted by the fields in turn, nulls last, so it does not depend on
     row order. Copies of a child are counted in the tasks that read them and travel as one row. The
-    list of one parent is a single value, and so must fit into a task.
+    list of one parent is a single value, and so must fit into a task; orphans enter no list.
     """
     key, fields = list(as_names(key)), as_names(fields)
     order = [part for field in fields for part in (F.col(field).isNull(), F.col(field))]
     counted = child.where(filled(key)).groupBy(*key, *fields).agg(F.count("*").alias("_copies"))
+    counted = matched(counted, parent, key)
     entries = F.sort_array(F.collect_list(F.struct(*order, "_copies")))
 
     def copies(entry: Column) -> Column:

@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 
 from tablewright import ForeignKey, Model, Rule, Table, primary_key
-from tablewright.operators.nesting import as_json
+from tablewright.operators.nesting import as_json, nest_children
 from tablewright.plans.exporting import jobs
 from tablewright.sources.sql_dump import ORDER_FILE, dump_database
 from tests.support import assert_rows, frame, query_duckdb, settings
@@ -88,3 +88,11 @@ def test_each_fact_matches_one_row_of_each_dimension(spark, databases, tmp_path)
         FROM fact_invoices JOIN dim_buyers USING (buyer_key) JOIN dim_depots USING (depot_key)
     """
     assert_rows(query_duckdb(tmp_path, counts), [(n_facts, 0, 0, 1, 1)])
+
+
+def test_orphans_are_dropped_before_any_list_is_built(spark, spread):
+    children = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id % 50) AS key", "id")
+    nested = nest_children(spark.range(50).toDF("key"), children, "key", "children", "id")
+    assert sum(len(row.children) for row in nested.collect()) == 2000
+    plan = nested._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("LeftSemi")

@@ -6,7 +6,7 @@ import pytest
 from tablewright.operators.ledger import charge_accounts
 from tablewright.plans.changing.jobs import charge_invoice_batch
 from tests.event_log import recorded_stages
-from tests.support import assert_rows, frame, query_duckdb
+from tests.support import assert_rows, frame, query_duckdb, settings
 
 BALANCES = {1: Decimal(300), 2: None, 3: Decimal(-4), 4: Decimal(10**6), 5: Decimal("0.50")}
 
@@ -36,6 +36,24 @@ def test_busy_accounts_span_tasks_and_still_equal_a_loop(spark, spread, tmp_path
     assert max(stages[-1].shuffled) < 0.25 * len(charges)
 
 
+def test_more_partitions_take_no_more_passes(spark, tmp_path):
+    rng = random.Random(4)
+    amounts = [Decimal(rng.randint(-900, 1000)) / 100 for _ in range(20_000)]
+    charges = [(1, turn, amount) for turn, amount in enumerate(amounts)]
+    table = frame(spark, "id int, turn int, amount decimal(9,2)", charges)
+    balances, n_stages = frame(spark, "id int, balance decimal(12,2)", BALANCES.items()), []
+    for partitions in ["2", "40"]:
+        (tmp_path / partitions).mkdir()
+        with (
+            settings(spark, {"spark.sql.shuffle.partitions": partitions}),
+            recorded_stages(spark, tmp_path / partitions) as stages,
+        ):
+            ledger = charge_accounts(table, balances, "id", ["turn"], "amount", "balance")
+            assert_rows(ledger, one_by_one(charges))
+        n_stages.append(len(stages))
+    assert n_stages[0] == n_stages[1]
+
+
 def test_saved_balances_are_the_old_ones_less_what_was_posted(spark, databases, tmp_path):
     ledger = charge_invoice_batch(spark, databases["awkward"], str(tmp_path)).collect()
     buyers = query_duckdb(databases["awkward"], "FROM buyers").to_pylist()
