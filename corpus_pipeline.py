@@ -18,6 +18,7 @@ from tablewright.llm.corpus import take_rows
 from tablewright.llm.exact_dedup import find_exact_duplicates
 from tablewright.llm.mixing import fit_mixture
 from tablewright.llm.simhash import find_near_duplicates
+from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import materialize, release
 
 # The share of the deduplicated tokens to train on. Leaving some out lets the mixture be reached
@@ -38,9 +39,12 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group that SimHash links."""
+    groups = materialize(find_near_duplicates(docs).select("doc_id", "row_hash", "group"))
     standing = F.struct(F.isnull("doc_id"), "doc_id", "row_hash")
-    firsts = find_near_duplicates(docs).groupBy("group").agg(F.min(standing).alias("first"))
-    return take_rows(docs, firsts.select("first.doc_id", "first.row_hash"), F.lit(1))
+    firsts = groups.groupBy("group").agg(F.min(standing).alias("first"))
+    kept = take_rows(docs, lookup(groups, firsts, "group"), standing == F.col("first"))
+    release(groups)
+    return kept
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,11 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.columns import quoted
 from tablewright.model import Model, ModelError
 from tablewright.operators.audit import audit, save_audit
+from tablewright.operators.bags import union_all
 from tablewright.operators.insert import count_outcomes, populate
+from tablewright.operators.nesting import as_json
 from tablewright.operators.profile import profile_columns
+from tablewright.operators.replicas import compare_replica
 from tablewright.operators.sql import sql
 from tablewright.operators.suggest import suggest_model
 from tablewright.plans import catalog
@@ -24,10 +29,13 @@ from tablewright.sources.model_file import model_from_json, model_to_json
 from tablewright.sources.parquet import load_tables, load_undeclared, save_table
 from tablewright.sources.schema import SchemaError
 from tablewright.sources.scratch import materialize
+from tablewright.sources.sql_restore import ScriptError, restore_database, script_files
 
 # The exit status of an audit that ran and found violations. A failure is 1, wrong usage 2.
 VIOLATIONS_FOUND = 3
 
+_DATABASE_HELP = "folder with one <table>.parquet per table"
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -46,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = args.action(spark or build_session(args.master), args)
         if args.save:
             result = save_table(result, args.save)
-    except (ModelError, SchemaError, OSError, AnalysisException) as error:
+    except (ModelError, SchemaError, ScriptError, OSError, AnalysisException) as error:
         print(f"tablewright: {error}", file=sys.stderr)
         return 1
     result.show(args.show, truncate=100)
@@ -60,10 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the ready-made jobs.")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action, data: str = _DATABASE_HELP) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        added.add_argument("data", help="folder with one <table>.parquet per table")
+        added.add_argument("data", help=data)
         added.add_argument("--save", metavar="PATH", help="save the whole result as a new table")
         added.add_argument("--show", metavar="N", type=int, default=100, help="rows to print")
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -84,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     populating.add_argument("--model", required=True, help="model file")
     populating.add_argument("--out", required=True, help="new folder for the clean database")
 
+    command("compare", _compare).add_argument("replica", help="folder with the same tables")
+    restoring = command("restore", _restore, data="folder of an SQL script with its run_order.txt")
+    restoring.add_argument("--out", required=True, help="new folder for the restored database")
+
     query = command("sql", _sql)
     query.add_argument("query", help="Spark SQL, with :name for a parameter")
     query.add_argument("--param", nargs=2, action="append", metavar=("NAME", "VALUE"), default=[])
@@ -127,6 +139,28 @@ def _populate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return count_outcomes(populate(*_database(spark, args), args.out))
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the rows in which a replica differs from a database, without shuffling the others."""
+    replica = load_undeclared(spark, args.replica)
+    return union_all(
+        compare_replica(table, replica.get(name, table.limit(0))).select(
+            F.lit(name).alias("table_name"),
+            as_json(*map(quoted, table.columns)).alias("row"),
+            "surplus",
+        )
+        for name, table in load_undeclared(spark, args.data).items()
+    )
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild a database from its SQL script, and count the rows."""
+    tables = restore_database(spark, script_files(spark, args.data), args.out)
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, rows in tables.items()
+    )
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query over all tables of a folder."""
     return sql(spark, load_undeclared(spark, args.data), args.query, dict(args.param))

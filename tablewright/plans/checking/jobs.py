@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from tablewright.functions.text import folded
 from tablewright.model import Cardinality, ForeignKey, Model, NotNull, Rule, Unique
 from tablewright.operators import checks
 from tablewright.operators.audit import audit, save_audit
+from tablewright.operators.bags import union_all
+from tablewright.operators.colocation import save_colocated
 from tablewright.operators.hierarchy import find_cycles
+from tablewright.operators.inversions import check_order
 from tablewright.operators.periods import find_gaps, find_overlaps
+from tablewright.operators.similar import find_similar
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.order_tables import CUSTOMER, LINEITEM, ORDERS
 from tablewright.plans.wholesale_tables import (
@@ -212,3 +218,62 @@ def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_cycles(links).selectExpr(
         "node AS buyer_id", "cycle_id", "int(cycle_length)", "int(steps_to_cycle)"
     )
+
+
+def similar_buyer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the buyers whose name is within two typing errors of another's, with the closest."""
+    return find_similar(read(spark, data_dir, BUYERS), "buyer_id", folded(F.col("buyer_name")), 2)
+
+
+def invoices_numbered_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the invoices whose printed number and issue date disagree with others of their series.
+
+    A printed number is a series, a hyphen and up to 18 digits. ``n_lower`` counts the invoices that
+    have a lower number but a later date, and ``n_higher`` those with a higher one but an earlier
+    date.
+    """
+    numbered = read(spark, data_dir, INVOICES).where(F.col("invoice_no").rlike(r"-[0-9]{1,18}\z"))
+    digits = F.substring_index("invoice_no", "-", -1)
+    parts = numbered.select(
+        "invoice_id",
+        F.left("invoice_no", F.length("invoice_no") - F.length(digits) - 1).alias("series"),
+        digits.try_cast("long").alias("serial_no"),
+        "issued_on",
+    )
+    return check_order(parts, "serial_no", "issued_on", within="series")
+
+
+def check_colocated_invoices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
+    """Store invoices, lines and payments bucketed by invoice, and check their keys file by file.
+
+    Lists each ``finding`` by ``invoice_id`` with the number of rows concerned. By default there is
+    a bucket per shuffle partition.
+    """
+    tables = load_tables(spark, data_dir, [INVOICES, INVOICE_LINES, PAYMENTS])
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = dict.fromkeys(tables, "invoice_id")
+    folder = f"{output_folder(spark, out_dir)}/by_invoice"
+    return save_colocated(tables, keys, folder, n_buckets).per_key(_invoice_key_findings)
+
+
+def _invoice_key_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    invoices, lines, payments = (
+        tables[name].select("invoice_id").dropna() for name in [
+            "invoices", "invoice_lines", "payments"
+        ]
+    )
+    repeats = checks.check_unique(tables["invoice_lines"], ["invoice_id", "line_no"])
+    findings = {
+        "lines without invoice": (lines.join(invoices, "invoice_id", "anti"), F.count("*")),
+        "payments without invoice": (payments.join(invoices, "invoice_id", "anti"), F.count("*")),
+        "invoice without lines": (
+            invoices.join(lines.distinct(), "invoice_id", "anti"), F.count("*")
+        ),
+        "repeated line numbers": (repeats, F.sum("n_rows")),
+    }
+    return union_all(
+        rows.groupBy("invoice_id").agg(count.alias("n_rows")).withColumn("finding", F.lit(finding))
+        for finding, (rows, count) in findings.items()
+    )

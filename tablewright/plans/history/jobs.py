@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.model import ForeignKey, Model, NotNull, Rule, Unique
+from tablewright.model import Cardinality, ForeignKey, Model, NotNull, Rule, Unique
 from tablewright.operators.audit import compare_audits
 from tablewright.operators.changelog import build_history, diff_over_time, merge_edits
+from tablewright.operators.live_audit import LiveAudit
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.wholesale_tables import BUYER_EDITS, BUYER_LOG, BUYERS, INVOICES
 from tablewright.sources.parquet import load_tables, save_table, table_path
 from tablewright.sources.scratch import materialize
+from tablewright.sources.versions import VersionStore
 
 BUYER_MODEL = Model(
     BUYERS.constrained(
@@ -22,6 +26,17 @@ BUYER_MODEL = Model(
     INVOICES.constrained(ForeignKey("invoice_buyer", "buyer_id", "buyers", "buyer_id")),
 )
 
+WATCHED_MODEL = Model(
+    BUYER_MODEL["buyers"].constrained(
+        ForeignKey("parent_exists", "parent_id", "buyers", "buyer_id"),
+        Cardinality("buyer_has_invoices", "buyer_id", "invoices", "buyer_id", min_children=1),
+    ),
+    BUYER_MODEL["invoices"],
+)
+
+# When one load of the change log ends and the next begins.
+LOAD_CUTOFFS = ("2025-02-01", "2025-03-01", "2025-04-01")
+
 
 def merge_buyer_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change log, with its late and redelivered entries, to the buyers."""
@@ -60,3 +75,19 @@ def buyer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Turn the change log into a table with one validity period per version of each buyer."""
     history = build_history(read(spark, data_dir, BUYER_EDITS), BUYER_LOG)
     return save_table(history, table_path(output_folder(spark, out_dir), "buyer_history"))
+
+
+def audit_load_by_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit buyers and invoices once, and keep the report current through monthly loads of edits.
+
+    Run again with the same ``out_dir``, it goes on with the first load that is not yet stored.
+    """
+    tables = load_tables(spark, data_dir, [*WATCHED_MODEL, BUYER_EDITS])
+    store = VersionStore(spark, output_folder(spark, out_dir))
+    watch = LiveAudit(store, WATCHED_MODEL, {"buyers": BUYER_LOG})
+    watch.start(tables)
+    before = [f"logged_at < TIMESTAMP_NTZ '{cutoff}'" for cutoff in LOAD_CUTOFFS]
+    for number, (earlier, so_far) in enumerate(pairwise(["false", *before, "true"]), 1):
+        arrived = tables["buyer_edits"].where(f"{so_far} AND NOT {earlier}")
+        watch.apply_edits(str(number), "buyers", arrived)
+    return watch.reports().select("load_no", "constraint_name", "violations")

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import Names
+from tablewright.functions.money import MONEY_TOTAL
 from tablewright.model import ForeignKey, Model, NotNull, Rule, Table, primary_key
 from tablewright.operators.bags import union_all
 from tablewright.operators.dedupe import latest_rows
 from tablewright.operators.documents import DocumentFeed, split_documents
 from tablewright.operators.insert import count_outcomes, insert_rows, populate
-from tablewright.operators.joins import lookup, mark_matched, with_child_totals
+from tablewright.operators.joins import lookup, mark_matched, outer_join_children, with_child_totals
 from tablewright.operators.subset import draw_subset
+from tablewright.operators.synthesis import Recipe, generate, summarize
 from tablewright.operators.update import upsert_rows
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.order_tables import ORDERS
@@ -28,6 +31,7 @@ from tablewright.plans.wholesale_tables import (
     product_key,
 )
 from tablewright.sources import json_documents as shapes
+from tablewright.sources.clusters import save_clustered
 from tablewright.sources.csv_lines import parse_csv_lines
 from tablewright.sources.parquet import load_tables, save_split, save_table, save_tables, table_path
 from tablewright.sources.scratch import materialize
@@ -36,6 +40,56 @@ EXACT_ORDERS = Table(
     "orders", {**ORDERS.columns, "o_totalprice": "decimal(18,2)", "o_orderdate": "date"}
 )
 
+TEST_MODEL = Model(
+    Table(
+        "buyers",
+        {"buyer_id": "bigint", "buyer_name": "string", "country": "string"},
+        [*primary_key("id", "buyer_id"), NotNull("filled", ["buyer_name", "country"])],
+    ),
+    Table(
+        "invoices",
+        {
+            "invoice_id": "bigint",
+            "buyer_id": "bigint",
+            "status": "string",
+            "issued_on": "date",
+            "due_on": "date",
+            "total": MONEY_TOTAL,
+        },
+        [
+            *primary_key("id", "invoice_id"),
+            NotNull("filled", ["buyer_id", "status", "issued_on", "due_on", "total"]),
+            Rule("due", "due_on >= issued_on"),
+            buyer_key(),
+        ],
+    ),
+    Table(
+        "invoice_lines",
+        {
+            "invoice_id": "bigint",
+            "line_no": "int",
+            "quantity": "int",
+            "unit_price": "decimal(10,2)",
+        },
+        [
+            *primary_key("id", ["invoice_id", "line_no"]),
+            NotNull("filled", ["quantity", "unit_price"]),
+            Rule("quantity", "quantity > 0"),
+            Rule("price", "unit_price >= 0"),
+            invoice_key(),
+        ],
+    ),
+)
+
+TEST_RECIPES = {
+    "buyers": Recipe(private="buyer_name"),
+    "invoices": Recipe(
+        offsets={"due_on": "issued_on"}, totals={
+            "total": ("invoice_lines", "quantity * unit_price")
+        }
+    ),
+}
+
 FIRST_LOAD_MODEL = Model(
     BUYERS.constrained(*primary_key("id", "buyer_id"), NotNull("name_filled", "buyer_name")),
     PRODUCTS.constrained(*primary_key("id", "product_id"), Rule("price", "list_price >= 0")),
@@ -218,6 +272,38 @@ def draw_test_database(
     )
 
 
+def invent_test_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, factor: float = 2, seed: int = 0
+) -> DataFrame:
+    """Invent twice as many buyers, with invoices and lines, from a summary of the real tables.
+
+    Saves the summary, which holds no real name or row, and the three tables; returns them joined.
+    """
+    folder = output_folder(spark, out_dir)
+    summary = summarize(TEST_MODEL, load_tables(spark, data_dir, TEST_MODEL), TEST_RECIPES)
+    summary = save_table(summary, table_path(f"{folder}/summary", "quantiles"))
+    invented = generate(TEST_MODEL, summary, TEST_RECIPES, folder, factor, seed)
+    buyers, invoices, lines = invented.values()
+    itemised = outer_join_children(invoices, lines, "invoice_id").drop("has_parent", "has_child")
+    columns = dict.fromkeys([*buyers.columns, *invoices.columns, *lines.columns])
+    return outer_join_children(buyers, itemised, "buyer_id").select(*columns)
+
+
+def cluster_invoice_lines(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    columns: Names = ("product_id", "shipped_on"),
+    n_clusters: int = 64,
+) -> DataFrame:
+    """Rewrite the invoice lines so that a lookup by product or by shipping day skips most files."""
+    path = table_path(output_folder(spark, out_dir), INVOICE_LINES.name)
+    lines = save_clustered(read(spark, data_dir, INVOICE_LINES), path, columns, n_clusters).rows
+    return lines.select(
+        "invoice_id", "line_no", "product_id", "shipped_on", "quantity", "cluster_no"
+    )
+
+
 def _split_feed(
     spark: SparkSession, data_dir: str, table: Table, folder: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.money import MONEY_TOTAL
 from tablewright.functions.text import email_domain, folded, null_if_empty, phone_digits, squeezed
 from tablewright.learning.imputation import LabelPredictor
 from tablewright.learning.matching import (
@@ -14,13 +17,15 @@ from tablewright.learning.matching import (
     shared_items,
     similar_text,
 )
-from tablewright.model import Model
+from tablewright.model import Model, Unique
 from tablewright.operators.bags import union_all
+from tablewright.operators.conflicts import resolve_conflicts
 from tablewright.operators.dedupe import repair_repeated_keys
 from tablewright.operators.duplicates import merge_duplicates
-from tablewright.operators.joins import lookup, with_child_totals
+from tablewright.operators.joins import lookup, unmatched, with_child_totals
 from tablewright.operators.normalize import extract_lookup
 from tablewright.operators.orphans import adopt_orphans
+from tablewright.operators.pairing import Entries, pair_closest
 from tablewright.operators.periods import resolve_overlaps
 from tablewright.operators.rekey import renumber_keys
 from tablewright.plans.common import output_folder, read
@@ -36,6 +41,7 @@ from tablewright.plans.wholesale_tables import (
     buyer_key,
     invoice_key,
     owner_key,
+    payments_once,
     product_key,
 )
 from tablewright.sources.parquet import load_tables, save_tables
@@ -51,6 +57,14 @@ ALL_REFERENCES = Model(
     PAYMENTS.constrained(invoice_key()),
 )
 
+UNIQUE_BUYERS = BUYERS.constrained(
+    Unique("email", "email"), Unique("tax_no", "tax_no"), Unique("name", ["country", "buyer_name"])
+)
+
+# How far a payment may be from a debt that it settles: in money, and in days after the invoice.
+PAYMENT_TOLERANCE = Decimal("1.00")
+PAYMENT_DAYS = 90
+
 # What a placeholder holds in the columns that may not be null.
 PLACEHOLDER_VALUES = {
     "buyers": {"created_at": "TIMESTAMP_NTZ '1970-01-01'"},
@@ -94,6 +108,57 @@ def keep_newest_products(
     return with_child_totals(kept, dropped, "product_id", n_dropped=F.count("*"))
 
 
+def keep_oldest_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make email, tax number and name unique at once, setting aside whom an elder blocks."""
+    resolution = resolve_conflicts(
+        read(spark, data_dir, BUYERS), UNIQUE_BUYERS, "buyer_id", "created_at"
+    )
+    kept, dropped = save_tables(
+        {"buyers": resolution.kept, "quarantine/buyers": resolution.dropped},
+        output_folder(spark, out_dir),
+    ).values()
+    blocked = dropped.selectExpr("buyer_id", "false AS kept", "blocked_by", "shared_keys")
+    return kept.selectExpr("buyer_id", "true AS kept").unionByName(
+        blocked, allowMissingColumns=True
+    )
+
+
+def attach_stray_payments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give payments without a valid invoice to the unsettled invoices whose debt is closest.
+
+    Saves the repaired payments, and under ``unattached`` the rows that still have no invoice.
+    """
+    payments, invoices = load_tables(spark, data_dir, [PAYMENTS, INVOICES]).values()
+    strays = materialize(unmatched(payments, invoices, "invoice_id"))
+    paid = payments_once(payments, "invoice_id", "amount")
+    debts = materialize(
+        with_child_totals(invoices, paid, "invoice_id", paid=F.sum("amount"))
+        .where("status IN ('open', 'paid') AND total > paid")
+        .select("invoice_id", "issued_on", F.expr("total - paid").cast(MONEY_TOTAL).alias("debt"))
+    )
+    offered = payments_once(strays, "amount", "paid_at")
+    pairs = pair_closest(
+        Entries(offered, "payment_id", "amount", "paid_at"),
+        Entries(debts, "invoice_id", "debt", "issued_on"),
+        PAYMENT_TOLERANCE,
+        PAYMENT_DAYS,
+    ).toDF("payment_id", "matched_invoice_id")
+
+    repaired = lookup(payments, pairs, "payment_id")
+    repaired = repaired.withColumn("invoice_id", F.coalesce("matched_invoice_id", "invoice_id"))
+    save_tables(
+        {
+            "payments": repaired.select(*payments.columns),
+            "unattached/payments": lookup(strays, pairs, "payment_id", "anti"),
+        },
+        output_folder(spark, out_dir),
+    )
+    outcomes = lookup(offered.drop("paid_at"), pairs, "payment_id")
+    return lookup(outcomes, debts.drop("issued_on"), {"matched_invoice_id": "invoice_id"})
+
+
 def merge_duplicate_buyers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

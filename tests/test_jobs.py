@@ -52,13 +52,16 @@ def test_job_returns_what_its_sql_states(runs, databases, name, database):
 
 def test_only_jobs_with_tests_of_another_kind_lack_sql():
     assert {name for name, query in QUERIES.items() if query is None} == {
+        "cluster_invoice_lines",
         "draw_test_database",
         "dump_wholesale",
         "estimate_hot_parents",
         "estimate_key_counts",
         "estimate_value_ranges",
         "fill_missing_categories",
+        "invent_test_database",
         "score_buyer_pairs",
         "screen_lines_for_orphans",
+        "similar_buyer_names",
         "suggest_wholesale_model",
     }
