@@ -6,13 +6,15 @@ terms (Chowdhury and others, 2002). Since one changed term changes it, further s
 over random subsets of the lexicon (Kołcz and others, 2004). The subsets here get ever sparser, so
 the share of signatures that two texts have in common falls gradually as they diverge.
 
-The lexicon is a table of any size, to which the documents' terms are joined. No text is shuffled.
+The lexicon is a table of any size. The documents' terms are joined to it: inside the tasks that
+read the texts if it is small enough to broadcast, and otherwise by a shuffle, with the same result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -38,7 +40,7 @@ from tablewright.operators.joins import lookup
 from tablewright.sources.scratch import materialize_measured
 
 # A lexicon of up to so many terms is broadcast to its joins, and a larger one is shuffled.
-MAX_BROADCAST_TERMS = 4_000_000
+MAX_BROADCAST_TERMS = 8_000_000
 
 # The share of the lexicon in each random subset. The whole lexicon always comes before them.
 SUBSET_SHARES = tuple(np.geomspace(1 / 2, 1 / 1024, 31))
@@ -48,14 +50,22 @@ _TERM_BITS = np.uint64(51)
 _TERM_MASK = np.uint64(2**51 - 1)
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """A written table with the hash of each ``term``, and their number."""
+
+    terms: DataFrame
+    size: int
+
+
 def build_lexicon(
     docs: DataFrame,
     *,
     min_idf: float = math.log(5),
     max_idf: float = math.log(10_000),
     text_column: str = "text",
-) -> DataFrame:
-    """The hash, as ``term``, of every term whose ``ln(rows / rows with it)`` lies in the band.
+) -> Lexicon:
+    """All terms whose ``ln(rows / rows with the term)`` lies in the band.
 
     Frequencies are exact and cover all rows, also repeated and null ones. However large the corpus,
     at most ``exp(max_idf)`` times the mean number of distinct terms per text can be in the band. An
@@ -68,60 +78,47 @@ def build_lexicon(
     band = frequencies.where(idf.between(min_idf - 1e-12, max_idf + 1e-12)).select("term")
     with short_lived_shuffles(docs.sparkSession):
         band, size = materialize_measured(band, terms=F.count("*"))
-    return F.broadcast(band) if size["terms"] <= MAX_BROADCAST_TERMS else band
+    return Lexicon(band, size["terms"])
 
 
 def fingerprint_documents(
     docs: DataFrame,
-    lexicon: DataFrame,
+    lexicon: Lexicon,
     *,
     subset_shares: Sequence[float] = SUBSET_SHARES,
-    keep: Names = (),
-    partitioned_by: Names = (),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """For each row: ``doc_id`` and a ``fingerprint``, which is an array of 64-bit signatures.
 
-    ``docs`` need not be the corpus of the lexicon. The columns ``keep`` pass through. So do those
-    that ``docs`` is ``partitioned_by``, and a broadcast lexicon leaves that partitioning as it is.
-
     A signature is 0 if the text has no term of its subset. For a text without any lexicon term the
     first one is taken over all its terms, so that such texts do not all match. Null and empty texts
     have only zeros, and long ones are read whole. Null ids and repeated rows pass through, other
     columns are not read, and no rows give none.
     """
-    spark = docs.sparkSession
-    kept, placing = (list(map(quoted, as_names(names))) for names in (keep, partitioned_by))
-    split = text_function(spark, _terms_of_texts, "struct<terms: array<long>, whole: long>")
-    sign = column_function(spark, partial(_signatures, shares=subset_shares), "array<long>")
-
-    rows = id_and_text(docs, id_column, text_column, F.struct(*kept).alias("_kept"), *placing)
-    # Copies of a row become one only within a task, so that no task has to put them all back.
-    identity = [F.xxhash64("text", "_kept").alias("_row"), F.spark_partition_id().alias("_task")]
-    key = ["_row", "_task", "doc_id", *placing]
-    postings = (
-        rows.select(*identity, *key[2:], "_kept", split("text").alias("_split"))
-        .select(
-            *key, "_kept", "_split.whole", F.posexplode_outer("_split.terms").alias("at", "term")
-        )
-        .selectExpr(*key, "term", "if(at > 0, NULL, struct(whole, _kept)) AS head")
-    )
-    reduced = (
-        lookup(postings, lexicon.selectExpr("term", "term AS known"), "term")
-        .where("known IS NOT NULL OR head IS NOT NULL")
-        .groupBy(*key)
-        .agg(
-            F.sort_array(F.collect_set("known")).alias("terms"),
-            F.first("head", ignorenulls=True).alias("head"),
-            F.count("head").alias("copies"),
-        )
-    )
-    return (
-        reduced.withColumn("fingerprint", sign("terms", "head.whole"))
-        .withColumn("copies", F.expr("explode(sequence(1, copies))"))
-        .select("doc_id", "fingerprint", "head._kept.*", *placing)
-    )
+    texts = id_and_text(docs, id_column, text_column)
+    return fingerprint_columns(texts, "text", lexicon, subset_shares).toDF("doc_id", "fingerprint")
+
+
+def fingerprint_columns(
+    df: DataFrame, columns: Names, lexicon: Lexicon, subset_shares: Sequence[float] = SUBSET_SHARES
+) -> DataFrame:
+    """``df`` with fingerprints in place of the texts in ``columns``, which may be of any corpus."""
+    spark, columns = df.sparkSession, as_names(columns)
+    if lexicon.size > MAX_BROADCAST_TERMS:
+        return _by_shuffled_join(df, columns, lexicon.terms, subset_shares)
+    shared = spark.sparkContext.broadcast(np.sort(lexicon.terms.toArrow()[0]).view(np.uint64))
+
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        terms, offsets = _terms_by_text(texts)
+        entries = np.searchsorted(shared.value, terms)
+        known = np.flatnonzero(entries < len(shared.value))
+        known = known[shared.value[entries[known]] == terms[known]]
+        whole = _hashed(terms, offsets)
+        return _signatures(terms[known], np.searchsorted(known, offsets), whole, subset_shares)
+
+    fingerprint = text_function(spark, fingerprints, "array<long>")
+    return df.withColumns({name: fingerprint(quoted(name)) for name in columns})
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -152,21 +149,63 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.astype(np.int64), "n": counts.astype(np.int32)})
 
 
-def _terms_of_texts(texts: pa.Array) -> pa.Array:
-    """Each text's sorted, distinct ``terms``, and the signature of that ``whole`` list."""
+def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct terms of one text after the other, and the offsets of the texts."""
     owners, terms = _distinct_terms(texts)
-    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-    columns = [list_array(terms.view(np.int64), offsets), _hashed(terms, offsets)]
-    return pa.StructArray.from_arrays(columns, ["terms", "whole"])
+    return terms, np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
-def _signatures(lists: pa.Array, whole: pa.Array, shares: Sequence[float]) -> pa.Array:
-    terms, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
-    offsets = offsets_of(sizes)
-    signatures = [np.where(sizes > 0, _hashed(terms, offsets), whole.to_numpy())]
+def _by_shuffled_join(
+    df: DataFrame, columns: Sequence[str], lexicon: DataFrame, shares: Sequence[float]
+) -> DataFrame:
+    def split_texts(texts: pa.Array) -> pa.Array:
+        terms, offsets = _terms_by_text(texts)
+        parts = [list_array(terms.view(np.int64), offsets), _hashed(terms, offsets)]
+        return pa.StructArray.from_arrays(parts, ["terms", "whole"])
+
+    def sign_lists(lists: pa.Array, whole: pa.Array) -> pa.Array:
+        terms, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy()
+        return _signatures(terms, offsets_of(sizes), whole.to_numpy(), shares)
+
+    split = text_function(df.sparkSession, split_texts, "terms array<long>, whole long")
+    sign = column_function(df.sparkSession, sign_lists, "array<long>")
+    rows = df.select(
+        F.xxhash64(F.to_json(F.struct("*"))).alias("row"),
+        # Copies of a row become one only within a task, so that no task has to put them all back.
+        F.spark_partition_id().alias("task"),
+        F.struct(*(quoted(name) for name in df.columns if name not in columns)).alias("others"),
+        F.array(*(split(quoted(name)) for name in columns)).alias("texts"),
+    )
+    postings = (
+        rows.selectExpr("*", "struct(others, texts.whole) AS head", "posexplode(texts.terms)")
+        .selectExpr("row", "task", "head", "pos AS text", "posexplode_outer(col) AS (at, term)")
+        .withColumn("head", F.expr("if(text > 0 OR at > 0, NULL, head)"))
+    )
+    known = (f"sort_array(collect_set(if(text = {i}, known, NULL)))" for i in range(len(columns)))
+    reduced = (
+        lookup(postings, lexicon.selectExpr("term", "term AS known"), "term")
+        .groupBy("row", "task")
+        .agg(
+            F.array(*map(F.expr, known)).alias("terms"),
+            F.first("head", ignorenulls=True).alias("head"),
+            F.count("head").alias("copies"),
+        )
+    )
+    terms, whole = F.col("terms"), F.col("head.whole")
+    prints = (sign(terms[i], whole[i]).alias(name) for i, name in enumerate(columns))
+    copies = reduced.withColumn("copies", F.expr("explode(sequence(1, copies))"))
+    return copies.select("head.others.*", *prints).select(*map(quoted, df.columns))
+
+
+def _signatures(
+    terms: np.ndarray, offsets: np.ndarray, whole: np.ndarray, shares: Sequence[float]
+) -> pa.Array:
+    """The fingerprints of texts with these lexicon ``terms``; ``whole`` stands in for none."""
+    signatures = [np.where(np.diff(offsets) > 0, _hashed(terms, offsets), whole)]
+    distinct, entries = np.unique(terms, return_inverse=True)
     for subset, share in enumerate(shares, 1):
-        draws = scramble(terms | np.uint64(subset) << _TERM_BITS)
-        chosen = np.flatnonzero(draws < share * 2.0**64)
+        draws = scramble(distinct | np.uint64(subset) << _TERM_BITS)
+        chosen = np.flatnonzero((draws < share * 2.0**64)[entries])
         signatures.append(_hashed(terms[chosen], np.searchsorted(chosen, offsets)))
     return list_array(
         np.column_stack(signatures).ravel(), len(signatures) * np.arange(len(offsets))

@@ -9,9 +9,15 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tablewright.llm import fingerprints
-from tablewright.llm.fingerprints import as_hex, build_lexicon, fingerprint_documents, likeness
+from tablewright.llm.fingerprints import (
+    as_hex,
+    build_lexicon,
+    fingerprint_columns,
+    fingerprint_documents,
+    likeness,
+)
 from tests.llm.support import corpus, huge_text, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 BAND = {"min_idf": math.log(3), "max_idf": math.log(60)}
 
@@ -37,7 +43,7 @@ def test_lexicon_holds_exactly_the_terms_in_the_band(rows, lexicon):
     frequencies = Counter(term for _, text in rows for term in terms_of(text))
     in_band = [term for term, n in frequencies.items() if 3 <= len(rows) / n <= 60]
     assert 0 < len(in_band) < len(frequencies)
-    assert_rows(lexicon, zip(in_band))
+    assert_rows(lexicon.terms, zip(in_band))
 
 
 def is_in_subset(term, subset):
@@ -57,9 +63,9 @@ def fingerprint_of(text, lexicon):
 
 
 def test_every_signature_hashes_the_sorted_terms_of_its_subset(spark, rows, lexicon):
-    rows, terms = [*rows, (-5, huge_text())], {row.term for row in lexicon.collect()}
-    prints = fingerprint_documents(corpus(spark, rows), lexicon, keep="rank")
-    expected = [(doc_id, fingerprint_of(text, terms), "unrelated") for doc_id, text in rows]
+    rows, terms = [*rows, (-5, huge_text())], {row.term for row in lexicon.terms.collect()}
+    prints = fingerprint_documents(corpus(spark, rows), lexicon)
+    expected = [(doc_id, fingerprint_of(text, terms)) for doc_id, text in rows]
     assert_rows(prints.withColumn("fingerprint", as_hex("fingerprint")), expected)
 
 
@@ -69,26 +75,20 @@ def test_likeness_ignores_noise_and_falls_as_more_is_replaced(spark, rows, lexic
         words = text.split()
         pairs.append(("noise", text, ", ".join(reversed(words)).upper() + " a typoxq"))
         pairs += [(str(n), text, " ".join(other.split()[:n] + words[n:])) for n in (4, 50, 200)]
-    docs = corpus(
-        spark, [(i, a, b, edit) for i, (edit, a, b) in enumerate(pairs)], ", b string, edit string"
-    )
-    a = fingerprint_documents(docs, lexicon, keep="edit").withColumnRenamed("fingerprint", "a")
-    b = fingerprint_documents(docs, lexicon, text_column="b").withColumnRenamed("fingerprint", "b")
-    prints = a.join(b, "doc_id")
+    texts = frame(spark, "edit string, a string, b string", pairs)
+    prints = fingerprint_columns(texts, ["a", "b"], lexicon)
     mean = dict(prints.groupBy("edit").agg(F.avg(likeness("a", "b"))).collect())
     assert mean["empty"] == mean["noise"] == 1
     assert mean["4"] > 0.6 > mean["50"] > 0.1 > 0.02 > mean["200"]
 
 
-def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, spread, monkeypatch):
+def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, spread, rows, lexicon, monkeypatch):
+    docs = corpus(spark, rows).withColumn("head", F.left("text", F.lit(200)))
+    broadcast = fingerprint_columns(docs, ["text", "head"], lexicon)
     monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", 10)
-    rows = [(i, " ".join(["shared", *(f"t{i}x{j}" for j in range(500))])) for i in range(20)]
-    docs, terms = corpus(spark, rows), set().union(*(terms_of(text) for _, text in rows))
-    prints = fingerprint_documents(docs, build_lexicon(docs)).select(
-        "doc_id", as_hex("fingerprint")
-    )
-    assert_rows(prints, [(i, fingerprint_of(text, terms - terms_of("shared"))) for i, text in rows])
-    assert "Broadcast" not in prints._jdf.queryExecution().executedPlan().toString()
+    shuffled = fingerprint_columns(docs, ["text", "head"], lexicon)
+    assert_rows(shuffled, broadcast)
+    assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
 
 
 def test_empty_table_has_an_empty_lexicon_that_still_tells_texts_apart(spark):
