@@ -41,7 +41,8 @@ def find_exact_duplicates(
     ``prefer_longest``, the longest original and then the smallest id.
 
     A null text equals the empty one, and a null id loses every tie. Repeated rows all count, and
-    exactly one row of each group is ``kept``. An empty table gives an empty result.
+    exactly one row of each group is ``kept``. Long texts are compared whole, other columns are not
+    read, and an empty table gives an empty result.
     """
     texts = id_and_text(docs, id_column, text_column)
     splitters = _splitters(texts, ignore)

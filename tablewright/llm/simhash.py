@@ -28,7 +28,7 @@ from tablewright.llm.tasks import map_batches, ranges, text_function
 from tablewright.llm.words import ASCII_LOWER_CASE, split_words
 from tablewright.operators.duplicates import connected_components
 from tablewright.operators.joins import lookup
-from tablewright.sources.scratch import materialize, materialize_measured
+from tablewright.sources.scratch import materialize, materialize_measured, release
 
 SHINGLE_SEED = 42
 MAX_DISTANCE = 4
@@ -83,8 +83,8 @@ def find_near_duplicates(
     Equal fingerprints are merged before any search.
 
     Null texts and texts without words have fingerprint zero, which links like any other. Repeated
-    rows each get their result. A null id names a component only if that has no other id. An empty
-    table gives an empty result.
+    rows each get their result. A null id names a component only if that has no other id. Long texts
+    are read whole, other columns are not read, and an empty table gives an empty result.
     """
     compute = partial(simhashes, shingle_words=shingle_words)
     fingerprint = text_function(docs.sparkSession, compute, "long")("text").alias("fingerprint")
@@ -99,6 +99,7 @@ def find_near_duplicates(
     nodes = connected_components(stars).withColumnRenamed("node", "fingerprint")
     members = distinct.join(nodes, "fingerprint", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    release(distinct, links)
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lookup(members, names, "component").withColumnRenamed("component", "group")
     grouped = lookup(prints, named, "fingerprint")

@@ -1,9 +1,9 @@
 """Toxicity by compression distance.
 
 Zstandard's trainer makes one dictionary from toxic text and one from ordinary text. Every window of
-a document is compressed with both, and looks toxic if the toxic dictionary makes it shorter by at
-least a threshold. That threshold, and the probability that a number of such windows stands for,
-are calibrated on documents that the dictionaries have not seen.
+a document is compressed with both, and looks toxic if what the toxic dictionary gains over the
+other reaches a threshold. That threshold, and the probability that a number of such windows stands
+for, are calibrated on documents that the dictionaries have not seen.
 
 Most of a toxic document is ordinary, and in a long window the few bytes that an insult saves are
 lost among chance differences. So windows are short: a word, or a part of a long one. And the
@@ -265,7 +265,7 @@ def _without_near_copies(texts: pa.Array) -> np.ndarray:
 
 def _calibrated(windows: Windows, is_toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     """The dictionaries, window threshold and logistic weights with the least loss out of fold."""
-    text_parts = np.arange(len(is_toxic)) % PARTS
+    text_parts = (np.arange(len(is_toxic)) % PARTS).astype(np.int8)
     parts, in_toxic = text_parts[windows.owners], is_toxic[windows.owners]
     # Per class and part, which of the distinct windows its texts hold.
     held = np.zeros((2, PARTS, len(windows.distinct)), bool)

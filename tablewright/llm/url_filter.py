@@ -118,7 +118,8 @@ def judge_urls(
     ``rule`` is null and the page is blocked if its probability reaches ``threshold``.
 
     A null URL, or one without ``://``, has an empty host and path and gets the model's base rate.
-    Rows are judged one by one, so null ids and repeated rows pass through, and no rows give none.
+    Rows are judged one by one, so null ids and repeated rows pass through. Long URLs are read
+    whole, other columns are not read, and no rows give none.
     """
     url_host, url_path = host_and_path(F.col(quoted(url_column)))
     parts = pages.select(
