@@ -28,19 +28,22 @@ def column_function(
 
 
 def releasing(compute: Callable) -> Callable:
-    """``compute``, followed by handing back unused memory.
-
-    A worker outlives its task, and would otherwise sit on its peak beside later stages.
-    """
+    """``compute``, followed by ``release_memory``."""
 
     def call(*arguments):
         result = compute(*arguments)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return result
 
     return call
 
 
+def release_memory() -> None:
+    """Hand back unused memory. A process would otherwise sit on its peak beside later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:

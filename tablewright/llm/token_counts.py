@@ -25,13 +25,13 @@ from tablewright.llm.pieces import SPECIAL_MARK, Splitter, byte_alphabet, read_t
 from tablewright.llm.tasks import BLOCK_BYTES, blocks, column_function, flat_bytes, offsets_of
 
 # A worker forgets its transitions when it holds this many, and builds them again as needed.
-MAX_TRANSITIONS = 650_000
+MAX_TRANSITIONS = 450_000
 
 _WORD_END = b" "
 _LAST = 256
 _SYMBOL_BITS = 20
 _SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
-_SLOT_BITS = 21
+_SLOT_BITS = 19
 
 
 def count_tokens(

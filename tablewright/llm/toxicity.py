@@ -36,6 +36,7 @@ from tablewright.llm.tasks import (
     flat_bytes,
     offsets_of,
     ranges,
+    release_memory,
 )
 from tablewright.llm.words import scramble, split_terms
 
@@ -162,7 +163,10 @@ def train_toxicity_model(
     kept = _without_near_copies(texts)
     if not is_toxic[kept].any():
         return ToxicityModel(Dictionaries(b"", b""), 1, np.array([-20.0, 0, 0]))
-    return _calibrated(Windows.of(texts.take(kept)), is_toxic[kept], weights[kept])
+    model = _calibrated(Windows.of(texts.take(kept)), is_toxic[kept], weights[kept])
+    del texts
+    release_memory()
+    return model
 
 
 def score_toxicity(
@@ -198,7 +202,6 @@ def _cut_into_windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return windows, np.diff(offsets_of(n_parts)[words.first])
 
 
-@lru_cache(maxsize=4)
 def _compressor(trained: bytes, distance: int) -> Callable[[bytes], bytes]:
     # A match must cost the same in both dictionaries. So they are read as plain content, without
     # their own entropy tables, and lie at a distance that gives all offsets the same number of
