@@ -278,7 +278,8 @@ def _calibrated(windows: Windows, is_toxic: np.ndarray, weights: np.ndarray) ->
     def trained(chosen: np.ndarray) -> bytes:
         return train_dictionary(windows.distinct.filter(chosen))
 
-    votes, judged = np.zeros(held.shape[1:], bool), in_toxic_part.any(axis=0)
+    # What only one part holds cannot reach any quorum.
+    votes, judged = np.zeros(held.shape[1:], bool), in_toxic_part.sum(axis=0) > 1
     for vote, toxic, ordinary in zip(votes, in_toxic_part, in_ordinary_part):
         drafts = Dictionaries(trained(toxic), trained(ordinary))
         vote[judged] = drafts.gains(windows.distinct.filter(judged)) >= DRAFT_THRESHOLD
