@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ from tablewright.sources.shipping import supply_package
 # Texts are worked on in blocks of about this size, whose arrays stay in the processor's cache.
 BLOCK_BYTES = 2**18
 
+Built = TypeVar("Built")
+
+_resident: dict[tuple[Callable, str], object] = {}
+
 
 def column_function(
     spark: SparkSession, compute: Callable[..., pa.Array], result_type: str
@@ -44,6 +49,15 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def resident(build: Callable[[str], Built], definition: str) -> Built:
+    """``build(definition)``, kept from task to task until this worker is asked for another."""
+    if (build, definition) not in _resident:
+        _resident.clear()
+        release_memory()
+        _resident[build, definition] = build(definition)
+    return _resident[build, definition]
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:

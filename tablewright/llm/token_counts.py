@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from functools import lru_cache
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from tablewright.llm.chunk_maps import running_totals
 from tablewright.llm.corpus import id_and_text
 from tablewright.llm.pieces import SPECIAL_MARK, Splitter, byte_alphabet, read_tokenizer
-from tablewright.llm.tasks import BLOCK_BYTES, blocks, column_function, flat_bytes, offsets_of
+from tablewright.llm.tasks import (
+    BLOCK_BYTES,
+    blocks,
+    column_function,
+    flat_bytes,
+    offsets_of,
+    resident,
+)
 
 # A worker forgets its transitions when it holds this many, and builds them again as needed.
 MAX_TRANSITIONS = 450_000
@@ -59,7 +66,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None =
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_compiled(definition.value).count(texts.fill_null("")))
+        return pa.array(resident(TokenCounter, definition.value).count(texts.fill_null("")))
 
     return column_function(spark, count, "long")(text)
 
@@ -68,8 +75,11 @@ class TokenCounter:
     """Both transducers of one tokenizer, run one after the other."""
 
     def __init__(self, definition: str, max_transitions: int = MAX_TRANSITIONS) -> None:
-        self.splitter = Splitter(definition)
-        self.merger = MergeTransducer(json.loads(definition)["model"], max_transitions)
+        parsed = json.loads(definition)
+        self.merger = MergeTransducer(parsed["model"], max_transitions)
+        # Splitting needs no vocabulary.
+        parsed["model"] |= {"vocab": {}, "merges": []}
+        self.splitter = Splitter(json.dumps(parsed))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         return np.hstack([self._count_block(block) for block in blocks(texts)])
@@ -87,12 +97,6 @@ class TokenCounter:
         return np.diff(so_far[offsets[offsets_of(n_pieces)]]).astype(np.int64)
 
 
-@lru_cache(maxsize=1)
-def _compiled(definition: str) -> TokenCounter:
-    """Compiled once per worker process, and kept from task to task."""
-    return TokenCounter(definition)
-
-
 class MergeTransducer:
     """Byte-pair encoding as a deterministic transducer whose transitions count tokens.
 
@@ -107,6 +111,7 @@ class MergeTransducer:
     def __init__(self, model: dict, max_transitions: int) -> None:
         byte_of = {character: byte for byte, character in enumerate(byte_alphabet())}
 
+        @cache
         def spelled(token: str) -> bytes:
             stem = token.removesuffix(model["end_of_word_suffix"])
             return bytes(byte_of[character] for character in stem) + _WORD_END * (stem != token)

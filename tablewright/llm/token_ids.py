@@ -5,8 +5,6 @@ The compiled splitter finds the pieces, and the library encodes each distinct pi
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -14,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tablewright.llm.pieces import SPECIAL_MARK, Splitter, byte_alphabet, read_tokenizer
-from tablewright.llm.tasks import binary_array, column_function, flat_bytes
+from tablewright.llm.tasks import binary_array, column_function, flat_bytes, resident
 from tablewright.llm.words import SPACE, spaced_bytes
 
 
@@ -26,7 +24,7 @@ def token_ids(
     shared = spark.sparkContext.broadcast(definition)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _compiled(shared.value).encode(texts.fill_null(""))
+        return resident(Encoder, shared.value).encode(texts.fill_null(""))
 
     return column_function(spark, encode, "binary")(text), _id_type(Tokenizer.from_str(definition))
 
@@ -67,11 +65,5 @@ class Encoder:
         return pa.array(patched, pa.binary())
 
 
-@lru_cache(maxsize=1)
-def _compiled(definition: str) -> Encoder:
-    """Compiled once per worker process, and kept from task to task."""
-    return Encoder(definition)
-
-
 def _id_type(library: Tokenizer) -> np.dtype:
     return np.dtype("<u2" if library.get_vocab_size() <= 2**16 else "<u4")
