@@ -38,12 +38,12 @@ def key_census(sides: Sequence[tuple[DataFrame, Names]], weight: Column | None =
     row counts that much.
     """
     key = [f"key_{i}" for i in range(len(as_names(sides[0][1])))]
-    weight = F.lit(1) if weight is None else weight
+    total = "count_if(side = {})" if weight is None else "sum(if(side = {}, weight, 0))"
     tagged = union_all(
-        df.select(*as_names(columns), F.lit(side), weight).toDF(*key, "side", "weight")
+        df.select(*as_names(columns), F.lit(side), F.lit(weight)).toDF(*key, "side", "weight")
         for side, (df, columns) in enumerate(sides)
     )
-    counts = [F.expr(f"sum(if(side = {i}, weight, 0)) AS n_{i}") for i in range(len(sides))]
+    counts = [F.expr(total.format(side)).alias(f"n_{side}") for side in range(len(sides))]
     complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
     return tagged.groupBy(*key).agg(*counts).withColumn("complete", F.expr(complete))
 
