@@ -6,22 +6,39 @@ rows. Here keys are judged by their number of rows, in a sample of the key colum
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # A key is hot if it has more rows than an even partition, and at least this share of all rows.
 MIN_HOT_SHARE = 0.001
 MIN_SAMPLED_ROWS = 100
 SAMPLED_BYTES = 256 * 2**20
 
+# Lanes fall on tasks at random, so each is kept well below what a task can take.
+LANES_PER_TASK = 4
+
 # Input below this size is no load even for a single task.
 NEGLIGIBLE_BYTES = 128 * 2**10
 
 # What Spark reports for a source of unknown size is at least this.
 _UNKNOWN_BYTES = 2**62
 
+# The sources and steps of a plan that give their rows in the same order every time.
+_ORDER_KEEPING = {
+    *("HadoopFsRelation", "LocalRelation", "Range"),
+    *("Project", "Filter", "Generate", "Union", "SubqueryAlias", "View"),
+}
+
 
 def hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The hot values of an integer expression; there are ``1 / MIN_HOT_SHARE`` at most."""
+    return list(hot_lanes(rows, value))
+
+
+def hot_lanes(rows: DataFrame, value: Column) -> dict[int, int]:
+    """Each hot value with the number of lanes that its share of the rows calls for."""
     size = input_bytes(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(partitions, round(1 / MIN_HOT_SHARE))
@@ -29,7 +46,29 @@ def hot_values(rows: DataFrame, value: Column) -> list[int]:
     if SAMPLED_BYTES < size < _UNKNOWN_BYTES:
         sample = sample.sample(SAMPLED_BYTES / size, seed=0)
     total, top = sample.selectExpr("count(*)", f"approx_top_k(value, {most}, {32 * most})").first()
-    return [item for item, count in top if count >= max(total / most, MIN_SAMPLED_ROWS)]
+    return {
+        item: math.ceil(LANES_PER_TASK * partitions * count / total)
+        for item, count in top
+        if count >= max(total / most, MIN_SAMPLED_ROWS)
+    }
+
+
+def repeatable_draw(rows: DataFrame) -> Column:
+    """An integer that varies even among equal rows, and that a rerun task gives each row again.
+
+    Were it to change, a shuffle would lose and double rows after the loss of an executor. Files are
+    always read in the same order, so there a row's position serves. Behind a shuffle only its
+    partition is certain, and the rows of one partition draw alike.
+    """
+    steps = [rows._jdf.queryExecution().analyzed()]
+    for step in steps:
+        kind, children = step.nodeName(), step.children()
+        if kind == "LogicalRelation":
+            kind = step.relation().getClass().getSimpleName()
+        if kind not in _ORDER_KEEPING or step.subqueries().nonEmpty():
+            return F.spark_partition_id()
+        steps += (children.apply(i) for i in range(children.size()))
+    return F.hash(F.monotonically_increasing_id())
 
 
 def needs_shuffle(rows: DataFrame, other: DataFrame) -> bool:

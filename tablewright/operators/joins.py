@@ -1,30 +1,29 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Spark broadcasts a side that is below its size threshold and shuffles otherwise. Before a shuffle,
-the rows of hot keys, null included, are set aside: they stay where they lie, and the few rows that
-match them are broadcast. Milder skew is left to adaptive execution, which splits a partition only
-if both inputs come straight from a shuffle of the join's own, no later operator depends on the
-join's partitioning, and the large side is not the null-extended side of an outer join. The
-functions here are shaped to meet those conditions.
+the rows of a hot key, null included, are dealt over several *lanes*, and the few rows that match
+them are copied into each. The lane is one more column of the join key, so either side is read once.
+
+Milder skew is left to adaptive execution, which splits a partition only if both inputs come
+straight from a shuffle of the join's own, no later operator depends on the join's partitioning, and
+the large side is not the null-extended side of an outer join. The functions here are shaped to meet
+those conditions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, all_of, as_names, filled, quoted
-from tablewright.operators.hot_keys import hot_values, input_bytes, needs_shuffle
+from tablewright.operators.hot_keys import hot_lanes, needs_shuffle, repeatable_draw
 from tablewright.session import warn_if_hot_keys_are_hidden
-from tablewright.sources.scratch import materialize
 
 On = Names | Mapping[str, str]
 
-# The rows that match hot keys are broadcast if their files are no larger than this.
-MAX_HOT_MATCH_BYTES = 16 * 2**20
+_LANE, _OTHER_LANE = "_join_lane", "_join_other_lane"
 
 
 def key_pairs(on: On) -> dict[str, str]:
@@ -62,9 +61,13 @@ def lookup(
     ]
     if where is not None:
         conditions.append(where)
-    parts = _hot_apart(rows, other, aliases, keys_like) if shuffled else [(rows, other)]
-    joined = (left.join(right, all_of(conditions), how) for left, right in parts)
-    return reduce(lambda cold, hot: cold.union(hot), joined).drop(*aliases.values())
+    if shuffled:
+        if not null_safe:
+            other = other.where(filled(list(aliases.values())))
+        rows, other = _in_lanes(rows, other, aliases, keys_like)
+    if _OTHER_LANE in other.columns:
+        conditions.append(F.col(_LANE) == F.col(_OTHER_LANE))
+    return rows.join(other, all_of(conditions), how).drop(*aliases.values(), _LANE, _OTHER_LANE)
 
 
 def matched(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
@@ -122,23 +125,29 @@ def outer_join_children(
     return joined.fillna(False, ["has_parent", "has_child"])
 
 
-def _hot_apart(
+def _in_lanes(
     rows: DataFrame, other: DataFrame, pairs: dict[str, str], keys_like: DataFrame | None
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Both sides for the ordinary keys and, if there are any, both sides for the hot ones."""
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their lanes, or unchanged if no key is hot. Ordinary keys have one lane."""
     # Equal keys hash alike only if they have the same type.
     common = rows.select(*pairs).union(other.select(*pairs.values())).schema
     left, right = (
         F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(names, common)))
         for names in (pairs, pairs.values())
     )
-    hot = hot_values(rows if keys_like is None else keys_like, left)
-    if not hot:
-        return [(rows, other)]
-    matches = materialize(other.where(right.isin(hot)))
-    if input_bytes(matches) <= MAX_HOT_MATCH_BYTES:
-        matches = F.broadcast(matches)
-    return [(rows.where(~left.isin(hot)), other), (rows.where(left.isin(hot)), matches)]
+    lanes = hot_lanes(rows if keys_like is None else keys_like, left)
+    if not lanes:
+        return rows, other
+    by_hash = F.map_from_arrays(F.lit(list(lanes)).cast("array<long>"), F.lit([*lanes.values()]))
+
+    def n_lanes(key_hash: Column) -> Column:
+        # A map is searched entry by entry, so ordinary keys are first told apart by a set.
+        return F.when(key_hash.isin(*lanes), by_hash[key_hash]).otherwise(1)
+
+    return (
+        rows.withColumn(_LANE, F.pmod(repeatable_draw(rows), n_lanes(left))),
+        other.withColumn(_OTHER_LANE, F.explode(F.sequence(F.lit(0), n_lanes(right) - 1))),
+    )
 
 
 def _distinct_keys(other: DataFrame, on: On) -> tuple[DataFrame, dict[str, str]]:

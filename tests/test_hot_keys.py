@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.hot_keys import repeatable_draw
 from tablewright.operators.joins import lookup
 from tablewright.plans.catalog import all_jobs
 from tests.event_log import recorded_stages
@@ -71,14 +72,40 @@ def test_no_task_reads_over_a_tenth_of_a_large_shuffle(stages, case):
     assert shares and max(shares) <= 0.1
 
 
-@pytest.mark.parametrize(
-    "how, null_safe", [("left", False), ("inner", True), ("semi", False), ("anti", False)]
-)
-def test_setting_hot_keys_aside_does_not_change_a_join(spark, spread, how, null_safe):
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_dealing_hot_keys_over_lanes_does_not_change_a_join(spark, spread, how, null_safe):
     key = "CASE id % 5 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE int(id % 900) END AS key"
     rows = spark.range(20_000).selectExpr("id", key)
     other = spark.range(1200).selectExpr("nullif(id % 600, 3) AS wide_key", "id AS value")
     same = F.expr("key <=> wide_key" if null_safe else "key = wide_key")
     found = lookup(rows, other, {"key": "wide_key"}, how, null_safe=null_safe)
-    assert found.inputFiles(), "the matches of the hot keys were not written out"
+    assert "_join_lane" in found._jdf.queryExecution().analyzed().toString()
     assert_rows(found, rows.join(other, same, how).drop("wide_key"))
+
+
+@pytest.mark.parametrize("keys", [["a"], ["a", "b"]], ids="-".join)
+def test_joins_read_their_large_side_once_and_each_key_once_more(spark, spread, tmp_path, keys):
+    n_rows = 60_000
+    skewed = (f"if(id % 3 = 0, 0, id % {size}) AS {key}" for key, size in [("a", 101), ("b", 103)])
+    # The keys alone would compress to a file too small to be worth balancing.
+    stored = spark.range(n_rows, numPartitions=1).selectExpr(*skewed, "xxhash64(id) AS payload")
+    stored.write.parquet(f"{tmp_path}/rows")
+    joined = spark.read.parquet(f"{tmp_path}/rows")
+    with recorded_stages(spark, tmp_path) as stages:
+        for key in keys:
+            names = spark.range(103).selectExpr(f"id AS {key}", f"string(id) AS {key}_name")
+            joined = lookup(joined, names, key)
+        assert len(joined.toArrow()) == n_rows
+    assert sum(sum(stage.scanned) for stage in stages) < (1.05 + len(keys)) * n_rows
+    assert max(rows for stage in stages for rows in stage.shuffled) < 0.3 * n_rows
+
+
+def test_a_row_draws_alike_in_whatever_order_a_shuffle_delivers_it(spark, spread):
+    shuffled = spark.range(1000).repartition(8, "id")
+    ascending, descending = (
+        rows.select("id", repeatable_draw(rows).alias("draw"))
+        for rows in (shuffled.sortWithinPartitions("id", ascending=way) for way in (True, False))
+    )
+    assert_rows(ascending, descending)
+    assert ascending.select("draw").distinct().count() == 8
