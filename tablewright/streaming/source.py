@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.model import Table
 from tablewright.sources.schema import conform
@@ -12,8 +15,6 @@ from tablewright.sources.schema import conform
 # A backlog is worked off in batches of this size, so that a failure loses little work.
 MAX_BATCH_BYTES = 256 * 2**30
 
-LANES_PER_TASK = 4
-
 
 def read_stream(
     spark: SparkSession, path: str, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -43,10 +44,13 @@ def read_stream(
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """``stream`` without the redelivered copies of a row, which share its ``id_column``.
 
-    Spark's streaming deduplication shuffles every copy to the one task that holds the id. So rows
-    are first dealt at random over several lanes per task, and one copy per lane goes on.
+    Spark's streaming deduplication shuffles every copy to the one task that holds the id. So each
+    block of rows first drops its own repeats where it is read, which takes no state and no shuffle.
+    The id must not be of a nested type.
     """
-    lanes = LANES_PER_TASK * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = stream.withColumn("_lane", (F.rand(seed=0) * lanes).cast("int"))
-    thinned = dealt.dropDuplicates([id_column, "_lane"]).drop("_lane")
-    return thinned.dropDuplicates([id_column])
+
+    def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(pc.index_in(pc.unique(block[id_column]), block[id_column]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])

@@ -113,6 +113,7 @@ def test_a_flood_of_redeliveries_is_spread_over_tasks(spark, tmp_path):
         version = job.catch_up(VersionStore(spark, f"{tmp_path}/out"))
     assert version.read("numbers").count() == 16_001
     assert max(rows for stage in stages for rows in stage.shuffled) < 5000
+    assert len(list(tmp_path.glob("out/_stream/state/*"))) == 1, "ids are kept in several stores"
 
 
 def test_keyed_table_equals_a_dictionary_before_and_after_folding(spark, tmp_path):
