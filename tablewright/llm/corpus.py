@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,11 @@ from tablewright.sources.scratch import materialize_measured
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
+# A batch is held several times over: in Spark's buffers, on its way, and in the Python worker.
+SMALL_BATCH_BYTES = 8 * 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(text_column: str) -> Column:
@@ -62,15 +66,24 @@ def take_rows(docs: DataFrame, decisions: DataFrame, kept: Column) -> DataFrame:
     return taken.select("row.*")
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each job in the ``with`` block when that job ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python less text at a time in the ``with`` block, to leave room for a tokenizer."""
+    return _setting(spark, _BATCH_BYTES, str(SMALL_BATCH_BYTES))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
-from tablewright.llm.corpus import constant_array, id_and_text, random_rows, row_hash
+from tablewright.llm.corpus import constant_array, id_and_text, random_rows, row_hash, small_batches
 from tablewright.llm.fitting import minimise, softmax
 from tablewright.llm.tasks import column_function, list_array, map_batches, text_function
 from tablewright.llm.token_counts import token_count
@@ -162,14 +162,15 @@ def fit_mixture(
         raise ValueError("weights, budget and max_rate must not be negative")
     spark, domains = docs.sparkSession, classifier.domains
     classify = text_function(spark, classifier.posteriors, "array<double>")
-    memberships = materialize(
-        id_and_text(docs, id_column, text_column).select(
-            "doc_id",
-            row_hash(),
-            token_count(spark, F.col("text"), tokenizer_path).alias("n_tokens"),
-            classify("text").alias("posteriors"),
+    with small_batches(spark):
+        memberships = materialize(
+            id_and_text(docs, id_column, text_column).select(
+                "doc_id",
+                row_hash(),
+                token_count(spark, F.col("text"), tokenizer_path).alias("n_tokens"),
+                classify("text").alias("posteriors"),
+            )
         )
-    )
     moments = _summed(memberships, _second_moments, len(domains), len(domains))
     n_tokens = max(moments.sum(), 1)
     descent = Descent(budget, max_rate)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
-from tablewright.llm.corpus import id_and_text, short_lived_shuffles
+from tablewright.llm.corpus import id_and_text, short_lived_shuffles, small_batches
 from tablewright.llm.tasks import (
     binary_array,
     flat_bytes,
@@ -82,13 +82,14 @@ def pack_documents(
         raise ValueError("shares must be positive and add up to at most 1")
     source = F.col(quoted(source_column)).cast("string").alias("source")
     ids, id_type = token_ids(docs.sparkSession, F.col("text"), tokenizer_path)
-    tokenized = materialize(
-        id_and_text(docs, id_column, text_column, source)
-        .select("doc_id", "source", ids.alias("ids"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "source", "ids"))
-        .withColumn("doc_tokens", F.expr(f"length(ids) DIV {id_type.itemsize} + 1"))
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    with small_batches(docs.sparkSession):
+        tokenized = materialize(
+            id_and_text(docs, id_column, text_column, source)
+            .select("doc_id", "source", ids.alias("ids"))
+            .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "source", "ids"))
+            .withColumn("doc_tokens", F.expr(f"length(ids) DIV {id_type.itemsize} + 1"))
+            .withColumn("row", F.monotonically_increasing_id())
+        )
     waiting = tokenized.selectExpr("row", "draw", "doc_tokens", "coalesce(source, '') AS queue")
     with short_lived_shuffles(docs.sparkSession):
         quanta = _quanta(waiting, shares, sequence_length, min_turn)
