@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_names
 from tablewright.operators.bags import literal_rows
-from tablewright.operators.joins import lookup
+from tablewright.operators.hot_keys import MIN_HOT_SHARE
+from tablewright.operators.sizing import tasks_for_rows
 from tablewright.sources.scratch import materialize_measured
 
+# So many rows of one value are no load for a task, whatever their share of the table.
+MAX_ORDINARY_ROWS = 10_000
+
 
 def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -> DataFrame:
     """Test every combination of up to ``max_width`` of ``columns`` as a primary key.
@@ -22,9 +26,10 @@ def discover_keys(df: DataFrame, columns: Names, max_width: int | None = None) -
     that several of the other rows hold), ``is_key`` and ``is_minimal`` (a key of which no part is
     one).
 
-    The table is read twice. The first scan counts nulls, single columns and pairs. A row can repeat
-    in a wider combination only if it repeats in each pair of it, so the second scan counts the
-    wider ones over just the rows that their most selective pair leaves.
+    The table is read twice. The first scan finds its size and its hot values, which affect only the
+    work. The second sends each row to one task per ordinary value, where all rows with that value
+    meet, and a combination is counted at the first of its ordinary values. Combinations of hot
+    values alone are counted in parts. A larger table gets more tasks, not larger ones.
     """
     names = {f"value_{i}": name for i, name in enumerate(sorted(as_names(columns)))}
     rows = df.select(*names.values()).toDF(*names)
@@ -66,67 +71,118 @@ def _masks(masks: Iterable[int]) -> str:
     return f"array({', '.join(f'{mask}L' for mask in masks)})"
 
 
-def _masked(columns: Sequence[str], prefix: str = "") -> list[Column]:
+def _masked(columns: Sequence[str]) -> list[Column]:
     """The columns, blanked where the column ``mask`` leaves them out."""
     return [
-        F.expr(f"if(mask & {1 << i}L = 0, NULL, {name}) AS {prefix}{name}")
+        F.expr(f"if(mask & {1 << i}L = 0, NULL, {name}) AS {name}")
         for i, name in enumerate(columns)
     ]
 
 
+def _hashed(columns: Sequence[str], bit: str) -> str:
+    """A hash of the one column that ``bit`` selects; null if it is 0."""
+    branches = " ".join(f"WHEN {1 << i}L THEN xxhash64({i}, {c})" for i, c in enumerate(columns))
+    return f"CASE {bit} {branches} END"
+
+
 def _faults(rows: DataFrame, masks: Sequence[int]) -> list[DataFrame]:
     """Frames whose ``n_null_rows`` and ``n_repeated`` add up to those of each ``mask``."""
-    pairs = [mask for mask in masks if mask.bit_count() == 2]
-    counts, repeating_rows = materialize_measured(
-        _narrow_counts(rows, [mask for mask in masks if mask.bit_count() <= 2]),
-        **{f"of_{p}": F.expr(f"zeroifnull(sum(if(mask = {p}, n, 0)))") for p in [0, *pairs]},
+    spark, columns = rows.sparkSession, rows.columns
+    n_rows, hot = _size_and_hot_values(rows)
+    counts = _counts(_routed(rows, n_rows, hot), columns, masks, list(hot))
+    # A whole count needs its values no longer, while a part must still meet the other parts.
+    counts = counts.where("is_part OR n > 1").selectExpr(
+        "is_part", "mask", "nulls", *(f"if(is_part, {c}, NULL) AS {c}" for c in ["n", *columns])
+    )
+    counts, sizes = materialize_measured(counts, parts=F.count_if("is_part"))
+    summed = (
+        counts.where("is_part AND mask > 0")
+        .repartition(tasks_for_rows(spark, sizes["parts"]), "mask", *columns)
+        .groupBy("mask", *columns)
+        .agg(F.sum("n").alias("n"))
     )
-    patterns, repeats = counts.where("mask = 0"), counts.where("mask > 0").drop("nulls", "n")
+    whole = counts.where("NOT is_part").select("mask")
+    repeated = whole.union(summed.where("n > 1").select("mask"))
     each_mask = f"explode({_masks(masks)}) AS mask"
-    null_rows = patterns.selectExpr("nulls", "n AS n_null_rows", each_mask)
-
-    wider = defaultdict(list)
-    for mask in masks:
-        if mask.bit_count() > 2:
-            n_rows, pair = min((repeating_rows[f"of_{p}"], p) for p in pairs if p & mask == p)
-            if n_rows:
-                wider[pair].append(mask)
-    repeated = repeats.select("mask")
-    if wider:
-        repeated = repeated.union(_wide_repeats(rows, repeats, wider))
+    null_rows = counts.where("mask = 0").selectExpr("nulls", "n AS n_null_rows", each_mask)
     return [
         null_rows.where("mask & nulls <> 0").drop("nulls"),
         repeated.withColumn("n_repeated", F.lit(1)),
     ]
 
 
-def _narrow_counts(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
-    """The ``n`` rows of each repeated value per mask and, as mask 0, of each pattern of nulls."""
+def _size_and_hot_values(rows: DataFrame) -> tuple[int, dict[int, list[int]]]:
+    """The row count, and by bit the hashes of each column's hot values, the most varied first."""
+    most = round(1 / MIN_HOT_SHARE)
+    sketch = "struct(approx_count_distinct({0}) AS n_values, approx_top_k({0}, {1}, {2}) AS top)"
+    n_rows, *sketches = rows.selectExpr(
+        "count(*)", *(sketch.format(f"xxhash64({name})", most, 4 * most) for name in rows.columns)
+    ).first()
+    limit = max(n_rows * MIN_HOT_SHARE, MAX_ORDINARY_ROWS)
+    ranked = sorted(enumerate(sketches), key=lambda column: -column[1].n_values)
+    return n_rows, {1 << i: [value for value, n in found.top if n > limit] for i, found in ranked}
+
+
+def _routed(rows: DataFrame, n_rows: int, hot: Mapping[int, list[int]]) -> DataFrame:
+    """Each row with its ``n`` copies, once per ordinary value and partitioned by that as ``route``.
+
+    ``lead`` is the bit of that value, and the ordinary values before it are blanked. With lead 0, a
+    row brings its hot values and its pattern of ``nulls`` to an arbitrary task.
+    """
+    spark, columns, order = rows.sparkSession, rows.columns, [*hot, 0]
+    n_tasks = tasks_for_rows(spark, n_rows * len(order))
+    ordinary = sum(
+        F.when(F.isnull(name) | F.xxhash64(name).isin(hot[1 << i]), 0).otherwise(1 << i)
+        for i, name in enumerate(columns)
+    )
+    leads = ", ".join(f"struct({bit}L, {sum(order[:i])}L)" for i, bit in enumerate(order))
+    anywhere = f"pmod(xxhash64({', '.join(columns)}), {8 * n_tasks})"
     return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .withColumn("nulls", F.expr(_null_mask(rows.columns)))
-        .withColumn("mask", F.expr(f"explode({_masks([0, *masks])})"))
-        .where("mask & nulls = 0")
-        .groupBy("mask", F.expr("if(mask = 0, nulls, 0) AS nulls"), *_masked(rows.columns))
-        .agg(F.sum("count").alias("n"))
-        .where("mask = 0 OR n > 1")
+        # With the partition in the key, the copies of one row do not all go to one task.
+        rows.withColumn("source", F.spark_partition_id())
+        .repartition(tasks_for_rows(spark, n_rows), "source", *columns)
+        .groupBy("source", *columns)
+        .agg(F.count("*").alias("n"))
+        .withColumn("ordinary", ordinary)
+        .selectExpr("*", f"inline(array({leads})) AS (lead, earlier)")
+        .where("lead & ordinary = lead")
+        .withColumn("mask", F.expr("~(earlier & ordinary)"))
+        .select(
+            F.expr(f"coalesce({_hashed(columns, 'lead')}, {anywhere}) AS route"),
+            F.expr(f"if(lead = 0, {_null_mask(columns)}, 0) AS nulls"),
+            "lead",
+            "n",
+            *_masked(columns),
+        )
+        .repartition(n_tasks, "route")
     )
 
 
-def _wide_repeats(rows: DataFrame, repeats: DataFrame, wider: Mapping[int, list[int]]) -> DataFrame:
-    """The mask of each repeated value of the ``wider`` subsets, which are listed under a pair."""
-    columns = rows.columns
-    probes = rows.selectExpr("*", f"explode({_masks(wider)}) AS mask")
-    probes = probes.select("*", *_masked(columns, "paired_"))
-    on = {"mask": "mask", **{f"paired_{name}": name for name in columns}}
-    suspects = lookup(probes, repeats.where(F.col("mask").isin(*wider)), on, "semi", null_safe=True)
-    branches = " ".join(f"WHEN {pair} THEN {_masks(masks)}" for pair, masks in wider.items())
+def _counts(
+    routed: DataFrame, columns: Sequence[str], masks: Sequence[int], order: Sequence[int]
+) -> DataFrame:
+    """Per route, the ``n`` rows of each value that may repeat and, as mask 0, of each null pattern.
+
+    This needs no shuffle. A row can repeat in a combination only if it repeats in the lead and its
+    ``partner``, the most varied of the other columns, so few rows reach the wide combinations.
+    """
+    by_pair = defaultdict(list)
+    for lead, mask in itertools.product([0, *order], [0, *masks]):
+        if mask & lead == lead:
+            by_pair[lead, next((bit for bit in order if bit & mask & ~lead), 0)].append(mask)
+    branches = " ".join(
+        f"WHEN lead = {lead} AND partner = {partner} THEN {_masks(own)}"
+        for (lead, partner), own in by_pair.items()
+    )
+    blanks = _null_mask(columns)
     return (
-        suspects.selectExpr(*columns, f"explode(CASE mask {branches} END) AS mask")
-        .where(f"mask & ({_null_mask(columns)}) = 0")
-        .groupBy("mask", *_masked(columns))
-        .count()
-        .where("count > 1")
-        .select("mask")
+        routed.withColumn("partner", F.expr(f"explode({_masks([0, *order])})"))
+        .where(f"partner & (lead | ({blanks})) = 0")
+        .withColumn("pair", F.expr(f"xxhash64(route, {_hashed(columns, 'partner')})"))
+        .withColumn("n_pair", F.expr("sum(n) OVER (PARTITION BY pair, route)"))
+        .where("lead = 0 OR n_pair > 1")
+        .withColumn("mask", F.expr(f"explode(CASE {branches} END)"))
+        .where(f"mask & ({blanks}) = 0")
+        .groupBy("route", F.expr("lead = 0 AS is_part"), "mask", "nulls", *_masked(columns))
+        .agg(F.sum("n").alias("n"))
     )

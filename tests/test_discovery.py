@@ -6,6 +6,7 @@ import pytest
 
 from tablewright import ForeignKey, Unique, audit, load_tables
 from tablewright.functions.columns import quoted
+from tablewright.operators import candidate_keys, sizing
 from tablewright.operators.candidate_keys import discover_keys
 from tablewright.operators.profile import COLUMNS_PER_SCAN, profile_columns
 from tablewright.operators.suggest import suggest_model
@@ -13,7 +14,7 @@ from tablewright.plans.checking.jobs import WHOLESALE_MODEL
 from tablewright.plans.profiling.jobs import STAR_SCHEMA, suggest_wholesale_model
 from tablewright.sources.model_file import model_from_json
 from tests.event_log import recorded_stages
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 def test_key_discovery_equals_counting_every_subset(spark):
@@ -43,6 +44,33 @@ def test_key_discovery_reads_its_table_twice(spark, tmp_path):
     assert 2 * 50_000 <= sum(sum(stage.scanned) for stage in stages) < 3 * 50_000
 
 
+def test_key_discovery_gives_a_large_table_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 4000)
+    table = spark.range(20_000).selectExpr("id DIV 2 AS a", "id % 997 AS b", "id % 1009 AS c")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with recorded_stages(spark, tmp_path) as stages:
+            found = discover_keys(table, table.columns).collect()
+    assert {row.column_set for row in found if row.is_minimal} == {"a,b", "a,c", "b,c"}
+    assert max(rows for stage in stages for rows in stage.shuffled) < 2 * 4000
+
+
+@pytest.mark.parametrize("max_width", [1, 4])
+def test_key_discovery_counts_hot_and_ordinary_values_alike(spark, monkeypatch, max_width):
+    monkeypatch.setattr(candidate_keys, "MAX_ORDINARY_ROWS", 40)
+    rng = random.Random(3)
+    choices = [None, 0, 1, 2] * 6 + list(range(3, 20))
+    rows = [tuple(rng.choices(choices, k=4)) for _ in range(600)] + [(0, 7, 1, 9)] * 5
+    expected = []
+    for width in range(1, max_width + 1):
+        for subset in itertools.combinations(range(4), width):
+            values = [tuple(row[i] for i in subset) for row in rows]
+            counts = Counter(value for value in values if None not in value)
+            faults = len(rows) - counts.total(), sum(n > 1 for n in counts.values())
+            expected.append((",".join("abcd"[i] for i in subset), *faults))
+    found = discover_keys(frame(spark, "a int, b int, c int, d int", rows), list("abcd"), max_width)
+    assert_rows(found.select("column_set", "n_null_rows", "n_repeated"), expected)
+
+
 def test_wide_table_with_odd_column_names_is_profiled_whole(spark):
     names = [f"c.{i} `x`" for i in range(1, COLUMNS_PER_SCAN + 2)]
     wide = spark.range(40).selectExpr(*(f"least(id, {i})" for i in range(len(names)))).toDF(*names)
