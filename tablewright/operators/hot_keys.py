@@ -17,16 +17,16 @@ SAMPLED_BYTES = 256 * 2**20
 NEGLIGIBLE_BYTES = 128 * 2**10
 
 # What Spark reports for a source of unknown size is at least this.
-_UNKNOWN_BYTES = 2**62
+UNKNOWN_BYTES = 2**62
 
 
-def hot_values(rows: DataFrame, value: Column) -> list[int]:
+def hot_values(rows: DataFrame, value: Column, n_tasks: int | None = None) -> list[int]:
     """The hot values of an integer expression; there are ``1 / MIN_HOT_SHARE`` at most."""
     size = input_bytes(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = min(partitions, round(1 / MIN_HOT_SHARE))
+    most = min(max(partitions, n_tasks or 0), round(1 / MIN_HOT_SHARE))
     sample = rows.select(value.alias("value"))
-    if SAMPLED_BYTES < size < _UNKNOWN_BYTES:
+    if SAMPLED_BYTES < size < UNKNOWN_BYTES:
         sample = sample.sample(SAMPLED_BYTES / size, seed=0)
     total, top = sample.selectExpr("count(*)", f"approx_top_k(value, {most}, {32 * most})").first()
     return [item for item, count in top if count >= max(total / most, MIN_SAMPLED_ROWS)]

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tablewright.functions.columns import Names, all_of, as_names, filled, quoted
 from tablewright.operators.hot_keys import hot_values, input_bytes, needs_shuffle
@@ -41,6 +42,7 @@ def lookup(
     null_safe: bool = False,
     where: Column | None = None,
     keys_like: DataFrame | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """``rows`` with the non-key columns of the rows of ``other`` that match them.
 
@@ -48,12 +50,18 @@ def lookup(
     ``inner``, ``semi`` or ``anti``. With ``null_safe`` null matches null, and ``where`` is a
     further condition that a match must meet. Unless one side is small, the keys of ``rows`` are
     sampled at once; ``keys_like`` may stand in for that as a cheaper frame with the same keys.
+    With ``n_tasks``, a shuffled join has that many partitions, which Spark leaves as they are.
     """
     warn_if_hot_keys_are_hidden(rows.sparkSession)
     pairs, shuffled = key_pairs(on), needs_shuffle(rows, other)
     aliases = {left: f"_join_key_{i}" for i, left in enumerate(pairs)}
+    keys = [_opaque(right) for right in pairs.values()]
+    if shuffled and n_tasks:
+        # Spark partitions ``rows`` to match, provided that the join need not cast these keys.
+        keys = [key.cast(kind) for key, kind in zip(keys, _common_types(rows, other, pairs))]
+        other = other.repartition(n_tasks, *keys)
     other = other.select(
-        *(_opaque(right).alias(aliases[left]) for left, right in pairs.items()),
+        *(key.alias(alias) for key, alias in zip(keys, aliases.values())),
         *(quoted(name) for name in other.columns if name not in pairs.values()),
     )
     conditions = [
@@ -62,7 +70,7 @@ def lookup(
     ]
     if where is not None:
         conditions.append(where)
-    parts = _hot_apart(rows, other, aliases, keys_like) if shuffled else [(rows, other)]
+    parts = _hot_apart(rows, other, aliases, keys_like, n_tasks) if shuffled else [(rows, other)]
     joined = (left.join(right, all_of(conditions), how) for left, right in parts)
     return reduce(lambda cold, hot: cold.union(hot), joined).drop(*aliases.values())
 
@@ -123,16 +131,20 @@ def outer_join_children(
 
 
 def _hot_apart(
-    rows: DataFrame, other: DataFrame, pairs: dict[str, str], keys_like: DataFrame | None
+    rows: DataFrame,
+    other: DataFrame,
+    pairs: dict[str, str],
+    keys_like: DataFrame | None,
+    n_tasks: int | None,
 ) -> list[tuple[DataFrame, DataFrame]]:
     """Both sides for the ordinary keys and, if there are any, both sides for the hot ones."""
     # Equal keys hash alike only if they have the same type.
-    common = rows.select(*pairs).union(other.select(*pairs.values())).schema
+    common = _common_types(rows, other, pairs)
     left, right = (
-        F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(names, common)))
+        F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(names, common)))
         for names in (pairs, pairs.values())
     )
-    hot = hot_values(rows if keys_like is None else keys_like, left)
+    hot = hot_values(rows if keys_like is None else keys_like, left, n_tasks)
     if not hot:
         return [(rows, other)]
     matches = materialize(other.where(right.isin(hot)))
@@ -141,6 +153,12 @@ def _hot_apart(
     return [(rows.where(~left.isin(hot)), other), (rows.where(left.isin(hot)), matches)]
 
 
+def _common_types(rows: DataFrame, other: DataFrame, pairs: dict[str, str]) -> list[DataType]:
+    """The type in which each pair of key columns is compared."""
+    both = rows.select(*pairs).union(other.select(*pairs.values()))
+    return [field.dataType for field in both.schema]
+
+
 def _distinct_keys(other: DataFrame, on: On) -> tuple[DataFrame, dict[str, str]]:
     """The complete keys of ``other``, once each, and how the left key columns map to them."""
     pairs = key_pairs(on)

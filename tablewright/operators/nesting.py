@@ -6,22 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_names, filled
-from tablewright.operators.joins import matched
+from tablewright.operators.hot_keys import hot_values
+from tablewright.operators.joins import lookup, matched, unmatched
+from tablewright.operators.sizing import tasks_for_input
+from tablewright.sources.scratch import materialize_measured
+
+# Up to so many keys of orphans are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def nest_children(
-    parent: DataFrame, child: DataFrame, key: Names, name: str, fields: Names
+    parent: DataFrame,
+    child: DataFrame,
+    key: Names,
+    name: str,
+    fields: Names,
+    *,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """``parent`` with the list ``name`` of its children's ``fields``; empty if it has none.
 
     The list keeps repeats and is sorted by the fields in turn, nulls last, so it does not depend on
-    row order. Copies of a child are counted in the tasks that read them and travel as one row. The
-    list of one parent is a single value, and so must fit into a task; orphans enter no list.
+    row order. The list of one parent is a single value, and so must fit into a task; orphans enter
+    no list. Large tables are shuffled once, into ``n_tasks`` partitions or as many as their size
+    asks for. Further lists that are added with the same ``n_tasks`` do not move the parents again.
     """
     key, fields = list(as_names(key)), as_names(fields)
     order = [part for field in fields for part in (F.col(field).isNull(), F.col(field))]
-    counted = child.where(filled(key)).groupBy(*key, *fields).agg(F.count("*").alias("_copies"))
-    counted = matched(counted, parent, key)
+    children = child.where(filled(key)).select(*dict.fromkeys([*key, *fields]))
+    counted = _with_parent(children, parent, key, n_tasks or tasks_for_input(parent, child))
     entries = F.sort_array(F.collect_list(F.struct(*order, "_copies")))
 
     def copies(entry: Column) -> Column:
@@ -32,6 +45,40 @@ def nest_children(
     return joined.withColumn(name, F.coalesce(F.flatten(F.transform(name, copies)), F.array()))
 
 
+def orphans_of(parent: DataFrame, child: DataFrame, key: Names) -> DataFrame:
+    """The children that enter no list, because their key is unknown or has a null.
+
+    Their keys are written out first. If these are few, the children are filtered where they lie.
+    """
+    keys = unmatched(child.select(*as_names(key)).distinct(), parent, key)
+    keys, counts = materialize_measured(keys, keys=F.count("*"))
+    if counts["keys"] <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return lookup(child, keys, key, "semi", null_safe=True)
+
+
 def as_json(*fields: Column | str) -> Column:
     """A JSON object on one line, with the fields in the given order and nulls spelled out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _with_parent(
+    children: DataFrame, parent: DataFrame, key: list[str], n_tasks: int | None
+) -> DataFrame:
+    """The children that have a parent, each standing for ``_copies`` equal ones.
+
+    Under a hot key, copies are counted and orphans dropped before the rest gathers in one task.
+    """
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return matched(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), parent, key)
+
+    if n_tasks is None:
+        return reduced(children)
+    counted = children.withColumn("_copies", F.lit(1))
+    if hot := hot_values(children, F.xxhash64(*key), n_tasks):
+        is_hot = F.xxhash64(*key).isin(hot)
+        counted = counted.where(~is_hot).unionByName(reduced(children.where(is_hot)))
+    # The children follow the partitioning of the keys, which then serves the lists as well.
+    keys = parent.select(*key).repartition(n_tasks, *key).distinct()
+    return counted.join(keys.hint("merge"), key, "semi")

@@ -9,12 +9,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# A task gets about so many rows.
+from tablewright.operators.hot_keys import UNKNOWN_BYTES, input_bytes
+
+# A task gets about so many rows or, where they were not counted, so many bytes of input files.
 TASK_ROWS = 500_000
+TASK_BYTES = 8 * 2**20
+
+# Input up to this size fits into the tasks however Spark divides it.
+SMALL_INPUT_BYTES = 32 * 2**20
 
 
 def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
     """How many tasks share ``n_rows`` rows; at least one per core."""
     return max(math.ceil(n_rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for_input(*frames: DataFrame) -> int | None:
+    """How many tasks share what the frames read; ``None`` if that is little or of unknown size."""
+    size = sum(UNKNOWN_BYTES if df.isStreaming else input_bytes(df) for df in frames)
+    if not SMALL_INPUT_BYTES < size < UNKNOWN_BYTES:
+        return None
+    return max(math.ceil(size / TASK_BYTES), frames[0].sparkSession.sparkContext.defaultParallelism)

@@ -9,8 +9,9 @@ from tablewright.model import Model, Rule, Unique, primary_key
 from tablewright.operators import star
 from tablewright.operators.bags import union_all
 from tablewright.operators.insert import insert_rows
-from tablewright.operators.joins import lookup, unmatched
-from tablewright.operators.nesting import as_json, nest_children
+from tablewright.operators.joins import lookup
+from tablewright.operators.nesting import as_json, nest_children, orphans_of
+from tablewright.operators.sizing import tasks_for_input
 from tablewright.plans.checking.jobs import WHOLESALE_MODEL
 from tablewright.plans.common import output_folder
 from tablewright.plans.wholesale_tables import (
@@ -28,7 +29,6 @@ from tablewright.plans.wholesale_tables import (
 )
 from tablewright.session import in_parallel
 from tablewright.sources.parquet import load_tables, save_table, save_tables, table_path
-from tablewright.sources.scratch import materialize
 from tablewright.sources.sql_dump import dump_database, insert_statements
 
 # SQL lets a foreign key refer only to a declared key.
@@ -66,31 +66,32 @@ def export_invoice_documents(
     """Export each invoice with its buyer, lines and payments as one line of JSON.
 
     Unchanged data always gives the same text. Lines and payments that belong to no invoice are
-    saved under ``unattached``.
+    saved under ``unattached``. The documents are returned as read from the written files.
     """
     tables = load_tables(spark, data_dir, [INVOICES, BUYERS, INVOICE_LINES, PAYMENTS])
     invoices, buyers, lines, payments = tables.values()
     buyers = buyers.select("buyer_id", F.struct("buyer_id", "buyer_name", "tax_no").alias("buyer"))
     line_fields = ["line_no", "product_id", "quantity", "unit_price", "discount"]
-    nested = lookup(invoices, buyers, "buyer_id")
-    nested = nest_children(nested, lines, "invoice_id", "lines", line_fields)
-    paid = payments_once(payments, "invoice_id", "amount")
-    nested = nest_children(nested, paid, "invoice_id", "payments", ["payment_id", "amount"])
+    n_tasks = tasks_for_input(*tables.values())
+    nested = lookup(invoices, buyers, "buyer_id", n_tasks=n_tasks)
+    nested = nest_children(nested, lines, "invoice_id", "lines", line_fields, n_tasks=n_tasks)
+    paid, paid_fields = payments_once(payments, "invoice_id", "amount"), ["payment_id", "amount"]
+    nested = nest_children(nested, paid, "invoice_id", "payments", paid_fields, n_tasks=n_tasks)
     header = ["invoice_id", "invoice_no", "issued_on", "total", "note"]
-    documents = materialize(
-        nested.select(
-            "invoice_id",
-            as_json(*header, "buyer", "lines", "payments").alias("body"),
-            F.size("lines").cast("long").alias("n_lines"),
-            F.size("payments").cast("long").alias("n_payments"),
-        )
-    )
     folder = output_folder(spark, out_dir)
-    documents.select("body").write.text(f"{folder}/invoices.jsonl")
+    path = f"{folder}/invoices.jsonl"
+    nested.select(as_json(*header, "buyer", "lines", "payments")).write.text(path)
     children = ["invoice_lines", "payments"]
-    unattached = {name: unmatched(tables[name], invoices, "invoice_id") for name in children}
+    unattached = {name: orphans_of(invoices, tables[name], "invoice_id") for name in children}
     save_tables(unattached, f"{folder}/unattached")
-    return documents
+    # Quotes within text are escaped, so these patterns match only where an object begins.
+    invoice_id = F.regexp_extract("value", r'^\{"invoice_id":([^,]*)', 1)
+    return spark.read.text(path, lineSep="\n").select(
+        invoice_id.try_cast("long").alias("invoice_id"),
+        F.col("value").alias("body"),
+        F.regexp_count("value", F.lit(r'\{"line_no":')).cast("long").alias("n_lines"),
+        F.regexp_count("value", F.lit(r'\{"payment_id":')).cast("long").alias("n_payments"),
+    )
 
 
 def load_invoice_warehouse(

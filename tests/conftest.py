@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tablewright import build_session
+from tablewright.operators import sizing
 from tests import awkward
 from tests.support import CLUSTER_LIKE, settings
 
@@ -38,6 +39,16 @@ def spread(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def outgrown(spark: SparkSession, monkeypatch) -> Iterator[None]:
+    """Make small tables count as large, in a session that has far too few partitions for them."""
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 64 * 2**10)
+    few = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, few):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

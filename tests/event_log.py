@@ -13,11 +13,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Stage:
-    """The ``properties`` of a stage's job, and per task the rows read from files and shuffles."""
+    """The ``properties`` of a stage's job, and per task the rows it read and those it saved."""
 
     properties: dict[str, str]
     scanned: list[int] = field(default_factory=list)
     shuffled: list[int] = field(default_factory=list)
+    saved: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -52,4 +53,5 @@ def _stages(log: Path) -> list[Stage]:
                 stage, metrics = stages[event["Stage ID"]], event["Task Metrics"]
                 stage.scanned.append(metrics["Input Metrics"]["Records Read"])
                 stage.shuffled.append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+                stage.saved.append(metrics["Output Metrics"]["Records Written"])
     return list(stages.values())

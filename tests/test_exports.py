@@ -6,9 +6,11 @@ import duckdb
 
 from tablewright import ForeignKey, Model, Rule, Table, primary_key
 from tablewright.operators.nesting import as_json, nest_children
+from tablewright.plans.common import expected_sql
 from tablewright.plans.exporting import jobs
 from tablewright.sources.sql_dump import ORDER_FILE, dump_database
-from tests.support import assert_rows, frame, query_duckdb, settings
+from tests.event_log import recorded_stages
+from tests.support import assert_matches_sql, assert_rows, frame, query_duckdb, settings
 
 
 def script_files(folder):
@@ -96,3 +98,27 @@ def test_orphans_are_dropped_before_any_list_is_built(spark, spread):
     assert sum(len(row.children) for row in nested.collect()) == 2000
     plan = nested._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("collect_list") < plan.index("LeftSemi")
+
+
+def test_export_shuffles_lines_once_and_saves_documents_once(spark, databases, outgrown, tmp_path):
+    data = databases["sf0.01"]
+    with recorded_stages(spark, tmp_path) as stages:
+        documents = jobs.export_invoice_documents(spark, data, f"{tmp_path}/out").toArrow()
+    assert_matches_sql(documents, data, expected_sql(jobs.export_invoice_documents))
+    n_lines = len(query_duckdb(data, "FROM invoice_lines"))
+    assert sum(sum(stage.shuffled) > 0.9 * n_lines for stage in stages) == 1
+    assert sum(sum(stage.saved) for stage in stages) < 1.5 * len(documents)
+    for name in ["invoice_lines", "payments"]:
+        orphans = query_duckdb(data, f"FROM {name} ANTI JOIN invoices USING (invoice_id)")
+        assert_rows(query_duckdb(tmp_path / "out/unattached", f"FROM {name}"), orphans)
+
+
+def test_hot_orphans_and_copies_do_not_gather_in_one_task(spark, spread, tmp_path):
+    key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 500 ELSE int(id % 500) END AS key"
+    children = spark.range(90_000).selectExpr(key, "if(id % 3 = 1, 0, id) AS value")
+    parents = spark.range(502).toDF("key")
+    with recorded_stages(spark, tmp_path) as stages:
+        nested = nest_children(parents, children, "key", "children", "value", n_tasks=16).collect()
+    sizes = {row.key: len(row.children) for row in nested}
+    assert sizes == dict.fromkeys(range(500), 60) | {500: 30_000, 501: 0}
+    assert max(rows for stage in stages for rows in stage.shuffled) < 10_000
