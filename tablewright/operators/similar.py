@@ -8,21 +8,33 @@ Names share whole words, so some buckets are crowded. All texts in a bucket shar
 what is left of two similar ones is still within ``k`` edits. A crowded bucket is therefore divided
 by the same rule again, after dropping whatever else all its texts begin or end with. Only small
 buckets are paired up, and those whose texts have too little left to differ by much.
+
+Each division multiplies the entries, and a larger table needs more divisions. So only buckets that
+would overload a task are divided by a shuffle. The others are divided within the task that holds
+them, where that costs neither network nor disk.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Expression, as_column, quoted
 from tablewright.operators.bags import union_all
 from tablewright.operators.joins import lookup
+from tablewright.operators.similar_buckets import candidate_pairs
+from tablewright.operators.sizing import TASK_ROWS, tasks_for_rows
 from tablewright.sources.scratch import materialize, materialize_measured, release
+from tablewright.sources.shipping import supply_package
 
 # A bucket that cannot be divided is paired up in tiles of about so many texts on either side.
 TILE_TEXTS = 512
 
+# A crowded bucket goes to a single task only if it has at most this share of the entries.
+MAX_BUCKET_SHARE = 0.01
+
 _ENTRY = ["text", "is_probe", "bucket", "rest", "length"]
 
 
@@ -71,23 +83,24 @@ def similar_pairs(texts: DataFrame, max_distance: int, *, bucket_pairs: int = 10
         .where("length >= 0")
         .withColumns({"bucket": F.xxhash64("length"), "rest": F.col("text")})
     )
-    settled, written = [], []
+    settled, written, n_entries = [], [], []
     while True:
-        entries = materialize(_divided(crowd, max_distance))
+        entries, measured = materialize_measured(_divided(crowd, max_distance), n=F.count("*"))
+        n_entries.append(measured["n"])
+        most_entries = min(int(n_entries[0] * MAX_BUCKET_SHARE), TASK_ROWS)
         sizes = entries.groupBy("bucket").agg(
             F.count_if(~F.col("is_probe")).alias("n_held"),
             F.count_if("is_probe").alias("n_probes"),
             (F.min("length") > max_distance).alias("divisible"),
         )
+        sizes = sizes.where(f"NOT divisible OR n_held + n_probes > {most_entries}")
         crowded, counts = materialize_measured(
             sizes.where(F.col("n_held") > bucket_pairs / F.greatest("n_probes", F.lit(1))),
             all=F.count("*"),
             divisible=F.count_if("divisible"),
         )
         written += [entries, crowded]
-        settled.append(
-            lookup(entries, crowded, "bucket", "anti").select("text", "is_probe", "bucket")
-        )
+        settled.append(lookup(entries, crowded, "bucket", "anti"))
         if counts["all"] > counts["divisible"]:
             settled.append(
                 _tiled(lookup(entries, crowded.where("NOT divisible"), "bucket", "inner"))
@@ -96,11 +109,14 @@ def similar_pairs(texts: DataFrame, max_distance: int, *, bucket_pairs: int = 10
             break
         crowd = _trimmed(lookup(entries, crowded.where("divisible"), "bucket", "semi"))
 
-    entries = union_all(settled)
-    held = entries.where("NOT is_probe").selectExpr("bucket", "text AS a")
-    probes = entries.where("is_probe").selectExpr("bucket", "text AS b")
+    supply_package(texts.sparkSession)
+    pair_up = partial(candidate_pairs, k=max_distance, bucket_pairs=bucket_pairs)
     pairs = materialize(
-        held.join(probes, "bucket")
+        union_all(settled)
+        .select("text", "is_probe", "bucket", F.make_valid_utf8("rest").alias("rest"))
+        .repartition(tasks_for_rows(texts.sparkSession, sum(n_entries)), "bucket")
+        .sortWithinPartitions("bucket", "is_probe")
+        .mapInArrow(pair_up, "a string, b string")
         .where("length(a) < length(b) OR (length(a) = length(b) AND a < b)")
         .select("a", "b", F.levenshtein("a", "b", max_distance).alias("distance"))
         .where("distance >= 0")
@@ -168,4 +184,4 @@ def _tiled(entries: DataFrame) -> DataFrame:
         "*",
         f"pmod(xxhash64(text), if(is_probe, {wide}, {high})) + 1 AS own",
         f"explode(sequence(1, greatest(if(is_probe, {high}, {wide}), 1))) AS other",
-    ).selectExpr("text", "is_probe", tile)
+    ).selectExpr("text", "is_probe", tile, "rest", "length")

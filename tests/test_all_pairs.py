@@ -14,7 +14,7 @@ from tablewright.operators.pairing import Entries, pair_closest
 from tablewright.plans.checking.jobs import similar_buyer_names
 from tablewright.plans.repairing.jobs import attach_stray_payments
 from tests.event_log import recorded_stages
-from tests.support import assert_rows, bag, frame, query_duckdb
+from tests.support import assert_rows, bag, frame, query_duckdb, settings
 
 
 def distance(a, b, most):
@@ -64,6 +64,27 @@ def test_names_that_share_most_of_their_letters_are_not_paired_up(spark, monkeyp
     assert settled[0] < 0.02 * 5000**2
 
 
+def test_crowded_buckets_that_fit_a_task_are_not_written_again(spark, tmp_path):
+    names = spark.range(6000).selectExpr(
+        "left(md5(string(id % 30)), 8) || left(md5(string(id + 30)), 16) AS text"
+    )
+    with recorded_stages(spark, tmp_path) as stages:
+        assert similar.similar_pairs(names, 2).isEmpty()
+    assert sum(sum(stage.saved) for stage in stages) <= 15 * 6000
+
+
+@pytest.mark.parametrize("most", [0, 1, 2, 3])
+def test_dividing_buckets_within_a_task_loses_no_pair(spark, monkeypatch, most):
+    monkeypatch.setattr(similar, "MAX_BUCKET_SHARE", 1)
+    rng = random.Random(most)
+    middles = ["".join(rng.choices("ab!é😀", k=rng.randrange(8))) for _ in range(350)]
+    texts = [rng.choice(["", "aab "]) + middle + rng.choice(["", " ba ba"]) for middle in middles]
+    names = frame(spark, "id int, name string", enumerate(texts))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        found = find_similar(names, "id", "name", most, bucket_pairs=60)
+    assert_rows(found, similar_rows(list(enumerate(texts)), most))
+
+
 @pytest.mark.parametrize("database", ["sf0.001", "awkward"])
 def test_similar_buyers(spark, databases, database):
     buyers = bag(query_duckdb(databases[database], "SELECT buyer_id, buyer_name FROM buyers"))
