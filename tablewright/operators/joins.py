@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 
 from tablewright.functions.columns import Names, all_of, as_names, filled, quoted
 from tablewright.operators.hot_keys import hot_values, input_bytes, needs_shuffle
+from tablewright.operators.sizing import count_copies, tasks_for_input
 from tablewright.session import warn_if_hot_keys_are_hidden
 from tablewright.sources.scratch import materialize
 
@@ -118,14 +119,15 @@ def outer_join_children(
     This is a left outer join or, with ``keep_orphans``, a full one. The key appears once, under
     the parent's names, and ``has_parent`` and ``has_child`` tell the sides. Spark cannot split the
     children of a hot parent in either join, so the children look up their parent instead, and the
-    childless parents are added to them.
+    childless parents are added to them. Larger tables get more tasks, not larger ones.
     """
     pairs = key_pairs(on)
     key = list(pairs.values())
     parent = parent.withColumn("has_parent", F.lit(True))
     child = child.withColumnsRenamed(pairs).withColumn("has_child", F.lit(True))
-    with_children = lookup(child, parent, key, "left" if keep_orphans else "inner")
-    childless = parent.join(child.select(*key).distinct(), key, "anti")
+    n_tasks = tasks_for_input(parent, child)
+    with_children = lookup(child, parent, key, "left" if keep_orphans else "inner", n_tasks=n_tasks)
+    childless = parent.join(count_copies(child.select(*key), "_children", n_tasks), key, "anti")
     joined = childless.unionByName(with_children, allowMissingColumns=True)
     return joined.fillna(False, ["has_parent", "has_child"])
 

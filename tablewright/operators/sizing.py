@@ -10,8 +10,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators.hot_keys import UNKNOWN_BYTES, input_bytes
+from tablewright.functions.columns import quoted
+from tablewright.operators.hot_keys import UNKNOWN_BYTES, hot_values, input_bytes
 
 # A task gets about so many rows or, where they were not counted, so many bytes of input files.
 TASK_ROWS = 500_000
@@ -32,3 +34,18 @@ def tasks_for_input(*frames: DataFrame) -> int | None:
     if not SMALL_INPUT_BYTES < size < UNKNOWN_BYTES:
         return None
     return max(math.ceil(size / TASK_BYTES), frames[0].sparkSession.sparkContext.defaultParallelism)
+
+
+def count_copies(rows: DataFrame, name: str, n_tasks: int | None) -> DataFrame:
+    """Each distinct row with its number of copies as ``name``, counted in ``n_tasks`` tasks.
+
+    The tasks that read the rows count only the hot ones, so none of them holds many groups either.
+    """
+    columns = list(map(quoted, rows.columns))
+    counted = rows.withColumn(name, F.lit(1))
+    if n_tasks:
+        if hot := hot_values(rows, F.xxhash64(*columns), n_tasks):
+            is_hot = F.xxhash64(*columns).isin(hot)
+            counted = counted.where(~is_hot).union(count_copies(rows.where(is_hot), name, None))
+        counted = counted.repartition(n_tasks, *columns)
+    return counted.groupBy(*columns).agg(F.sum(name).alias(name))
