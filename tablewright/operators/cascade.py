@@ -12,6 +12,7 @@ from tablewright.functions.columns import Expression, as_column, key_value
 from tablewright.model import ForeignKey, Model, ModelError, Table
 from tablewright.operators.hierarchy import find_descendants
 from tablewright.operators.joins import lookup
+from tablewright.operators.sizing import tasks_for_input
 from tablewright.operators.update import update_rows
 from tablewright.session import in_parallel
 from tablewright.sources.parquet import save_split, table_path
@@ -132,7 +133,8 @@ class _Cascade:
         if target not in self._lost:
             holders = self._tables[key.parent].select(*key.parent_columns, _CAUSE)
             self._lost[target] = materialize(_lost_keys(holders.toDF(*parts, _CAUSE), parts))
-        return lookup(rows, self._lost[target], dict(zip(key.columns, parts)))
+        lost, on = self._lost[target], dict(zip(key.columns, parts))
+        return lookup(rows, lost, on, n_tasks=tasks_for_input(rows, lost))
 
     def _cascade_into(self, table: Table) -> None:
         cascading = [key for key in table.foreign_keys if key.on_delete == "cascade"]

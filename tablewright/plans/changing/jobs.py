@@ -24,6 +24,7 @@ from tablewright.operators.migrate import (
     migrate,
 )
 from tablewright.operators.script import Delete, Insert, Update, run_script
+from tablewright.operators.sizing import count_copies, tasks_for_input
 from tablewright.operators.update import update_from_children, update_rows
 from tablewright.plans.common import output_folder, read
 from tablewright.plans.order_tables import CUSTOMER, LINEITEM, ORDERS
@@ -207,8 +208,9 @@ def archive_settled_invoices(
         for name, (live, archived) in saved.items()
         for rows, place in [(live, F.lit("live")), (archived, F.col("issue_month"))]
     )
-    return placed.groupBy("table_name", "stored_in").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("invoice_id").alias("n_invoices")
+    per_invoice = count_copies(placed, "n_rows", tasks_for_input(placed))
+    return per_invoice.groupBy("table_name", "stored_in").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("invoice_id").alias("n_invoices")
     )
 
 
